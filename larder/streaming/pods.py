@@ -1,0 +1,218 @@
+"""Live utilisation from a stream of pod readings, which arrive in ``reading_id`` order.
+
+These jobs remember one row per pod. That memory is a table that each batch reads and writes anew,
+rather than a per-key state function: such a function gets all of a pod's readings in one Python
+task, whereas here a batch is a sliced window that stays in the JVM and splits even one busy pod.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from larder.functions.quantities import BYTES_PER_MIB
+from larder.functions.sql_text import double
+from larder.functions.times import DAY, MINUTE, period_number, period_start
+from larder.operators.sliced_window import earlier, sliced_window, with_even_slices
+from larder.operators.usage import (
+    IS_ALLOCATED,
+    IS_USABLE,
+    POD,
+    SAMPLE_SCHEMA,
+    with_allocations,
+    with_rates,
+)
+from larder.streaming.sinks import PartitionedTable, append_batch, on_each_batch, read_batches
+from larder.workspace import checkpointed, side_by_side
+
+WINDOW_SECONDS = 5 * MINUTE
+
+_ALERT_SCHEMA = "reading_id BIGINT, app STRING, pod STRING, polled_at TIMESTAMP, memory_pct DOUBLE"
+_WINDOW_SCHEMA = """app STRING, window_start TIMESTAMP, samples BIGINT, cpu_millicores DOUBLE,
+                    memory_mib DOUBLE, cpu_alloc_millicores BIGINT, memory_alloc_mib BIGINT,
+                    peak_pod_memory_mib DOUBLE"""
+
+# Takes a batch preceded by the remembered rows; gives its output and the rows to remember next.
+Advance = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+
+
+def monitor_usage(
+    readings: DataFrame, samples_path: str, state_dir: str, *, forget_after: timedelta | None = None
+) -> DataStreamWriter:
+    """Append samples to ``samples_path`` as they arise.
+
+    A reading older than its pod's last accepted one is dropped. A pod that has been silent for
+    ``forget_after`` is forgotten, which bounds the memory; by default none is.
+    """
+
+    def store(samples: DataFrame, batch_id: int) -> None:
+        append_batch(samples, samples_path, batch_id)
+
+    return _remembering_pods(readings.where(IS_USABLE), _sample, store, state_dir, forget_after)
+
+
+def read_samples(spark: SparkSession, samples_path: str) -> DataFrame:
+    """All samples that :func:`monitor_usage` has written."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in SAMPLE_SCHEMA.items())
+    return read_batches(spark, samples_path, schema)
+
+
+def keep_usage_windows(
+    readings: DataFrame, windows_path: str, state_dir: str, *, forget_after: timedelta | None = None
+) -> DataStreamWriter:
+    """Keep one row of totals per app and five-minute window at ``windows_path``.
+
+    The totals live in the table itself, a partition per day. So no watermark has to discard old
+    samples, and no window is held in memory.
+    """
+
+    def store(samples: DataFrame, batch_id: int) -> None:
+        singles = samples.where(IS_ALLOCATED).withColumns(
+            {
+                "day": period_number("polled_at", DAY),
+                "window_start": period_start("polled_at", WINDOW_SECONDS),
+                "samples": F.lit(1),
+                "peak_pod_memory_mib": F.col("memory_mib"),
+            }
+        )
+        added = checkpointed(_window_totals(singles))
+        _windows_table(samples.sparkSession, windows_path).merge(
+            added,
+            lambda stored: _window_totals(stored.unionByName(added)),
+            f"{state_dir}/staging",
+            batch_id,
+        )
+
+    return _remembering_pods(readings.where(IS_USABLE), _sample, store, state_dir, forget_after)
+
+
+def read_usage_windows(spark: SparkSession, windows_path: str) -> DataFrame:
+    """Each app's use against its requests in the windows that :func:`keep_usage_windows` keeps."""
+    totals = _windows_table(spark, windows_path).read()
+    return totals.selectExpr(
+        "app",
+        "window_start",
+        "samples",
+        "try_divide(100 * cpu_millicores, cpu_alloc_millicores) AS cpu_pct",
+        "try_divide(100 * memory_mib, memory_alloc_mib) AS memory_pct",
+        "peak_pod_memory_mib",
+    )
+
+
+def raise_memory_alerts(
+    readings: DataFrame,
+    alerts_path: str,
+    state_dir: str,
+    *,
+    alert_at_pct: float = 90,
+    rearm_below_pct: float = 80,
+    forget_after: timedelta | None = None,
+) -> DataStreamWriter:
+    """Append an alert when a pod's memory reaches ``alert_at_pct`` of its request.
+
+    The pod then stays quiet until it has fallen below ``rearm_below_pct``, so hovering around the
+    limit gives one alert. Late and re-sent readings are ignored.
+    """
+    if rearm_below_pct > alert_at_pct:
+        raise ValueError("The level that re-arms an alert must not lie above the one that raises it")
+    levels = (
+        with_allocations(readings.where("memory_bytes IS NOT NULL"))
+        .where("memory_alloc_mib != 0")
+        .selectExpr("*", f"1e2 * memory_bytes / {BYTES_PER_MIB} / memory_alloc_mib AS memory_pct")
+        .selectExpr(
+            "reading_id",
+            *POD,
+            "polled_at",
+            "memory_pct",
+            f"""CASE WHEN memory_pct >= {double(alert_at_pct)} THEN true
+                     WHEN memory_pct < {double(rearm_below_pct)} THEN false END AS is_high""",
+        )
+    )
+
+    def store(alerts: DataFrame, batch_id: int) -> None:
+        append_batch(alerts, alerts_path, batch_id)
+
+    return _remembering_pods(levels, _alert, store, state_dir, forget_after)
+
+
+def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
+    """All alerts that :func:`raise_memory_alerts` has written."""
+    return read_batches(spark, alerts_path, _ALERT_SCHEMA)
+
+
+def _remembering_pods(
+    readings: DataFrame,
+    advance: Advance,
+    store: Callable[[DataFrame, int], None],
+    state_dir: str,
+    forget_after: timedelta | None,
+) -> DataStreamWriter:
+    """Run ``advance`` on every batch. Rows get an ``arrival`` slice, which is -1 if remembered."""
+
+    def memory_after(batch_id: int) -> str:
+        # Two folders take turns, so a retried batch still finds the memory that it started from.
+        return f"{state_dir}/pods_{batch_id % 2}"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = with_even_slices(batch, "reading_id", "arrival")
+        if batch_id > 0:
+            remembered = spark.read.parquet(memory_after(batch_id - 1))
+            rows = rows.unionByName(remembered.selectExpr("*", "-1 AS arrival"), True)
+        output, memory = advance(rows)
+        if forget_after is not None:
+            newest = rows.selectExpr("coalesce(max(unix_seconds(polled_at)), 0)").first()[0]
+            memory = memory.where(f"unix_seconds(polled_at) >= {newest - forget_after.total_seconds()}")
+        side_by_side(
+            spark,
+            [
+                lambda: store(output, batch_id),
+                lambda: memory.write.parquet(memory_after(batch_id), mode="overwrite"),
+            ],
+        )
+
+    return on_each_batch(readings, state_dir, process)
+
+
+def _sample(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The last accepted reading is the newest so far, so a running maximum finds the baseline."""
+    counters = F.expr("struct(polled_at, reading_id, now_ns, cpu_usage_ns)")
+    paired = sliced_window(rows, POD, "arrival", ["reading_id"], baseline=earlier(F.max, counters))
+    samples = with_rates(paired.where("polled_at >= baseline.polled_at")).selectExpr(*SAMPLE_SCHEMA)
+    newest = rows.groupBy(*POD).agg(F.max(counters).alias("newest"))
+    return samples, newest.selectExpr(*POD, "newest.*")
+
+
+def _alert(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A high reading alerts unless the last reading that was clearly high or low was high too."""
+    order = (POD, "arrival", ["reading_id"])
+    timed = sliced_window(rows, *order, newest=earlier(F.max, F.col("polled_at")))
+    accepted = checkpointed(timed.where("newest IS NULL OR polled_at > newest").drop("newest"))
+
+    verdict = F.expr("if(is_high IS NULL, NULL, struct(polled_at, is_high))")
+    clear = accepted.where("is_high IS NOT NULL")
+    alerts = (
+        sliced_window(clear, *order, before=earlier(F.max, verdict))
+        .where("arrival >= 0 AND is_high AND before.is_high IS NOT TRUE")
+        .selectExpr("reading_id", *POD, "polled_at", "memory_pct")
+    )
+    memory = accepted.groupBy(*POD).agg(
+        F.expr("max(polled_at) AS polled_at"), F.max(verdict)["is_high"].alias("is_high")
+    )
+    return alerts, memory
+
+
+def _windows_table(spark: SparkSession, path: str) -> PartitionedTable:
+    return PartitionedTable(spark, path, _WINDOW_SCHEMA, "day")
+
+
+def _window_totals(parts: DataFrame) -> DataFrame:
+    summed = ("samples", "cpu_millicores", "memory_mib", "cpu_alloc_millicores", "memory_alloc_mib")
+    return parts.groupBy("day", "app", "window_start").agg(
+        *[F.expr(f"sum({name}) AS {name}") for name in summed],
+        F.expr("max(peak_pod_memory_mib) AS peak_pod_memory_mib"),
+    )
