@@ -1,68 +1,63 @@
 """Kubernetes resource quantities, such as "750m" or "1.5Gi", as whole millicores and MiB.
 
-The arithmetic is decimal, so halves round up exactly. Unknown suffixes and results beyond
+Halves round up, exactly, however many digits a quantity has. Unknown suffixes and results beyond
 64 bits give null rather than a guess.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from larder.functions.sql_text import quoted
+from larder.functions.sql_text import quoted, rounded
 
-BYTES_PER_MIB = 1_048_576
+BYTES_PER_MIB = 2**20
 
 # What a pod is taken to have asked for when it states no request.
 DEFAULT_MILLICORES = 1000
 DEFAULT_MIB = 1024
 
-# What one unit is worth for each suffix; the empty suffix is a bare number.
-_MILLICORES_PER_UNIT = {"m": Fraction(1), "": Fraction(1000)}
-_MIB_PER_UNIT = {
-    "Ki": Fraction(1, 1024),
-    "Mi": Fraction(1),
-    "Gi": Fraction(1024),
-    "Ti": Fraction(1_048_576),
-    "": Fraction(1, BYTES_PER_MIB),
-}
+# What one unit is worth for each suffix; the empty suffix is a bare number and comes last.
+_MILLICORES_PER_UNIT = {"m": 1, "": 1000}
+_BYTES_PER_UNIT = {"Ki": 2**10, "Mi": 2**20, "Gi": 2**30, "Ti": 2**40, "": 1}
 
-# Half a MiB, written in Ti, has 21 decimals, so later ones cannot change how a result rounds.
-_DECIDING_DECIMALS = 21
+# Doubles are precise enough for text up to this length. Only longer text needs slow decimals.
+_SHORT_TEXT = 10
 
 
 def millicores(column: str) -> Column:
     """A CPU request in millicores."""
-    return _quantity(quoted(column), _MILLICORES_PER_UNIT, DEFAULT_MILLICORES)
+    return _quantity(quoted(column), _MILLICORES_PER_UNIT, 1, DEFAULT_MILLICORES)
 
 
 def mebibytes(column: str) -> Column:
     """A memory request in MiB."""
-    return _quantity(quoted(column), _MIB_PER_UNIT, DEFAULT_MIB)
+    return _quantity(quoted(column), _BYTES_PER_UNIT, BYTES_PER_MIB, DEFAULT_MIB)
 
 
-def _quantity(text: str, units: Mapping[str, Fraction], default: int) -> Column:
-    conversions = " ".join(
-        f"WHEN endswith({text}, '{suffix}') "
-        f"THEN try_cast({_scaled(f'replace({text}, {suffix!r})', factor)} AS BIGINT)"
-        for suffix, factor in units.items()
-    )
+def _quantity(text: str, units: Mapping[str, int], divisor: int, default: int) -> Column:
+    digits = f"trim(TRAILING '{''.join(units)}' FROM {text})"
+    cases = [f"WHEN endswith({text}, '{suffix}') THEN {worth}L" for suffix, worth in units.items()]
+    unit = f"CASE {' '.join(cases)} END"
     return F.expr(
         rf"""CASE WHEN {text} IS NULL OR {text} = '' THEN {default}L
                   WHEN {text} NOT RLIKE r'^\d++(\.\d++)?({"|".join(units)})\z' THEN NULL
-                  {conversions} END"""
+                  WHEN octet_length({text}) <= {_SHORT_TEXT}
+                  THEN bigint({rounded(f"double({digits}) * {unit} / {divisor}")})
+                  ELSE {_exactly_rounded(digits, unit, divisor)} END"""
     )
 
 
-def _scaled(digits: str, factor: Fraction) -> str:
-    """``digits`` times ``factor`` plus a half, so that cutting off the decimals rounds it."""
+def _exactly_rounded(digits: str, unit: str, divisor: int) -> str:
+    """``digits * unit / divisor``, counted in halves of a unit so that all steps are whole numbers.
+
+    Half a MiB, written in Ti, has 21 decimals, so later ones cannot change the result. More than
+    26 whole digits are always beyond 64 bits.
+    """
+    halves = f"CAST(2 * {unit} AS DECIMAL(13, 0))"
     whole = f"try_cast(substring_index({digits}, '.', 1) AS DECIMAL(26, 0))"
-    if factor.denominator > 1:
-        # An even divisor puts every rounding boundary on a whole number.
-        return f"({whole} + {factor.denominator // 2}) / {factor.denominator}"
-    decimals = f"substring(split_part({digits}, '.', 2), 1, {_DECIDING_DECIMALS})"
-    part = f"CAST(concat('0.', {decimals}) AS DECIMAL({_DECIDING_DECIMALS}, {_DECIDING_DECIMALS}))"
-    return f"{whole} * {factor.numerator} + CAST({part} * {factor.numerator} + 0.5 AS INT)"
+    part = f"CAST(concat('0.', left(split_part({digits}, '.', 2), 21)) AS DECIMAL(21, 21))"
+    total = f"try_cast(try_multiply({whole}, {halves}) AS DECIMAL(26, 0)) + bigint({part} * {halves})"
+    return f"try_cast(({total} + {divisor}) / {2 * divisor} AS BIGINT)"

@@ -24,3 +24,13 @@ def double(value: float) -> str:
 def array(items: Iterable[object]) -> str:
     """An array of the given SQL expressions or whole numbers."""
     return f"array({', '.join(map(str, items))})"
+
+
+def rounded(expression: str, decimals: int = 0) -> str:
+    """A computed DOUBLE rounded with halves away from zero.
+
+    Spark's ``round`` prints every value as text, which dominates the cost of a narrow row. This
+    enlarges the value by its last few bits, so that an exact half no longer ties.
+    """
+    scale = 10**decimals
+    return f"(rint(({expression}) * {double(scale * (1 + 2**-50))}) / {double(scale)})"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Small enough for a block's distance matrix to stay in the processor's cache.
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 1024
 
 
 def as_matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:

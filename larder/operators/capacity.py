@@ -11,15 +11,15 @@ from larder.functions.quantities import BYTES_PER_MIB
 from larder.functions.sql_text import array, double
 from larder.functions.times import MINUTE, period_start, utc_date
 from larder.operators.kmeans import KMeansSettings, fit_models
-from larder.operators.sliced_window import earlier, overall
-from larder.operators.statistics import in_value_order
+from larder.operators.statistics import exact_percentile
 from larder.operators.usage import (
     GAP_SECONDS,
     IS_ALLOCATED,
     POD,
     TIME_ORDER,
-    sampled_readings,
+    measured_readings,
     with_allocations,
+    with_utilisation,
 )
 from larder.workspace import checkpointed
 
@@ -30,32 +30,33 @@ _PERCENTILE_ACCURACY = 2500
 def request_sizing(readings: DataFrame) -> DataFrame:
     """Per app and role, mean and exact 95th-percentile CPU, peak memory and the latest requests."""
     newest = f"struct({', '.join(TIME_ORDER)}, cpu_request, memory_request)"
-    counts = (
-        sampled_readings(readings)
-        .groupBy("app", "role", "cpu_millicores")
+    group = ["app", "role"]
+    counts = checkpointed(
+        measured_readings(readings)
+        .groupBy(*group, "cpu_millicores")
         .agg(
             F.expr("count(*) AS copies"),
             F.expr("max(memory_mib) AS memory_mib"),
             F.expr(f"max({newest}) AS newest"),
         )
     )
-    ranked = in_value_order(
-        counts,
-        ["app", "role"],
-        "cpu_millicores",
-        below=earlier(F.sum, F.col("copies")),
-        total=overall(F.sum, F.col("copies")),
-    )
-    covers_most = "100 * (coalesce(below, 0) + copies) >= 95 * total"
-    needs = ranked.groupBy("app", "role").agg(
+    needs = counts.groupBy(group).agg(
         F.expr("sum(copies) AS samples"),
         F.expr("sum(cpu_millicores * copies) / sum(copies) AS cpu_mean_millicores"),
-        F.expr(f"min(cpu_millicores) FILTER (WHERE {covers_most}) AS cpu_p95_millicores"),
         F.expr("max(memory_mib) AS memory_peak_mib"),
         F.expr("max(newest).cpu_request AS cpu_request"),
         F.expr("max(newest).memory_request AS memory_request"),
     )
-    return with_allocations(needs).drop("cpu_request", "memory_request")
+    high_use = exact_percentile(counts, group, "cpu_millicores", 95, "cpu_p95_millicores")
+    return with_allocations(needs.join(high_use, group)).selectExpr(
+        *group,
+        "samples",
+        "cpu_mean_millicores",
+        "cpu_p95_millicores",
+        "memory_peak_mib",
+        "cpu_alloc_millicores",
+        "memory_alloc_mib",
+    )
 
 
 def daily_use(readings: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def daily_use(readings: DataFrame) -> DataFrame:
     A sample that spans a gap in monitoring says nothing about that time, and is left out.
     """
     return (
-        sampled_readings(readings)
+        with_allocations(measured_readings(readings))
         .where(f"{IS_ALLOCATED} AND elapsed_ns <= {GAP_SECONDS * 10**9}")
         .withColumns({"usage_date": utc_date("polled_at"), "seconds": F.expr("elapsed_ns / 1e9")})
         .groupBy("app", "usage_date")
@@ -88,7 +89,7 @@ def overload_episodes(readings: DataFrame, min_samples: int = 3) -> DataFrame:
     order = ", ".join(TIME_ORDER)
     in_period = f"OVER (PARTITION BY app, pod, period ORDER BY {order})"
     stretches = (
-        sampled_readings(readings)
+        with_utilisation(measured_readings(readings))
         .selectExpr(*POD, "period", *TIME_ORDER, "cpu_pct", "(cpu_pct > 100) IS TRUE AS is_over")
         .selectExpr(
             "*",
@@ -135,7 +136,7 @@ def overload_episodes(readings: DataFrame, min_samples: int = 3) -> DataFrame:
 def imbalance(readings: DataFrame) -> DataFrame:
     """Per app, how far the busiest executor's CPU use lies above the mean at a poll; 1 is even."""
     return (
-        sampled_readings(readings)
+        measured_readings(readings)
         .where("role = 'executor'")
         .groupBy("app", "polled_at")
         .agg(
@@ -182,7 +183,7 @@ def approx_daily_percentiles(readings: DataFrame, per_cent: Sequence[int]) -> Da
     measures = ("cpu_pct", "memory_pct")
     shares = array(double(step / 100) for step in per_cent)
     return (
-        sampled_readings(readings)
+        with_utilisation(measured_readings(readings))
         .where("cpu_alloc_millicores != 0 AND memory_alloc_mib != 0")
         .groupBy(utc_date("polled_at").alias("usage_date"), "role")
         .agg(
@@ -212,7 +213,7 @@ def pod_size_classes(readings: DataFrame, settings: KMeansSettings) -> DataFrame
         "memory_peak_mib": "max(memory_mib)",
     }
     aggregates = [F.expr(f"{sql} AS {name}") for name, sql in measures.items()]
-    pods = checkpointed(sampled_readings(readings).groupBy(*POD).agg(*aggregates))
+    pods = checkpointed(measured_readings(readings).groupBy(*POD).agg(*aggregates))
     if pods.isEmpty():
         return pods.withColumn("cluster_id", F.lit(0))
     (model,) = fit_models(pods, list(measures), [settings])

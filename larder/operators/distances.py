@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.sql_text import array, double, quoted
@@ -20,41 +20,45 @@ Point = Sequence[float]
 
 
 def with_squared_distances(
-    rows: DataFrame, coordinates: Sequence[str], points: Sequence[Point], name: str
+    rows: DataFrame,
+    coordinates: Sequence[str],
+    points: Sequence[Point],
+    name: str,
+    plus: Sequence[float] | None = None,
 ) -> DataFrame:
-    """Add an array with the squared distance to each point, over the row's known coordinates."""
+    """Add an array with the squared distance to each point, ``plus`` a constant for each.
+
+    A coordinate that is null or NaN is left out of the row's distances.
+    """
+    plus = plus or [0.0] * len(points)
     if len(points) * len(coordinates) > _MOST_GENERATED_TERMS:
-        return _with_numpy(rows, coordinates, np.array(points), name)
+        return rows.withColumn(name, _in_numpy(coordinates, np.array(points), np.array(plus)))
 
     # The points enter as data rather than as constants, so the generated code is the same for any
     # points and is compiled only once, however many iterations or models follow.
-    values = ", ".join(
-        f"{double(value)} AS p{index}_{axis}"
-        for index, point in enumerate(points)
-        for axis, value in enumerate(point)
-    )
-    axes = range(len(coordinates))
-    sums = [
-        " + ".join(f"_known{axis} * pow(_at{axis} - _points.p{index}_{axis}, 2)" for axis in axes)
-        for index in range(len(points))
-    ]
-    own = [quoted(column) for column in rows.columns]
-    known = [f"nanvl({quoted(column)}, NULL)" for column in coordinates]
+    fields, sums = [], []
+    for index, point in enumerate(points):
+        fields += [f"{double(value)} AS p{index}_{axis}" for axis, value in enumerate(point)]
+        fields.append(f"{double(plus[index])} AS plus{index}")
+        squares = [
+            f"_known{axis} * pow(_at{axis} - _points.p{index}_{axis}, 2)"
+            for axis in range(len(coordinates))
+        ]
+        sums.append(" + ".join([*squares, f"_points.plus{index}"]))
+    values = [f"nanvl({quoted(column)}, NULL)" for column in coordinates]
     return rows.selectExpr(
         "*",
-        *[f"coalesce({value}, 0D) AS _at{axis}" for axis, value in enumerate(known)],
-        *[f"if({value} IS NULL, 0D, 1D) AS _known{axis}" for axis, value in enumerate(known)],
-        f"explode(array(struct({values}))) AS _points",
-    ).selectExpr(*own, f"{array(sums)} AS {name}")
+        *[f"coalesce({value}, 0D) AS _at{axis}" for axis, value in enumerate(values)],
+        *[f"if({value} IS NULL, 0D, 1D) AS _known{axis}" for axis, value in enumerate(values)],
+        f"explode(array(struct({', '.join(fields)}))) AS _points",
+    ).selectExpr(*map(quoted, rows.columns), f"{array(sums)} AS {name}")
 
 
-def _with_numpy(
-    rows: DataFrame, coordinates: Sequence[str], points: np.ndarray, name: str
-) -> DataFrame:
+def _in_numpy(coordinates: Sequence[str], points: np.ndarray, plus: np.ndarray) -> Column:
     def distances(*columns: pa.Array) -> pa.Array:
         block = as_matrix(columns)
         squares = np.array([np.nansum(np.square(block - point), axis=1) for point in points]).T
-        offsets = np.arange(len(block) + 1, dtype=np.int32) * len(points)
-        return pa.ListArray.from_arrays(offsets, squares.ravel())
+        starts = np.arange(len(block) + 1, dtype=np.int32) * len(points)
+        return pa.ListArray.from_arrays(starts, (squares + plus).ravel())
 
-    return rows.withColumn(name, F.arrow_udf(distances, "array<double>")(*coordinates))
+    return F.arrow_udf(distances, "array<double>")(*coordinates)

@@ -7,24 +7,27 @@ Lloyd's iterations written as a join and an aggregation.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.sql_text import array, double, quoted
+from larder.functions.sql_text import array, quoted
 from larder.functions.text import has_text
 from larder.operators.blocks import as_matrix, squared_distances
 from larder.operators.kmeans import MAX_ITERATIONS, TOLERANCE, KMeansSettings
-from larder.operators.lookup import HotKeys
+from larder.operators.lookup import HotKeys, broadcast_if_small
 from larder.operators.model import Scaler, fit_scaler
 from larder.workspace import cached, checkpointed
 
 _RESTARTS = 3
 _SEEDING_ROWS = 2000
 
+# A pass over the large groups is costly, so they stop once none gains this share of its cost.
+_LEAST_SAVING = 1e-4
+
 
 def cluster_groups(
     rows: DataFrame,
@@ -49,9 +52,16 @@ def cluster_groups(
     ordinary = hot.join(members, sizes.where(f"group_rows <= {task_rows}"))
     profiles = _fit_in_tasks(ordinary, scaler, settings)
     large_sizes = sizes.where(f"group_rows > {task_rows}")
-    if not large_sizes.isEmpty():
-        with cached(hot.join(members, large_sizes)) as large:
-            profiles = profiles.unionByName(_fit_across_tasks(large, hot, scaler, settings))
+    centre_bytes = 16 * settings.k * len(features)
+    table_bytes = large_sizes.selectExpr(f"sum(octet_length(_group) + {centre_bytes})").first()[0]
+
+    def join_per_group(left: DataFrame, table: DataFrame) -> DataFrame:
+        return hot.join(left, broadcast_if_small(table, table_bytes))
+
+    if table_bytes:
+        with cached(join_per_group(members, large_sizes)) as large:
+            fits = _fit_across_tasks(large, join_per_group, scaler, settings)
+        profiles = profiles.unionByName(fits)
 
     means = [f"means[{axis}] AS {quoted(f'avg_{name}')}" for axis, name in enumerate(features)]
     return profiles.selectExpr("_group", "group_rows", "inline(clusters)").selectExpr(
@@ -91,7 +101,10 @@ def _fit_in_tasks(members: DataFrame, scaler: Scaler, settings: KMeansSettings)
 
 
 def _fit_across_tasks(
-    members: DataFrame, hot: HotKeys, scaler: Scaler, settings: KMeansSettings
+    members: DataFrame,
+    join: Callable[[DataFrame, DataFrame], DataFrame],
+    scaler: Scaler,
+    settings: KMeansSettings,
 ) -> DataFrame:
     """As :func:`_fit_in_tasks`. A draw from each group only seeds iterations over all its rows."""
     drawn = members.where(F.rand(settings.random_state) * F.col("group_rows") < _SEEDING_ROWS)
@@ -99,16 +112,14 @@ def _fit_across_tasks(
     scaled = scaler.transform(members)
     for _ in range(MAX_ITERATIONS):
         centres = fits.selectExpr("_group", "clusters.centre AS centres")
-        fits = checkpointed(_lloyd_step(hot.join(scaled, centres), scaler, settings.k))
-        moves = "zip_with(flatten(clusters.centre), flatten(centres), (new, old) -> pow(new - old, 2))"
-        settled = f"aggregate({moves}, 0D, (sum, move) -> sum + move) <= {double(TOLERANCE**2)}"
-        if fits.join(centres, "_group").where(f"({settled}) IS NOT TRUE").isEmpty():
+        fits = checkpointed(_lloyd_step(join(scaled, centres), scaler, settings.k))
+        if fits.where(f"old_cost - new_cost > {_LEAST_SAVING} * old_cost + {TOLERANCE}").isEmpty():
             break
-    return fits
+    return fits.drop("old_cost", "new_cost")
 
 
 def _lloyd_step(members: DataFrame, scaler: Scaler, k: int) -> DataFrame:
-    """Assign rows to the nearest of their group's ``centres`` and describe the clusters."""
+    """Assign rows to their group's ``centres``; gives the clusters and the cost around both."""
     scaled = [quoted(column) for column in scaler.columns]
     squares = array(
         " + ".join(f"pow({z} - get(centres, {index})[{axis}], 2)" for axis, z in enumerate(scaled))
@@ -117,15 +128,21 @@ def _lloyd_step(members: DataFrame, scaler: Scaler, k: int) -> DataFrame:
     cluster = "struct(cluster_id, cluster_count, means, centre)"
     return (
         members.selectExpr("*", f"{squares} AS squares")
-        .selectExpr("*", "CAST(array_position(squares, array_min(squares)) - 1 AS INT) AS cluster_id")
+        .selectExpr("*", "int(array_position(squares, array_min(squares)) - 1) AS cluster_id")
         .groupBy("_group", "group_rows", "cluster_id")
         .agg(
             F.expr("count(*) AS cluster_count"),
             F.expr(f"{array(f'avg({quoted(name)})' for name in scaler.features)} AS means"),
             F.expr(f"{array(f'avg({z})' for z in scaled)} AS centre"),
+            F.expr("sum(array_min(squares)) AS old_cost"),
+            F.expr(f"count(*) * ({' + '.join(f'var_pop({z})' for z in scaled)}) AS new_cost"),
         )
         .groupBy("_group", "group_rows")
-        .agg(F.expr(f"sort_array(collect_list({cluster})) AS clusters"))
+        .agg(
+            F.expr(f"sort_array(collect_list({cluster})) AS clusters"),
+            F.expr("sum(old_cost) AS old_cost"),
+            F.expr("sum(new_cost) AS new_cost"),
+        )
     )
 
 

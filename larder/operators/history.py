@@ -6,7 +6,6 @@ than in one task.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,17 +20,12 @@ from larder.spec import DatasetSpec
 _RUN_ORDER = ("created_at", "run_id")
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row with each table's row count, in a column named by its key."""
-    counts = [
-        rows.selectExpr(f"{index} AS position", "count(*) AS size")
-        for index, rows in enumerate(tables.values())
-    ]
+def table_sizes(source: DataFrame, mart: DataFrame, history: DataFrame) -> DataFrame:
+    """One row with the three tables' row counts. No column is read."""
+    tables = {"source_rows": source, "mart_rows": mart, "cluster_rows": history}
+    counts = [rows.selectExpr(f"'{name}' AS name", "count(*) AS size") for name, rows in tables.items()]
     return reduce(DataFrame.union, counts).selectExpr(
-        *[
-            f"sum(size) FILTER (WHERE position = {index}) AS {quoted(name)}"
-            for index, name in enumerate(tables)
-        ]
+        *[f"sum(size) FILTER (WHERE name = '{name}') AS {name}" for name in tables]
     )
 
 

@@ -33,6 +33,9 @@ class KMeansSettings:
             raise ValueError(f"k must be at least 2, but is {self.k}")
 
 
+DEFAULT_SETTINGS = KMeansSettings()
+
+
 @dataclass(frozen=True)
 class Cluster:
     """The rows that a model puts in one cluster.
@@ -59,13 +62,7 @@ def fit_centres(rows: DataFrame, scaler: Scaler, settings: KMeansSettings) -> Se
     vectors = scaler.transform(rows).select(
         array_to_vector(F.expr(array(map(quoted, scaler.columns)))).alias("features")
     )
-    search = KMeans(
-        k=settings.k,
-        seed=settings.random_state,
-        maxIter=MAX_ITERATIONS,
-        tol=TOLERANCE,
-        solver="block",
-    )
+    search = KMeans(k=settings.k, seed=settings.random_state, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
     centres = search.fit(vectors).clusterCenters()
     return SegmentModel(scaler, tuple(tuple(centre.tolist()) for centre in centres))
 

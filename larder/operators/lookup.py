@@ -14,6 +14,7 @@ from larder.workspace import shuffle_partitions
 
 _MAX_HOT_KEYS = 10_000
 _MAX_SALTS = 1024
+_MAX_BROADCAST_BYTES = 32 * 2**20
 _SALT = "_salt"
 
 JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
@@ -56,5 +57,10 @@ def lookup_join(
     return HotKeys.of(rows, keys).join(rows, table, how)
 
 
+def broadcast_if_small(table: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark ``table`` for broadcast if it is small; Spark cannot tell that of a checkpoint."""
+    return F.broadcast(table) if measured_bytes <= _MAX_BROADCAST_BYTES else table
+
+
 def _key_hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, columns))})"

@@ -46,7 +46,7 @@ def similar_items(mart: DataFrame, spec: DatasetSpec, count: int = 5) -> DataFra
 
 
 def nearest_neighbours(
-    items: DataFrame, key: str, coordinates: Sequence[str], count: int, cell_points: int = 2000
+    items: DataFrame, key: str, coordinates: Sequence[str], count: int, cell_points: int = 1500
 ) -> DataFrame:
     """Rows of ``key``, ``place``, ``neighbour`` and ``distance``; ``key`` is unique text.
 
@@ -58,7 +58,7 @@ def nearest_neighbours(
     points = checkpointed(items.selectExpr(f"{quoted(key)} AS id", f"{point} AS point"))
 
     # Of items at the very same point, only the first few can be anybody's neighbour.
-    copy = "row_number() OVER (PARTITION BY point ORDER BY id) AS copy"
+    copy = "row_number() OVER (PARTITION BY xxhash64(point), point ORDER BY id) AS copy"
     distinct = checkpointed(points.selectExpr("*", copy).where(f"copy <= {count + 1}").drop("copy"))
     found = _search(distinct, len(coordinates), count, cell_points)
     return found.unionByName(_surplus_copies(points, distinct, count)).withColumnRenamed("id", key)

@@ -18,12 +18,13 @@ from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from larder.workspace import shuffle_partitions
 
 _MAX_SLICES = 4096
+_PART = "_part"
 _IS_ROW = "_is_row"
 
 Combine = Callable[[Column], Column]
@@ -71,25 +72,30 @@ def sliced_window(
     The column ``slice_by`` must never fall as the ordering rises. ``rows`` is evaluated twice, so
     checkpoint it if it is costly. The result is partitioned by the keys and the slice.
     """
-    summaries = rows.groupBy(*keys, slice_by).agg(
+    # Sorts compare a leading number far faster than names that begin alike.
+    part = [_PART, *keys, slice_by]
+    rows = rows.withColumn(_PART, F.xxhash64(*keys, slice_by))
+    summaries = rows.groupBy(part).agg(
         *[look.combine(look.value).alias(name) for name, look in looks.items()]
     )
-    across = {name: _over(look, F.col(name), keys, [], [slice_by]) for name, look in looks.items()}
-    context = summaries.withColumns({**across, _IS_ROW: F.lit(False)})
-
-    is_row = F.col(_IS_ROW)
-    within = {}
+    context, results = {_IS_ROW: F.lit(False)}, {}
     for name, look in looks.items():
-        own = F.lit(None) if look.reach == "overall" else look.value
-        value = F.when(is_row, own).otherwise(F.col(name))
-        within[name] = _over(look, value, [*keys, slice_by], [_IS_ROW], look.order_by or order_by)
+        carried = F.col(name)
+        order = look.order_by or order_by
+        if look.reach == "overall":
+            context[name] = look.combine(carried).over(Window.partitionBy(*keys))
+            results[name] = F.first(carried).over(_rows_before(part, [_IS_ROW, *order]))
+        else:
+            context[name] = _over(look, carried, keys, [], [slice_by])
+            value = F.when(F.col(_IS_ROW), look.value).otherwise(carried)
+            results[name] = _over(look, value, part, [_IS_ROW], order)
     return (
         rows.withColumn(_IS_ROW, F.lit(True))
-        .unionByName(context, allowMissingColumns=True)
+        .unionByName(summaries.withColumns(context), allowMissingColumns=True)
         .repartition(*keys, slice_by)
-        .withColumns(within)
-        .where(is_row)
-        .drop(_IS_ROW)
+        .withColumns(results)
+        .where(_IS_ROW)
+        .drop(_PART, _IS_ROW)
     )
 
 
@@ -111,12 +117,11 @@ def _over(
     look: Look, value: Column, keys: Sequence[str], lead: Sequence[str], order: Sequence[str]
 ) -> Column:
     """The look as an ordinary window function; ``lead`` sorts first in either direction."""
-    window = Window.partitionBy(*keys)
-    if look.reach == "later":
-        window = window.orderBy(*lead, *map(F.desc, order))
-    else:
-        window = window.orderBy(*lead, *order)
+    ordering = [*lead, *map(F.desc if look.reach == "later" else F.asc, order)]
     if look.reach == "previous":
-        return F.lag(value).over(window)
-    last = Window.unboundedFollowing if look.reach == "overall" else -1
-    return look.combine(value).over(window.rowsBetween(Window.unboundedPreceding, last))
+        return F.lag(value).over(Window.partitionBy(*keys).orderBy(ordering))
+    return look.combine(value).over(_rows_before(keys, ordering))
+
+
+def _rows_before(keys: Sequence[str], ordering: list[str | Column]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(ordering).rowsBetween(Window.unboundedPreceding, -1)

@@ -18,22 +18,30 @@ from larder.functions.numbers import all_finite
 from larder.functions.sql_text import array, double, quoted
 from larder.operators.columns import for_every_feature
 from larder.operators.model import Scaler
-from larder.operators.sliced_window import Look, earlier, overall, sliced_window
+from larder.operators.sliced_window import Look, earlier, overall, sliced_window, with_even_slices
 from larder.workspace import checkpointed
 
-# Values within about 0.4 percent of each other share a slice, at any magnitude.
-_SLICES_PER_LOG_UNIT = 256
-
 # The sketch's rank error is the inverse of this.
 _QUANTILE_ACCURACY = 10_000
 
 
-def in_value_order(counts: DataFrame, keys: Sequence[str], value: str, **looks: Look) -> DataFrame:
-    """A sliced window over a table with one row per key and distinct finite ``value``."""
-    name = quoted(value)
-    band = F.expr(f"floor(signum({name}) * log1p(abs({name})) * {_SLICES_PER_LOG_UNIT})")
-    banded = checkpointed(counts).withColumn("_band", band)
-    return sliced_window(banded, keys, "_band", [value], **looks).drop("_band")
+def exact_percentile(
+    counts: DataFrame, keys: Sequence[str], value: str, per_cent: int, name: str
+) -> DataFrame:
+    """Per key, the least value that ``per_cent`` of its rows don't exceed, in the column ``name``.
+
+    ``counts`` is checkpointed and has the number of ``copies`` of each key's distinct values.
+    """
+    copies = F.col("copies")
+    ranked = _in_value_order(
+        counts.select(*keys, value, copies),
+        keys,
+        value,
+        below=earlier(F.sum, copies),
+        total=overall(F.sum, copies),
+    )
+    covering = ranked.where(f"100 * (coalesce(below, 0) + copies) >= {per_cent} * total")
+    return covering.groupBy(*keys).agg(F.min(value).alias(name))
 
 
 def summarize_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -43,8 +51,8 @@ def summarize_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         .groupBy("feature", "value")
         .agg(F.expr("count(*) AS copies"))
     )
-    ranked = in_value_order(
-        counts,
+    ranked = _in_value_order(
+        checkpointed(counts),
         ["feature"],
         "value",
         below=earlier(F.sum, F.col("copies")),
@@ -88,7 +96,7 @@ def drift(old: DataFrame, new: DataFrame, features: Sequence[str]) -> DataFrame:
         ]
     shift = f"try_divide(max(new_mean - old_mean), {_weighted_deviation('old', 'old_mean')})"
     summary = (
-        in_value_order(counts, ["feature"], "value", **looks)
+        _in_value_order(checkpointed(counts), ["feature"], "value", **looks)
         .selectExpr("*", *derived)
         .groupBy("feature")
         .agg(
@@ -148,6 +156,10 @@ def with_principal_components(rows: DataFrame, features: Sequence[str], count: i
     return scaler.transform(rows).selectExpr(*map(quoted, rows.columns), *components)
 
 
+def _in_value_order(counts: DataFrame, keys: Sequence[str], value: str, **looks: Look) -> DataFrame:
+    return sliced_window(with_even_slices(counts, value, "_band"), keys, "_band", [value], **looks)
+
+
 def _joint_moments(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row with the means, the deviations and the correlations of all pairs in order."""
     pairs = [
@@ -156,7 +168,7 @@ def _joint_moments(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         for first, second in combinations(features, 2)
     ]
     return rows.selectExpr(
-        f"{array(f'avg({quoted(feature)})' for feature in features)} AS means",
+        f"{array(f'sum({quoted(feature)}) / count(*)' for feature in features)} AS means",
         f"{array(map(deviation_sql, features))} AS stds",
         f"{array(pairs)} AS pairs",
     )

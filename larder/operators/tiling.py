@@ -1,32 +1,38 @@
 """Cutting a space into cells that each hold a bounded number of points.
 
 The cuts form a tree, built level by level from a random share of the points: every cell that is
-still too full is cut at quantiles of its widest axis. Each level is a table rather than a
-structure in one process, so the tree can have as many cells as the data needs.
+still too full is cut into slabs at quantiles of its widest axis. Each level is a table rather than
+a structure in one process, so the tree can have as many cells as the data needs.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.sql_text import array, double
+from larder.operators.columns import computed_once
+from larder.operators.lookup import broadcast_if_small
 from larder.workspace import checkpointed
 
 # A full cell holds this many of the points that guide the cuts.
 _GUIDES_PER_CELL = 128
-_QUANTILE_STEPS = 48
-_MIN_PIECES = 4
 
-# A level's row is a few hundred bytes. Levels with more rows have enough cells to shuffle evenly.
-_MOST_BROADCAST_CELLS = 50_000
+# Slabs are planned less than full, so that uneven cuts seldom call for another level.
+_PLANNED_FILL = 0.7
+_MIN_SLABS = 4
+_QUANTILE_STEPS = 48
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """Per level, the cells that are cut: along which ``axis``, at which ``cuts``, and their box."""
+    """The tree of cuts.
+
+    A level has one row per slab: the ``child`` cell covers what its ``parent`` holds from above
+    ``start`` up to ``stop`` along ``axis``. ``low`` and ``high`` enclose the parent's guides.
+    """
 
     dimensions: int
     levels: tuple[DataFrame, ...]
@@ -38,83 +44,92 @@ class Tiling:
         guides = points.select("point").sample(fraction=share, seed=0)
         guides = checkpointed(guides.selectExpr("point", "0L AS cell"))
         capacity = cell_points * share
-        pieces = max(_MIN_PIECES, round((guides.count() / capacity) ** (1 / dimensions)))
+        most_slabs = max(_MIN_SLABS, round((guides.count() / capacity) ** (1 / dimensions)))
         levels = []
         while True:
-            level = checkpointed(_cut_full_cells(guides, dimensions, capacity, pieces))
-            cells = level.count()
-            if not cells:
+            level = checkpointed(_cut_full_cells(guides, dimensions, capacity, most_slabs))
+            slabs = level.count()
+            if not slabs:
                 return cls(dimensions, tuple(levels))
-            levels.append(F.broadcast(level) if cells <= _MOST_BROADCAST_CELLS else level)
-            guides = guides.join(levels[-1], "cell").selectExpr("point", _child("point[axis]"))
+            # A level too large to broadcast has enough cells to shuffle evenly.
+            levels.append(broadcast_if_small(level, slabs * (100 + 16 * dimensions)))
+            guides = guides.join(levels[-1], _reaches_slab("0")).selectExpr("point", "child AS cell")
 
     def with_cell(self, points: DataFrame) -> DataFrame:
-        """Add each point's ``cell``, and a ``reach`` within which lies a full cell's worth of points."""
-        own = points.columns
-        corner = " + ".join(
+        """Add each point's ``cell``, and a ``reach`` within which lies a cell's worth of points."""
+        far_corner = " + ".join(
             f"pow(greatest(point[{axis}] - low[{axis}], high[{axis}] - point[{axis}]), 2)"
             for axis in range(self.dimensions)
         )
         placed = points.selectExpr("*", "0L AS cell", "double('inf') AS reach")
         for level in self.levels:
-            placed = placed.join(level, "cell", "left").selectExpr(
-                *own, _child("point[axis]"), f"least(reach, sqrt({corner})) AS reach"
-            )
+            placed = _descend(placed, level, "0", reach=f"least(reach, sqrt({far_corner}))")
         return placed
 
     def with_touched_cells(self, balls: DataFrame) -> DataFrame:
         """Repeat each row for every ``cell`` that comes within its ``radius`` of its ``point``."""
-        own = balls.columns
-        gaps = [f"gap{axis}" for axis in range(self.dimensions)]
-        slabs = f"sequence({_slab('point[axis] - radius')}, {_slab('point[axis] + radius')})"
-        gap = "greatest(get(cuts, slab - 1) - point[axis], point[axis] - get(cuts, slab))"
-        routed = balls.selectExpr("*", "0L AS cell", *[f"0D AS {name}" for name in gaps])
+        outside = "start - point[axis], point[axis] - stop"
+        gaps = {
+            f"gap{axis}": f"if(axis = {axis}, greatest(gap{axis}, {outside}), gap{axis})"
+            for axis in range(self.dimensions)
+        }
+        in_range = f"sqrt({' + '.join(f'pow({gap}, 2)' for gap in gaps)}) <= radius"
+        routed = balls.selectExpr("*", "0L AS cell", *[f"0D AS {gap}" for gap in gaps])
         for level in self.levels:
-            routed = (
-                routed.join(level, "cell", "left")
-                .selectExpr("*", f"explode(if(cuts IS NULL, array(0), {slabs})) AS slab")
-                .selectExpr(
-                    *own,
-                    "if(cuts IS NULL, cell, xxhash64(cell, slab)) AS cell",
-                    *[
-                        f"if(axis = {axis}, greatest({name}, {gap}), {name}) AS {name}"
-                        for axis, name in enumerate(gaps)
-                    ],
-                )
-                .where(f"sqrt({' + '.join(f'pow({name}, 2)' for name in gaps)}) <= radius")
-            )
+            routed = _descend(routed, level, "radius", **gaps).where(in_range)
         return routed.drop(*gaps)
 
 
-def _cut_full_cells(guides: DataFrame, dimensions: int, capacity: float, pieces: int) -> DataFrame:
-    values = [f"point[{axis}]" for axis in range(dimensions)]
+def _descend(rows: DataFrame, level: DataFrame, radius: str, **updates: str) -> DataFrame:
+    """Move rows of the cells that ``level`` cuts into the slabs they reach, updating some columns.
+
+    Computing each level on its own keeps a deep tree from becoming one huge generated method.
+    """
+    updates["cell"] = "coalesce(child, cell)"
+    columns = [F.expr(f"{updates.get(name, name)} AS {name}") for name in rows.columns]
+    return rows.join(level, _reaches_slab(radius), "left").select(computed_once(*columns))
+
+
+def _reaches_slab(radius: str) -> Column:
+    return F.expr(
+        f"cell = parent AND point[axis] + {radius} > start AND point[axis] - {radius} <= stop"
+    )
+
+
+def _cut_full_cells(guides: DataFrame, dimensions: int, capacity: float, most: int) -> DataFrame:
+    def per_axis(template: str, name: str) -> Column:
+        values = (template.format(f"point[{axis}]") for axis in range(dimensions))
+        return F.expr(f"{array(values)} AS {name}")
+
     shares = array(double(step / _QUANTILE_STEPS) for step in range(_QUANTILE_STEPS + 1))
-    quantile_cuts = f"""transform(sequence(1, pieces - 1),
-                                  i -> quantiles[axis][CAST(i * {_QUANTILE_STEPS} / pieces AS INT)])"""
+    even_cuts = f"""transform(sequence(1, slabs - 1),
+                              i -> quantiles[axis][int(i * {_QUANTILE_STEPS} / slabs)])"""
     return (
         guides.groupBy("cell")
         .agg(
             F.expr("count(*) AS size"),
-            F.expr(f"{array(f'min({value})' for value in values)} AS low"),
-            F.expr(f"{array(f'max({value})' for value in values)} AS high"),
-            F.expr(f"{array(f'if(min({v}) < max({v}), var_pop({v}), -1)' for v in values)} AS widths"),
-            F.expr(f"{array(f'percentile_approx({v}, {shares}, 200)' for v in values)} AS quantiles"),
+            per_axis("min({0})", "low"),
+            per_axis("max({0})", "high"),
+            per_axis("if(min({0}) < max({0}), var_pop({0}), -1)", "widths"),
+            per_axis(f"percentile_approx({{0}}, {shares}, 200)", "quantiles"),
         )
         .where(f"size > {capacity} AND low != high")
         .selectExpr(
             "*",
-            "CAST(array_position(widths, array_max(widths)) - 1 AS INT) AS axis",
-            f"CAST(least({pieces}, ceil(size / {capacity})) AS INT) AS pieces",
+            "int(array_position(widths, array_max(widths)) - 1) AS axis",
+            f"int(least({most}, ceil(size / {capacity * _PLANNED_FILL}))) AS slabs",
         )
         # A cut at the greatest value separates nothing; one at the least always does.
-        .selectExpr("*", f"array_distinct(filter({quantile_cuts}, cut -> cut < high[axis])) AS cuts")
-        .selectExpr("cell", "axis", "if(size(cuts) > 0, cuts, array(low[axis])) AS cuts", "low", "high")
+        .selectExpr("*", f"array_distinct(filter({even_cuts}, cut -> cut < high[axis])) AS useful")
+        .selectExpr("*", "if(size(useful) > 0, useful, array(low[axis])) AS cuts")
+        .selectExpr("*", "posexplode(array_append(cuts, double('inf'))) AS (slab, stop)")
+        .selectExpr(
+            "cell AS parent",
+            "xxhash64(cell, slab) AS child",
+            "axis",
+            "coalesce(get(cuts, slab - 1), double('-inf')) AS start",
+            "stop",
+            "low",
+            "high",
+        )
     )
-
-
-def _slab(position: str) -> str:
-    return f"size(filter(cuts, cut -> cut < {position}))"
-
-
-def _child(position: str) -> str:
-    return f"if(cuts IS NULL, cell, xxhash64(cell, {_slab(position)})) AS cell"

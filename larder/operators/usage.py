@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.quantities import BYTES_PER_MIB, mebibytes, millicores
+from larder.functions.sql_text import rounded
 from larder.functions.times import period_number
 from larder.operators.columns import computed_once
 from larder.operators.sliced_window import Look, later, previous, sliced_window
@@ -35,6 +36,7 @@ GAP_SECONDS = 600
 
 IS_USABLE = "cpu_usage_ns IS NOT NULL AND memory_bytes IS NOT NULL AND role IS NOT NULL AND role != ''"
 IS_ALLOCATED = "cpu_alloc_millicores IS NOT NULL AND memory_alloc_mib IS NOT NULL"
+MEMORY_PCT = f"try_divide(1e2 * memory_bytes / {BYTES_PER_MIB}, memory_alloc_mib)"
 
 
 def with_allocations(readings: DataFrame) -> DataFrame:
@@ -58,15 +60,15 @@ def with_baselines(readings: DataFrame, **other_looks: Look) -> DataFrame:
     return sliced_window(usable, POD, "period", TIME_ORDER, baseline=baseline, **other_looks)
 
 
-def with_rates(paired: DataFrame) -> DataFrame:
-    """Keep the readings that yield a sample against their ``baseline``, and add its columns.
+def with_use(paired: DataFrame) -> DataFrame:
+    """Keep the readings that yield a sample against their ``baseline``, and add the use.
 
     There is no sample without a baseline, when the clock did not advance, or when the counter
-    restarted. Use is rounded to 3 decimals and percentages, taken from unrounded use, to 2.
+    restarted. The added columns are ``elapsed_ns``, ``cpu_ns`` and, rounded to 3 decimals,
+    ``cpu_millicores`` and ``memory_mib``.
     """
-    advanced = paired.where("now_ns > baseline.now_ns AND cpu_usage_ns >= baseline.cpu_usage_ns")
     return (
-        with_allocations(advanced)
+        paired.where("now_ns > baseline.now_ns AND cpu_usage_ns >= baseline.cpu_usage_ns")
         .selectExpr(
             "*",
             "now_ns - baseline.now_ns AS elapsed_ns",
@@ -74,22 +76,28 @@ def with_rates(paired: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "*",
-            "round(1e3 * cpu_ns / elapsed_ns, 3) AS cpu_millicores",
-            f"round(memory_bytes / {BYTES_PER_MIB}, 3) AS memory_mib",
-            "round(try_divide(1e5 * cpu_ns, double(elapsed_ns) * cpu_alloc_millicores), 2) AS cpu_pct",
-            f"round(try_divide(1e2 * memory_bytes / {BYTES_PER_MIB}, memory_alloc_mib), 2) AS memory_pct",
+            f"{rounded('1e3 * cpu_ns / elapsed_ns', 3)} AS cpu_millicores",
+            f"{rounded(f'memory_bytes / {BYTES_PER_MIB}', 3)} AS memory_mib",
         )
     )
 
 
-def sampled_readings(readings: DataFrame) -> DataFrame:
-    """The samples, together with the readings' own columns, ``elapsed_ns`` and ``cpu_ns``."""
-    return with_rates(with_baselines(readings))
+def with_utilisation(measured: DataFrame) -> DataFrame:
+    """Add the allocations, and the unrounded use as a percentage of them, to 2 decimals."""
+    cpu_pct = "try_divide(1e5 * cpu_ns, double(elapsed_ns) * cpu_alloc_millicores)"
+    return with_allocations(measured).selectExpr(
+        "*", f"{rounded(cpu_pct, 2)} AS cpu_pct", f"{rounded(MEMORY_PCT, 2)} AS memory_pct"
+    )
+
+
+def measured_readings(readings: DataFrame) -> DataFrame:
+    """The readings that yield a sample, with their use."""
+    return with_use(with_baselines(readings))
 
 
 def samples(readings: DataFrame) -> DataFrame:
     """One row per sample. Readings that arrive late take their place in time; re-sent add nothing."""
-    return sampled_readings(readings).selectExpr(*SAMPLE_SCHEMA)
+    return with_utilisation(measured_readings(readings)).selectExpr(*SAMPLE_SCHEMA)
 
 
 def polls(pod_samples: DataFrame) -> DataFrame:

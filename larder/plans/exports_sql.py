@@ -40,20 +40,19 @@ SELECT file_name,
 FROM {_TYPED_LINES}
 GROUP BY file_name"""
 
-_NUMBER_FIELDS = per_feature(
-    f"SELECT '{{name}}' AS feature, {_FIELD} AS field, {{name}} AS number FROM data_lines",
-    " UNION ALL ",
-)
-
-NUMBER_PARSING_AUDIT = f"""
-WITH data_lines AS (SELECT * FROM {_TYPED_LINES} WHERE is_data),
-counted AS (SELECT *, count(*) OVER (PARTITION BY feature, field) AS uses FROM ({_NUMBER_FIELDS}))
-SELECT feature,
+_NUMBER_COUNTS = per_feature(
+    f"""
+SELECT '{{name}}' AS feature,
        count(*) FILTER (field IS NULL) AS absent,
        count(number) FILTER (field NOT LIKE '%,%') AS plain,
        count(number) FILTER (field LIKE '%,%') AS repaired,
        count(field) FILTER (number IS NULL) AS unreadable,
        first(field ORDER BY uses DESC, field) FILTER (field IS NOT NULL AND number IS NULL)
            AS commonest_unreadable
-FROM counted
-GROUP BY feature"""
+FROM (SELECT {_FIELD} AS field, {{name}} AS number, count(*) OVER (PARTITION BY field) AS uses
+      FROM data_lines)""",
+    " UNION ALL ",
+)
+
+NUMBER_PARSING_AUDIT = f"""
+WITH data_lines AS (SELECT * FROM {_TYPED_LINES} WHERE is_data) {_NUMBER_COUNTS}"""

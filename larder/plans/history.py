@@ -12,13 +12,8 @@ from larder.spec import NUTRITION
 
 def verify_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the source table, the mart and the cluster history: a check of a deployment."""
-    return history.row_counts(
-        {
-            "source_rows": read_table(spark, data_dir, names.SOURCE),
-            "mart_rows": read_table(spark, data_dir, names.MART),
-            "cluster_rows": read_table(spark, data_dir, names.CLUSTER_HISTORY),
-        }
-    )
+    tables = (names.SOURCE, names.MART, names.CLUSTER_HISTORY)
+    return history.table_sizes(*[read_table(spark, data_dir, name) for name in tables])
 
 
 def latest_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def stream_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published profile of the newest model's segments after all source rows have arrived."""
     folder = new_work_folder(spark, "profile")
     model = current_model(spark, data_dir)
-    profile = ParquetTable(spark, folder, "segment_profile")
+    profile = ParquetTable(spark, folder, names.SEGMENT_PROFILE)
     rows = read_table(spark, data_dir, names.SOURCE)
     replay_rows(rows, folder, lambda stream: publish_profile(stream, model, profile, folder))
     if not profile.exists():

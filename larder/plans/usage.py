@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.jobs.usage import report_collected_usage, report_usage
 from larder.operators import capacity, usage
-from larder.operators.kmeans import KMeansSettings
+from larder.operators.kmeans import DEFAULT_SETTINGS
 from larder.sources import names
-from larder.sources.line_archive import restore_files
+from larder.sources.line_archive import write_as_files
 from larder.sources.tables import read_table
 from larder.workspace import new_work_folder
 
@@ -37,7 +37,7 @@ def usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def summarize_usage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's average and peak use according to the archived sample files."""
     folder = new_work_folder(spark, "samples")
-    restore_files(read_table(spark, data_dir, names.USAGE_LINES), folder)
+    write_as_files(read_table(spark, data_dir, names.USAGE_LINES), folder)
     return report_collected_usage(spark, folder)
 
 
@@ -83,7 +83,7 @@ def approx_usage_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_pods_by_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five size classes of pods by measured use, as a basis for standard requests."""
-    return capacity.pod_size_classes(_readings(spark, data_dir), KMeansSettings())
+    return capacity.pod_size_classes(_readings(spark, data_dir), DEFAULT_SETTINGS)
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,9 @@ MODELS = "kmeans_models"
 CLUSTER_HISTORY = "dm_kmeans_clusters"
 SOURCE_CLUSTER_HISTORY = "kmeans_clusters"
 ASSIGNMENTS = "dm_product_segments"
+SEGMENT_PROFILE = "dm_segment_profile"
 POD_READINGS = "pod_readings"
 USAGE_LINES = "usage_lines"
+APP_USAGE = "app_usage"
 LINE_ITEM_SOURCE = "lineitem"
 LINE_ITEM_MART = "dm_lineitem"

@@ -14,17 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from larder.functions.quantities import BYTES_PER_MIB
 from larder.functions.sql_text import double
 from larder.functions.times import DAY, MINUTE, period_number, period_start
 from larder.operators.sliced_window import earlier, sliced_window, with_even_slices
 from larder.operators.usage import (
     IS_ALLOCATED,
     IS_USABLE,
+    MEMORY_PCT,
     POD,
     SAMPLE_SCHEMA,
     with_allocations,
-    with_rates,
+    with_use,
+    with_utilisation,
 )
 from larder.streaming.sinks import PartitionedTable, append_batch, on_each_batch, read_batches
 from larder.workspace import checkpointed, side_by_side
@@ -122,7 +123,7 @@ def raise_memory_alerts(
     levels = (
         with_allocations(readings.where("memory_bytes IS NOT NULL"))
         .where("memory_alloc_mib != 0")
-        .selectExpr("*", f"1e2 * memory_bytes / {BYTES_PER_MIB} / memory_alloc_mib AS memory_pct")
+        .selectExpr("*", f"{MEMORY_PCT} AS memory_pct")
         .selectExpr(
             "reading_id",
             *POD,
@@ -182,9 +183,9 @@ def _sample(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The last accepted reading is the newest so far, so a running maximum finds the baseline."""
     counters = F.expr("struct(polled_at, reading_id, now_ns, cpu_usage_ns)")
     paired = sliced_window(rows, POD, "arrival", ["reading_id"], baseline=earlier(F.max, counters))
-    samples = with_rates(paired.where("polled_at >= baseline.polled_at")).selectExpr(*SAMPLE_SCHEMA)
+    samples = with_utilisation(with_use(paired.where("polled_at >= baseline.polled_at")))
     newest = rows.groupBy(*POD).agg(F.max(counters).alias("newest"))
-    return samples, newest.selectExpr(*POD, "newest.*")
+    return samples.selectExpr(*SAMPLE_SCHEMA), newest.selectExpr(*POD, "newest.*")
 
 
 def _alert(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
