@@ -26,6 +26,11 @@ def array(items: Iterable[object]) -> str:
     return f"array({', '.join(map(str, items))})"
 
 
+def hash_of(columns: Iterable[str]) -> str:
+    """A 64-bit hash of the named columns."""
+    return f"xxhash64({', '.join(map(quoted, columns))})"
+
+
 def rounded(expression: str, decimals: int = 0) -> str:
     """A computed DOUBLE rounded with halves away from zero.
 

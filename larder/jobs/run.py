@@ -23,7 +23,7 @@ class Run:
     @classmethod
     def start(cls, run_id: str | None = None) -> Run:
         """A run that begins now. Without an id it gets one such as 20250301T093000Z-1f2e3d4c."""
-        now = datetime.now(UTC).replace(microsecond=0)
+        now = datetime.now(UTC)
         return cls(run_id or f"{now:%Y%m%dT%H%M%SZ}-{secrets.token_hex(4)}", now)
 
     def rows_in(self, table: Table) -> DataFrame:

@@ -82,54 +82,52 @@ def daily_use(readings: DataFrame) -> DataFrame:
 def overload_episodes(readings: DataFrame, min_samples: int = 3) -> DataFrame:
     """Unbroken stretches in which a pod used more CPU than it requested.
 
-    Stretches are found within each period of a pod, where the samples already lie in order. Only
-    the first and last stretch of a period can continue in another, so only those are brought
-    together per pod.
+    Stretches are found within each slice of a pod's samples, where these already lie. Only the
+    first and last stretch of a slice can continue in another, so only those meet per pod.
     """
-    order = ", ".join(TIME_ORDER)
-    in_period = f"OVER (PARTITION BY app, pod, period ORDER BY {order})"
+
+    def continues(started_at: str, ended_at: str, window: str) -> str:
+        pause = f"unix_seconds({started_at}) - unix_seconds(lag({ended_at}) {window})"
+        return f"is_over = lag(is_over) {window} AND {pause} <= {GAP_SECONDS}"
+
+    part = (*POD, "slice")
+    in_slice = f"OVER (PARTITION BY {', '.join(part)} ORDER BY {', '.join(TIME_ORDER)})"
     stretches = (
         with_utilisation(measured_readings(readings))
-        .selectExpr(*POD, "period", *TIME_ORDER, "cpu_pct", "(cpu_pct > 100) IS TRUE AS is_over")
+        .selectExpr(*part, *TIME_ORDER, "cpu_pct", "(cpu_pct > 100) IS TRUE AS is_over")
         .selectExpr(
             "*",
-            f"if(is_over = lag(is_over) {in_period}, 0, 1) AS turns",
-            f"lead(reading_id) {in_period} IS NULL AS is_last",
+            f"({continues('polled_at', 'polled_at', in_slice)}) IS NOT TRUE AS opens",
+            f"lead(reading_id) {in_slice} IS NULL AS is_last",
         )
-        .selectExpr("*", f"sum(turns) {in_period} AS stretch")
-        .groupBy(*POD, "period", "stretch", "is_over")
+        .selectExpr("*", f"count_if(opens) {in_slice} AS stretch")
+        .groupBy(*part, "stretch", "is_over")
         .agg(
-            F.expr(f"min(struct({order})) AS opening"),
+            F.expr("max(reading_id) FILTER (WHERE opens) AS first_reading_id"),
+            F.expr("min(polled_at) AS started_at"),
             F.expr("max(polled_at) AS ended_at"),
             F.expr("count(*) AS samples"),
             F.expr("max(cpu_pct) AS peak_cpu_pct"),
-            F.expr("if(stretch = 1 OR bool_or(is_last), NULL, period) AS inside_period"),
+            F.expr("if(stretch = 1 OR bool_or(is_last), NULL, slice) AS enclosing_slice"),
         )
-        .where("is_over OR inside_period IS NULL")
+        .where("is_over OR enclosing_slice IS NULL")
     )
-    in_chain = "OVER (PARTITION BY app, pod, inside_period ORDER BY period, stretch)"
-    pause = f"unix_seconds(opening.polled_at) - unix_seconds(lag(ended_at) {in_chain})"
-    continues = f"stretch = 1 AND lag(is_over) {in_chain} AND {pause} <= {GAP_SECONDS}"
+    in_chain = "OVER (PARTITION BY app, pod, enclosing_slice ORDER BY slice, stretch)"
+    joins_up = f"stretch = 1 AND {continues('started_at', 'ended_at', in_chain)}"
     return (
-        stretches.selectExpr("*", f"if({continues}, 0, 1) AS starts")
-        .selectExpr("*", f"sum(starts) {in_chain} AS episode")
+        stretches.selectExpr("*", f"({joins_up}) IS NOT TRUE AS opens")
+        .selectExpr("*", f"count_if(opens) {in_chain} AS episode")
         .where("is_over")
-        .groupBy(*POD, "inside_period", "episode")
+        .groupBy(*POD, "enclosing_slice", "episode")
         .agg(
-            F.expr("min(opening) AS opening"),
+            F.expr("max(first_reading_id) FILTER (WHERE opens) AS first_reading_id"),
+            F.expr("min(started_at) AS started_at"),
             F.expr("max(ended_at) AS ended_at"),
             F.expr("sum(samples) AS samples"),
             F.expr("max(peak_cpu_pct) AS peak_cpu_pct"),
         )
         .where(f"samples >= {min_samples}")
-        .selectExpr(
-            "opening.reading_id AS first_reading_id",
-            *POD,
-            "opening.polled_at AS started_at",
-            "ended_at",
-            "samples",
-            "peak_cpu_pct",
-        )
+        .selectExpr("first_reading_id", *POD, "started_at", "ended_at", "samples", "peak_cpu_pct")
     )
 
 

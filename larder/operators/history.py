@@ -1,7 +1,6 @@
 """Reports on the refresh log and the cluster history.
 
-One mart may own a large share of either table, so its rows are ordered in daily slices rather
-than in one task.
+One mart may own a large share of either table, so its rows are ordered by sliced windows.
 """
 
 from __future__ import annotations
@@ -13,9 +12,9 @@ from pyspark.sql import functions as F
 
 from larder.functions.numbers import all_finite
 from larder.functions.sql_text import array, double, quoted
-from larder.functions.times import DAY, period_number
 from larder.operators.sliced_window import earlier, later, previous, sliced_window
 from larder.spec import DatasetSpec
+from larder.workspace import checkpointed
 
 _RUN_ORDER = ("created_at", "run_id")
 
@@ -45,14 +44,9 @@ def newest_clusters(history: DataFrame, count: int = 10) -> DataFrame:
 
 def refresh_changes(log: DataFrame) -> DataFrame:
     """Each refresh beside the one before it of the same mart."""
-    refreshes = log.withColumns(
-        {
-            "drop_share": F.expr("try_divide(dropped_rows, rows_in_source)"),
-            "day": period_number("created_at", DAY),
-        }
-    )
-    before = previous(*_RUN_ORDER, "rows_in_source", "rows_in_mart", "drop_share")
-    return sliced_window(refreshes, ["mart_table"], "day", _RUN_ORDER, before=before).selectExpr(
+    refreshes = log.selectExpr("*", "try_divide(dropped_rows, rows_in_source) AS drop_share")
+    before = previous("run_id", "rows_in_source", "rows_in_mart", "drop_share")
+    return sliced_window(refreshes, ["mart_table"], _RUN_ORDER, before=before).selectExpr(
         "run_id",
         "mart_table",
         "created_at",
@@ -114,15 +108,12 @@ def run_lineage(history: DataFrame, log: DataFrame) -> DataFrame:
     Runs and refreshes are merged into one timeline per mart, so no run is paired with all of its
     mart's refreshes.
     """
-    trainings = runs(history, "source_table", "rows_from_mart", "created_at").selectExpr(
-        "source_table AS mart_table", "created_at", "run_id", "rows_from_mart AS size", "true AS is_run"
-    )
-    refreshes = log.selectExpr("mart_table", "created_at", "run_id", "rows_in_mart", "false")
+    refreshes = log.selectExpr("mart_table", *_RUN_ORDER, "rows_in_mart AS size", "false AS is_run")
+    trainings = checkpointed(runs(history, "source_table", "rows_from_mart", "created_at"))
     timeline = sliced_window(
-        trainings.union(refreshes).withColumn("day", period_number("created_at", DAY)),
+        refreshes.union(trainings.selectExpr("source_table", *_RUN_ORDER, "rows_from_mart", "true")),
         ["mart_table"],
-        "day",
-        ["created_at", "is_run"],
+        ["created_at", "is_run", "run_id"],
         refresh=earlier(F.max, F.expr("if(is_run, NULL, struct(created_at, run_id, size))")),
         stale_since=later(F.min, F.expr("if(is_run, NULL, created_at)")),
     )
@@ -151,13 +142,8 @@ def match_clusters(history: DataFrame, spec: DatasetSpec) -> DataFrame:
         "created_at",
         clusters="collect_list(struct(cluster_id, cluster_count, profile))",
     )
-    ordered = sliced_window(
-        whole_runs.withColumn("day", period_number("created_at", DAY)),
-        ["source_table"],
-        "day",
-        _RUN_ORDER,
-        before=previous(*_RUN_ORDER, "clusters"),
-    )
+    before = previous("run_id", "clusters")
+    ordered = sliced_window(checkpointed(whole_runs), ["source_table"], _RUN_ORDER, before=before)
     square = " + ".join(f"pow(profile[{i}] - old.profile[{i}], 2)" for i in range(len(means)))
     nearest = f"""array_min(transform(
         filter(before.clusters, old -> old.profile IS NOT NULL AND profile IS NOT NULL),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from larder.errors import TrainingDataError
 from larder.functions.sql_text import array, quoted
 from larder.operators.model import Scaler, SegmentModel, fit_scaler
-from larder.workspace import cached, on_all_cores, side_by_side
+from larder.workspace import side_by_side
 
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
@@ -70,13 +70,12 @@ def fit_centres(rows: DataFrame, scaler: Scaler, settings: KMeansSettings) -> Se
 def fit_models(
     rows: DataFrame, features: Sequence[str], candidates: Sequence[KMeansSettings]
 ) -> list[SegmentModel]:
-    """One independent fit per candidate. They share one scaler and one cached copy of the rows."""
-    with cached(on_all_cores(rows.select(*features))) as points:
-        scaler, count = fit_scaler(points, features)
-        if not count:
-            raise TrainingDataError("There are no rows to train on")
-        fits = [partial(fit_centres, points, scaler, settings) for settings in candidates]
-        return side_by_side(rows.sparkSession, fits)
+    """One independent fit per candidate, with a shared scaler. For several, cache ``rows``."""
+    scaler, count = fit_scaler(rows, features)
+    if not count:
+        raise TrainingDataError("There are no rows to train on")
+    fits = [partial(fit_centres, rows, scaler, settings) for settings in candidates]
+    return side_by_side(rows.sparkSession, fits)
 
 
 def describe_clusters(rows: DataFrame, model: SegmentModel) -> list[Cluster]:

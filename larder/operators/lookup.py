@@ -9,11 +9,12 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.sql_text import quoted
+from larder.functions.sql_text import hash_of
+from larder.operators.sampling import spot_check
 from larder.workspace import shuffle_partitions
 
-_MAX_HOT_KEYS = 10_000
-_MAX_SALTS = 1024
+_MAX_SALTS = 4096
+_DRAWS_PER_REDUCER = 32
 _MAX_BROADCAST_BYTES = 32 * 2**20
 _SALT = "_salt"
 
@@ -22,18 +23,19 @@ JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys of a table that may hold more than one reducer's share of its rows, as hashes."""
+    """The keys of a table that would fill half a reducer or more, as hashes."""
 
     columns: tuple[str, ...]
     hashes: tuple[int, ...]
+    salts: int
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
-        """Find them in one pass and bounded memory. Some ordinary keys may be included."""
-        most = min(max(shuffle_partitions(rows.sparkSession), 2), _MAX_HOT_KEYS)
-        keys = rows.selectExpr(f"{_key_hash(columns)} AS key_hash")
-        frequent = keys.freqItems(["key_hash"], support=1 / most).first()[0]
-        return cls(tuple(columns), tuple(frequent or ()))
+        """Find them by a spot check. There are at most a few per reducer."""
+        salts = min(shuffle_partitions(rows.sparkSession), _MAX_SALTS)
+        drawn = spot_check(rows.selectExpr(f"{hash_of(columns)} AS key"), salts * _DRAWS_PER_REDUCER)
+        frequent = drawn.groupBy("key").count().where(f"2 * count >= {_DRAWS_PER_REDUCER}")
+        return cls(tuple(columns), tuple(row.key for row in frequent.collect()), salts)
 
     def join(self, rows: DataFrame, table: DataFrame, how: JoinKind = "inner") -> DataFrame:
         """Join on the key columns, dealing each hot key's rows over many reducers.
@@ -41,13 +43,14 @@ class HotKeys:
         Only the hot keys' rows of ``table`` are copied. Whether ``table`` is small enough to be
         broadcast instead is left to Spark, which measures it.
         """
-        salts = min(shuffle_partitions(rows.sparkSession), _MAX_SALTS)
-        listed = ", ".join(f"{value}L" for value in self.hashes) or "NULL"
-        is_hot = f"{_key_hash(self.columns)} IN ({listed})"
-        # The input partition separates even identical rows, and is the same when a task is retried.
-        dealt = rows.withColumn(_SALT, F.expr(f"if({is_hot}, spark_partition_id() % {salts}, 0)"))
-        copies = F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
-        return dealt.join(table.withColumn(_SALT, copies), [*self.columns, _SALT], how).drop(_SALT)
+        if not self.hashes:
+            return rows.join(table, list(self.columns), how)
+        is_hot = f"{hash_of(self.columns)} IN ({', '.join(f'{key}L' for key in self.hashes)})"
+        # The input partition separates even identical rows, and stays the same on a retry.
+        salt = F.expr(f"if({is_hot}, spark_partition_id() % {self.salts}, 0)")
+        copies = F.expr(f"explode(sequence(0, if({is_hot}, {self.salts - 1}, 0)))")
+        dealt, copied = rows.withColumn(_SALT, salt), table.withColumn(_SALT, copies)
+        return dealt.join(copied, [*self.columns, _SALT], how).drop(_SALT)
 
 
 def lookup_join(
@@ -60,7 +63,3 @@ def lookup_join(
 def broadcast_if_small(table: DataFrame, measured_bytes: int) -> DataFrame:
     """Mark ``table`` for broadcast if it is small; Spark cannot tell that of a checkpoint."""
     return F.broadcast(table) if measured_bytes <= _MAX_BROADCAST_BYTES else table
-
-
-def _key_hash(columns: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(map(quoted, columns))})"

@@ -1,4 +1,4 @@
-"""Choosing the rows to train on."""
+"""Random shares of rows: to train on, or to see how a table's keys are distributed."""
 
 from __future__ import annotations
 
@@ -6,9 +6,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.columns import require_columns
-from larder.operators.mart import numeric_features
-from larder.spec import DatasetSpec
 from larder.workspace import checkpointed
 
 
@@ -31,7 +28,9 @@ def sample_rows(rows: DataFrame, fraction: float, random_state: int) -> DataFram
         return checkpointed(rows.sample(fraction=float(fraction), seed=random_state))
 
 
-def training_rows(mart: DataFrame, spec: DatasetSpec, origin: str = "mart") -> DataFrame:
-    """What a model is trained on: the labels and the features as doubles, without the key."""
-    require_columns(mart, [*spec.labels, *spec.features], origin)
-    return mart.select(*spec.labels, *numeric_features(mart, spec))
+def spot_check(rows: DataFrame, size: int) -> DataFrame:
+    """About ``size`` random rows, and never more than twice that.
+
+    Operators use these only to plan how to share out their work; results never depend on them.
+    """
+    return rows.sample(fraction=size / max(rows.count(), size), seed=0).limit(2 * size)

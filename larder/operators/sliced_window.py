@@ -1,31 +1,33 @@
 """Window functions for keys that may be too large for one task.
 
-``Window.partitionBy(key)`` sends all rows of a key to one task. Here each key's rows are cut into
-slices of consecutive rows, and the work is a parallel prefix scan:
+``Window.partitionBy(key)`` sends all rows of a key to one task. Here a spot check finds the keys
+that hold a noticeable share of the rows, and cuts them into slices of consecutive rows. For those
+keys the work is a parallel prefix scan:
 
 1. every slice is reduced to one summary, before any shuffle;
 2. a window over a key's summaries finds what each slice needs to know of the others;
 3. that knowledge joins the slice as one extra row, and a window per slice does the rest.
 
-No task sees more of a key than one slice, or one row per slice.
+The result is exact wherever the cuts fall. Without hot keys the plan is an ordinary window.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions.sql_text import hash_of, quoted
+from larder.operators.sampling import spot_check
 from larder.workspace import shuffle_partitions
 
-_MAX_SLICES = 4096
-_PART = "_part"
-_IS_ROW = "_is_row"
+_SLICES_PER_REDUCER = 4
+_MAX_SLICES = 16_384
+_DRAWS_PER_SLICE = 16
 
 Combine = Callable[[Column], Column]
 
@@ -35,93 +37,116 @@ class Look:
     """A value that each row takes from other rows of its key; see the four constructors below."""
 
     reach: Literal["previous", "earlier", "later", "overall"]
-    combine: Combine
     value: Column
-    order_by: tuple[str, ...] = ()
-
-    def ordered_by(self, *columns: str) -> Look:
-        """The same look with an ordering of its own, which the slices must fit as well."""
-        return replace(self, order_by=columns)
+    combine: Combine | None = None
 
 
 def previous(*columns: str) -> Look:
-    """A struct of the previous row's ``columns``, which must begin with the ordering columns."""
-    return Look("previous", F.max, F.struct(*columns))
+    """A struct of the previous row's ``columns``; null for a key's first row."""
+    return Look("previous", F.struct(*columns))
 
 
 def earlier(combine: Combine, value: Column) -> Look:
     """``F.sum``, ``F.min`` or ``F.max`` of ``value`` over all rows before this one."""
-    return Look("earlier", combine, value)
+    return Look("earlier", value, combine)
 
 
 def later(combine: Combine, value: Column) -> Look:
     """``F.sum``, ``F.min`` or ``F.max`` of ``value`` over all rows after this one."""
-    return Look("later", combine, value)
+    return Look("later", value, combine)
 
 
 def overall(combine: Combine, value: Column) -> Look:
     """``F.sum``, ``F.min`` or ``F.max`` of ``value`` over all rows of the key."""
-    return Look("overall", combine, value)
+    return Look("overall", value, combine)
 
 
-def sliced_window(
-    rows: DataFrame, keys: Sequence[str], slice_by: str, order_by: Sequence[str], **looks: Look
-) -> DataFrame:
-    """Add one column per keyword, as a window over ``keys`` ordered by ``order_by`` would.
+@dataclass(frozen=True)
+class SlicedWindow:
+    """A window over ``keys``, ordered by columns that tell a key's rows apart.
 
-    The column ``slice_by`` must never fall as the ordering rises. ``rows`` is evaluated twice, so
-    checkpoint it if it is costly. The result is partitioned by the keys and the slice.
+    ``cuts`` has one row per hot key, with the positions in the ordering at which slices begin.
     """
-    # Sorts compare a leading number far faster than names that begin alike.
-    part = [_PART, *keys, slice_by]
-    rows = rows.withColumn(_PART, F.xxhash64(*keys, slice_by))
-    summaries = rows.groupBy(part).agg(
-        *[look.combine(look.value).alias(name) for name, look in looks.items()]
-    )
-    context, results = {_IS_ROW: F.lit(False)}, {}
-    for name, look in looks.items():
-        carried = F.col(name)
-        order = look.order_by or order_by
-        if look.reach == "overall":
-            context[name] = look.combine(carried).over(Window.partitionBy(*keys))
-            results[name] = F.first(carried).over(_rows_before(part, [_IS_ROW, *order]))
-        else:
-            context[name] = _over(look, carried, keys, [], [slice_by])
-            value = F.when(F.col(_IS_ROW), look.value).otherwise(carried)
-            results[name] = _over(look, value, part, [_IS_ROW], order)
-    return (
-        rows.withColumn(_IS_ROW, F.lit(True))
-        .unionByName(summaries.withColumns(context), allowMissingColumns=True)
-        .repartition(*keys, slice_by)
-        .withColumns(results)
-        .where(_IS_ROW)
-        .drop(_PART, _IS_ROW)
-    )
-
-
-def with_even_slices(
-    rows: DataFrame, column: str, name: str, slices: int | None = None
+
+    keys: tuple[str, ...]
+    order_by: tuple[str, ...]
+    cuts: pa.Table
+
+    @classmethod
+    def fit(cls, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> SlicedWindow:
+        """Choose the cuts for ``rows``. They serve any subset of those rows as well."""
+        slices = min(_SLICES_PER_REDUCER * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
+        places = rows.selectExpr(f"{hash_of(keys)} AS _key", f"{_position(order_by)} AS position")
+        cuts = (
+            spot_check(places, slices * _DRAWS_PER_SLICE)
+            .selectExpr("*", "row_number() OVER (PARTITION BY _key ORDER BY position) AS draw")
+            .where(f"draw % {_DRAWS_PER_SLICE} = 0")
+            .groupBy("_key")
+            .agg(F.expr("sort_array(collect_list(position)) AS _cuts"))
+        )
+        return cls(tuple(keys), tuple(order_by), cuts.toArrow())
+
+    def apply(self, rows: DataFrame, **looks: Look) -> DataFrame:
+        """Add a column per keyword, and ``slice``. The result is partitioned by keys and slice."""
+        # Sorts compare a leading number far faster than names that begin alike.
+        part = ["_part", *self.keys, "slice"]
+        sliced = self._with_slice(rows).selectExpr("*", f"{hash_of(part[1:])} AS _part")
+        summaries, context, results = [], {"_is_row": F.lit(False)}, {}
+        for name, look in looks.items():
+            summaries.append(self._summary(look).alias(name))
+            carried, own = F.col(name), F.when(F.col("_is_row"), look.value)
+            context[name] = _over(look, carried, self.keys, [], ["slice"])
+            within = [part, ["_is_row"], self.order_by]
+            if look.reach == "overall":
+                results[name] = F.coalesce(_over(look, carried, *within), _over(look, own, *within))
+            else:
+                results[name] = _over(look, own.otherwise(carried), *within)
+        extra_rows = sliced.where("_is_cut").groupBy(part).agg(*summaries).withColumns(context)
+        return (
+            sliced.selectExpr("*", "true AS _is_row")
+            .unionByName(extra_rows, allowMissingColumns=True)
+            .repartition(*self.keys, "slice")
+            .withColumns(results)
+            .where("_is_row")
+            .drop("_part", "_is_cut", "_is_row")
+        )
+
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Number each row by the cuts at or before it, found by an unrolled binary search."""
+        if not self.cuts.num_rows:
+            return rows.selectExpr("*", "0 AS slice", "false AS _is_cut")
+        cuts = F.broadcast(rows.sparkSession.createDataFrame(self.cuts))
+        found = rows.join(cuts, F.expr(f"_key = {hash_of(self.keys)}"), "left")
+        found = found.selectExpr("*", "0 AS slice", "_key IS NOT NULL AS _is_cut")
+        for bit in reversed(range(max(map(len, self.cuts["_cuts"])).bit_length())):
+            is_past = f"get(_cuts, slice + {2**bit - 1}) <= {_position(self.order_by)}"
+            found = found.withColumn("slice", F.expr(f"if({is_past}, slice + {2**bit}, slice)"))
+        return found.drop("_key", "_cuts")
+
+    def _summary(self, look: Look) -> Column:
+        if look.reach == "previous":
+            return F.max_by(look.value, F.expr(_position(self.order_by)))
+        return look.combine(look.value)
+
+
+def sliced_window(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **looks: Look
 ) -> DataFrame:
-    """Number about equally large ranges of a numeric ``column``, whatever its distribution.
+    """Fit a window and apply it. ``rows`` is read several times, so checkpoint it if costly."""
+    return SlicedWindow.fit(rows, keys, order_by).apply(rows, **looks)
 
-    Reads the column once to find the cuts. By default there are a few slices per reducer.
-    """
-    slices = slices or min(4 * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
-    shares = [step / slices for step in range(1, slices)] or [0.0]
-    cuts = sorted(set(rows.approxQuantile(column, shares, 0.1 / slices))) or [0.0]
-    ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=column, outputCol=name)
-    return ranges.transform(rows).withColumn(name, F.expr(f"CAST({name} AS INT)"))
+
+def _position(order_by: Sequence[str]) -> str:
+    return f"struct({', '.join(map(quoted, order_by))})"
 
 
 def _over(
     look: Look, value: Column, keys: Sequence[str], lead: Sequence[str], order: Sequence[str]
 ) -> Column:
     """The look as an ordinary window function; ``lead`` sorts first in either direction."""
-    ordering = [*lead, *map(F.desc if look.reach == "later" else F.asc, order)]
+    direction = F.desc if look.reach == "later" else F.asc
+    window = Window.partitionBy(*keys).orderBy(*lead, *map(direction, order))
     if look.reach == "previous":
-        return F.lag(value).over(Window.partitionBy(*keys).orderBy(ordering))
-    return look.combine(value).over(_rows_before(keys, ordering))
-
-
-def _rows_before(keys: Sequence[str], ordering: list[str | Column]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(ordering).rowsBetween(Window.unboundedPreceding, -1)
+        return F.lag(value).over(window)
+    last = Window.unboundedFollowing if look.reach == "overall" else -1
+    return look.combine(value).over(window.rowsBetween(Window.unboundedPreceding, last))

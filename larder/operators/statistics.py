@@ -7,7 +7,7 @@ sliced running total over those counts. No task ever holds all values of a featu
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, zip_longest
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,11 +18,11 @@ from larder.functions.numbers import all_finite
 from larder.functions.sql_text import array, double, quoted
 from larder.operators.columns import for_every_feature
 from larder.operators.model import Scaler
-from larder.operators.sliced_window import Look, earlier, overall, sliced_window, with_even_slices
+from larder.operators.sliced_window import earlier, overall, sliced_window
+from larder.sources.artefacts import small_frame
 from larder.workspace import checkpointed
 
-# The sketch's rank error is the inverse of this.
-_QUANTILE_ACCURACY = 10_000
+_RANK_ERROR = 1e-4
 
 
 def exact_percentile(
@@ -33,10 +33,10 @@ def exact_percentile(
     ``counts`` is checkpointed and has the number of ``copies`` of each key's distinct values.
     """
     copies = F.col("copies")
-    ranked = _in_value_order(
+    ranked = sliced_window(
         counts.select(*keys, value, copies),
         keys,
-        value,
+        [value],
         below=earlier(F.sum, copies),
         total=overall(F.sum, copies),
     )
@@ -51,10 +51,10 @@ def summarize_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         .groupBy("feature", "value")
         .agg(F.expr("count(*) AS copies"))
     )
-    ranked = _in_value_order(
+    ranked = sliced_window(
         checkpointed(counts),
         ["feature"],
-        "value",
+        ["value"],
         below=earlier(F.sum, F.col("copies")),
         total=overall(F.sum, F.col("copies")),
         summed=overall(F.sum, F.expr("value * copies")),
@@ -96,7 +96,7 @@ def drift(old: DataFrame, new: DataFrame, features: Sequence[str]) -> DataFrame:
         ]
     shift = f"try_divide(max(new_mean - old_mean), {_weighted_deviation('old', 'old_mean')})"
     summary = (
-        _in_value_order(checkpointed(counts), ["feature"], "value", **looks)
+        sliced_window(checkpointed(counts), ["feature"], ["value"], **looks)
         .selectExpr("*", *derived)
         .groupBy("feature")
         .agg(
@@ -109,21 +109,25 @@ def drift(old: DataFrame, new: DataFrame, features: Sequence[str]) -> DataFrame:
     return for_every_feature(summary, features)
 
 
-def approx_quantiles(rows: DataFrame, features: Sequence[str], per_mille: Sequence[int]) -> DataFrame:
-    """Sketched quantiles of each feature's finite values, with their exact number."""
+def approx_quantiles(
+    rows: DataFrame, features: Sequence[str], per_mille: Sequence[int]
+) -> DataFrame:
+    """Sketched quantiles of each feature's finite values, with their exact number.
+
+    ``approxQuantile`` merges the tasks' sketches in a tree; the SQL aggregate would send them all
+    to one task.
+    """
     finite = rows.select(*[F.when(all_finite(name), rows[name]).alias(name) for name in features])
-    shares = array(double(step / 1000) for step in per_mille)
-    sketches = array(
-        f"""struct('{name}' AS feature, count({quoted(name)}) AS finite_values,
-                   percentile_approx({quoted(name)}, {shares}, {_QUANTILE_ACCURACY}) AS estimates)"""
-        for name in features
-    )
-    return (
-        finite.agg(F.expr(f"{sketches} AS sketches"))
-        .selectExpr("inline(sketches)")
-        .selectExpr("*", f"posexplode({array(per_mille)}) AS (position, per_mille)")
-        .selectExpr("feature", "per_mille", "finite_values", "estimates[position] AS estimate")
-    )
+    counts = finite.selectExpr(*[f"count({quoted(name)})" for name in features]).first()
+    shares = [step / 1000 for step in per_mille]
+    estimates = finite.approxQuantile(list(features), shares, _RANK_ERROR)
+    results = [
+        (feature, step, count, estimate)
+        for feature, count, values in zip(features, counts, estimates)
+        for step, estimate in zip_longest(per_mille, values)
+    ]
+    schema = "feature STRING, per_mille INT, finite_values BIGINT, estimate DOUBLE"
+    return small_frame(rows.sparkSession, results, schema)
 
 
 def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -156,10 +160,6 @@ def with_principal_components(rows: DataFrame, features: Sequence[str], count: i
     return scaler.transform(rows).selectExpr(*map(quoted, rows.columns), *components)
 
 
-def _in_value_order(counts: DataFrame, keys: Sequence[str], value: str, **looks: Look) -> DataFrame:
-    return sliced_window(with_even_slices(counts, value, "_band"), keys, "_band", [value], **looks)
-
-
 def _joint_moments(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row with the means, the deviations and the correlations of all pairs in order."""
     pairs = [

@@ -13,7 +13,7 @@ from larder.functions.quantities import BYTES_PER_MIB, mebibytes, millicores
 from larder.functions.sql_text import rounded
 from larder.functions.times import period_number
 from larder.operators.columns import computed_once
-from larder.operators.sliced_window import Look, later, previous, sliced_window
+from larder.operators.sliced_window import earlier, previous, sliced_window
 
 POD = ("app", "pod")
 TIME_ORDER = ("polled_at", "now_ns", "reading_id")
@@ -31,7 +31,7 @@ SAMPLE_SCHEMA = {
     "memory_pct": "DOUBLE",
 }
 
-# A longer silence means that monitoring had stopped. Readings are also sliced by this period.
+# A longer silence means that monitoring had stopped.
 GAP_SECONDS = 600
 
 IS_USABLE = "cpu_usage_ns IS NOT NULL AND memory_bytes IS NOT NULL AND role IS NOT NULL AND role != ''"
@@ -50,14 +50,10 @@ def with_allocations(readings: DataFrame) -> DataFrame:
     )
 
 
-def with_baselines(readings: DataFrame, **other_looks: Look) -> DataFrame:
-    """The usable readings, each with the one before it in time as ``baseline``.
-
-    The result is partitioned by app, pod and the added column ``period``.
-    """
-    usable = readings.where(IS_USABLE).withColumn("period", period_number("polled_at", GAP_SECONDS))
-    baseline = previous(*TIME_ORDER, "cpu_usage_ns")
-    return sliced_window(usable, POD, "period", TIME_ORDER, baseline=baseline, **other_looks)
+def with_baselines(readings: DataFrame) -> DataFrame:
+    """The usable readings, each with the counters of the one before it in time as ``baseline``."""
+    baseline = previous("now_ns", "cpu_usage_ns")
+    return sliced_window(readings.where(IS_USABLE), POD, TIME_ORDER, baseline=baseline)
 
 
 def with_use(paired: DataFrame) -> DataFrame:
@@ -153,24 +149,25 @@ def run_summary(app_polls: DataFrame) -> DataFrame:
 
 def audit_readings(readings: DataFrame) -> DataFrame:
     """Per app, what became of each reading, and how many arrived after a newer one of their pod."""
-    first_newer = later(F.min, F.col("reading_id")).ordered_by("polled_at", "reading_id")
-    usable = with_baselines(readings, first_newer=first_newer).selectExpr(
+    by_time = with_baselines(readings).selectExpr(
         "app",
         """CASE WHEN baseline IS NULL THEN 'first_readings'
                 WHEN now_ns <= baseline.now_ns THEN 'no_elapsed'
                 WHEN cpu_usage_ns < baseline.cpu_usage_ns THEN 'counter_resets'
-                ELSE 'samples' END AS outcome""",
-        "first_newer < reading_id AS is_late",
+                ELSE 'samples' END AS finding""",
     )
-    unusable = readings.where(f"NOT ({IS_USABLE})").selectExpr("app", "'unusable'", "false")
-    outcomes = ("unusable", "first_readings", "no_elapsed", "counter_resets", "samples")
+    newest = earlier(F.max, F.col("polled_at"))
+    by_arrival = sliced_window(readings.where(IS_USABLE), POD, ["reading_id"], newest=newest)
+    late = by_arrival.where("polled_at < newest").selectExpr("app", "'late'")
+    unusable = readings.where(f"NOT ({IS_USABLE})").selectExpr("app", "'unusable'")
+    findings = ("unusable", "first_readings", "no_elapsed", "counter_resets", "samples", "late")
     return (
-        usable.union(unusable)
+        by_time.union(late)
+        .union(unusable)
         .groupBy("app")
         .agg(
-            F.expr("count(*) AS readings"),
-            *[F.expr(f"count_if(outcome = '{outcome}') AS {outcome}") for outcome in outcomes],
-            F.expr("count_if(is_late) AS late"),
+            F.expr("count_if(finding != 'late') AS readings"),
+            *[F.expr(f"count_if(finding = '{finding}') AS {finding}") for finding in findings],
         )
     )
 

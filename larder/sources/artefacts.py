@@ -19,9 +19,8 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence[object]], schema: s
 
 def write_metrics(metrics: DataFrame, path: str) -> None:
     """Replace the folder ``path`` by one JSON file that holds the one row of ``metrics``."""
-    metrics.coalesce(1).write.option("timeZone", "UTC").json(
-        path, mode="overwrite", timestampFormat="yyyy-MM-dd'T'HH:mm:ssXXX", ignoreNullFields=False
-    )
+    options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    metrics.coalesce(1).write.options(**options).json(path, mode="overwrite")
 
 
 def write_profile(profile: DataFrame, path: str) -> None:

@@ -9,6 +9,9 @@ from dataclasses import dataclass, field
 
 _COLUMN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
+# Columns that jobs put beside a dataset's own.
+_RESERVED = {"source_table", "refreshed_at", "reasons", "bucket", "cluster_id", "distance"}
+
 
 @dataclass(frozen=True)
 class DatasetSpec:
@@ -34,6 +37,8 @@ class DatasetSpec:
         for column in self.columns:
             if not _COLUMN_NAME.fullmatch(column):
                 raise ValueError(f"Column '{column}' must be letters, digits and underscores")
+            if column.lower() in _RESERVED:
+                raise ValueError(f"Column '{column}' has a reserved name")
             if self.columns.count(column) > 1:
                 raise ValueError(f"Column '{column}' is listed twice")
         for feature in self.features:

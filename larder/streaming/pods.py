@@ -7,8 +7,10 @@ task, whereas here a batch is a sliced window that stays in the JVM and splits e
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from larder.functions.sql_text import double
 from larder.functions.times import DAY, MINUTE, period_number, period_start
-from larder.operators.sliced_window import earlier, sliced_window, with_even_slices
+from larder.operators.sliced_window import SlicedWindow, earlier, previous, sliced_window
 from larder.operators.usage import (
     IS_ALLOCATED,
     IS_USABLE,
@@ -28,7 +30,7 @@ from larder.operators.usage import (
     with_utilisation,
 )
 from larder.streaming.sinks import PartitionedTable, append_batch, on_each_batch, read_batches
-from larder.workspace import checkpointed, side_by_side
+from larder.workspace import cached, side_by_side
 
 WINDOW_SECONDS = 5 * MINUTE
 
@@ -37,8 +39,11 @@ _WINDOW_SCHEMA = """app STRING, window_start TIMESTAMP, samples BIGINT, cpu_mill
                     memory_mib DOUBLE, cpu_alloc_millicores BIGINT, memory_alloc_mib BIGINT,
                     peak_pod_memory_mib DOUBLE"""
 
-# Takes a batch preceded by the remembered rows; gives its output and the rows to remember next.
-Advance = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+# Remembered rows come before those of the batch.
+_ARRIVAL_ORDER = ("is_new", "reading_id")
+
+# Takes a batch with the remembered rows, and provides its output and the rows to remember next.
+Advance = Callable[[DataFrame], AbstractContextManager[tuple[DataFrame, DataFrame]]]
 
 
 def monitor_usage(
@@ -80,13 +85,13 @@ def keep_usage_windows(
                 "peak_pod_memory_mib": F.col("memory_mib"),
             }
         )
-        added = checkpointed(_window_totals(singles))
-        _windows_table(samples.sparkSession, windows_path).merge(
-            added,
-            lambda stored: _window_totals(stored.unionByName(added)),
-            f"{state_dir}/staging",
-            batch_id,
-        )
+        with cached(_window_totals(singles)) as added:
+            _windows_table(samples.sparkSession, windows_path).merge(
+                added,
+                lambda stored: _window_totals(stored.unionByName(added)),
+                f"{state_dir}/staging",
+                batch_id,
+            )
 
     return _remembering_pods(readings.where(IS_USABLE), _sample, store, state_dir, forget_after)
 
@@ -152,59 +157,56 @@ def _remembering_pods(
     state_dir: str,
     forget_after: timedelta | None,
 ) -> DataStreamWriter:
-    """Run ``advance`` on every batch. Rows get an ``arrival`` slice, which is -1 if remembered."""
-
     def memory_after(batch_id: int) -> str:
         # Two folders take turns, so a retried batch still finds the memory that it started from.
         return f"{state_dir}/pods_{batch_id % 2}"
 
+    def remember(memory: DataFrame, batch_id: int) -> None:
+        if forget_after is not None:
+            newest = memory.selectExpr("max(polled_at)").scalar()
+            memory = memory.where(newest - F.col("polled_at") <= forget_after)
+        memory.write.parquet(memory_after(batch_id), mode="overwrite")
+
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = with_even_slices(batch, "reading_id", "arrival")
+        rows = batch.selectExpr("*", "true AS is_new")
         if batch_id > 0:
             remembered = spark.read.parquet(memory_after(batch_id - 1))
-            rows = rows.unionByName(remembered.selectExpr("*", "-1 AS arrival"), True)
-        output, memory = advance(rows)
-        if forget_after is not None:
-            newest = rows.selectExpr("coalesce(max(unix_seconds(polled_at)), 0)").first()[0]
-            memory = memory.where(f"unix_seconds(polled_at) >= {newest - forget_after.total_seconds()}")
-        side_by_side(
-            spark,
-            [
-                lambda: store(output, batch_id),
-                lambda: memory.write.parquet(memory_after(batch_id), mode="overwrite"),
-            ],
-        )
+            remembered = remembered.selectExpr("*", "false AS is_new")
+            rows = rows.unionByName(remembered, allowMissingColumns=True)
+        with advance(rows) as (output, memory):
+            writes = [partial(store, output, batch_id), partial(remember, memory, batch_id)]
+            side_by_side(spark, writes)
 
     return on_each_batch(readings, state_dir, process)
 
 
-def _sample(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+@contextmanager
+def _sample(rows: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The last accepted reading is the newest so far, so a running maximum finds the baseline."""
     counters = F.expr("struct(polled_at, reading_id, now_ns, cpu_usage_ns)")
-    paired = sliced_window(rows, POD, "arrival", ["reading_id"], baseline=earlier(F.max, counters))
+    paired = sliced_window(rows, POD, _ARRIVAL_ORDER, baseline=earlier(F.max, counters))
     samples = with_utilisation(with_use(paired.where("polled_at >= baseline.polled_at")))
-    newest = rows.groupBy(*POD).agg(F.max(counters).alias("newest"))
-    return samples.selectExpr(*SAMPLE_SCHEMA), newest.selectExpr(*POD, "newest.*")
+    newest = rows.groupBy(F.xxhash64(*POD), *POD).agg(F.max(counters).alias("newest"))
+    yield samples.selectExpr(*SAMPLE_SCHEMA), newest.selectExpr(*POD, "newest.*")
 
 
-def _alert(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+@contextmanager
+def _alert(rows: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     """A high reading alerts unless the last reading that was clearly high or low was high too."""
-    order = (POD, "arrival", ["reading_id"])
-    timed = sliced_window(rows, *order, newest=earlier(F.max, F.col("polled_at")))
-    accepted = checkpointed(timed.where("newest IS NULL OR polled_at > newest").drop("newest"))
-
-    verdict = F.expr("if(is_high IS NULL, NULL, struct(polled_at, is_high))")
-    clear = accepted.where("is_high IS NOT NULL")
-    alerts = (
-        sliced_window(clear, *order, before=earlier(F.max, verdict))
-        .where("arrival >= 0 AND is_high AND before.is_high IS NOT TRUE")
-        .selectExpr("reading_id", *POD, "polled_at", "memory_pct")
-    )
-    memory = accepted.groupBy(*POD).agg(
-        F.expr("max(polled_at) AS polled_at"), F.max(verdict)["is_high"].alias("is_high")
-    )
-    return alerts, memory
+    window = SlicedWindow.fit(rows, POD, _ARRIVAL_ORDER)
+    timed = window.apply(rows, newest=earlier(F.max, F.col("polled_at")))
+    with cached(timed.where("newest IS NULL OR polled_at > newest").select(rows.columns)) as accepted:
+        alerts = (
+            window.apply(accepted.where("is_high IS NOT NULL"), before=previous("is_high"))
+            .where("is_new AND is_high AND before.is_high IS NOT TRUE")
+            .selectExpr("reading_id", *POD, "polled_at", "memory_pct")
+        )
+        memory = accepted.groupBy(*POD).agg(
+            F.expr("max(polled_at) AS polled_at"),
+            F.expr("max_by(is_high, polled_at) FILTER (WHERE is_high IS NOT NULL) AS is_high"),
+        )
+        yield alerts, memory
 
 
 def _windows_table(spark: SparkSession, path: str) -> PartitionedTable:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from larder.operators.sliced_window import with_even_slices
+from larder.functions.sql_text import double, quoted
 from larder.sources import filesystem
 from larder.sources.line_archive import restore_files
 
@@ -29,10 +29,11 @@ def replay_rows(
 ) -> None:
     """Run ``job`` on a stream of all ``rows``, in rising order of a numeric column if one is named."""
     if order_by:
-        parcels = with_even_slices(rows, order_by, "parcel", deliveries)
+        cuts = rows.approxQuantile(order_by, np.linspace(0, 1, deliveries + 1).tolist(), 0.01)[1:-1]
+        parcel = " + ".join(["0", *[f"int({quoted(order_by)} > {double(cut)})" for cut in cuts]])
     else:
-        parcels = rows.withColumn("parcel", F.expr(f"pmod(xxhash64(*), {deliveries})"))
-    parcels.write.parquet(f"{folder}/waiting", partitionBy="parcel")
+        parcel = f"pmod(xxhash64(*), {deliveries})"
+    rows.withColumn("parcel", F.expr(parcel)).write.parquet(f"{folder}/waiting", partitionBy="parcel")
 
     def job_on(inbox: str) -> DataStreamWriter:
         reader = rows.sparkSession.readStream.schema(rows.schema)

@@ -62,9 +62,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Repartition a scan that has too few splits to keep the cores busy; leave others alone."""
+    """Repartition a scan that has too few splits to keep the cores busy; leave others alone.
+
+    The new partitions are sorted, so that seeded algorithms see the same order after a retry.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    if 2 * rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores).sortWithinPartitions(rows.columns)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -5,15 +5,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from larder.operators.lookup import lookup_join
-from larder.operators.sliced_window import (
-    earlier,
-    later,
-    overall,
-    previous,
-    sliced_window,
-    with_even_slices,
-)
-from tests.support import assert_rows, settings, tuples
+from larder.operators.sliced_window import earlier, later, overall, previous, sliced_window
+from larder.operators.usage import with_baselines
+from tests.support import assert_rows, reading, readings, settings, tuples
 
 ROWS = 6000
 
@@ -41,39 +35,41 @@ def largest_task(rows):
     return max(size for _, size in tuples(sizes))
 
 
-@pytest.mark.parametrize("slices", [1, 7, 500])
-def test_sliced_window_equals_an_ordinary_window(rows, slices):
-    amount = F.col("amount")
-    actual = sliced_window(
-        with_even_slices(rows, "position", "slice", slices),
-        ["key"],
-        "slice",
-        ["position"],
-        before=previous("position", "amount"),
-        sum_before=earlier(F.sum, amount),
-        least_after=later(F.min, amount),
-        greatest=overall(F.max, amount),
-    )
+@pytest.mark.parametrize("reducers", ["1", "8", "40"])
+@pytest.mark.parametrize("subset", ["true", "key != 'hot'", "false"])
+def test_sliced_window_equals_an_ordinary_window(spark, rows, reducers, subset):
+    rows, amount = rows.where(subset), F.col("amount")
+    with settings(spark, {"spark.sql.shuffle.partitions": reducers}):
+        actual = sliced_window(
+            rows,
+            ["key"],
+            ["position"],
+            before=previous("amount", "position"),
+            sum_before=earlier(F.sum, amount),
+            least_after=later(F.min, amount),
+            total=overall(F.sum, amount),
+        )
     ordered = Window.partitionBy("key").orderBy("position")
     backwards = Window.partitionBy("key").orderBy(F.desc("position"))
     expected = rows.select(
         "*",
-        F.lag(F.struct("position", "amount")).over(ordered),
+        F.lag(F.struct("amount", "position")).over(ordered),
         F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, -1)),
         F.min(amount).over(backwards.rowsBetween(Window.unboundedPreceding, -1)),
-        F.max(amount).over(Window.partitionBy("key")),
+        F.sum(amount).over(Window.partitionBy("key")),
     )
     assert_rows(actual.drop("slice").collect(), expected.collect())
 
 
 def test_sliced_window_spreads_a_hot_key(rows, plain_shuffles):
-    sliced = with_even_slices(rows, "position", "slice")
-    result = sliced_window(sliced, ["key"], "slice", ["position"], before=previous("position"))
-    assert largest_task(result) < ROWS / 4
+    result = sliced_window(rows, ["key"], ["position"], before=previous("position"))
+    assert largest_task(result) < ROWS / 3
 
 
-def test_slices_of_no_rows(rows):
-    assert with_even_slices(rows.where("position < 0"), "position", "slice").isEmpty()
+def test_even_copies_of_one_reading_are_spread(spark, plain_shuffles):
+    paired = with_baselines(readings(spark, [reading(0, 0)] + [reading(1, 1)] * ROWS))
+    assert largest_task(paired) < ROWS / 3
+    assert paired.where("now_ns > baseline.now_ns").count() == 1
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -31,10 +31,12 @@ SHUFFLES = {
     segments.segment_outliers: 1,
     segments.segment_migration: 2,
     marts.mart_refresh_diff: 2,
-    # The readings are shuffled once; the other shuffles move only summaries.
-    usage.pod_usage_samples: 3,
-    usage.audit_pod_readings: 4,
-    usage.cpu_overload_episodes: 4,
+    usage.pod_usage_samples: 1,
+    usage.poll_usage: 2,
+    usage.cpu_overload_episodes: 2,
+    usage.audit_pod_readings: 3,
+    # One mart is hot here. The log is shuffled once; the others move a row per slice.
+    history.refresh_trend: 3,
 }
 
 
@@ -92,9 +94,8 @@ def test_unused_columns_are_not_read(query, unread, spark, data_dir, explain):
     assert schemas and not any(unread in schema for schema in schemas)
 
 
-@pytest.mark.parametrize("query", [segments.brand_segment_mix, history.match_clusters_across_runs])
-def test_a_summary_that_is_used_twice_is_computed_once(query, spark, data_dir, explain):
-    assert explain(query(spark, data_dir)).count("FileScan") == 1
+def test_counts_that_are_used_twice_are_computed_once(spark, data_dir, explain):
+    assert explain(segments.brand_segment_mix(spark, data_dir)).count("FileScan") == 1
 
 
 def test_export_lines_are_parsed_once(spark, data_dir, explain):

@@ -61,7 +61,7 @@ def test_text_features_are_read_and_bad_rows_are_dropped_and_counted(spark, tmp_
         "rows_in_source": 4,
         "rows_in_mart": 1,
         "dropped_rows": 3,
-        "created_at_utc": "2025-03-01T00:00:00Z",
+        "created_at_utc": "2025-03-01T00:00:00.000000Z",
     }
 
 

@@ -14,6 +14,7 @@ from tests.support import NAN
         (("id",), ("x",), {"x": (0, NAN)}, "empty range"),
         (("x",), ("x",), {"x": (0, 1)}, "listed twice"),
         (("id",), ("x-y",), {"x-y": (0, 1)}, "letters, digits and underscores"),
+        (("id",), ("distance",), {"distance": (0, 1)}, "reserved"),
         (("id",), (), {}, "at least one"),
     ],
 )
