@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.jobs.cluster import cluster_table
 from larder.jobs.load import load_files
 from larder.jobs.merge import merge_edits
+from larder.jobs.models import choose_k, store_assignments
 from larder.jobs.refresh import refresh_mart
 from larder.jobs.run import Run
 from larder.jobs.sequence import Warehouse, run_sequence
@@ -50,7 +51,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _load(args: Namespace, table: OpenTable) -> None:
     """Load delimited files into the source table."""
-    print(load_files(args.input, table(args.target_table), separator=args.separator, spec=args.spec))
+    target = table(args.target_table)
+    print(load_files(args.input, target, separator=args.separator, spec=args.spec))
 
 
 def _refresh(args: Namespace, table: OpenTable) -> None:
@@ -81,6 +83,18 @@ def _cluster(args: Namespace, table: OpenTable) -> None:
     _show(published)
 
 
+def _choose(args: Namespace, table: OpenTable) -> None:
+    """Try several numbers of clusters and save the best model."""
+    fits = choose_k(table(args.mart_table), args.model, args.k, spec=args.spec)
+    _show(fits.drop("centres"))
+
+
+def _assign(args: Namespace, table: OpenTable) -> None:
+    """Store every mart row's segment under a saved model."""
+    mart, assignments = table(args.mart_table), table(args.target_table)
+    store_assignments(mart, args.model, assignments, args.spec.text_columns)
+
+
 def _run(args: Namespace, table: OpenTable) -> None:
     """Load, refresh and cluster. Give the same run id again to restart."""
     run = Run.start(args.run_id)
@@ -176,8 +190,13 @@ def _parser() -> ArgumentParser:
         "cluster", _cluster, recorded, training, source=names.MART, results=names.CLUSTER_HISTORY
     )
     cluster.add_argument("--skip-invalid", action="store_true", help="for a source that is no mart")
+    choose = command("choose", _choose, mart=names.MART)
+    choose.add_argument("model", help="where to save the chosen model")
+    choose.add_argument("--k", type=int, nargs="+", default=range(2, 11))
+    assign = command("assign", _assign, mart=names.MART, target=names.ASSIGNMENTS)
+    assign.add_argument("model", help="path of a saved model")
     command("run", _run, files, recorded, training)
     command("status", _status)
     usage = command("usage", _usage, readings=None, report=names.APP_USAGE)
-    usage.add_argument("samples", help="folder of sample files; samples of readings are added to it")
+    usage.add_argument("samples", help="folder of sample files; new samples are added to it")
     return parser

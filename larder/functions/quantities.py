@@ -59,5 +59,6 @@ def _exactly_rounded(digits: str, unit: str, divisor: int) -> str:
     halves = f"CAST(2 * {unit} AS DECIMAL(13, 0))"
     whole = f"try_cast(substring_index({digits}, '.', 1) AS DECIMAL(26, 0))"
     part = f"CAST(concat('0.', left(split_part({digits}, '.', 2), 21)) AS DECIMAL(21, 21))"
-    total = f"try_cast(try_multiply({whole}, {halves}) AS DECIMAL(26, 0)) + bigint({part} * {halves})"
-    return f"try_cast(({total} + {divisor}) / {2 * divisor} AS BIGINT)"
+    in_whole = f"try_cast(try_multiply({whole}, {halves}) AS DECIMAL(26, 0))"
+    in_part = f"bigint({part} * {halves})"
+    return f"try_cast(({in_whole} + {in_part} + {divisor}) / {2 * divisor} AS BIGINT)"

@@ -39,3 +39,13 @@ def rounded(expression: str, decimals: int = 0) -> str:
     """
     scale = 10**decimals
     return f"(rint(({expression}) * {double(scale * (1 + 2**-50))}) / {double(scale)})"
+
+
+def deviation(column: str) -> str:
+    """The sample standard deviation: exactly 0 for one row or a constant, null for no rows.
+
+    Merging partial aggregates can leave a constant with a deviation of 1e-17, and dividing by
+    that would turn rounding noise into a feature.
+    """
+    name = quoted(column)
+    return f"CASE WHEN min({name}) = max({name}) THEN 0D ELSE stddev_samp({name}) END"

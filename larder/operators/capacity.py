@@ -155,10 +155,9 @@ def daily_peak_requests(readings: DataFrame) -> DataFrame:
     """Each UTC day's minute in which the live pods requested the most CPU; the earliest on ties."""
     allocations = ("cpu_alloc_millicores", "memory_alloc_mib")
     # A pod repeats its requests at every poll, so they are parsed after the repeats are gone.
-    requests = readings.select(
-        period_start("polled_at", MINUTE).alias("peak_minute"), *POD, "cpu_request", "memory_request"
-    ).distinct()
-    rank = "row_number() OVER (PARTITION BY usage_date ORDER BY cpu_alloc_millicores DESC, peak_minute)"
+    minute = period_start("polled_at", MINUTE).alias("peak_minute")
+    requests = readings.select(minute, *POD, "cpu_request", "memory_request").distinct()
+    busiest_first = "PARTITION BY usage_date ORDER BY cpu_alloc_millicores DESC, peak_minute"
     return (
         with_allocations(requests)
         .groupBy("peak_minute", *POD)
@@ -170,7 +169,7 @@ def daily_peak_requests(readings: DataFrame) -> DataFrame:
             *[F.expr(f"sum({name}) AS {name}") for name in allocations],
         )
         .select(utc_date("peak_minute").alias("usage_date"), "*")
-        .withColumn("rank", F.expr(rank))
+        .withColumn("rank", F.expr(f"row_number() OVER ({busiest_first})"))
         .where("rank = 1")
         .drop("rank")
     )

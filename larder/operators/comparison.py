@@ -123,7 +123,9 @@ def adjusted_rand_index(table: np.ndarray) -> float:
     in_first, in_second = pairs(table.sum(axis=1)), pairs(table.sum(axis=0))
     by_chance = Fraction(in_first * in_second, max(pairs(table.sum()), 1))
     at_best = Fraction(in_first + in_second, 2)
-    return 1.0 if at_best == by_chance else float((pairs(table) - by_chance) / (at_best - by_chance))
+    if at_best == by_chance:
+        return 1.0
+    return float((pairs(table) - by_chance) / (at_best - by_chance))
 
 
 def _assign(model: SegmentModel, block: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

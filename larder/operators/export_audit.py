@@ -10,30 +10,27 @@ from larder.functions.sql_text import quoted
 from larder.functions.validity import is_valid
 from larder.operators.columns import for_every_feature, require_columns
 from larder.operators.ingest import typed_columns
-from larder.sources import line_archive
-from larder.sources.delimited import TAB
 from larder.spec import DatasetSpec
 
 
-def audit_files(lines: DataFrame, spec: DatasetSpec, separator: str = TAB) -> DataFrame:
+def audit_files(parsed_lines: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Per file, its blank, short and long lines, and its rows that are too wide or valid."""
-    header = line_archive.archive_header(lines, separator)
-    fields = line_archive.with_fields(lines, header, separator)
-    rows = fields.select(
-        "file_name",
-        line_archive.is_blank_line().alias("_is_blank"),
-        line_archive.is_data_line().alias("_is_data"),
-        line_archive.field_count(separator).alias("_fields"),
-        *typed_columns(fields, spec),
+    fields = parsed_lines.selectExpr(
+        "struct(file_name, is_blank, is_data, surplus_fields) AS _line", "fields.*"
     )
-    too_wide = [f"length({quoted(name)}) > {most}" for name, most in spec.text_widths.items()]
-    return rows.groupBy("file_name").agg(
-        F.expr("count_if(_is_blank) AS blank_lines"),
-        F.expr("count_if(_is_data) AS data_lines"),
-        F.expr(f"count_if(_is_data AND _fields < {len(header)}) AS short_lines"),
-        F.expr(f"count_if(_is_data AND _fields > {len(header)}) AS long_lines"),
-        F.expr(f"count_if(_is_data AND ({' OR '.join(too_wide) or 'false'})) AS too_wide_rows"),
-        F.count_if(F.col("_is_data") & is_valid(spec)).alias("valid_rows"),
+    widths = [f"length({quoted(name)}) > {most}" for name, most in spec.text_widths.items()]
+    too_wide = " OR ".join(widths) or "false"
+    return (
+        fields.select("_line", *typed_columns(fields, spec))
+        .groupBy("_line.file_name")
+        .agg(
+            F.expr("count_if(_line.is_blank) AS blank_lines"),
+            F.expr("count_if(_line.is_data) AS data_lines"),
+            F.expr("count_if(_line.is_data AND _line.surplus_fields < 0) AS short_lines"),
+            F.expr("count_if(_line.is_data AND _line.surplus_fields > 0) AS long_lines"),
+            F.expr(f"count_if(_line.is_data AND ({too_wide})) AS too_wide_rows"),
+            F.count_if(F.col("_line.is_data") & is_valid(spec)).alias("valid_rows"),
+        )
     )
 
 

@@ -87,8 +87,8 @@ def _fit_in_tasks(members: DataFrame, scaler: Scaler, settings: KMeansSettings)
         points = np.asfortranarray(scaler.scale(values))
         labels = _best_labels(points, settings)
         clusters = [
-            (cluster_id, int(chosen.sum()), values[chosen].mean(axis=0), points[chosen].mean(axis=0))
-            for cluster_id, chosen in enumerate(labels == np.unique(labels)[:, None])
+            (cluster_id, int(own.sum()), values[own].mean(axis=0), points[own].mean(axis=0))
+            for cluster_id, own in enumerate(labels == np.unique(labels)[:, None])
         ]
         header = table.select(["_group", "group_rows"]).slice(0, 1)
         return header.append_column("clusters", pa.array([clusters], pa.list_(cluster_type)))

@@ -22,7 +22,9 @@ _RUN_ORDER = ("created_at", "run_id")
 def table_sizes(source: DataFrame, mart: DataFrame, history: DataFrame) -> DataFrame:
     """One row with the three tables' row counts. No column is read."""
     tables = {"source_rows": source, "mart_rows": mart, "cluster_rows": history}
-    counts = [rows.selectExpr(f"'{name}' AS name", "count(*) AS size") for name, rows in tables.items()]
+    counts = [
+        rows.selectExpr(f"'{name}' AS name", "count(*) AS size") for name, rows in tables.items()
+    ]
     return reduce(DataFrame.union, counts).selectExpr(
         *[f"sum(size) FILTER (WHERE name = '{name}') AS {name}" for name in tables]
     )
@@ -36,8 +38,8 @@ def newest_refreshes(log: DataFrame, count: int = 3) -> DataFrame:
 
 def newest_clusters(history: DataFrame, count: int = 10) -> DataFrame:
     """The most recent cluster rows, numbered by ``place``. The limit may cut through a run."""
-    newest = _first_rows(history, [F.desc("created_at"), F.asc("cluster_id"), F.desc("run_id")], count)
-    return newest.selectExpr(
+    order = [F.desc("created_at"), F.asc("cluster_id"), F.desc("run_id")]
+    return _first_rows(history, order, count).selectExpr(
         "place", "run_id", "cluster_id", "cluster_count", "round(silhouette, 4) AS silhouette"
     )
 
@@ -59,7 +61,7 @@ def refresh_changes(log: DataFrame) -> DataFrame:
 
 
 def runs(history: DataFrame, *facts: str, **aggregates: str) -> DataFrame:
-    """One row per clustering run, with ``facts`` from its first cluster's row and any aggregates."""
+    """One row per run, with ``facts`` from its first cluster's row and any SQL aggregates."""
     first_row = f"min_by(struct({', '.join(facts)}), cluster_id) AS facts"
     extras = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
     summaries = history.groupBy("run_id").agg(F.expr(first_row), *extras)
@@ -84,7 +86,7 @@ def audit_runs(history: DataFrame) -> DataFrame:
 
 
 def best_runs(history: DataFrame) -> DataFrame:
-    """Per mart and k, the run with the highest silhouette, and whether that k is the mart's best."""
+    """Per mart and k, the run with the highest silhouette, and whether that k is the best."""
     return (
         runs(history, "source_table", "k", "silhouette", "created_at")
         .groupBy("source_table", "k")
@@ -109,9 +111,10 @@ def run_lineage(history: DataFrame, log: DataFrame) -> DataFrame:
     mart's refreshes.
     """
     refreshes = log.selectExpr("mart_table", *_RUN_ORDER, "rows_in_mart AS size", "false AS is_run")
-    trainings = checkpointed(runs(history, "source_table", "rows_from_mart", "created_at"))
+    facts = checkpointed(runs(history, "source_table", "rows_from_mart", "created_at"))
+    trainings = facts.selectExpr("source_table", *_RUN_ORDER, "rows_from_mart", "true")
     timeline = sliced_window(
-        refreshes.union(trainings.selectExpr("source_table", *_RUN_ORDER, "rows_from_mart", "true")),
+        refreshes.union(trainings),
         ["mart_table"],
         ["created_at", "is_run", "run_id"],
         refresh=earlier(F.max, F.expr("if(is_run, NULL, struct(created_at, run_id, size))")),
@@ -147,7 +150,7 @@ def match_clusters(history: DataFrame, spec: DatasetSpec) -> DataFrame:
     square = " + ".join(f"pow(profile[{i}] - old.profile[{i}], 2)" for i in range(len(means)))
     nearest = f"""array_min(transform(
         filter(before.clusters, old -> old.profile IS NOT NULL AND profile IS NOT NULL),
-        old -> struct(sqrt({square}) AS distance, old.cluster_id AS id, old.cluster_count AS size)))"""
+        old -> struct(sqrt({square}) AS distance, old.cluster_id, old.cluster_count)))"""
     return (
         ordered.where("before IS NOT NULL")
         .selectExpr("run_id", "before", "inline(clusters)")
@@ -156,9 +159,9 @@ def match_clusters(history: DataFrame, spec: DatasetSpec) -> DataFrame:
             "run_id",
             "cluster_id",
             "before.run_id AS previous_run_id",
-            "nearest.id AS previous_cluster_id",
+            "nearest.cluster_id AS previous_cluster_id",
             "nearest.distance AS distance",
-            "cluster_count - nearest.size AS count_change",
+            "cluster_count - nearest.cluster_count AS count_change",
         )
     )
 

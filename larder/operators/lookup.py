@@ -33,7 +33,8 @@ class HotKeys:
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
         """Find them by a spot check. There are at most a few per reducer."""
         salts = min(shuffle_partitions(rows.sparkSession), _MAX_SALTS)
-        drawn = spot_check(rows.selectExpr(f"{hash_of(columns)} AS key"), salts * _DRAWS_PER_REDUCER)
+        keys = rows.selectExpr(f"{hash_of(columns)} AS key")
+        drawn = spot_check(keys, salts * _DRAWS_PER_REDUCER)
         frequent = drawn.groupBy("key").count().where(f"2 * count >= {_DRAWS_PER_REDUCER}")
         return cls(tuple(columns), tuple(row.key for row in frequent.collect()), salts)
 

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.errors import TrainingDataError
-from larder.functions.moments import deviation_sql
 from larder.functions.numbers import all_finite
-from larder.functions.sql_text import array, double, quoted
+from larder.functions.sql_text import array, deviation, double, quoted
 from larder.operators.columns import computed_once
 from larder.operators.distances import Point, with_squared_distances
+from larder.workspace import small_frame
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ def fit_scaler(rows: DataFrame, features: Sequence[str]) -> tuple[Scaler, int]:
         F.expr("count(*)"),
         F.count_if(all_finite(*features)),
         F.expr(array(f"coalesce(avg({quoted(feature)}), 0D)" for feature in features)),
-        F.expr(array(f"coalesce({deviation_sql(feature)}, 0D)" for feature in features)),
+        F.expr(array(f"coalesce({deviation(feature)}, 0D)" for feature in features)),
     ).first()
     if finite < count:
         raise TrainingDataError(f"{count - finite} of {count} rows lack a finite feature value")
@@ -86,3 +86,12 @@ class SegmentModel:
             F.expr("sqrt(array_min(_squares)) AS distance"),
         )
         return measured.select("*", nearest).drop("_squares")
+
+    def centre_table(self, spark: SparkSession, facts: Iterable[tuple], schema: str) -> DataFrame:
+        """A row per centre: its id, its coordinates in original units, and its ``facts``."""
+        coordinates = ", ".join(f"centre_{feature} DOUBLE" for feature in self.scaler.features)
+        rows = [
+            (cluster_id, *self.scaler.unscale(centre), *fact)
+            for cluster_id, (centre, fact) in enumerate(zip(self.centres, facts, strict=True))
+        ]
+        return small_frame(spark, rows, f"cluster_id INT, {coordinates}, {schema}")

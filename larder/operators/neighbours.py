@@ -91,8 +91,9 @@ def _search(points: DataFrame, dimensions: int, count: int, cell_points: int) ->
     tasks = shuffle_partitions(points.sparkSession)
     tiling = Tiling.of(points, dimensions, cell_points)
     residents = checkpointed(tiling.with_cell(points)).repartition(tasks, "cell").groupBy("cell")
-    balls = checkpointed(residents.applyInArrow(bound, "id STRING, point ARRAY<DOUBLE>, radius DOUBLE"))
-    visitors = tiling.with_touched_cells(balls).repartition(tasks, "cell").groupBy("cell")
+    balls = residents.applyInArrow(bound, "id STRING, point ARRAY<DOUBLE>, radius DOUBLE")
+    visits = tiling.with_touched_cells(checkpointed(balls))
+    visitors = visits.repartition(tasks, "cell").groupBy("cell")
     place = "row_number() OVER (PARTITION BY id ORDER BY distance, neighbour) AS place"
     return (
         visitors.cogroup(residents)

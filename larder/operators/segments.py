@@ -11,8 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.moments import deviation_sql
-from larder.functions.sql_text import array, double, quoted
+from larder.functions.sql_text import array, deviation, double, quoted
 from larder.functions.validity import fault, is_incomplete
 from larder.operators.model import SegmentModel
 from larder.spec import DatasetSpec
@@ -30,14 +29,15 @@ def segment_mix(assigned: DataFrame, group: str) -> DataFrame:
     cluster_shares = (
         counts.groupBy("cluster_id")
         .agg(F.expr("sum(products) AS size"))
-        .agg(F.expr("collect_list(struct(cluster_id, size)) AS sizes"), F.expr("sum(size) AS total"))
+        .selectExpr("collect_list(struct(cluster_id, size)) AS sizes", "sum(size) AS total")
         .selectExpr("inline(sizes)", "total")
+        .selectExpr("cluster_id", "size / total AS usual_share")
     )
     share = f"products / sum(products) OVER (PARTITION BY {quoted(group)})"
     return (
         counts.withColumn("share", F.expr(share))
         .join(F.broadcast(cluster_shares), "cluster_id")
-        .selectExpr(quoted(group), "cluster_id", "products", "share", "share / (size / total) AS lift")
+        .selectExpr(quoted(group), "cluster_id", "products", "share", "share / usual_share AS lift")
     )
 
 
@@ -47,14 +47,15 @@ def exemplars(assigned: DataFrame, text_columns: Sequence[str], count: int = 10)
         "distance", *map(F.asc_nulls_last, text_columns)
     )
     place = F.row_number().over(nearest_first).alias("place")
-    return assigned.select("cluster_id", place, *text_columns, "distance").where(f"place <= {count}")
+    placed = assigned.select("cluster_id", place, *text_columns, "distance")
+    return placed.where(f"place <= {count}")
 
 
 def outliers(assigned: DataFrame, text_columns: Sequence[str], deviations: float = 3) -> DataFrame:
     """Rows farther from their centre than their cluster's mean distance plus some deviations."""
     thresholds = (
         assigned.groupBy("cluster_id")
-        .agg(F.expr("avg(distance) AS mean"), F.expr(f"{deviation_sql('distance')} AS std"))
+        .agg(F.expr("avg(distance) AS mean"), F.expr(f"{deviation('distance')} AS std"))
         .where("std > 0")
         .selectExpr("cluster_id", f"mean + {double(deviations)} * std AS threshold")
     )

@@ -13,14 +13,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.moments import deviation_sql
 from larder.functions.numbers import all_finite
-from larder.functions.sql_text import array, double, quoted
+from larder.functions.sql_text import array, deviation, double, quoted
 from larder.operators.columns import for_every_feature
 from larder.operators.model import Scaler
 from larder.operators.sliced_window import earlier, overall, sliced_window
-from larder.sources.artefacts import small_frame
-from larder.workspace import checkpointed
+from larder.workspace import checkpointed, small_frame
 
 _RANK_ERROR = 1e-4
 
@@ -139,7 +137,9 @@ def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return _joint_moments(rows, features).selectExpr(f"inline({pairs})")
 
 
-def with_principal_components(rows: DataFrame, features: Sequence[str], count: int = 2) -> DataFrame:
+def with_principal_components(
+    rows: DataFrame, features: Sequence[str], count: int = 2
+) -> DataFrame:
     """Add ``pc1``, ``pc2`` and so on: the standardised rows along their main axes of variation.
 
     One pass gives the correlation matrix, whose eigenvectors are the axes. Each axis is signed so
@@ -164,12 +164,12 @@ def _joint_moments(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row with the means, the deviations and the correlations of all pairs in order."""
     pairs = [
         f"""try_divide(covar_samp({quoted(first)}, {quoted(second)}),
-                       {deviation_sql(first)} * {deviation_sql(second)})"""
+                       {deviation(first)} * {deviation(second)})"""
         for first, second in combinations(features, 2)
     ]
     return rows.selectExpr(
         f"{array(f'sum({quoted(feature)}) / count(*)' for feature in features)} AS means",
-        f"{array(map(deviation_sql, features))} AS stds",
+        f"{array(map(deviation, features))} AS stds",
         f"{array(pairs)} AS pairs",
     )
 

@@ -53,7 +53,8 @@ class Tiling:
                 return cls(dimensions, tuple(levels))
             # A level too large to broadcast has enough cells to shuffle evenly.
             levels.append(broadcast_if_small(level, slabs * (100 + 16 * dimensions)))
-            guides = guides.join(levels[-1], _reaches_slab("0")).selectExpr("point", "child AS cell")
+            in_slabs = guides.join(levels[-1], _reaches_slab("0"))
+            guides = in_slabs.selectExpr("point", "child AS cell")
 
     def with_cell(self, points: DataFrame) -> DataFrame:
         """Add each point's ``cell``, and a ``reach`` within which lies a cell's worth of points."""

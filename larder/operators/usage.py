@@ -6,7 +6,7 @@ readings. A *poll* is all samples of an app at one time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.quantities import BYTES_PER_MIB, mebibytes, millicores
@@ -17,7 +17,7 @@ from larder.operators.sliced_window import earlier, previous, sliced_window
 
 POD = ("app", "pod")
 TIME_ORDER = ("polled_at", "now_ns", "reading_id")
-SAMPLE_SCHEMA = {
+SAMPLE_COLUMNS = {
     "reading_id": "BIGINT",
     "polled_at": "TIMESTAMP",
     "app": "STRING",
@@ -30,11 +30,13 @@ SAMPLE_SCHEMA = {
     "cpu_pct": "DOUBLE",
     "memory_pct": "DOUBLE",
 }
+AMOUNTS = ("cpu_millicores", "memory_mib", "cpu_alloc_millicores", "memory_alloc_mib")
 
 # A longer silence means that monitoring had stopped.
 GAP_SECONDS = 600
 
-IS_USABLE = "cpu_usage_ns IS NOT NULL AND memory_bytes IS NOT NULL AND role IS NOT NULL AND role != ''"
+IS_USABLE = """cpu_usage_ns IS NOT NULL AND memory_bytes IS NOT NULL
+               AND role IS NOT NULL AND role != ''"""
 IS_ALLOCATED = "cpu_alloc_millicores IS NOT NULL AND memory_alloc_mib IS NOT NULL"
 MEMORY_PCT = f"try_divide(1e2 * memory_bytes / {BYTES_PER_MIB}, memory_alloc_mib)"
 
@@ -92,17 +94,16 @@ def measured_readings(readings: DataFrame) -> DataFrame:
 
 
 def samples(readings: DataFrame) -> DataFrame:
-    """One row per sample. Readings that arrive late take their place in time; re-sent add nothing."""
-    return with_utilisation(measured_readings(readings)).selectExpr(*SAMPLE_SCHEMA)
+    """One row per sample. Late readings take their place in time; re-sent ones add nothing."""
+    return with_utilisation(measured_readings(readings)).selectExpr(*SAMPLE_COLUMNS)
 
 
 def polls(pod_samples: DataFrame) -> DataFrame:
-    """Use and requests summed over an app's pods at each poll; percentages are ratios of the sums."""
-    amounts = ("cpu_millicores", "memory_mib", "cpu_alloc_millicores", "memory_alloc_mib")
+    """Use and requests summed over an app's pods at each poll, and the ratios of those sums."""
     return (
         pod_samples.where(IS_ALLOCATED)
         .groupBy("app", "polled_at")
-        .agg(F.expr("count(*) AS samples"), *[F.expr(f"sum({name}) AS {name}") for name in amounts])
+        .agg(F.expr("count(*) AS samples"), *[F.expr(f"sum({name}) AS {name}") for name in AMOUNTS])
         .where("cpu_alloc_millicores != 0 AND memory_alloc_mib != 0")
         .selectExpr(
             "*",
@@ -114,10 +115,13 @@ def polls(pod_samples: DataFrame) -> DataFrame:
 
 def app_summary(app_polls: DataFrame) -> DataFrame:
     """Each app's average and peak utilisation over its polls, to 2 decimals."""
-    return app_polls.groupBy("app").agg(
-        F.expr("count(*) AS polls"),
-        *_per_resource("round(avg({0}_pct), 2) AS {0}_avg_pct", "round(max({0}_pct), 2) AS {0}_max_pct"),
-    )
+    # The inner rounding keeps the order of summation from deciding which way an exact half goes.
+    figures = [
+        F.expr(f"round(round({statistic}({resource}_pct), 8), 2) AS {resource}_{statistic}_pct")
+        for resource in ("cpu", "memory")
+        for statistic in ("avg", "max")
+    ]
+    return app_polls.groupBy("app").agg(F.expr("count(*) AS polls"), *figures)
 
 
 def run_summary(app_polls: DataFrame) -> DataFrame:
@@ -130,7 +134,10 @@ def run_summary(app_polls: DataFrame) -> DataFrame:
         F.expr("min(polled_at) AS started_at"),
         F.expr("max(polled_at) AS ended_at"),
         F.expr("count(*) AS polls"),
-        *_per_resource("sum({0}_pct) AS {0}_sum", "max({0}_pct) AS {0}_max"),
+        F.expr("sum(cpu_pct) AS cpu_sum"),
+        F.expr("max(cpu_pct) AS cpu_max"),
+        F.expr("sum(memory_pct) AS memory_sum"),
+        F.expr("max(memory_pct) AS memory_max"),
     )
     in_time = "OVER (PARTITION BY app ORDER BY started_at)"
     follows = f"unix_seconds(started_at) - unix_seconds(lag(ended_at) {in_time}) <= {GAP_SECONDS}"
@@ -142,7 +149,10 @@ def run_summary(app_polls: DataFrame) -> DataFrame:
             F.expr("min(started_at) AS started_at"),
             F.expr("max(ended_at) AS ended_at"),
             F.expr("sum(polls) AS polls"),
-            *_per_resource("sum({0}_sum) / sum(polls) AS {0}_avg_pct", "max({0}_max) AS {0}_max_pct"),
+            F.expr("sum(cpu_sum) / sum(polls) AS cpu_avg_pct"),
+            F.expr("max(cpu_max) AS cpu_max_pct"),
+            F.expr("sum(memory_sum) / sum(polls) AS memory_avg_pct"),
+            F.expr("max(memory_max) AS memory_max_pct"),
         )
     )
 
@@ -170,7 +180,3 @@ def audit_readings(readings: DataFrame) -> DataFrame:
             *[F.expr(f"count_if(finding = '{finding}') AS {finding}") for finding in findings],
         )
     )
-
-
-def _per_resource(*templates: str) -> list[Column]:
-    return [F.expr(sql.format(resource)) for resource in ("cpu", "memory") for sql in templates]

@@ -17,7 +17,8 @@ _QUANTILES_PER_MILLE = (1, 10, 250, 500, 750, 990, 999)
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mart feature's extremes, mean, deviation and exact median."""
-    return statistics.summarize_features(read_table(spark, data_dir, names.MART), NUTRITION.features)
+    mart = read_table(spark, data_dir, names.MART)
+    return statistics.summarize_features(mart, NUTRITION.features)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,8 +70,8 @@ _PROFILE_DISTANCE = per_feature(
 
 CLUSTER_MATCHES = f"""
 WITH sequence AS (
-    SELECT run_id,
-           lag(run_id) OVER (PARTITION BY source_table ORDER BY created_at, run_id) AS previous_run_id
+    SELECT run_id, lag(run_id) OVER (PARTITION BY source_table ORDER BY created_at, run_id)
+                       AS previous_run_id
     FROM {_RUNS})
 SELECT this.run_id, this.cluster_id, previous_run_id, earlier.cluster_id AS previous_cluster_id,
        sqrt({_PROFILE_DISTANCE}) AS distance,

@@ -14,11 +14,11 @@ from larder.operators.lookup import lookup_join
 from larder.operators.mart import conform
 from larder.operators.model import SegmentModel
 from larder.sources import models, names
-from larder.sources.artefacts import small_frame, write_profile
+from larder.sources.artefacts import write_profile
 from larder.sources.line_archive import archive_records
 from larder.sources.tables import ParquetTable, read_table
 from larder.spec import NUTRITION
-from larder.workspace import checkpointed, new_work_folder
+from larder.workspace import checkpointed, new_work_folder, small_frame
 
 
 def current_model(spark: SparkSession, data_dir: str) -> SegmentModel:

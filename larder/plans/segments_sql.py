@@ -16,8 +16,8 @@ _SQUARE = per_feature("coalesce(pow(z[{index}] - centre[{index}], 2), 0)", " + "
 
 def assigned(rows: str, model_id: str = _NEWEST_ID) -> str:
     """A subquery of ``rows`` with their model, scaled point ``z``, cluster and distance."""
-    with_model = f"(SELECT *, {model_id} AS model_id FROM {rows}) JOIN kmeans_models USING (model_id)"
-    scaled = f"(SELECT *, [{_SCALED}] AS z FROM {with_model})"
+    with_model = f"(SELECT *, {model_id} AS model_id FROM {rows})"
+    scaled = f"(SELECT *, [{_SCALED}] AS z FROM {with_model} JOIN kmeans_models USING (model_id))"
     measured = f"(SELECT *, [{_SQUARE} FOR centre IN centres] AS squares FROM {scaled})"
     return f"""(
         SELECT *, CAST(list_position(squares, list_min(squares)) - 1 AS INT) AS cluster_id,

@@ -4,7 +4,7 @@ from larder.spec import NUTRITION
 
 
 def per_feature(template: str, separator: str = ", ") -> str:
-    """Fill in each feature's ``name``, export ``field``, 1-based ``index``, ``low`` and ``high``."""
+    """Fill in each feature's name, export field, 1-based index, and low and high range ends."""
     return separator.join(
         template.format(
             name=name,

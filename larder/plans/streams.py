@@ -1,4 +1,4 @@
-"""Backfills: each replays a stored table through a streaming job and returns what the job stored."""
+"""Backfills: each replays a table through a streaming job and returns what the job stored."""
 
 from __future__ import annotations
 
@@ -12,16 +12,16 @@ from larder.operators.mart import mart_schema
 from larder.operators.segments import cluster_profile
 from larder.plans.segments import current_model
 from larder.sources import names
-from larder.sources.artefacts import small_frame
 from larder.sources.delimited import stream_delimited
 from larder.sources.line_archive import archive_header
 from larder.sources.tables import ParquetTable, read_table
 from larder.spec import NUTRITION
-from larder.streaming import pods
+from larder.streaming.alerts import raise_memory_alerts, read_alerts
 from larder.streaming.mart import BucketedMart, append_exports, follow_edits
 from larder.streaming.replay import replay_files, replay_rows
 from larder.streaming.segments import MovingCentres, latest_centres, move_centres, publish_profile
 from larder.streaming.sinks import read_batches
+from larder.streaming.usage import keep_usage_windows, monitor_usage, read_samples, read_windows
 from larder.workspace import new_work_folder
 
 _ROWS_PER_BUCKET = 1_000_000
@@ -77,29 +77,23 @@ def stream_update_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, names.SOURCE)
     replay_rows(rows, folder, lambda stream: move_centres(stream, start, path, folder))
     end = latest_centres(spark, path, start)
-    moves = zip(start.model.centres, end.model.centres, end.rows_seen)
-    results = [
-        (index, *end.model.scaler.unscale(new), rows_seen, math.dist(old, new))
-        for index, (old, new, rows_seen) in enumerate(moves)
-    ]
-    centre_columns = ", ".join(f"centre_{feature} DOUBLE" for feature in NUTRITION.features)
-    schema = f"cluster_id INT, {centre_columns}, cluster_count BIGINT, distance_moved DOUBLE"
-    return small_frame(spark, results, schema)
+    facts = zip(end.rows_seen, map(math.dist, start.model.centres, end.model.centres))
+    return end.model.centre_table(spark, facts, "cluster_count BIGINT, distance_moved DOUBLE")
 
 
 def monitor_usage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples that a live monitor makes of the readings; unlike a batch it drops late ones."""
-    return pods.read_samples(spark, _replay_readings(spark, data_dir, pods.monitor_usage))
+    return read_samples(spark, _replay_readings(spark, data_dir, monitor_usage))
 
 
 def stream_usage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's live five-minute view of use against requests, once all readings are in."""
-    return pods.read_usage_windows(spark, _replay_readings(spark, data_dir, pods.keep_usage_windows))
+    return read_windows(spark, _replay_readings(spark, data_dir, keep_usage_windows))
 
 
 def stream_memory_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each time a pod's memory climbed to 90 percent of its request."""
-    return pods.read_alerts(spark, _replay_readings(spark, data_dir, pods.raise_memory_alerts))
+    return read_alerts(spark, _replay_readings(spark, data_dir, raise_memory_alerts))
 
 
 def _replay_readings(

@@ -47,7 +47,7 @@ def usage_by_app_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_pod_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of each app's readings became samples, why the others didn't, and how many were late."""
+    """Which of each app's readings became samples, why others didn't, and how many were late."""
     return usage.audit_readings(_readings(spark, data_dir))
 
 

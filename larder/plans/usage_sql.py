@@ -27,11 +27,12 @@ def _rounded_ratio(numerator: str, denominator: str, decimals: int) -> str:
 
 def sampled(usable_readings: str, order: str) -> str:
     """A subquery of the samples between readings that follow each other in ``order``."""
+    cpu_pct = _rounded_ratio("100000 * cpu_ns", "elapsed_ns * cpu_alloc_millicores", 2)
+    memory_pct = _rounded_ratio("100 * memory_bytes", "1048576 * memory_alloc_mib", 2)
     return f"""(
         SELECT *, {_rounded_ratio("1000 * cpu_ns", "elapsed_ns", 3)} AS cpu_millicores,
                {_rounded_ratio("memory_bytes", "1048576", 3)} AS memory_mib,
-               {_rounded_ratio("100000 * cpu_ns", "elapsed_ns * cpu_alloc_millicores", 2)} AS cpu_pct,
-               {_rounded_ratio("100 * memory_bytes", "1048576 * memory_alloc_mib", 2)} AS memory_pct
+               {cpu_pct} AS cpu_pct, {memory_pct} AS memory_pct
         FROM (SELECT *, now_ns - lag(now_ns) OVER pod AS elapsed_ns,
                      cpu_usage_ns - lag(cpu_usage_ns) OVER pod AS cpu_ns
               FROM {usable_readings}
@@ -58,11 +59,14 @@ SAMPLE_COLUMNS = """reading_id, polled_at, app, pod, role, cpu_millicores, memor
 
 _IN_TIME = "polled_at, now_ns, reading_id"
 _SAMPLES = sampled(f"(SELECT * FROM {ALLOCATED_READINGS} WHERE {IS_USABLE})", _IN_TIME)
-_APP_SUMMARY = """app, count(*) AS polls, round(avg(cpu_pct), 2) AS cpu_avg_pct,
-                  round(max(cpu_pct), 2) AS cpu_max_pct, round(avg(memory_pct), 2) AS memory_avg_pct,
-                  round(max(memory_pct), 2) AS memory_max_pct"""
+_APP_SUMMARY = "app, count(*) AS polls, " + ", ".join(
+    f"round({statistic}({resource}_pct)::DECIMAL(38, 8), 2)::DOUBLE AS {resource}_{statistic}_pct"
+    for resource in ("cpu", "memory")
+    for statistic in ("avg", "max")
+)
 
-POD_REQUESTS = f"SELECT reading_id, cpu_alloc_millicores, memory_alloc_mib FROM {ALLOCATED_READINGS}"
+POD_REQUESTS = f"""
+SELECT reading_id, cpu_alloc_millicores, memory_alloc_mib FROM {ALLOCATED_READINGS}"""
 
 POD_SAMPLES = f"SELECT {SAMPLE_COLUMNS} FROM {_SAMPLES}"
 
@@ -75,11 +79,13 @@ APP_USAGE = f"SELECT {_APP_SUMMARY} FROM {_polls(_SAMPLES)} GROUP BY app"
 
 _ARCHIVED_SAMPLES = r"""(
     SELECT try_strptime(fields[1], '%Y-%m-%dT%H:%M:%S%z') AS polled_at, fields[2] AS app,
-           TRY_CAST(fields[5] AS DOUBLE) AS cpu_millicores, TRY_CAST(fields[6] AS DOUBLE) AS memory_mib,
+           TRY_CAST(fields[5] AS DOUBLE) AS cpu_millicores,
+           TRY_CAST(fields[6] AS DOUBLE) AS memory_mib,
            TRY_CAST(fields[7] AS DOUBLE) AS cpu_alloc_millicores,
            TRY_CAST(fields[8] AS DOUBLE) AS memory_alloc_mib
     FROM (SELECT string_split(line_text, ',') AS fields FROM usage_lines WHERE line_no > 1)
-    WHERE len(fields) = 10 AND regexp_full_match(fields[1], '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d[+-]\d{4}')
+    WHERE len(fields) = 10
+      AND regexp_full_match(fields[1], '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d[+-]\d{4}')
       AND polled_at IS NOT NULL AND app != '' AND isfinite(cpu_millicores) AND isfinite(memory_mib)
       AND isfinite(cpu_alloc_millicores) AND isfinite(memory_alloc_mib))"""
 
@@ -93,7 +99,7 @@ WITH flagged AS (
 SELECT app, run_no, min(polled_at) AS started_at, max(polled_at) AS ended_at, count(*) AS polls,
        avg(cpu_pct) AS cpu_avg_pct, max(cpu_pct) AS cpu_max_pct,
        avg(memory_pct) AS memory_avg_pct, max(memory_pct) AS memory_max_pct
-FROM (SELECT *, CAST(sum(starts_run::INT) OVER (PARTITION BY app ORDER BY polled_at) AS INT) AS run_no
+FROM (SELECT *, sum(starts_run::INT) OVER (PARTITION BY app ORDER BY polled_at)::INT AS run_no
       FROM flagged)
 GROUP BY app, run_no"""
 
@@ -160,7 +166,8 @@ GROUP BY app"""
 DAILY_PEAK_REQUESTS = f"""
 WITH live AS (
     SELECT epoch_us(polled_at) // 60000000 AS minute_no, app, pod,
-           max(coalesce(cpu_alloc_millicores, 0)) AS cpu, max(coalesce(memory_alloc_mib, 0)) AS memory
+           max(coalesce(cpu_alloc_millicores, 0)) AS cpu,
+           max(coalesce(memory_alloc_mib, 0)) AS memory
     FROM {ALLOCATED_READINGS}
     GROUP BY ALL)
 SELECT CAST(make_timestamp(minute_no * 60000000) AS DATE) AS usage_date,

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.model import Scaler, SegmentModel
-from larder.sources.artefacts import small_frame
 from larder.sources.tables import Table
+from larder.workspace import small_frame
 
 MAX_MODELS = 10_000
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from larder.functions.numbers import all_finite, number
 from larder.functions.text import has_text
+from larder.operators.columns import computed_once
+from larder.operators.usage import AMOUNTS
 from larder.sources.delimited import text_schema
 
 # The fields of a sample file, in order, and how it writes a time: 2025-02-01T09:30:00+0300.
@@ -25,7 +27,6 @@ SAMPLE_FIELDS = {
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssZ"
 _TIME_SHAPE = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d[+-]\d{4}\z"
 
-_AMOUNTS = ("cpu_millicores", "memory_mib", "cpu_alloc_millicores", "memory_alloc_mib")
 _LINES_PER_FILE = 1_000_000
 
 # Names are quoted only if they hold a comma, a quote or a line break, and come back unchanged.
@@ -72,11 +73,11 @@ def salvage_sample_files(spark: SparkSession, path: str) -> DataFrame:
         recursiveFileLookup="true",
     ).csv(path, schema=text_schema(list(SAMPLE_FIELDS)))
     time = F.when(F.col("timestamp").rlike(_TIME_SHAPE), F.col("timestamp"))
-    values = F.struct(
+    values = computed_once(
         F.try_to_timestamp(time, F.lit(_TIME_FORMAT)).alias("polled_at"),
         "app",
-        *[number(name).alias(name) for name in _AMOUNTS],
+        *[number(name).alias(name) for name in AMOUNTS],
     )
-    return fields.select(F.inline(F.array(values))).where(
-        F.expr("polled_at IS NOT NULL") & has_text("app") & all_finite(*_AMOUNTS)
+    return fields.select(values).where(
+        F.expr("polled_at IS NOT NULL") & has_text("app") & all_finite(*AMOUNTS)
     )

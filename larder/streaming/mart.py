@@ -34,8 +34,8 @@ def append_exports(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         counted = CountedMart(batch, spec, source_name, Run.start(f"batch-{batch_id}"))
-        append_batch(counted.rows, mart_path, batch_id)
-        append_batch(counted.audit(mart_name).to_frame(batch.sparkSession), log_path, batch_id)
+        append_batch(mart_path, counted.rows, batch_id)
+        append_batch(log_path, counted.audit(mart_name).to_frame(batch.sparkSession), batch_id)
 
     return on_each_batch(typed_rows(fields, spec), state_dir, store)
 
@@ -67,7 +67,8 @@ class BucketedMart:
             rows = apply_edits(stored.drop("bucket"), winners, self.spec, source_name)
             return rows.withColumn("bucket", self._bucket)
 
-        self._table.merge(winners.withColumn("bucket", self._bucket), edited, staging_path, batch_id)
+        changes = winners.withColumn("bucket", self._bucket)
+        self._table.merge(changes, edited, staging_path, batch_id)
 
     @property
     def _table(self) -> PartitionedTable:

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from larder.functions.sql_text import double, quoted
 from larder.sources import filesystem
 from larder.sources.line_archive import restore_files
+from larder.streaming.sinks import partition_number
 
 DELIVERIES = 3
 
@@ -27,13 +28,14 @@ def replay_rows(
     order_by: str | None = None,
     deliveries: int = DELIVERIES,
 ) -> None:
-    """Run ``job`` on a stream of all ``rows``, in rising order of a numeric column if one is named."""
+    """Run ``job`` on a stream of all ``rows``, ordered by a numeric column if one is named."""
     if order_by:
         cuts = rows.approxQuantile(order_by, np.linspace(0, 1, deliveries + 1).tolist(), 0.01)[1:-1]
         parcel = " + ".join(["0", *[f"int({quoted(order_by)} > {double(cut)})" for cut in cuts]])
     else:
         parcel = f"pmod(xxhash64(*), {deliveries})"
-    rows.withColumn("parcel", F.expr(parcel)).write.parquet(f"{folder}/waiting", partitionBy="parcel")
+    parcels = rows.withColumn("parcel", F.expr(parcel))
+    parcels.write.parquet(f"{folder}/waiting", partitionBy="parcel")
 
     def job_on(inbox: str) -> DataStreamWriter:
         reader = rows.sparkSession.readStream.schema(rows.schema)
@@ -63,8 +65,7 @@ def _deliver(
 ) -> None:
     inbox = f"{folder}/inbox"
     filesystem.make_folder(spark, inbox)
-    waiting = filesystem.matching(spark, f"{folder}/waiting/*=*")
-    parcels = sorted(waiting, key=lambda path: int(path.rpartition("=")[2]))
+    parcels = sorted(filesystem.matching(spark, f"{folder}/waiting/*=*"), key=partition_number)
     for delivery in filter(len, np.array_split(parcels, deliveries)):
         for parcel in delivery.tolist():
             filesystem.move_into(spark, parcel, inbox)

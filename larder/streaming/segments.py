@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from larder.operators.kmeans import Cluster, describe_clusters
@@ -13,10 +13,10 @@ from larder.operators.mart import valid_rows
 from larder.operators.model import SegmentModel
 from larder.operators.segments import cluster_profile
 from larder.sources import filesystem
-from larder.sources.artefacts import small_frame
 from larder.sources.tables import Table
 from larder.spec import NUTRITION, DatasetSpec
-from larder.streaming.sinks import append_batch, on_each_batch
+from larder.streaming.sinks import append_batch, on_each_batch, partition_number
+from larder.workspace import small_frame
 
 _STATE_SCHEMA = "centres ARRAY<ARRAY<DOUBLE>>, weights ARRAY<DOUBLE>, rows_seen ARRAY<BIGINT>"
 
@@ -29,7 +29,7 @@ def publish_profile(
     *,
     spec: DatasetSpec = NUTRITION,
 ) -> DataStreamWriter:
-    """After each batch, replace ``profile`` by the segments' sizes and means over all valid rows."""
+    """After each batch, replace ``profile`` by the segments' sizes and means so far."""
     so_far = cluster_profile(model.assign(valid_rows(rows, spec)), spec.features)
     writer = on_each_batch(so_far, state_dir, lambda batch, _: profile.replace(batch))
     return writer.outputMode("complete")
@@ -89,25 +89,26 @@ def move_centres(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = latest_centres(spark, centres_path, start, up_to_batch=batch_id - 1)
+        before = _centres_after(spark, centres_path, start, batch_id - 1)
         after = before.absorb(describe_clusters(batch, before.model), decay)
         state = (after.model.centres, after.weights, after.rows_seen)
-        append_batch(small_frame(spark, [state], _STATE_SCHEMA), centres_path, batch_id)
+        append_batch(centres_path, small_frame(spark, [state], _STATE_SCHEMA), batch_id)
 
     return on_each_batch(valid_rows(rows, spec).select(*spec.features), state_dir, update)
 
 
-def latest_centres(
-    spark: SparkSession, centres_path: str, start: MovingCentres, up_to_batch: int | None = None
+def latest_centres(spark: SparkSession, centres_path: str, start: MovingCentres) -> MovingCentres:
+    """The centres after the last batch that :func:`move_centres` stored, or ``start``."""
+    files = filesystem.matching(spark, f"{centres_path}/batch_id=*/*.parquet")
+    last = max((partition_number(posixpath.dirname(path)) for path in files), default=-1)
+    return _centres_after(spark, centres_path, start, last)
+
+
+def _centres_after(
+    spark: SparkSession, centres_path: str, start: MovingCentres, batch_id: int
 ) -> MovingCentres:
-    """The centres after the given batch or the last one; ``start`` if there is no such batch."""
-    if not filesystem.exists(spark, centres_path):
-        return start
-    states = spark.read.schema(f"{_STATE_SCHEMA}, batch_id BIGINT").parquet(centres_path)
-    if up_to_batch is not None:
-        states = states.where(f"batch_id = {up_to_batch}")
-    state = states.orderBy(F.desc("batch_id")).first()
-    if state is None:
+    if batch_id < 0:
         return start
+    state = spark.read.schema(_STATE_SCHEMA).parquet(f"{centres_path}/batch_id={batch_id}").first()
     model = SegmentModel(start.model.scaler, tuple(map(tuple, state.centres)))
     return MovingCentres(model, tuple(state.weights), tuple(state.rows_seen))

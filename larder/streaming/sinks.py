@@ -19,7 +19,7 @@ def on_each_batch(
     return writer.foreachBatch(process)
 
 
-def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+def append_batch(path: str, rows: DataFrame, batch_id: int) -> None:
     """Append to the Parquet table at ``path``. Each batch owns a folder, which a retry rewrites."""
     rows.write.parquet(f"{path}/batch_id={batch_id}", mode="overwrite")
 
@@ -29,6 +29,11 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return _read_if_there(spark, path, schema).drop("batch_id")
 
 
+def partition_number(folder: str) -> int:
+    """The number in the name of a folder such as ``.../bucket=7``."""
+    return int(folder.rpartition("=")[2])
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A Parquet table, partitioned by a whole number, that a stream changes in place.
@@ -62,30 +67,32 @@ class PartitionedTable:
         there and only publishes it again, so nothing is applied twice and a publication that
         broke off loses nothing.
         """
-        touched = self._partitions_of(changes)
+        column = self.partition_column
+        touched = {number for (number,) in changes.select(column).distinct().collect()}
         if not touched:
             return
-        staged_marker = f"{staging_path}/_BATCH_{batch_id}"
-        if not filesystem.exists(self.spark, staged_marker):
-            stored = self.read().where(f"{self.partition_column} IN ({', '.join(map(str, touched))})")
-            merged = combine(stored).hint("rebalance", self.partition_column)
+        marker = f"{staging_path}/_BATCH_{batch_id}"
+        if not filesystem.exists(self.spark, marker):
+            stored = self.read().where(f"{column} IN ({', '.join(map(str, touched))})")
+            merged = combine(stored).hint("rebalance", column)
             self._write(merged, staging_path, "overwrite", partitionOverwriteMode="static")
-            filesystem.touch(self.spark, staged_marker)
+            filesystem.touch(self.spark, marker)
+        self._publish(staging_path, touched)
 
+    def _publish(self, staging_path: str, touched: set[int]) -> None:
+        column = self.partition_column
         staged = _read_if_there(self.spark, staging_path, self._stored_schema)
         self._write(staged, self.path, "overwrite", partitionOverwriteMode="dynamic")
-        folders = filesystem.matching(self.spark, f"{staging_path}/{self.partition_column}=*")
-        for emptied in touched - {int(folder.rpartition("=")[2]) for folder in folders}:
-            nothing = staged.drop(self.partition_column).limit(0)
-            nothing.write.parquet(f"{self.path}/{self.partition_column}={emptied}", mode="overwrite")
+        # That leaves alone a partition whose rows have all gone.
+        filled = filesystem.matching(self.spark, f"{staging_path}/{column}=*")
+        for emptied in touched.difference(map(partition_number, filled)):
+            nothing = staged.drop(column).limit(0)
+            nothing.write.parquet(f"{self.path}/{column}={emptied}", mode="overwrite")
 
     @property
     def _stored_schema(self) -> str:
         return f"{self.schema}, {self.partition_column} BIGINT"
 
-    def _partitions_of(self, rows: DataFrame) -> set[int]:
-        return {number for (number,) in rows.select(self.partition_column).distinct().collect()}
-
     def _write(self, rows: DataFrame, path: str, mode: str, **options: str) -> None:
         rows.write.options(**options).parquet(path, mode=mode, partitionBy=self.partition_column)
 

@@ -1,4 +1,4 @@
-"""Where intermediate results live, so that losing an executor never loses them."""
+"""Working with the session: where intermediate results live and how work is spread."""
 
 from __future__ import annotations
 
@@ -10,8 +10,11 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -61,6 +64,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def small_frame(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:
+    """A DataFrame of a few Python rows. Going through Arrow keeps Python workers out of it."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Repartition a scan that has too few splits to keep the cores busy; leave others alone.
 

@@ -67,10 +67,12 @@ def _lines(header, records):
 
 def _export_line(chance):
     fields = ["" if value is None else str(value) for value in _product(chance)]
-    fields[chance.randrange(3, 9)] = chance.choice(["1,5", " 2 ", "1e1", "NaN", "", " ", "1,2.3", "3f"])
+    odd_numbers = ["1,5", " 2 ", "1e1", "NaN", "", " ", "1,2.3", "3f"]
+    fields[chance.randrange(3, 9)] = chance.choice(odd_numbers)
     fields[1] = chance.choice([fields[1], '"a\tb"', '5" pie', '""'])
     whole = "\t".join(fields)
-    return chance.choice([*[whole] * 9, "", " \t ", "\t".join(fields[:4]), whole + "\t\t", EXPORT_HEADER])
+    damaged = ["", " \t ", "\t".join(fields[:4]), whole + "\t\t", EXPORT_HEADER]
+    return chance.choice([whole] * 9 + damaged)
 
 
 def _range_specs():
@@ -139,10 +141,12 @@ def _readings(chance, size):
 
 
 def _usage_line(chance):
-    time = chance.choice(["09:30:00+0300", "06:30:00+0000", "06:30:01-0000", "06:30:02+0530", "25:00:00+0000"])
-    amounts = [chance.choice(["", "NaN", "0", *[f"{chance.uniform(1, 900):.3f}"] * 20]) for _ in range(4)]
-    whole = ",".join([f"2025-02-01T{time}", chance.choice(["", "a", " a", '"b']), "p", "", *amounts, "", "x"])
-    return chance.choice([*[whole] * 9, "", whole[:40], whole[:30] + whole])
+    times = ["09:30:00+0300", "06:30:00+0000", "06:30:01-0000", "06:30:02+0530", "25:00:00+0000"]
+    time, app = f"2025-02-01T{chance.choice(times)}", chance.choice(["", "a", " a", '"b'])
+    amounts = [f"{chance.uniform(1, 900):.3f}" for _ in range(4)]
+    amounts = [chance.choice(["", "NaN", "0"] + [amount] * 20) for amount in amounts]
+    whole = ",".join([time, app, "p", "", *amounts, "", "x"])
+    return chance.choice([whole] * 9 + ["", whole[:40], whole[:30] + whole])
 
 
 def _line_item(chance):

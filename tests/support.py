@@ -8,9 +8,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from larder.sources.artefacts import small_frame
 from larder.sources.tables import ParquetTable
 from larder.spec import NUTRITION
+from larder.workspace import small_frame
 
 NAN = math.nan
 INF = math.inf
@@ -31,10 +31,11 @@ def at(seconds):
     return MIDNIGHT + timedelta(seconds=seconds)
 
 
-def product(code="1", name="Oats", brands="Acme", *, energy=100, fat=1, carbs=20, sugars=5,
-            proteins=3, salt=1):
+def product(
+    code="1", name="Oats", brand="Acme", energy=100, fat=1, carbs=20, sugars=5, proteins=3, salt=1
+):
     values = (energy, fat, carbs, sugars, proteins, salt)
-    return (code, name, brands, *[None if value is None else float(value) for value in values])
+    return (code, name, brand, *[None if value is None else float(value) for value in values])
 
 
 def products(spark, rows):
@@ -110,8 +111,11 @@ def assert_rows(actual, expected, tolerance=1e-9):
 
 
 def _sort_key(row):
-    exact = [repr(v.timestamp() if isinstance(v, datetime) else v) for v in row if not _is_float(v)]
-    return exact, [(math.isnan(v), 0 if math.isnan(v) else round(v, 7)) for v in row if _is_float(v)]
+    """Exact values first, so that small differences in floats don't change the order."""
+    row = [value.timestamp() if isinstance(value, datetime) else value for value in row]
+    inexact = [_is_float(value) and math.isfinite(value) for value in row]
+    labels = ["" if loose else repr(value) for value, loose in zip(row, inexact)]
+    return labels, [round(value, 7) for value, loose in zip(row, inexact) if loose]
 
 
 def _is_float(value):

@@ -75,7 +75,8 @@ def test_a_run_is_published_with_its_model_profile_and_metrics(spark, tmp_path,
     (metrics_file,) = tmp_path.glob("cluster_metrics/*.json")
     metrics = json.loads(metrics_file.read_text())
     assert (metrics["run_id"], metrics["k"], metrics["features"]) == ("second", 2, FEATURES)
-    assert (metrics["rows_for_training"], metrics["silhouette"]) == (5, published.first().silhouette)
+    assert metrics["rows_for_training"] == 5
+    assert metrics["silhouette"] == published.first().silhouette
 
     before = files_in(tmp_path)
     with pytest.raises(RepeatedRunError):
@@ -93,7 +94,9 @@ def test_a_run_is_published_with_its_model_profile_and_metrics(spark, tmp_path,
         (LEAN_AND_FAT, ["salt_100g", "brands"], 1, MissingColumnsError, "'mart' .* brands, salt"),
     ],
 )
-def test_refusals_write_nothing(spark, tmp_path, history, rows, dropped, fraction, error, complaint):
+def test_refusals_write_nothing(
+    spark, tmp_path, history, rows, dropped, fraction, error, complaint
+):
     mart = stored(products(spark, rows).drop(*dropped), tmp_path, "mart")
     before = files_in(tmp_path)
     with pytest.raises(error, match=complaint):
@@ -140,7 +143,9 @@ def test_commands_one_by_one(spark, tmp_path, export, capsys):
         cli.main(["refresh", *recorded])
 
 
-def test_the_whole_sequence_in_a_database_leaks_no_password(spark, tmp_path, export, capsys, monkeypatch):
+def test_the_whole_sequence_in_a_database_leaks_no_password(
+    spark, tmp_path, export, capsys, monkeypatch
+):
     # The account and its password are made up for the test.
     monkeypatch.setenv(cli.PASSWORD_VARIABLE, "made-up-secret")
     url = embedded_database(spark, f"{tmp_path}/db").url + ";password=made-up-secret"
@@ -153,7 +158,18 @@ def test_the_whole_sequence_in_a_database_leaks_no_password(spark, tmp_path, exp
     assert written and not any(b"secret" in content for content in [printed.encode(), *written])
 
 
+def test_choosing_a_model_and_assigning_with_it(spark, tmp_path):
+    stored(products(spark, LEAN_AND_FAT), tmp_path, "dm_product_nutrition")
+    where = [f"{tmp_path}/model", "--folder", str(tmp_path)]
+    cli.main(["choose", *where, "--k", "3", "2"])
+    cli.main(["assign", *where])
+    assigned = read_table(spark, str(tmp_path), "dm_product_segments")
+    assert_rows(assigned.groupBy("cluster_id").count().select("count"), [(3,), (2,)])
+
+
 def test_usage_command(spark, tmp_path):
     stored(readings(spark, [reading(0, 0), reading(2, 1)]), tmp_path, "counters")
-    cli.main(["usage", f"{tmp_path}/samples", "--folder", str(tmp_path), "--readings-table", "counters"])
+    cli.main(
+        ["usage", f"{tmp_path}/samples", "--folder", str(tmp_path), "--readings-table", "counters"]
+    )
     assert_rows(read_table(spark, str(tmp_path), "app_usage"), [("app", 1, 50.0, 50.0, 50.0, 50.0)])

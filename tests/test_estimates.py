@@ -9,8 +9,8 @@ from larder.operators.quality import approx_distinct_keys
 from larder.operators.silhouette import approx_plain_silhouettes
 from larder.operators.statistics import approx_quantiles, with_principal_components
 from larder.plans import features, quality, segments, usage, usage_sql
-from larder.sources.artefacts import small_frame
 from larder.spec import NUTRITION
+from larder.workspace import small_frame
 from tests import brute_force
 from tests.support import FEATURES, INF, NAN, assert_rows, run_sql, tuples
 
@@ -33,7 +33,9 @@ def test_quantiles_hold_when_many_sketches_are_merged(spark):
 
 def test_a_feature_without_finite_values_has_no_quantiles(spark):
     rows = small_frame(spark, [(None, 2.0), (NAN, INF), (-INF, None)], "x DOUBLE, y DOUBLE")
-    assert_rows(approx_quantiles(rows, ["x", "y"], [500]), [("x", 500, 0, None), ("y", 500, 1, 2.0)])
+    assert_rows(
+        approx_quantiles(rows, ["x", "y"], [500]), [("x", 500, 0, None), ("y", 500, 1, 2.0)]
+    )
 
 
 def test_products_per_brand(spark, data_dir):
@@ -104,6 +106,8 @@ def test_products_are_mapped_on_their_principal_components(spark, data_dir):
 
 
 def test_a_constant_feature_has_no_part_in_the_components(spark):
-    rows = small_frame(spark, [(x, -2 * x, 0.1) for x in (1.0, 2.0, 3.0)], "x DOUBLE, y DOUBLE, c DOUBLE")
+    rows = small_frame(
+        spark, [(x, -2 * x, 0.1) for x in (1.0, 2.0, 3.0)], "x DOUBLE, y DOUBLE, c DOUBLE"
+    )
     mapped = with_principal_components(rows, ["x", "y", "c"]).select("x", "pc1", "pc2")
     assert_rows(mapped, [(1.0, -(2**0.5), 0.0), (2.0, 0.0, 0.0), (3.0, 2**0.5, 0.0)])

@@ -15,7 +15,7 @@ from larder.functions.sql_text import double, rounded
 from larder.functions.text import trimmed
 from larder.functions.times import period_start, utc_date
 from larder.functions.validity import within
-from larder.sources.artefacts import small_frame
+from larder.workspace import small_frame
 from tests.support import INF, NAN, assert_rows, at, settings, tuples
 
 

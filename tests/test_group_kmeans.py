@@ -5,7 +5,7 @@ import pytest
 
 from larder.operators.group_kmeans import cluster_groups
 from larder.operators.kmeans import KMeansSettings
-from larder.sources.artefacts import small_frame
+from larder.workspace import small_frame
 from tests import brute_force
 from tests.support import assert_rows
 
@@ -24,10 +24,16 @@ def test_planted_clusters_are_found(spark, task_rows):
         ("two points", np.full((8, 2), 7.0)),
         ("copies", np.full((30, 2), 3.0)),
     ]
-    left_out = [("small", random.normal(size=(19, 2))), (None, np.ones((40, 2))), ("", np.ones((40, 2)))]
+    left_out = [
+        ("small", random.normal(size=(19, 2))),
+        (None, np.ones((40, 2))),
+        ("", np.ones((40, 2))),
+    ]
     rows = [(brand, *point) for brand, points in planted + left_out for point in points.tolist()]
 
-    result = cluster_groups(small_frame(spark, rows, SCHEMA), "brand", ["x", "y"], THREE, 20, task_rows)
+    result = cluster_groups(
+        small_frame(spark, rows, SCHEMA), "brand", ["x", "y"], THREE, 20, task_rows
+    )
 
     sizes = {"hot": 3500, "two points": 20, "copies": 30}
     expected = [(brand, sizes[brand], len(p), *p.mean(axis=0).tolist()) for brand, p in planted]
@@ -39,7 +45,7 @@ def test_a_large_group_without_structure_converges_on_all_its_rows(spark):
     values = np.random.default_rng(6).exponential(size=(6000, 2))
     rows = small_frame(spark, [("hot", *point) for point in values.tolist()], SCHEMA)
 
-    result = cluster_groups(rows, "brand", ["x", "y"], THREE, 20, task_rows=1000).toArrow().to_pandas()
+    result = cluster_groups(rows, "brand", ["x", "y"], THREE, 20, task_rows=1000).toPandas()
 
     scale = brute_force.standardizer(values)
     points, means = scale(values), scale(result[["avg_x", "avg_y"]])

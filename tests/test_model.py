@@ -13,9 +13,8 @@ from larder.operators.sampling import sample_rows
 from larder.operators.segments import outliers
 from larder.operators.silhouette import mean_silhouette, with_silhouette
 from larder.sources import models
-from larder.sources.artefacts import small_frame
 from larder.sources.tables import ParquetTable
-from tests import brute_force
+from larder.workspace import small_frame
 from tests.support import MIDNIGHT, NAN, assert_rows, settings, tuples
 
 
@@ -31,7 +30,9 @@ def test_scaling_uses_the_sample_deviation_and_turns_constants_into_zero(spark):
     rows = small_frame(spark, [(1.0, 0.1), (2.0, 0.1), (3.0, 0.1)], "x DOUBLE, c DOUBLE")
     scaler, count = fit_scaler(rows, ["x", "c"])
     assert count == 3
-    assert_rows(scaler.transform(rows).select(scaler.columns), [(-1.0, 0.0), (0.0, 0.0), (1.0, 0.0)])
+    assert_rows(
+        scaler.transform(rows).select(scaler.columns), [(-1.0, 0.0), (0.0, 0.0), (1.0, 0.0)]
+    )
     assert fit_scaler(rows.limit(1), ["x"])[0].stds == (0.0,)
     many = spark.range(1000, numPartitions=7).selectExpr("0.1D AS c")
     assert fit_scaler(many, ["c"])[0].stds == (0.0,)
@@ -43,7 +44,7 @@ def test_missing_values_cannot_be_trained_on(spark):
 
 
 def test_ties_go_to_the_lowest_cluster(spark):
-    assigned = on_a_line(2, 0, 2).assign(line(spark, 1, 2, -3)).select("x", "cluster_id", "distance")
+    assigned = on_a_line(2, 0, 2).assign(line(spark, 1, 2, -3)).drop("z_x")
     assert_rows(assigned, [(1.0, 0, 1.0), (2.0, 0, 0.0), (-3.0, 1, 3.0)])
 
 
@@ -86,7 +87,8 @@ def test_scaling_and_silhouette_agree_with_mllib(spark):
 
 
 def test_refining_keeps_ids_and_leaves_unused_centres_alone(spark):
-    assert refine_model(line(spark, 0, 2, 10, 12), on_a_line(9, 999, 3)) == (on_a_line(11, 999, 1), 2)
+    model, iterations = refine_model(line(spark, 0, 2, 10, 12), on_a_line(9, 999, 3))
+    assert (model, iterations) == (on_a_line(11, 999, 1), 2)
 
 
 def test_equal_distances_give_no_outliers(spark):

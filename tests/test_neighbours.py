@@ -6,9 +6,8 @@ import pytest
 from larder.operators.neighbours import nearest_neighbours, similar_items
 from larder.operators.tiling import Tiling
 from larder.plans.features import similar_products
-from larder.sources.artefacts import small_frame
 from larder.spec import NUTRITION
-from larder.workspace import checkpointed
+from larder.workspace import checkpointed, small_frame
 from tests import brute_force
 from tests.support import FEATURES, assert_rows, product, products, tuples
 
@@ -62,6 +61,15 @@ def test_similar_products_are_the_true_nearest(spark, data_dir):
 
 def test_few_products_have_each_other_and_the_least_row_stands_for_a_code(spark):
     fats = [("a", 9), ("a", 0), ("b", 1), ("c", 5), (None, 0), ("", 0)]
-    found = similar_items(products(spark, [product(code, fat=fat) for code, fat in fats]), NUTRITION)
-    expected = [("a", 1, "b"), ("a", 2, "c"), ("b", 1, "a"), ("b", 2, "c"), ("c", 1, "b"), ("c", 2, "a")]
+    found = similar_items(
+        products(spark, [product(code, fat=fat) for code, fat in fats]), NUTRITION
+    )
+    expected = [
+        ("a", 1, "b"),
+        ("a", 2, "c"),
+        ("b", 1, "a"),
+        ("b", 2, "c"),
+        ("c", 1, "b"),
+        ("c", 2, "a"),
+    ]
     assert_rows(found.drop("distance"), expected)

@@ -1,4 +1,4 @@
-"""Physical plans: pruned and filtered scans, no needless shuffles, and code that the JVM compiles."""
+"""Physical plans: narrow scans, no needless shuffles, and code that the JVM compiles."""
 
 import re
 
@@ -46,7 +46,10 @@ def explain(spark, capsys):
         rows.explain(mode)
         return capsys.readouterr().out
 
-    whole_plans = {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "5000"}
+    whole_plans = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.maxMetadataStringLength": "5000",
+    }
     with settings(spark, whole_plans):
         yield plan_of
 

@@ -11,11 +11,11 @@ from larder.jobs.merge import merge_edits
 from larder.jobs.refresh import Refresh, refresh_mart
 from larder.jobs.run import Run
 from larder.operators.mart import changed_items, stamp_lineage
-from larder.sources.artefacts import small_frame
 from larder.sources.embedded import embedded_database
 from larder.sources.jdbc import JdbcTable
 from larder.sources.tables import ParquetTable
 from larder.spec import NUTRITION
+from larder.workspace import small_frame
 from tests.support import (
     EDIT_SCHEMA,
     INF,
@@ -112,10 +112,21 @@ def test_a_logged_run_is_refused_and_a_new_one_replaces_the_mart(spark, tmp_path
 def test_a_preview_compares_each_code_as_a_multiset(spark):
     same = [product("same", None), product("same", fat=2)]
     old = [*same, product("doubled"), product(None), product("mix"), *[product("mix", fat=2)] * 2]
-    new = [*same, *[product("doubled")] * 2, product(""), *[product("mix")] * 2, product("mix", fat=2)]
+    new = [
+        *same,
+        *[product("doubled")] * 2,
+        product(""),
+        *[product("mix")] * 2,
+        product("mix", fat=2),
+    ]
     assert_rows(
         changed_items(products(spark, old), products(spark, new), NUTRITION),
-        [("doubled", "changed", 1, 2), (None, "removed", 1, 0), ("", "added", 0, 1), ("mix", "changed", 3, 3)],
+        [
+            ("doubled", "changed", 1, 2),
+            (None, "removed", 1, 0),
+            ("", "added", 0, 1),
+            ("mix", "changed", 3, 3),
+        ],
     )
 
 

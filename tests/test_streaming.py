@@ -10,15 +10,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from larder.jobs.refresh import LOG_SCHEMA
 from larder.operators.mart import mart_schema, stamp_lineage
 from larder.operators.model import Scaler, SegmentModel
-from larder.sources.artefacts import small_frame
 from larder.sources.delimited import stream_delimited
 from larder.sources.tables import ParquetTable
 from larder.spec import NUTRITION
-from larder.streaming import pods
+from larder.streaming.alerts import raise_memory_alerts, read_alerts
 from larder.streaming.mart import BucketedMart, append_exports, follow_edits
 from larder.streaming.replay import catch_up
 from larder.streaming.segments import MovingCentres, latest_centres, move_centres, publish_profile
 from larder.streaming.sinks import read_batches
+from larder.streaming.usage import keep_usage_windows, monitor_usage, read_samples, read_windows
+from larder.workspace import small_frame
 from tests.support import (
     EDIT_SCHEMA,
     EXPORT_HEADER,
@@ -86,35 +87,42 @@ def feed_readings(tmp_path, deliver, run_twice):
 
 def test_baselines_outlast_batches_and_late_readings_are_dropped(spark, feed_readings):
     path = feed_readings(
-        pods.monitor_usage,
+        monitor_usage,
         [reading(0, 0), reading(10, 5), reading(0, 0, pod="quiet")],
         [reading(5, 1), reading(10, 5), reading(20, 6), reading(15, 0), reading(30, 0)],
         [reading(40, 2), reading(40, 4, pod="quiet")],
     )
-    samples = pods.read_samples(spark, path).select("reading_id", "cpu_millicores")
+    samples = read_samples(spark, path).select("reading_id", "cpu_millicores")
     assert_rows(samples, [(1, 500.0), (102, 100.0), (200, 200.0), (201, 100.0)])
 
 
 def test_silent_pods_can_be_forgotten(spark, feed_readings):
     path = feed_readings(
-        partial(pods.monitor_usage, forget_after=timedelta(minutes=1)),
+        partial(monitor_usage, forget_after=timedelta(minutes=1)),
         [reading(0, 0, pod="quiet"), reading(100, 0)],
         [reading(105, None)],
         [reading(110, 1, pod="quiet"), reading(110, 1)],
         run=lambda job: catch_up(job()),
     )
-    assert_rows(pods.read_samples(spark, path).select("pod"), [("a",)])
+    assert_rows(read_samples(spark, path).select("pod"), [("a",)])
 
 
 def test_windows_count_every_sample_once_however_old(spark, feed_readings):
     path = feed_readings(
-        pods.keep_usage_windows,
+        keep_usage_windows,
         [reading(0, 0), reading(100, 100), reading(90_000, 100), reading(0, 0, pod="slow")],
-        [reading(299, 0, pod="slow", memory_mib=1024), reading(300, 0, pod="slow", cpu_request="0")],
+        [
+            reading(299, 0, pod="slow", memory_mib=1024),
+            reading(300, 0, pod="slow", cpu_request="0"),
+        ],
     )
     assert_rows(
-        pods.read_usage_windows(spark, path).drop("app"),
-        [(at(0), 2, 50.0, 75.0, 1024.0), (at(300), 1, None, 50.0, 512.0), (at(90_000), 1, 0.0, 50.0, 512.0)],
+        read_windows(spark, path).drop("app"),
+        [
+            (at(0), 2, 50.0, 75.0, 1024.0),
+            (at(300), 1, None, 50.0, 512.0),
+            (at(90_000), 1, 0.0, 50.0, 512.0),
+        ],
     )
 
 
@@ -123,12 +131,12 @@ def test_an_alert_is_raised_again_only_after_memory_has_fallen(spark, feed_readi
         return [reading(second, memory_mib=pct, memory_request="100Mi") for second, pct in pct_at]
 
     path = feed_readings(
-        pods.raise_memory_alerts,
+        raise_memory_alerts,
         levels([(0, 89), (1, 90), (2, 95), (3, 80)]),
         levels([(3, 10), (2, 10), (4, 99), (5, 79), (6, 85)]),
         levels([(7, 91), (8, 10), (9, 92)]),
     )
-    alerts = pods.read_alerts(spark, path).select("polled_at", "memory_pct")
+    alerts = read_alerts(spark, path).select("polled_at", "memory_pct")
     assert_rows(alerts, [(at(1), 90.0), (at(7), 91.0), (at(9), 92.0)])
 
 
@@ -136,16 +144,23 @@ def test_each_export_file_is_appended_and_logged_once(spark, tmp_path, run_twice
     inbox, mart, log = tmp_path / "inbox", f"{tmp_path}/mart", f"{tmp_path}/log"
     inbox.mkdir()
     fields = stream_delimited(spark, str(inbox), EXPORT_HEADER.split("\t"))
-    for name, rows in {"a": [product("1"), product("2", salt=25)], "b": [product("1")], "c": []}.items():
+    files = {"a": [product("1"), product("2", salt=25)], "b": [product("1")], "c": []}
+    for name, rows in files.items():
         lines = ["\t".join(map(str, row)) for row in rows]
         (inbox / name).write_text("\n".join([EXPORT_HEADER, *lines]))
         run_twice(partial(append_exports, fields, mart, log, str(tmp_path)))
-    assert_rows(read_batches(spark, mart, mart_schema(NUTRITION)).select("product_code"), [("1",)] * 2)
-    counts = read_batches(spark, log, LOG_SCHEMA).select("rows_in_source", "rows_in_mart", "dropped_rows")
+    assert_rows(
+        read_batches(spark, mart, mart_schema(NUTRITION)).select("product_code"), [("1",)] * 2
+    )
+    counts = read_batches(spark, log, LOG_SCHEMA).select(
+        "rows_in_source", "rows_in_mart", "dropped_rows"
+    )
     assert_rows(counts, [(2, 1, 1), (1, 1, 0), (0, 0, 0)])
 
 
-def test_a_late_edit_never_undoes_a_delete_and_other_buckets_stay(spark, tmp_path, deliver, run_twice):
+def test_a_late_edit_never_undoes_a_delete_and_other_buckets_stay(
+    spark, tmp_path, deliver, run_twice
+):
     mart = BucketedMart(spark, f"{tmp_path}/mart", buckets=1000)
     rows = products(spark, [product("gone"), product("kept"), product("edited"), product(None)])
     mart.create(stamp_lineage(rows, "source", MIDNIGHT))
@@ -164,7 +179,8 @@ def test_a_late_edit_never_undoes_a_delete_and_other_buckets_stay(spark, tmp_pat
 
 def test_the_profile_is_current_after_each_batch(spark, tmp_path, deliver, run_twice):
     profile = ParquetTable(spark, str(tmp_path), "profile")
-    for fats, expected in [((1, 3, None), [(0, 2, 2.0)]), ((5, 90, 101), [(0, 3, 3.0), (1, 1, 90.0)])]:
+    profile_after = {(1, 3, None): [(0, 2, 2.0)], (5, 90, 101): [(0, 3, 3.0), (1, 1, 90.0)]}
+    for fats, expected in profile_after.items():
         stream = deliver([product(fat=fat) for fat in fats], PRODUCT_SCHEMA)
         run_twice(partial(publish_profile, stream, BY_FAT, profile, str(tmp_path)))
         assert_rows(profile.read().select("cluster_id", "cluster_count", "avg_fat_100g"), expected)

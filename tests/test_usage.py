@@ -18,8 +18,9 @@ def test_percentages_are_ratios_of_sums_and_a_reset_is_the_next_baseline(spark,
         for second, cpu in enumerate([0, 0.4, 0.5, 0.8])
     ]
     rows = readings(spark, first + second)
+    polls = usage.polls(usage.samples(rows))
     assert_rows(
-        usage.polls(usage.samples(rows)).select("polled_at", "samples", "cpu_millicores", "cpu_pct"),
+        polls.select("polled_at", "samples", "cpu_millicores", "cpu_pct"),
         [(at(1), 2, 900.0, 60.0), (at(2), 1, 100.0, 20.0), (at(3), 2, 1500.0, 100.0)],
     )
     assert_rows(report_usage(rows, str(tmp_path)), [("app", 3, 60.0, 100.0, 50.0, 50.0)])
