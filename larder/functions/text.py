@@ -16,3 +16,8 @@ def trimmed(column: str) -> Column:
 def has_text(column: str) -> Column:
     """True where the text is neither null nor empty, false elsewhere."""
     return F.expr(f"{quoted(column)} IS NOT NULL AND {quoted(column)} != ''")
+
+
+def is_blank(column: str) -> Column:
+    """True where the text holds nothing but spaces and tabs."""
+    return F.expr(rf"{quoted(column)} NOT RLIKE r'[^ \t]'")

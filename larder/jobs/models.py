@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame
 
 from larder.jobs.run import Run, require_different
 from larder.operators.columns import require_columns
-from larder.operators.comparison import best_by_silhouette, compare_with_first, score_models
+from larder.operators.comparison import (
+    best_by_silhouette,
+    compare_with_first,
+    fit_each_k,
+    score_models,
+)
 from larder.operators.kmeans import KMeansSettings, describe_clusters, fit_models, refine_model
 from larder.operators.mart import training_rows
 from larder.sources.models import load_model, newest_model, register_model, save_model
@@ -31,16 +36,16 @@ def choose_k(
 
     Returns one row per k. The smallest k wins a tie; if all rows are alike, none is chosen.
     """
-    candidates = [KMeansSettings(k, random_state) for k in sorted(ks)]
+    ks = sorted(set(ks))
     with cached(_points(mart, spec)) as points:
-        models = fit_models(points, spec.features, candidates)
+        models = fit_each_k(points, spec.features, ks, random_state)
         scores = score_models(points, models)
     best = best_by_silhouette(scores)
     if best is not None:
         save_model(mart.spark, models[best], model_path)
     rows = [
-        (settings.k, score.rows, model.centres, score.cost, score.silhouette, index == best)
-        for index, (settings, model, score) in enumerate(zip(candidates, models, scores))
+        (k, score.rows, model.centres, score.cost, score.silhouette, index == best)
+        for index, (k, model, score) in enumerate(zip(ks, models, scores))
     ]
     return small_frame(mart.spark, rows, f"k INT, {_FIT_SCHEMA}, silhouette DOUBLE, chosen BOOLEAN")
 

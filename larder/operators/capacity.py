@@ -26,6 +26,10 @@ from larder.workspace import checkpointed
 # The sketch's rank error is the inverse of this.
 _PERCENTILE_ACCURACY = 2500
 
+# Recommended requests are multiples of these.
+_MILLICORE_STEP = 25
+_MIB_STEP = 32
+
 
 def request_sizing(readings: DataFrame) -> DataFrame:
     """Per app and role, mean and exact 95th-percentile CPU, peak memory and the latest requests."""
@@ -59,6 +63,31 @@ def request_sizing(readings: DataFrame) -> DataFrame:
     )
 
 
+def recommend_requests(
+    sizing: DataFrame, mean_cpu_share: float = 0.75, peak_memory_share: float = 0.8
+) -> DataFrame:
+    """From :func:`request_sizing`, requests for a pod's manifest and how they differ from today's.
+
+    CPU is sized for the mean, since a pod that is short of it only slows down. Memory is sized for
+    the peak, since a pod that is short of it is killed.
+    """
+
+    def least_request(use: str, share: float, step: int) -> str:
+        return f"greatest(ceil(round({use} / {double(share)} / {step}, 8)), 1) * {step}"
+
+    cpu = least_request("cpu_mean_millicores", mean_cpu_share, _MILLICORE_STEP)
+    memory = least_request("memory_peak_mib", peak_memory_share, _MIB_STEP)
+    return sizing.selectExpr(
+        "app",
+        "role",
+        "samples",
+        f"concat({cpu}, 'm') AS cpu_request",
+        f"concat({memory}, 'Mi') AS memory_request",
+        f"{cpu} - cpu_alloc_millicores AS cpu_change_millicores",
+        f"{memory} - memory_alloc_mib AS memory_change_mib",
+    )
+
+
 def daily_use(readings: DataFrame) -> DataFrame:
     """Core-seconds and MiB-seconds used and requested, per app and UTC day.
 

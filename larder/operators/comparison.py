@@ -1,4 +1,4 @@
-"""Judging several models on the same rows. Each pass over the rows serves all the models."""
+"""Fitting and judging several models on the same rows. Each pass serves all the models."""
 
 from __future__ import annotations
 
@@ -8,11 +8,44 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from larder.operators.blocks import squared_distances, sum_over_blocks
-from larder.operators.model import SegmentModel
+from larder.errors import TrainingDataError
+from larder.operators.blocks import as_matrix, squared_distances, sum_over_blocks
+from larder.operators.kmeans import LEAST_SAVING, MAX_ITERATIONS, KMeansSettings
+from larder.operators.model import Scaler, SegmentModel, fit_scaler
+from larder.operators.sampling import spot_check
 from larder.operators.silhouette import block_silhouettes
+from larder.operators.task_kmeans import best_clusters
+
+_SEEDING_ROWS = 4000
+_SEEDING_RESTARTS = 6
+
+
+def fit_each_k(
+    rows: DataFrame, features: Sequence[str], ks: Sequence[int], random_state: int
+) -> list[SegmentModel]:
+    """One k-means model per k, by Lloyd's iterations over all rows.
+
+    Separate MLlib fits would each make their own passes, and from a single start each: a k could
+    then lose only by ending in a poor local optimum. Here every k begins at the best of several
+    starts on a small draw.
+    """
+    points = rows.select(*features)
+    scaler, count = fit_scaler(points, features)
+    if not count:
+        raise TrainingDataError("There are no rows to train on")
+    models = _starting_models(points, scaler, ks, random_state)
+    improving = list(models)
+    for _ in range(MAX_ITERATIONS):
+        found = dict(zip(improving, _moments(points, [models[k] for k in improving])))
+        models |= {k: SegmentModel.of(scaler, moments.centroids) for k, moments in found.items()}
+        improving = [k for k, moments in found.items() if moments.saving > LEAST_SAVING]
+        if not improving:
+            break
+    return [models[k] for k in ks]
 
 
 @dataclass(frozen=True)
@@ -36,39 +69,23 @@ def score_models(rows: DataFrame, models: Sequence[SegmentModel]) -> list[Score]
     """Score models over the same features in two passes: cluster moments, then silhouettes."""
     if not models:
         return []
-    features = models[0].scaler.features
-    points = rows.select(*features)
-    most = max(len(model.centres) for model in models)
-
-    def moments(block: np.ndarray) -> np.ndarray:
-        sums = []
-        for model in models:
-            scaled, nearest, squares = _assign(model, block)
-            offsets = scaled - np.array(model.centres)[nearest]
-            sums.append([np.bincount(nearest, w, most) for w in (None, squares, *offsets.T)])
-        return np.array(sums)
-
-    totals = sum_over_blocks(points, moments, (len(models), 2 + len(features), most))
-    counts, costs = totals[:, 0], totals[:, 1]
-    shifts = (totals[:, 2:] / np.maximum(counts, 1)[:, None]).swapaxes(1, 2)
-    spreads = np.maximum(costs / np.maximum(counts, 1) - np.square(shifts).sum(axis=2), 0)
-    used = np.count_nonzero(counts, axis=1)
+    points = rows.select(*models[0].scaler.features)
+    found = _moments(points, models)
 
     def silhouettes(block: np.ndarray) -> np.ndarray:
         sums = np.zeros(len(models))
-        for index in np.flatnonzero(used > 1):
-            centres = np.array(models[index].centres)
-            own = np.s_[index, : len(centres)]
-            scaled, nearest, _ = _assign(models[index], block)
-            means = squared_distances(scaled, centres + shifts[own]) + spreads[own]
-            sums[index] = block_silhouettes(means, nearest, counts[own]).sum()
+        for index, (model, moments) in enumerate(zip(models, found)):
+            if moments.used > 1:
+                scaled, nearest, _ = _assign(model, block)
+                means = squared_distances(scaled, moments.centroids) + moments.spreads
+                sums[index] = block_silhouettes(means, nearest, moments.counts).sum()
         return sums
 
-    summed = sum_over_blocks(points, silhouettes, (len(models),))
-    size = int(counts[0].sum())
+    totals = sum_over_blocks(points, silhouettes, (len(models),)).tolist()
+    size = int(found[0].counts.sum())
     return [
-        Score(size, int(clusters), float(cost), float(total / size) if clusters > 1 else None)
-        for clusters, cost, total in zip(used, costs.sum(axis=1), summed)
+        Score(size, moments.used, moments.cost, total / size if moments.used > 1 else None)
+        for moments, total in zip(found, totals)
     ]
 
 
@@ -128,6 +145,67 @@ def adjusted_rand_index(table: np.ndarray) -> float:
     return float((pairs(table) - by_chance) / (at_best - by_chance))
 
 
+@dataclass(frozen=True)
+class _Moments:
+    """Per centre of one model, its rows' number, mean and mean squared distance to that mean."""
+
+    counts: np.ndarray
+    centroids: np.ndarray
+    spreads: np.ndarray
+    cost: float
+
+    @property
+    def used(self) -> int:
+        return int(np.count_nonzero(self.counts))
+
+    @property
+    def saving(self) -> float:
+        """The share of the cost that moving the centres to the centroids saves."""
+        return 1 - self.counts @ self.spreads / self.cost if self.cost else 0.0
+
+
+def _moments(points: DataFrame, models: Sequence[SegmentModel]) -> list[_Moments]:
+    most = max(len(model.centres) for model in models)
+
+    def summarize(block: np.ndarray) -> np.ndarray:
+        sums = []
+        for model in models:
+            scaled, nearest, squares = _assign(model, block)
+            offsets = scaled - np.array(model.centres)[nearest]
+            sums.append([np.bincount(nearest, w, most) for w in (None, squares, *offsets.T)])
+        return np.array(sums)
+
+    totals = sum_over_blocks(points, summarize, (len(models), 2 + len(points.columns), most))
+    found = []
+    for model, sums in zip(models, totals):
+        counts, costs, *offsets = sums[:, : len(model.centres)]
+        shifts = np.array(offsets) / np.maximum(counts, 1)
+        spreads = np.maximum(costs / np.maximum(counts, 1) - np.square(shifts).sum(axis=0), 0)
+        found.append(_Moments(counts, model.centres + shifts.T, spreads, float(costs.sum())))
+    return found
+
+
+def _starting_models(
+    points: DataFrame, scaler: Scaler, ks: Sequence[int], random_state: int
+) -> dict[int, SegmentModel]:
+    settings = {k: KMeansSettings(k, random_state) for k in ks}
+
+    def seed(table: pa.Table) -> pa.Table:
+        k = table["_k"][0].as_py()
+        drawn = scaler.scale(as_matrix([table[feature] for feature in scaler.features]))
+        clusters = best_clusters(drawn, settings[k], _SEEDING_RESTARTS)
+        return pa.table({"k": [k], "centres": [[drawn[own].mean(axis=0) for own in clusters]]})
+
+    starts = (
+        spot_check(points, _SEEDING_ROWS, random_state)
+        .withColumn("_k", F.explode(F.lit(list(settings))))
+        .repartition(len(settings), "_k")
+        .groupBy("_k")
+        .applyInArrow(seed, "k BIGINT, centres ARRAY<ARRAY<DOUBLE>>")
+    )
+    return {k: SegmentModel.of(scaler, centres) for k, centres in starts.collect()}
+
+
 def _assign(model: SegmentModel, block: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The scaled block, each row's nearest centre, and its squared distance to that centre."""
     scaled = model.scaler.scale(block)

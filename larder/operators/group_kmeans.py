@@ -9,24 +9,23 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.sql_text import array, quoted
 from larder.functions.text import has_text
-from larder.operators.blocks import as_matrix, squared_distances
-from larder.operators.kmeans import MAX_ITERATIONS, TOLERANCE, KMeansSettings
-from larder.operators.lookup import HotKeys, broadcast_if_small
+from larder.operators.blocks import as_matrix
+from larder.operators.kmeans import LEAST_SAVING, MAX_ITERATIONS, TOLERANCE, KMeansSettings
+from larder.operators.lookup import HotKeys, JoinKind, broadcast_if_small
 from larder.operators.model import Scaler, fit_scaler
+from larder.operators.task_kmeans import best_clusters
 from larder.workspace import cached, checkpointed
 
 _RESTARTS = 3
 _SEEDING_ROWS = 2000
 
-# A pass over the large groups is costly, so they stop once none gains this share of its cost.
-_LEAST_SAVING = 1e-4
+GroupJoin = Callable[[DataFrame, DataFrame, JoinKind], DataFrame]
 
 
 def cluster_groups(
@@ -46,22 +45,16 @@ def cluster_groups(
     scaler, _ = fit_scaler(rows, features)
     members = rows.where(has_text(group)).selectExpr(f"{quoted(group)} AS _group", *features)
     sizes = members.groupBy("_group").agg(F.expr("count(*) AS group_rows"))
-    sizes = checkpointed(sizes.where(f"group_rows >= {min_rows}"))
-    hot = HotKeys.of(members, ["_group"])
-
-    ordinary = hot.join(members, sizes.where(f"group_rows <= {task_rows}"))
-    profiles = _fit_in_tasks(ordinary, scaler, settings)
-    large_sizes = sizes.where(f"group_rows > {task_rows}")
-    centre_bytes = 16 * settings.k * len(features)
-    table_bytes = large_sizes.selectExpr(f"sum(octet_length(_group) + {centre_bytes})").first()[0]
-
-    def join_per_group(left: DataFrame, table: DataFrame) -> DataFrame:
-        return hot.join(left, broadcast_if_small(table, table_bytes))
-
-    if table_bytes:
-        with cached(join_per_group(members, large_sizes)) as large:
-            fits = _fit_across_tasks(large, join_per_group, scaler, settings)
-        profiles = profiles.unionByName(fits)
+    large_groups = checkpointed(sizes.where(f"group_rows > {task_rows}"))
+    if large_groups.isEmpty():
+        profiles = _fit_in_tasks(members, scaler, settings, min_rows)
+    else:
+        join = _join_to_groups(members, large_groups, settings.k * len(features))
+        ordinary = join(members, large_groups, "left_anti")
+        eligible = large_groups.where(f"group_rows >= {min_rows}")
+        with cached(join(members, eligible, "inner")) as large:
+            profiles = _fit_across_tasks(large, join, scaler, settings)
+        profiles = profiles.unionByName(_fit_in_tasks(ordinary, scaler, settings, min_rows))
 
     means = [f"means[{axis}] AS {quoted(f'avg_{name}')}" for axis, name in enumerate(features)]
     return profiles.selectExpr("_group", "group_rows", "inline(clusters)").selectExpr(
@@ -69,8 +62,17 @@ def cluster_groups(
     )
 
 
-def _fit_in_tasks(members: DataFrame, scaler: Scaler, settings: KMeansSettings) -> DataFrame:
-    """One row per group, with its non-empty ``clusters``."""
+def _join_to_groups(members: DataFrame, groups: DataFrame, numbers_per_group: int) -> GroupJoin:
+    """How to join rows to a table about ``groups``: by broadcast if it is small, else salted."""
+    hot = HotKeys.of(members, ["_group"])
+    size = groups.selectExpr(f"sum(octet_length(_group) + {16 * numbers_per_group})").first()[0]
+    return lambda rows, table, how: hot.join(rows, broadcast_if_small(table, size), how)
+
+
+def _fit_in_tasks(
+    members: DataFrame, scaler: Scaler, settings: KMeansSettings, min_rows: int
+) -> DataFrame:
+    """One row per group of at least ``min_rows``, with its non-empty ``clusters``."""
     cluster_type = pa.struct(
         {
             "cluster_id": pa.int32(),
@@ -82,18 +84,17 @@ def _fit_in_tasks(members: DataFrame, scaler: Scaler, settings: KMeansSettings)
 
     def fit(table: pa.Table) -> pa.Table:
         values = as_matrix([table[feature] for feature in scaler.features])
-        # Sorted, the rows give the same fit in whatever order the shuffle delivered them.
-        values = values[np.lexsort(values.T)]
-        points = np.asfortranarray(scaler.scale(values))
-        labels = _best_labels(points, settings)
+        points = scaler.scale(values)
         clusters = [
-            (cluster_id, int(own.sum()), values[own].mean(axis=0), points[own].mean(axis=0))
-            for cluster_id, own in enumerate(labels == np.unique(labels)[:, None])
+            (cluster_id, len(own), values[own].mean(axis=0), points[own].mean(axis=0))
+            for cluster_id, own in enumerate(best_clusters(points, settings, _RESTARTS))
         ]
         header = table.select(["_group", "group_rows"]).slice(0, 1)
         return header.append_column("clusters", pa.array([clusters], pa.list_(cluster_type)))
 
-    return members.groupBy("_group").applyInArrow(
+    counted = members.withColumn("group_rows", F.expr("count(*) OVER (PARTITION BY _group)"))
+    groups = counted.where(f"group_rows >= {min_rows}").groupBy("_group")
+    return groups.applyInArrow(
         fit,
         """_group STRING, group_rows BIGINT, clusters ARRAY<STRUCT<
            cluster_id INT, cluster_count BIGINT, means ARRAY<DOUBLE>, centre ARRAY<DOUBLE>>>""",
@@ -101,19 +102,16 @@ def _fit_in_tasks(members: DataFrame, scaler: Scaler, settings: KMeansSettings)
 
 
 def _fit_across_tasks(
-    members: DataFrame,
-    join: Callable[[DataFrame, DataFrame], DataFrame],
-    scaler: Scaler,
-    settings: KMeansSettings,
+    members: DataFrame, join: GroupJoin, scaler: Scaler, settings: KMeansSettings
 ) -> DataFrame:
     """As :func:`_fit_in_tasks`. A draw from each group only seeds iterations over all its rows."""
     drawn = members.where(F.rand(settings.random_state) * F.col("group_rows") < _SEEDING_ROWS)
-    fits = checkpointed(_fit_in_tasks(drawn, scaler, settings))
+    fits = checkpointed(_fit_in_tasks(drawn, scaler, settings, min_rows=1))
     scaled = scaler.transform(members)
     for _ in range(MAX_ITERATIONS):
         centres = fits.selectExpr("_group", "clusters.centre AS centres")
-        fits = checkpointed(_lloyd_step(join(scaled, centres), scaler, settings.k))
-        if fits.where(f"old_cost - new_cost > {_LEAST_SAVING} * old_cost + {TOLERANCE}").isEmpty():
+        fits = checkpointed(_lloyd_step(join(scaled, centres, "inner"), scaler, settings.k))
+        if fits.where(f"old_cost - new_cost > {LEAST_SAVING} * old_cost + {TOLERANCE}").isEmpty():
             break
     return fits.drop("old_cost", "new_cost")
 
@@ -144,34 +142,3 @@ def _lloyd_step(members: DataFrame, scaler: Scaler, k: int) -> DataFrame:
             F.expr("sum(new_cost) AS new_cost"),
         )
     )
-
-
-def _best_labels(points: np.ndarray, settings: KMeansSettings) -> np.ndarray:
-    """The cheapest of a few k-means runs on one group's points."""
-    random = np.random.default_rng(settings.random_state)
-    runs = [_lloyd(points, _spread_seeds(points, settings.k, random)) for _ in range(_RESTARTS)]
-    return min(runs, key=lambda run: run[0])[1]
-
-
-def _spread_seeds(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Up to k different starting centres by k-means++ (Arthur and Vassilvitskii, 2007)."""
-    chosen = [random.integers(len(points))]
-    while len(chosen) < k:
-        gaps = squared_distances(points, points[chosen]).min(axis=1)
-        if not gaps.any():
-            break
-        chosen.append(random.choice(len(points), p=gaps / gaps.sum()))
-    return points[chosen]
-
-
-def _lloyd(points: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
-    for _ in range(MAX_ITERATIONS):
-        squares = squared_distances(points, centres)
-        labels = squares.argmin(axis=1)
-        membership = labels == np.arange(len(centres))[:, None]
-        sizes = membership.sum(axis=1, keepdims=True)
-        moved = np.where(sizes > 0, membership @ points / np.maximum(sizes, 1), centres)
-        if np.linalg.norm(moved - centres, axis=1).max() <= TOLERANCE:
-            break
-        centres = moved
-    return squares.min(axis=1).sum(), labels

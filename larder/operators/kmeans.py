@@ -18,8 +18,13 @@ from larder.operators.model import Scaler, SegmentModel, fit_scaler
 from larder.workspace import side_by_side
 
 MAX_ITERATIONS = 20
+
+# A fit has converged when no centre moves farther than this.
 TOLERANCE = 1e-4
 
+# Fits that begin at well-chosen centres stop sooner: once a pass saves less of the cost than this.
+LEAST_SAVING = 1e-4
+
 
 @dataclass(frozen=True)
 class KMeansSettings:
@@ -63,8 +68,7 @@ def fit_centres(rows: DataFrame, scaler: Scaler, settings: KMeansSettings) -> Se
         array_to_vector(F.expr(array(map(quoted, scaler.columns)))).alias("features")
     )
     search = KMeans(k=settings.k, seed=settings.random_state, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-    centres = search.fit(vectors).clusterCenters()
-    return SegmentModel(scaler, tuple(tuple(centre.tolist()) for centre in centres))
+    return SegmentModel.of(scaler, search.fit(vectors).clusterCenters())
 
 
 def fit_models(
@@ -104,9 +108,9 @@ def refine_model(rows: DataFrame, model: SegmentModel) -> tuple[SegmentModel, in
     centroid = F.expr(array(f"avg({quoted(column)})" for column in model.scaler.columns))
     for iteration in range(1, MAX_ITERATIONS + 1):
         moved = dict(model.assign(rows).groupBy("cluster_id").agg(centroid).collect())
-        centres = tuple(tuple(moved.get(index, old)) for index, old in enumerate(model.centres))
+        centres = [moved.get(index, old) for index, old in enumerate(model.centres)]
         farthest = max(map(math.dist, centres, model.centres))
-        model = SegmentModel(model.scaler, centres)
+        model = SegmentModel.of(model.scaler, centres)
         if farthest <= TOLERANCE:
             break
     return model, iteration

@@ -13,9 +13,10 @@ from larder.functions.sql_text import hash_of
 from larder.operators.sampling import spot_check
 from larder.workspace import shuffle_partitions
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 _MAX_SALTS = 4096
 _DRAWS_PER_REDUCER = 32
-_MAX_BROADCAST_BYTES = 32 * 2**20
 _SALT = "_salt"
 
 JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
@@ -63,4 +64,4 @@ def lookup_join(
 
 def broadcast_if_small(table: DataFrame, measured_bytes: int) -> DataFrame:
     """Mark ``table`` for broadcast if it is small; Spark cannot tell that of a checkpoint."""
-    return F.broadcast(table) if measured_bytes <= _MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if measured_bytes <= MAX_BROADCAST_BYTES else table

@@ -73,6 +73,11 @@ class SegmentModel:
     scaler: Scaler
     centres: tuple[tuple[float, ...], ...]
 
+    @classmethod
+    def of(cls, scaler: Scaler, centres: Iterable[Point]) -> SegmentModel:
+        """A model from centres in any kind of sequence."""
+        return cls(scaler, tuple(tuple(map(float, centre)) for centre in centres))
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the scaled columns, the nearest centre's ``cluster_id`` and the ``distance`` to it.
 

@@ -28,9 +28,6 @@ def sample_rows(rows: DataFrame, fraction: float, random_state: int) -> DataFram
         return checkpointed(rows.sample(fraction=float(fraction), seed=random_state))
 
 
-def spot_check(rows: DataFrame, size: int) -> DataFrame:
-    """About ``size`` random rows, and never more than twice that.
-
-    Operators use these only to plan how to share out their work; results never depend on them.
-    """
-    return rows.sample(fraction=size / max(rows.count(), size), seed=0).limit(2 * size)
+def spot_check(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
+    """About ``size`` random rows, and never more than twice that, to plan work on all rows by."""
+    return rows.sample(fraction=size / max(rows.count(), size), seed=seed).limit(2 * size)

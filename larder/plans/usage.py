@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.jobs.usage import report_collected_usage, report_usage
 from larder.operators import capacity, usage
 from larder.operators.kmeans import DEFAULT_SETTINGS
+from larder.operators.sample_lines import audit_sample_files
 from larder.sources import names
 from larder.sources.line_archive import write_as_files
 from larder.sources.tables import read_table
@@ -41,6 +42,11 @@ def summarize_usage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_collected_usage(spark, folder)
 
 
+def audit_usage_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each archived sample file the summary has to skip, and why."""
+    return audit_sample_files(read_table(spark, data_dir, names.USAGE_LINES))
+
+
 def usage_by_app_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Utilisation per run of each app, which shows what a change of its requests did."""
     return usage.run_summary(poll_usage(spark, data_dir))
@@ -56,6 +62,11 @@ def size_pod_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.request_sizing(_readings(spark, data_dir))
 
 
+def recommend_pod_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that would put mean CPU use at 75 percent and peak memory at 80 percent."""
+    return capacity.recommend_requests(size_pod_requests(spark, data_dir))
+
+
 def daily_resource_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CPU and memory time that each app used and reserved per day."""
     return capacity.daily_use(_readings(spark, data_dir))

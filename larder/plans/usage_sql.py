@@ -77,17 +77,40 @@ FROM {_polls(_SAMPLES)}"""
 
 APP_USAGE = f"SELECT {_APP_SUMMARY} FROM {_polls(_SAMPLES)} GROUP BY app"
 
-_ARCHIVED_SAMPLES = r"""(
-    SELECT try_strptime(fields[1], '%Y-%m-%dT%H:%M:%S%z') AS polled_at, fields[2] AS app,
+_ARCHIVED_LINES = r"""(
+    SELECT file_name, try_strptime(fields[1], '%Y-%m-%dT%H:%M:%S%z') AS polled_at, fields[2] AS app,
            TRY_CAST(fields[5] AS DOUBLE) AS cpu_millicores,
            TRY_CAST(fields[6] AS DOUBLE) AS memory_mib,
            TRY_CAST(fields[7] AS DOUBLE) AS cpu_alloc_millicores,
-           TRY_CAST(fields[8] AS DOUBLE) AS memory_alloc_mib
-    FROM (SELECT string_split(line_text, ',') AS fields FROM usage_lines WHERE line_no > 1)
-    WHERE len(fields) = 10
-      AND regexp_full_match(fields[1], '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d[+-]\d{4}')
-      AND polled_at IS NOT NULL AND app != '' AND isfinite(cpu_millicores) AND isfinite(memory_mib)
-      AND isfinite(cpu_alloc_millicores) AND isfinite(memory_alloc_mib))"""
+           TRY_CAST(fields[8] AS DOUBLE) AS memory_alloc_mib,
+           CASE WHEN line_no = 1 THEN 'header'
+                WHEN trim(line_text, ' ' || chr(9)) = '' THEN 'blank'
+                WHEN len(fields) < 10 THEN 'short'
+                WHEN len(fields) > 10 THEN 'long'
+                WHEN polled_at IS NULL
+                  OR NOT regexp_full_match(fields[1], '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d[+-]\d{4}')
+                THEN 'bad_time'
+                WHEN app = '' THEN 'no_app'
+                WHEN isfinite(cpu_millicores + memory_mib + cpu_alloc_millicores + memory_alloc_mib)
+                THEN 'usable'
+                ELSE 'bad_amount' END AS kind
+    FROM (SELECT *, string_split(line_text, ',') AS fields FROM usage_lines))"""
+
+_ARCHIVED_SAMPLES = f"(SELECT * FROM {_ARCHIVED_LINES} WHERE kind = 'usable')"
+
+SAMPLE_FILE_AUDIT = f"""
+SELECT file_name,
+       count(*) FILTER (kind = 'blank') AS blank_lines,
+       count(*) FILTER (kind = 'short') AS short_lines,
+       count(*) FILTER (kind = 'long') AS long_lines,
+       count(*) FILTER (kind = 'bad_time') AS bad_time_lines,
+       count(*) FILTER (kind = 'no_app') AS no_app_lines,
+       count(*) FILTER (kind = 'bad_amount') AS bad_amount_lines,
+       count(*) FILTER (kind = 'usable') AS usable_lines,
+       min(polled_at) FILTER (kind = 'usable') AS first_poll,
+       max(polled_at) FILTER (kind = 'usable') AS last_poll
+FROM {_ARCHIVED_LINES}
+GROUP BY file_name"""
 
 ARCHIVED_APP_USAGE = f"SELECT {_APP_SUMMARY} FROM {_polls(_ARCHIVED_SAMPLES)} GROUP BY app"
 
@@ -129,6 +152,14 @@ SELECT app, role, count(*) AS samples, avg(cpu_millicores) AS cpu_mean_millicore
 FROM {_SAMPLES}
 GROUP BY app, role"""
 
+RECOMMENDED_REQUESTS = f"""
+SELECT app, role, samples, cpu || 'm' AS cpu_request, memory || 'Mi' AS memory_request,
+       cpu - cpu_alloc_millicores AS cpu_change_millicores,
+       memory - memory_alloc_mib AS memory_change_mib
+FROM (SELECT *, 25 * greatest(ceil(round(cpu_mean_millicores / 0.75 / 25, 8)), 1)::BIGINT AS cpu,
+             32 * greatest(ceil(round(memory_peak_mib / 0.8 / 32, 8)), 1)::BIGINT AS memory
+      FROM ({REQUEST_SIZING}))"""
+
 DAILY_USE = f"""
 SELECT app, CAST(make_timestamp(epoch_us(polled_at)) AS DATE) AS usage_date, count(*) AS samples,
        sum(cpu_ns) / 1e9 AS core_seconds_used,

@@ -68,4 +68,4 @@ def _numbers(model: SegmentModel) -> tuple:
 
 def _from_row(row: Row, features: Sequence[str]) -> SegmentModel:
     scaler = Scaler(tuple(features), tuple(row.feature_means), tuple(row.feature_stds))
-    return SegmentModel(scaler, tuple(map(tuple, row.centres)))
+    return SegmentModel.of(scaler, row.centres)

@@ -3,30 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from larder.functions.numbers import all_finite, number
-from larder.functions.text import has_text
-from larder.operators.columns import computed_once
-from larder.operators.usage import AMOUNTS
+from larder.operators.sample_lines import SAMPLE_FIELDS, TIME_FORMAT, usable_samples
 from larder.sources.delimited import text_schema
 
-# The fields of a sample file, in order, and how it writes a time: 2025-02-01T09:30:00+0300.
-SAMPLE_FIELDS = {
-    "timestamp": "TIMESTAMP",
-    "app": "STRING",
-    "pod": "STRING",
-    "role": "STRING",
-    "cpu_millicores": "DOUBLE",
-    "memory_mib": "DOUBLE",
-    "cpu_alloc_millicores": "BIGINT",
-    "memory_alloc_mib": "BIGINT",
-    "cpu_pct": "DOUBLE",
-    "memory_pct": "DOUBLE",
-}
-_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssZ"
-_TIME_SHAPE = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d[+-]\d{4}\z"
-
 _LINES_PER_FILE = 1_000_000
 
 # Names are quoted only if they hold a comma, a quote or a line break, and come back unchanged.
@@ -36,7 +16,7 @@ _OWN_DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampFormat": _TIME_FORMAT,
+    "timestampFormat": TIME_FORMAT,
     "timeZone": "UTC",
 }
 
@@ -59,11 +39,7 @@ def read_sample_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def salvage_sample_files(spark: SparkSession, path: str) -> DataFrame:
-    """The usable lines of unquoted sample files that a live collector appended to.
-
-    Such files hold cut-off and run-together lines. A line is kept if it has exactly ten fields, a
-    valid time, an app and finite amounts; only those values are returned.
-    """
+    """The usable lines of the unquoted, partly damaged files of a live collector."""
     # With column pruning the parser would not notice that a line has too few or too many fields.
     fields = spark.read.options(
         header="true",
@@ -72,12 +48,4 @@ def salvage_sample_files(spark: SparkSession, path: str) -> DataFrame:
         columnPruning="false",
         recursiveFileLookup="true",
     ).csv(path, schema=text_schema(list(SAMPLE_FIELDS)))
-    time = F.when(F.col("timestamp").rlike(_TIME_SHAPE), F.col("timestamp"))
-    values = computed_once(
-        F.try_to_timestamp(time, F.lit(_TIME_FORMAT)).alias("polled_at"),
-        "app",
-        *[number(name).alias(name) for name in AMOUNTS],
-    )
-    return fields.select(values).where(
-        F.expr("polled_at IS NOT NULL") & has_text("app") & all_finite(*AMOUNTS)
-    )
+    return usable_samples(fields)

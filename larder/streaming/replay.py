@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,9 +17,12 @@ from larder.functions.sql_text import double, quoted
 from larder.sources import filesystem
 from larder.sources.line_archive import restore_files
 from larder.streaming.sinks import partition_number
+from larder.workspace import fewer_reducers
 
 DELIVERIES = 3
 
+_ROWS_PER_REDUCER = 500_000
+
 
 def replay_rows(
     rows: DataFrame,
@@ -41,7 +44,7 @@ def replay_rows(
         reader = rows.sparkSession.readStream.schema(rows.schema)
         return job(reader.parquet(inbox, recursiveFileLookup=True))
 
-    _deliver(rows.sparkSession, folder, job_on, deliveries)
+    _deliver(rows, folder, job_on, deliveries)
 
 
 def replay_files(
@@ -52,21 +55,22 @@ def replay_files(
 ) -> None:
     """Run ``job`` on the path of an inbox in which all files of a line archive land."""
     restore_files(lines, f"{folder}/waiting")
-    _deliver(lines.sparkSession, folder, job, deliveries)
-
-
-def catch_up(job: DataStreamWriter) -> None:
-    """Start a streaming job, let it process what has arrived, and wait for it to stop."""
-    job.trigger(availableNow=True).start().awaitTermination()
+    _deliver(lines, folder, job, deliveries)
 
 
 def _deliver(
-    spark: SparkSession, folder: str, job: Callable[[str], DataStreamWriter], deliveries: int
+    rows: DataFrame, folder: str, job: Callable[[str], DataStreamWriter], deliveries: int
 ) -> None:
+    spark = rows.sparkSession
+    # A stream keeps a state store per reducer, and cannot merge reducers as a batch query does.
+    reducers = max(rows.count() // _ROWS_PER_REDUCER, spark.sparkContext.defaultParallelism)
     inbox = f"{folder}/inbox"
     filesystem.make_folder(spark, inbox)
     parcels = sorted(filesystem.matching(spark, f"{folder}/waiting/*=*"), key=partition_number)
     for delivery in filter(len, np.array_split(parcels, deliveries)):
         for parcel in delivery.tolist():
             filesystem.move_into(spark, parcel, inbox)
-        catch_up(job(inbox))
+        writer = job(inbox).trigger(availableNow=True)
+        with fewer_reducers(spark, reducers):
+            running = writer.start()
+        running.awaitTermination()

@@ -67,7 +67,7 @@ class MovingCentres:
             centres[index] = tuple(
                 old + pull * (new - old) for old, new in zip(centres[index], cluster.centroid)
             )
-        model = SegmentModel(self.model.scaler, tuple(centres))
+        model = SegmentModel.of(self.model.scaler, centres)
         return MovingCentres(model, tuple(weights), tuple(rows_seen))
 
 
@@ -110,5 +110,5 @@ def _centres_after(
     if batch_id < 0:
         return start
     state = spark.read.schema(_STATE_SCHEMA).parquet(f"{centres_path}/batch_id={batch_id}").first()
-    model = SegmentModel(start.model.scaler, tuple(map(tuple, state.centres)))
+    model = SegmentModel.of(start.model.scaler, state.centres)
     return MovingCentres(model, tuple(state.weights), tuple(state.rows_seen))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -17,6 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_REDUCERS_SETTING = "spark.sql.shuffle.partitions"
+_reducers_lock = threading.Lock()
 
 T = TypeVar("T")
 
@@ -84,7 +87,19 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many reducers a shuffle starts out with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_REDUCERS_SETTING))
+
+
+@contextmanager
+def fewer_reducers(spark: SparkSession, at_most: int) -> Iterator[None]:
+    """Lower the number of reducers inside the block. A stream that starts there keeps it."""
+    with _reducers_lock:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(_REDUCERS_SETTING, min(usual, at_most))
+        try:
+            yield
+        finally:
+            spark.conf.set(_REDUCERS_SETTING, usual)
 
 
 def side_by_side(

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.support", "tests.statements")
+from larder.operators import lookup
+from tests.support import settings
 
 # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -34,10 +35,16 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture(scope="session")
-def data_dir(data_root):
-    return str(data_root / "sf0.01")
+def data_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture
+def broadcasts(request, spark, monkeypatch):
+    """With a false parameter, every table counts as too large to broadcast."""
+    limits = {}
+    if not request.param:
+        monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+        limits["spark.sql.autoBroadcastJoinThreshold"] = "-1"
+    with settings(spark, limits):
+        yield

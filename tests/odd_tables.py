@@ -8,7 +8,7 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from larder.sources.sample_files import SAMPLE_FIELDS
+from larder.operators.sample_lines import SAMPLE_FIELDS
 from tests.support import EXPORT_HEADER, FEATURES, INF, NAN, at
 
 CODES = [None, "", " ", "001", " 001 ", "1", "\t1", "hot", "hot", "hot", "é", "￮", "🥕"]

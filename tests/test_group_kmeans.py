@@ -13,8 +13,13 @@ SCHEMA = "brand STRING, x DOUBLE, y DOUBLE"
 THREE = KMeansSettings(k=3)
 
 
-@pytest.mark.parametrize("task_rows", [100_000, 22], ids=["in_tasks", "across_tasks"])
-def test_planted_clusters_are_found(spark, task_rows):
+@pytest.mark.parametrize(
+    ("task_rows", "broadcasts"),
+    [(100_000, True), (22, True), (22, False)],
+    ids=["in_tasks", "across_tasks", "across_tasks_by_shuffle"],
+    indirect=["broadcasts"],
+)
+def test_planted_clusters_are_found(spark, task_rows, broadcasts):
     random = np.random.default_rng(5)
     planted = [
         ("hot", random.normal((0, 0), 1, (2000, 2))),

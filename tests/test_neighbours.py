@@ -26,7 +26,8 @@ def awkward_points():
     )
 
 
-def test_search_over_many_cells_equals_brute_force(spark):
+@pytest.mark.parametrize("broadcasts", [True, False], indirect=True)
+def test_search_over_many_cells_equals_brute_force(spark, broadcasts):
     points = awkward_points()
     ids = [f"{number * 7919 % 10007:05d}" for number in range(len(points))]
     rows = [(item, *point) for item, point in zip(ids, points.tolist())]

@@ -15,9 +15,9 @@ from larder.sources.tables import ParquetTable
 from larder.spec import NUTRITION
 from larder.streaming.alerts import raise_memory_alerts, read_alerts
 from larder.streaming.mart import BucketedMart, append_exports, follow_edits
-from larder.streaming.replay import catch_up
+from larder.streaming.replay import replay_rows
 from larder.streaming.segments import MovingCentres, latest_centres, move_centres, publish_profile
-from larder.streaming.sinks import read_batches
+from larder.streaming.sinks import on_each_batch, read_batches
 from larder.streaming.usage import keep_usage_windows, monitor_usage, read_samples, read_windows
 from larder.workspace import small_frame
 from tests.support import (
@@ -31,6 +31,7 @@ from tests.support import (
     product,
     products,
     reading,
+    settings,
 )
 
 # Scales only fat, and has a lean and a fat centre.
@@ -40,6 +41,10 @@ BY_FAT = SegmentModel(
 )
 
 
+def catch_up(job):
+    job.trigger(availableNow=True).start().awaitTermination()
+
+
 @pytest.fixture
 def run_twice(monkeypatch):
     """Runs a job so that it fails once its batch is stored, then resumes it: Spark repeats it."""
@@ -85,6 +90,19 @@ def feed_readings(tmp_path, deliver, run_twice):
     return feed
 
 
+def test_a_replay_delivers_every_row_once_and_in_order(spark, tmp_path):
+    batches = []
+
+    def note(batch, _):
+        batches.append(sorted(row.id for row in batch.collect()))
+
+    with settings(spark, {"spark.sql.shuffle.partitions": "900"}):
+        job = partial(on_each_batch, state_dir=str(tmp_path), process=note)
+        replay_rows(spark.range(100).repartition(3), str(tmp_path), job, "id", deliveries=4)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "900"
+    assert len(batches) == 4 and sum(batches, []) == list(range(100))
+
+
 def test_baselines_outlast_batches_and_late_readings_are_dropped(spark, feed_readings):
     path = feed_readings(
         monitor_usage,

@@ -2,13 +2,9 @@
 
 from larder.jobs.usage import report_collected_usage, report_usage
 from larder.operators import capacity, usage
-from larder.sources.sample_files import (
-    SAMPLE_FIELDS,
-    append_sample_files,
-    read_sample_files,
-    salvage_sample_files,
-)
-from tests.support import assert_rows, at, reading, readings
+from larder.operators.sample_lines import SAMPLE_FIELDS, audit_sample_files
+from larder.sources.sample_files import append_sample_files, read_sample_files, salvage_sample_files
+from tests.support import archive, assert_rows, at, reading, readings
 
 
 def test_percentages_are_ratios_of_sums_and_a_reset_is_the_next_baseline(spark, tmp_path):
@@ -94,7 +90,22 @@ def test_damaged_lines_of_collected_files_are_skipped(spark, tmp_path):
         whole.replace(",400,", ",,"),
     ]
     unallocated = "2025-02-01T09:31:00+0300,app,a,executor,300,100,0,400,,"
-    for name, lines in {"a.csv": [whole, *damaged], "b.csv": [same_poll, unallocated]}.items():
-        (tmp_path / name).write_text("\n".join([",".join(SAMPLE_FIELDS), *lines]))
+    header = ",".join(SAMPLE_FIELDS)
+    files = {"a.csv": [header, whole, *damaged], "b.csv": [header, same_poll, unallocated]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines))
     assert salvage_sample_files(spark, str(tmp_path)).count() == 3
     assert_rows(report_collected_usage(spark, str(tmp_path)), [("app", 1, 60.0, 60.0, 25.0, 25.0)])
+
+    audit = audit_sample_files(archive(spark, files)).drop("first_poll", "last_poll")
+    assert_rows(audit, [("a.csv", 1, 1, 2, 2, 1, 2, 1), ("b.csv", 0, 0, 0, 0, 0, 0, 2)])
+
+
+def test_recommended_requests_are_whole_steps_that_meet_the_targets(spark):
+    busy = [reading(second, 0.61 * second, memory_mib=400 + second) for second in (0, 10, 20)]
+    idle = [reading(second, app="idle", memory_mib=0, memory_request="1G") for second in (0, 10)]
+    sizing = capacity.request_sizing(readings(spark, busy + idle))
+    assert_rows(
+        capacity.recommend_requests(sizing).drop("role"),
+        [("app", 2, "825m", "544Mi", -175, -480), ("idle", 1, "25m", "32Mi", -975, None)],
+    )
