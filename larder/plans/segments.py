@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.functions.text import has_text
-from larder.jobs.cluster import PROFILE_FOLDER
+from larder.jobs.cluster import PROFILE_FILE
 from larder.operators import segments, silhouette
 from larder.operators.comparison import score_models
 from larder.operators.ingest import valid_typed_rows
@@ -38,7 +38,7 @@ def profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's size and average nutrition in today's mart, also written as a CSV file."""
     assigned = _assigned_mart(spark, data_dir)
     profile = checkpointed(segments.cluster_profile(assigned, NUTRITION.features))
-    write_profile(profile, f"{new_work_folder(spark, 'profile')}/{PROFILE_FOLDER}")
+    write_profile(profile, f"{new_work_folder(spark, 'profile')}/{PROFILE_FILE}")
     return profile.orderBy("cluster_id")
 
 

@@ -72,11 +72,10 @@ def stream_update_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     Centres are in original units and ``distance_moved`` is in scaled units.
     """
     folder = new_work_folder(spark, "centres")
-    path = f"{folder}/centres"
     start = MovingCentres.starting_from(current_model(spark, data_dir))
     rows = read_table(spark, data_dir, names.SOURCE)
-    replay_rows(rows, folder, lambda stream: move_centres(stream, start, path, folder))
-    end = latest_centres(spark, path, start)
+    replay_rows(rows, folder, lambda stream: move_centres(stream, start, folder))
+    end = latest_centres(spark, start, folder)
     facts = zip(end.rows_seen, map(math.dist, start.model.centres, end.model.centres))
     return end.model.centre_table(spark, facts, "cluster_count BIGINT, distance_moved DOUBLE")
 

@@ -1,17 +1,33 @@
-"""The small outputs of a run. Spark writes them, so they can go to any shared file system."""
+"""The small outputs of a run, each as one ordinary file on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from larder.sources import filesystem
+from larder.workspace import new_work_folder
+
+
+def replace_file(rows: DataFrame, path: str, file_format: str, **options: str) -> None:
+    """Make a few rows the content of the file ``path``.
+
+    Spark writes folders, and its overwrite mode would delete whatever folder a mistyped path names.
+    So it writes to a new one, from which the only part is copied.
+    """
+    spark = rows.sparkSession
+    folder = new_work_folder(spark, "file")
+    rows.coalesce(1).write.save(folder, file_format, **options)
+    (part,) = filesystem.matching(spark, f"{folder}/part-*")
+    filesystem.copy_file(spark, part, path)
+
 
 def write_metrics(metrics: DataFrame, path: str) -> None:
-    """Replace the folder ``path`` by one JSON file that holds the one row of ``metrics``."""
-    options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    metrics.coalesce(1).write.options(**options).json(path, mode="overwrite")
+    """Write the one row of ``metrics`` as a JSON object, with times in UTC."""
+    time_format = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+    replace_file(metrics, path, "json", timeZone="UTC", timestampFormat=time_format)
 
 
 def write_profile(profile: DataFrame, path: str) -> None:
-    """Replace the folder ``path`` by one CSV file with a header and a line per cluster."""
+    """Write a CSV file with a header and a line per cluster, in id order."""
     ordered = profile.repartition(1).sortWithinPartitions("cluster_id")
-    ordered.write.csv(path, mode="overwrite", header=True)
+    replace_file(ordered, path, "csv", header="true")

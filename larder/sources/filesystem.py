@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -44,6 +45,17 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(target)
 
 
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give the file ``target`` the content of ``source``. Fails if ``target`` is a folder."""
+    source_system, source_path = _open(spark, source)
+    target_system, target_path = _open(spark, target)
+    with (
+        closing(source_system.open(source_path)) as reader,
+        closing(target_system.create(target_path)) as writer,
+    ):
+        reader.transferTo(writer)
+
+
 def move_into(spark: SparkSession, path: str, folder: str) -> None:
     """Move a file or folder into an existing folder, under the same name."""
     system, source = _open(spark, path)
@@ -53,5 +65,5 @@ def move_into(spark: SparkSession, path: str, folder: str) -> None:
 
 
 def _open(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    hadoop_path = JavaClass("org.apache.hadoop.fs.Path", spark._jvm._gateway_client)(path)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

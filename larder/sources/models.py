@@ -1,4 +1,4 @@
-"""Saved models: one row of scaler and centres each, alone in a folder or together in a table."""
+"""Saved models: one row of scaler and centres each, alone in a file or together in a table."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.model import Scaler, SegmentModel
+from larder.sources.artefacts import replace_file
 from larder.sources.tables import Table
 from larder.workspace import small_frame
 
@@ -18,10 +19,9 @@ _NUMBERS = "feature_means ARRAY<DOUBLE>, feature_stds ARRAY<DOUBLE>, centres ARR
 
 
 def save_model(spark: SparkSession, model: SegmentModel, path: str) -> None:
-    """Store the feature order, scaler and centres at ``path``, replacing an earlier model."""
+    """Store the feature order, scaler and centres as the file ``path``, replacing an older one."""
     row = (model.scaler.features, *_numbers(model))
-    stored = small_frame(spark, [row], f"features ARRAY<STRING>, {_NUMBERS}")
-    stored.coalesce(1).write.parquet(path, mode="overwrite")
+    replace_file(small_frame(spark, [row], f"features ARRAY<STRING>, {_NUMBERS}"), path, "parquet")
 
 
 def load_model(spark: SparkSession, path: str) -> SegmentModel:

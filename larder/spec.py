@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 _COLUMN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
 # Columns that jobs put beside a dataset's own.
-_RESERVED = {"source_table", "refreshed_at", "reasons", "bucket", "cluster_id", "distance"}
+_RESERVED = {"source_table", "refreshed_at", "reasons", "batch", "bucket", "cluster_id", "distance"}
 
 
 @dataclass(frozen=True)

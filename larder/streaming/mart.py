@@ -16,7 +16,7 @@ from larder.operators.ingest import typed_rows
 from larder.operators.mart import mart_schema
 from larder.sources import names
 from larder.spec import NUTRITION, DatasetSpec
-from larder.streaming.sinks import PartitionedTable, append_batch, on_each_batch
+from larder.streaming.sinks import PartitionedTable, append_batch, batch_name, on_each_batch
 from larder.workspace import cached
 
 
@@ -33,9 +33,10 @@ def append_exports(
     """Append the valid rows of a stream of export fields to a mart, and log every batch."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        counted = CountedMart(batch, spec, source_name, Run.start(f"batch-{batch_id}"))
+        spark = batch.sparkSession
+        counted = CountedMart(batch, spec, source_name, Run.start(batch_name(spark, batch_id)))
         append_batch(mart_path, counted.rows, batch_id)
-        append_batch(log_path, counted.audit(mart_name).to_frame(batch.sparkSession), batch_id)
+        append_batch(log_path, counted.audit(mart_name).to_frame(spark), batch_id)
 
     return on_each_batch(typed_rows(fields, spec), state_dir, store)
 

@@ -15,7 +15,7 @@ from larder.operators.segments import cluster_profile
 from larder.sources import filesystem
 from larder.sources.tables import Table
 from larder.spec import NUTRITION, DatasetSpec
-from larder.streaming.sinks import append_batch, on_each_batch, partition_number
+from larder.streaming.sinks import on_each_batch, partition_number
 from larder.workspace import small_frame
 
 _STATE_SCHEMA = "centres ARRAY<ARRAY<DOUBLE>>, weights ARRAY<DOUBLE>, rows_seen ARRAY<BIGINT>"
@@ -74,13 +74,12 @@ class MovingCentres:
 def move_centres(
     rows: DataFrame,
     start: MovingCentres,
-    centres_path: str,
     state_dir: str,
     *,
     decay: float = 0.9,
     spec: DatasetSpec = NUTRITION,
 ) -> DataStreamWriter:
-    """Mini-batch k-means on the valid rows. The centres after each batch go to ``centres_path``.
+    """Mini-batch k-means on the valid rows; :func:`latest_centres` gives the result so far.
 
     A ``decay`` of 1 weighs all rows alike; a smaller one lets the centres follow a drift.
     """
@@ -89,26 +88,31 @@ def move_centres(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = _centres_after(spark, centres_path, start, batch_id - 1)
+        before = _centres_after(spark, start, state_dir, batch_id - 1)
         after = before.absorb(describe_clusters(batch, before.model), decay)
         state = (after.model.centres, after.weights, after.rows_seen)
-        append_batch(centres_path, small_frame(spark, [state], _STATE_SCHEMA), batch_id)
+        stored = small_frame(spark, [state], _STATE_SCHEMA)
+        stored.write.parquet(_centres_path(state_dir, batch_id), mode="overwrite")
 
     return on_each_batch(valid_rows(rows, spec).select(*spec.features), state_dir, update)
 
 
-def latest_centres(spark: SparkSession, centres_path: str, start: MovingCentres) -> MovingCentres:
+def latest_centres(spark: SparkSession, start: MovingCentres, state_dir: str) -> MovingCentres:
     """The centres after the last batch that :func:`move_centres` stored, or ``start``."""
-    files = filesystem.matching(spark, f"{centres_path}/batch_id=*/*.parquet")
+    files = filesystem.matching(spark, f"{_centres_path(state_dir, '*')}/*.parquet")
     last = max((partition_number(posixpath.dirname(path)) for path in files), default=-1)
-    return _centres_after(spark, centres_path, start, last)
+    return _centres_after(spark, start, state_dir, last)
 
 
 def _centres_after(
-    spark: SparkSession, centres_path: str, start: MovingCentres, batch_id: int
+    spark: SparkSession, start: MovingCentres, state_dir: str, batch_id: int
 ) -> MovingCentres:
     if batch_id < 0:
         return start
-    state = spark.read.schema(_STATE_SCHEMA).parquet(f"{centres_path}/batch_id={batch_id}").first()
+    state = spark.read.schema(_STATE_SCHEMA).parquet(_centres_path(state_dir, batch_id)).first()
     model = SegmentModel.of(start.model.scaler, state.centres)
     return MovingCentres(model, tuple(state.weights), tuple(state.rows_seen))
+
+
+def _centres_path(state_dir: str, batch_id: int | str) -> str:
+    return f"{state_dir}/centres/batch_id={batch_id}"

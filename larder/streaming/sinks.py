@@ -10,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from larder.sources import filesystem
 
+_WRITERS_PER_PARTITION = 8
+
 
 def on_each_batch(
     stream: DataFrame, state_dir: str, process: Callable[[DataFrame, int], None]
@@ -19,14 +21,19 @@ def on_each_batch(
     return writer.foreachBatch(process)
 
 
+def batch_name(spark: SparkSession, batch_id: int) -> str:
+    """A name for the batch being processed that a retry repeats and no other stream uses."""
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+
+
 def append_batch(path: str, rows: DataFrame, batch_id: int) -> None:
     """Append to the Parquet table at ``path``. Each batch owns a folder, which a retry rewrites."""
-    rows.write.parquet(f"{path}/batch_id={batch_id}", mode="overwrite")
+    rows.write.parquet(f"{path}/batch={batch_name(rows.sparkSession, batch_id)}", mode="overwrite")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows that :func:`append_batch` wrote; none before the first batch."""
-    return _read_if_there(spark, path, schema).drop("batch_id")
+    return _read_if_there(spark, path, schema).drop("batch")
 
 
 def partition_number(folder: str) -> int:
@@ -48,7 +55,7 @@ class PartitionedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Write the table's first content."""
-        self._write(rows.hint("rebalance", self.partition_column), self.path, "errorifexists")
+        self._write(self._gathered(rows), self.path, "errorifexists")
 
     def read(self) -> DataFrame:
         """The table's rows, with their partition number."""
@@ -74,7 +81,7 @@ class PartitionedTable:
         marker = f"{staging_path}/_BATCH_{batch_id}"
         if not filesystem.exists(self.spark, marker):
             stored = self.read().where(f"{column} IN ({', '.join(map(str, touched))})")
-            merged = combine(stored).hint("rebalance", column)
+            merged = self._gathered(combine(stored))
             self._write(merged, staging_path, "overwrite", partitionOverwriteMode="static")
             filesystem.touch(self.spark, marker)
         self._publish(staging_path, touched)
@@ -93,6 +100,11 @@ class PartitionedTable:
     def _stored_schema(self) -> str:
         return f"{self.schema}, {self.partition_column} BIGINT"
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition into a few tasks; Spark splits those that are still too large."""
+        dealt = rows.selectExpr("*", f"spark_partition_id() % {_WRITERS_PER_PARTITION} AS _writer")
+        return dealt.hint("rebalance", self.partition_column, "_writer").drop("_writer")
+
     def _write(self, rows: DataFrame, path: str, mode: str, **options: str) -> None:
         rows.write.options(**options).parquet(path, mode=mode, partitionBy=self.partition_column)
 

@@ -68,12 +68,10 @@ def test_a_run_is_published_with_its_model_profile_and_metrics(spark, tmp_path,
     reproduced = cluster_profile(model.assign(mart.read()), FEATURES)
     assert_rows(reproduced, published.select(reproduced.columns))
 
-    (profile,) = tmp_path.glob("cluster_profile/*.csv")
-    header, *lines = csv.reader(profile.read_text().splitlines())
+    header, *lines = csv.reader((tmp_path / "cluster_profile.csv").read_text().splitlines())
     assert header == reproduced.columns and [line[0] for line in lines] == ["0", "1"]
 
-    (metrics_file,) = tmp_path.glob("cluster_metrics/*.json")
-    metrics = json.loads(metrics_file.read_text())
+    metrics = json.loads((tmp_path / "cluster_metrics.json").read_text())
     assert (metrics["run_id"], metrics["k"], metrics["features"]) == ("second", 2, FEATURES)
     assert metrics["rows_for_training"] == 5
     assert metrics["silhouette"] == published.first().silhouette

@@ -109,6 +109,13 @@ def test_a_saved_model_comes_back_exactly_and_replaces_the_one_before(spark, tmp
     assert models.load_model(spark, f"{tmp_path}/model") == model
 
 
+def test_saving_over_a_folder_fails_and_leaves_it_alone(spark, tmp_path):
+    (tmp_path / "precious").write_text("kept")
+    with pytest.raises(Exception, match="directory"):
+        models.save_model(spark, on_a_line(1), str(tmp_path))
+    assert (tmp_path / "precious").read_text() == "kept"
+
+
 def test_registering_a_model_keeps_the_earlier_ones(spark, tmp_path):
     registry = ParquetTable(spark, str(tmp_path), "models")
     first, second = on_a_line(1), on_a_line(2, 3)

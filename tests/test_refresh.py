@@ -53,8 +53,7 @@ def test_text_features_are_read_and_bad_rows_are_dropped_and_counted(spark, tmp_
     assert_rows(mart.read(), [kept])
     assert refresh == Refresh("first", "source", "mart", 4, 1, 3, MIDNIGHT)
     assert_rows(log.read(), [astuple(refresh)])
-    (metrics,) = tmp_path.glob("refresh_metrics/*.json")
-    assert json.loads(metrics.read_text()) == {
+    assert json.loads((tmp_path / "refresh_metrics.json").read_text()) == {
         "run_id": "first",
         "source_table": "source",
         "mart_table": "mart",

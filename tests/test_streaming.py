@@ -17,7 +17,7 @@ from larder.streaming.alerts import raise_memory_alerts, read_alerts
 from larder.streaming.mart import BucketedMart, append_exports, follow_edits
 from larder.streaming.replay import replay_rows
 from larder.streaming.segments import MovingCentres, latest_centres, move_centres, publish_profile
-from larder.streaming.sinks import on_each_batch, read_batches
+from larder.streaming.sinks import append_batch, on_each_batch, read_batches
 from larder.streaming.usage import keep_usage_windows, monitor_usage, read_samples, read_windows
 from larder.workspace import small_frame
 from tests.support import (
@@ -103,6 +103,13 @@ def test_a_replay_delivers_every_row_once_and_in_order(spark, tmp_path):
     assert len(batches) == 4 and sum(batches, []) == list(range(100))
 
 
+def test_two_streams_append_to_one_table_without_overwriting_each_other(spark, tmp_path, deliver):
+    stream, store = deliver([(7,)], "x INT"), partial(append_batch, f"{tmp_path}/table")
+    for name in ("first", "second"):
+        catch_up(on_each_batch(stream, f"{tmp_path}/{name}", store))
+    assert_rows(read_batches(spark, f"{tmp_path}/table", "x INT"), [(7,), (7,)])
+
+
 def test_baselines_outlast_batches_and_late_readings_are_dropped(spark, feed_readings):
     path = feed_readings(
         monitor_usage,
@@ -205,10 +212,10 @@ def test_the_profile_is_current_after_each_batch(spark, tmp_path, deliver, run_t
 
 
 def test_centres_are_decaying_means_of_their_rows(spark, tmp_path, deliver, run_twice):
-    start, path = MovingCentres.starting_from(BY_FAT, weight=4.0), f"{tmp_path}/centres"
+    start = MovingCentres.starting_from(BY_FAT, weight=4.0)
     for fats in [(6, 10, None), (10, 10)]:
         stream = deliver([product(fat=fat) for fat in fats], PRODUCT_SCHEMA)
-        run_twice(partial(move_centres, stream, start, path, str(tmp_path), decay=0.5))
-    end = latest_centres(spark, path, start)
+        run_twice(partial(move_centres, stream, start, str(tmp_path), decay=0.5))
+    end = latest_centres(spark, start, str(tmp_path))
     assert [centre[1] for centre in end.model.centres] == [7.0, 80.0]
     assert (end.weights, end.rows_seen) == ((4.0, 1.0), (4, 0))
