@@ -144,24 +144,30 @@ def _parser() -> ArgumentParser:
     place = storage.add_mutually_exclusive_group(required=True)
     place.add_argument("--folder", help="keep the tables as Parquet in this folder")
     place.add_argument("--jdbc-url", help=f"keep them in a database; see ${PASSWORD_VARIABLE}")
-    storage.add_argument("--jdbc-user")
-    storage.add_argument("--jdbc-option", action="append", default=[], metavar="KEY=VALUE")
-    storage.add_argument("--connections", type=int, default=Database.connections)
+    storage.add_argument("--jdbc-user", help="the database account")
+    storage.add_argument("--jdbc-option", action="append", default=[], help="KEY=VALUE for Spark")
+    storage.add_argument(
+        "--connections", type=int, default=Database.connections, help="the most opened at once"
+    )
     storage.add_argument("--split-column", help="extra column by which database reads are split")
     storage.add_argument("--spec", type=_read_spec, default=NUTRITION, help="TOML dataset spec")
 
     files = ArgumentParser(add_help=False)
     files.add_argument("input", help="a delimited file, or a folder of them")
-    files.add_argument("--separator", default=TAB)
+    files.add_argument("--separator", default=TAB, help="between fields; a tab by default")
 
     recorded = ArgumentParser(add_help=False)
     recorded.add_argument("--output-dir", required=True, help="folder for models and metrics")
-    recorded.add_argument("--run-id")
+    recorded.add_argument("--run-id", help="made from the time if it is left out")
 
     training = ArgumentParser(add_help=False)
-    training.add_argument("--k", type=int, default=KMeansSettings.k)
-    training.add_argument("--sample-fraction", type=float, default=1.0)
-    training.add_argument("--random-state", type=int, default=KMeansSettings.random_state)
+    training.add_argument("--k", type=int, default=KMeansSettings.k, help="number of clusters")
+    training.add_argument(
+        "--sample-fraction", type=float, default=1.0, help="share of the rows to train on"
+    )
+    training.add_argument(
+        "--random-state", type=int, default=KMeansSettings.random_state, help="the seed"
+    )
 
     parser = ArgumentParser(prog="larder", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -172,7 +178,7 @@ def _parser() -> ArgumentParser:
         added = commands.add_parser(name, parents=[storage, *parents], help=action.__doc__)
         added.set_defaults(action=action)
         for role, default in tables.items():
-            added.add_argument(f"--{role}-table", default=default)
+            added.add_argument(f"--{role}-table", default=default, help=f"default: {default}")
         return added
 
     command("load", _load, files, target=names.SOURCE)
@@ -192,7 +198,7 @@ def _parser() -> ArgumentParser:
     cluster.add_argument("--skip-invalid", action="store_true", help="for a source that is no mart")
     choose = command("choose", _choose, mart=names.MART)
     choose.add_argument("model", help="where to save the chosen model")
-    choose.add_argument("--k", type=int, nargs="+", default=range(2, 11))
+    choose.add_argument("--k", type=int, nargs="+", default=range(2, 11), help="default: 2 to 10")
     assign = command("assign", _assign, mart=names.MART, target=names.ASSIGNMENTS)
     assign.add_argument("model", help="path of a saved model")
     command("run", _run, files, recorded, training)

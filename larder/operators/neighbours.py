@@ -2,6 +2,7 @@
 
 Space is tiled into cells of bounded size. An item's neighbours within its own cell give a radius
 that its true neighbours cannot exceed, so it only has to visit the cells within that radius.
+With a handful of features those are few; with dozens they would be most of the cells.
 """
 
 from __future__ import annotations
@@ -54,6 +55,7 @@ def nearest_neighbours(
     """
     if not 0 < count <= min(MAX_NEIGHBOURS, cell_points):
         raise ValueError(f"Cannot look for {count} neighbours in cells of {cell_points} points")
+    # Adding zero turns -0.0 into 0.0, so that equal points hash alike.
     point = array(f"{quoted(name)} + 0D" for name in coordinates)
     points = checkpointed(items.selectExpr(f"{quoted(key)} AS id", f"{point} AS point"))
 
@@ -126,8 +128,10 @@ def _nearest_residents(visitors: pa.Table, residents: pa.Table, count: int) -> p
             other = resident != itself[visitor]
             visitor, resident = visitor[other], resident[other]
             distance = np.linalg.norm(outside[visitor] - inside[resident], axis=1)
-            order = np.lexsort((resident, distance, visitor))
-            best = order[np.arange(len(order)) - np.searchsorted(visitor, visitor) < count]
+            # The matches are grouped by visitor already, and sorting keeps those groups in place.
+            nearest_first = np.lexsort((resident, distance, visitor))
+            rank = np.arange(len(visitor)) - np.searchsorted(visitor, visitor)
+            best = nearest_first[rank < count]
             matches.append((visitor[best], resident[best], distance[best]))
     visitor, resident, distance = map(np.concatenate, zip(*matches))
     ids = visitors["id"].take(visitor), residents["id"].take(resident)

@@ -33,7 +33,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quartiles and tails of the source's features, for reviewing the valid ranges."""
+    """Quartiles and tails of the source's features, for choosing the valid ranges."""
     source = read_table(spark, data_dir, names.SOURCE)
     return statistics.approx_quantiles(source, NUTRITION.features, _QUANTILES_PER_MILLE)
 

@@ -96,11 +96,17 @@ def stream_memory_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay_readings(
-    spark: SparkSession, data_dir: str, job: Callable[[DataFrame, str, str], DataStreamWriter]
+    spark: SparkSession, data_dir: str, job: Callable[..., DataStreamWriter]
 ) -> str:
-    """Run a job on all readings in their order of arrival, and return where its output is."""
+    """Run a job on all readings in their order of arrival, and return where its output is.
+
+    A backfill comes to an end, so it has no need to forget any pod.
+    """
     folder = new_work_folder(spark, "pods")
     output = f"{folder}/output"
-    readings = read_table(spark, data_dir, names.POD_READINGS)
-    replay_rows(readings, folder, lambda stream: job(stream, output, folder), "reading_id")
+
+    def job_on(stream: DataFrame) -> DataStreamWriter:
+        return job(stream, output, folder, forget_after=None)
+
+    replay_rows(read_table(spark, data_dir, names.POD_READINGS), folder, job_on, "reading_id")
     return output

@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 from dataclasses import dataclass
 from typing import Protocol
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,9 +32,12 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """The table's rows."""
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, run_id: str | None = None) -> None:
         """Make ``rows`` the table's content. They may be derived from the table itself."""
 
+    def was_replaced_by(self, run_id: str) -> bool:
+        """Whether the table is known to hold what that run wrote, whole."""
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, creating the table if need be."""
 
@@ -73,13 +77,20 @@ class ParquetTable:
         """The rows of the version that is published now."""
         return self.spark.read.parquet(self._current())
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, run_id: str | None = None) -> None:
         """Write ``rows`` as the next version and publish it."""
         last = max((int(path[-_VERSION_DIGITS:]) for path in self._versions()), default=0)
         version = f"{self.path}/v{last + 1:0{_VERSION_DIGITS}d}"
         rows.write.parquet(version)
+        if run_id is not None:
+            filesystem.touch(self.spark, _run_marker(version, run_id))
         filesystem.touch(self.spark, f"{version}/{_PUBLISHED}")
 
+    def was_replaced_by(self, run_id: str) -> bool:
+        """Whether that run wrote the version that is published now."""
+        current = self._current()
+        return current != self.path and filesystem.exists(self.spark, _run_marker(current, run_id))
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to the published version."""
         rows.write.parquet(self._current(), mode="append")
@@ -100,3 +111,7 @@ class ParquetTable:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The rows of the Parquet table ``name`` in ``folder``."""
     return ParquetTable(spark, folder, name).read()
+
+
+def _run_marker(version: str, run_id: str) -> str:
+    return f"{version}/_RUN_{quote(run_id, safe='')}"

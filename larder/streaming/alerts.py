@@ -16,7 +16,7 @@ from larder.functions.sql_text import double
 from larder.operators.columns import computed_once
 from larder.operators.sliced_window import SlicedWindow, earlier, previous
 from larder.operators.usage import MEMORY_PCT, POD
-from larder.streaming.pod_memory import ARRIVAL_ORDER, Outcome, remembering_pods
+from larder.streaming.pod_memory import ARRIVAL_ORDER, FORGET_AFTER, Outcome, remembering_pods
 from larder.streaming.sinks import append_batch, read_batches
 from larder.workspace import cached
 
@@ -30,7 +30,7 @@ def raise_memory_alerts(
     *,
     alert_at_pct: float = 90,
     rearm_below_pct: float = 80,
-    forget_after: timedelta | None = None,
+    forget_after: timedelta | None = FORGET_AFTER,
 ) -> DataStreamWriter:
     """Append an alert when a pod's memory reaches ``alert_at_pct`` of its request.
 

@@ -19,6 +19,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from larder.streaming.sinks import on_each_batch
 from larder.workspace import side_by_side
 
+# How long a silent pod is remembered, unless a job is told otherwise.
+FORGET_AFTER = timedelta(days=30)
+
 # Puts a pod's remembered row before its rows of the batch.
 ARRIVAL_ORDER = ("is_new", "reading_id")
 
@@ -36,6 +39,7 @@ def remembering_pods(
     """Pass each batch, with the remembered rows, to ``advance``, and its output to ``store``.
 
     A pod that is ``forget_after`` behind the newest reading is forgotten, which bounds the memory.
+    With None, no pod ever is.
     """
 
     def memory_after(batch_id: int) -> str:

@@ -26,7 +26,7 @@ from larder.operators.usage import (
     with_use,
     with_utilisation,
 )
-from larder.streaming.pod_memory import ARRIVAL_ORDER, Outcome, remembering_pods
+from larder.streaming.pod_memory import ARRIVAL_ORDER, FORGET_AFTER, Outcome, remembering_pods
 from larder.streaming.sinks import PartitionedTable, append_batch, read_batches
 from larder.workspace import cached
 
@@ -38,7 +38,11 @@ _WINDOW_SCHEMA = """app STRING, window_start TIMESTAMP, samples BIGINT, cpu_mill
 
 
 def monitor_usage(
-    readings: DataFrame, samples_path: str, state_dir: str, *, forget_after: timedelta | None = None
+    readings: DataFrame,
+    samples_path: str,
+    state_dir: str,
+    *,
+    forget_after: timedelta | None = FORGET_AFTER,
 ) -> DataStreamWriter:
     """Append samples to ``samples_path`` as they arise."""
     store = partial(append_batch, samples_path)
@@ -52,7 +56,11 @@ def read_samples(spark: SparkSession, samples_path: str) -> DataFrame:
 
 
 def keep_usage_windows(
-    readings: DataFrame, windows_path: str, state_dir: str, *, forget_after: timedelta | None = None
+    readings: DataFrame,
+    windows_path: str,
+    state_dir: str,
+    *,
+    forget_after: timedelta | None = FORGET_AFTER,
 ) -> DataStreamWriter:
     """Keep one row of totals per app and five-minute window at ``windows_path``.
 

@@ -15,9 +15,10 @@ QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePa
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # A zone far from UTC shows up any result that depends on the session's zone.
+    # Tasks get a second attempt, as on a cluster. A zone far from UTC shows up any result that
+    # depends on the session's zone.
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.sql.shuffle.partitions", "8")

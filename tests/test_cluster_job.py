@@ -103,9 +103,11 @@ def test_refusals_write_nothing(
 
 
 def test_a_restart_does_what_is_left_and_then_nothing(tmp_path, export, warehouse):
-    start = partial(run_sequence, export, warehouse, str(tmp_path), run=Run("one", MIDNIGHT))
+    def start(**options):
+        return run_sequence(export, warehouse, str(tmp_path), run=Run.start("a/b: 1"), **options)
 
-    assert start(stop_after=Step.WRITE_MART) == [Step.LOAD, Step.WRITE_MART]
+    assert start(stop_after=Step.LOAD) == [Step.LOAD]
+    assert start(stop_after=Step.WRITE_MART) == [Step.WRITE_MART]
     assert warehouse.mart.exists() and not warehouse.log.exists()
 
     with pytest.raises(TrainingDataError):
@@ -116,10 +118,22 @@ def test_a_restart_does_what_is_left_and_then_nothing(tmp_path, export, warehous
     finished = files_in(tmp_path)
     assert start(settings=TWO) == []
     assert files_in(tmp_path) == finished
-    assert_rows(warehouse.log.read().select("rows_in_source", "rows_in_mart"), [(6, 5)])
+
+    assert warehouse.source.superseded() == warehouse.mart.superseded() == []
+    (logged,) = warehouse.log.read().collect()
+    assert (logged.rows_in_source, logged.rows_in_mart, logged.dropped_rows) == (6, 5, 1)
+    assert logged.created_at == warehouse.mart.read().first().refreshed_at
     assert_rows(warehouse.history.read().select("cluster_count"), [(3,), (2,)])
 
 
+def test_a_restart_loads_again_if_its_table_was_replaced(spark, tmp_path, export, warehouse):
+    start = partial(run_sequence, export, warehouse, str(tmp_path), run=Run("one", MIDNIGHT))
+    start(stop_after=Step.WRITE_MART)
+    warehouse.source.replace(products(spark, []))
+    assert start(stop_after=Step.LOG_REFRESH) == [Step.LOAD, Step.WRITE_MART, Step.LOG_REFRESH]
+    assert_rows(warehouse.log.read().select("rows_in_source", "rows_in_mart"), [(6, 5)])
+
+
 def test_a_failed_load_stops_the_later_jobs(tmp_path, export, warehouse):
     with pytest.raises(MissingColumnsError):
         run_sequence(export, warehouse, str(tmp_path), separator=";")
