@@ -20,6 +20,10 @@ class Run:
     run_id: str
     started_at: datetime
 
+    def __post_init__(self) -> None:
+        if self.started_at.tzinfo is None:
+            raise ValueError("A run's time needs a time zone")
+
     @classmethod
     def start(cls, run_id: str | None = None) -> Run:
         """A run that begins now. Without an id it gets one such as 20250301T093000Z-1f2e3d4c."""

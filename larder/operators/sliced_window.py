@@ -77,12 +77,13 @@ class SlicedWindow:
         """Choose the cuts for ``rows``. They serve any subset of those rows as well."""
         slices = min(_SLICES_PER_REDUCER * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
         places = rows.selectExpr(f"{hash_of(keys)} AS _key", f"{_position(order_by)} AS position")
+        steps = f"sequence({_DRAWS_PER_SLICE}, size(draws), {_DRAWS_PER_SLICE})"
         cuts = (
             spot_check(places, slices * _DRAWS_PER_SLICE)
-            .selectExpr("*", "row_number() OVER (PARTITION BY _key ORDER BY position) AS draw")
-            .where(f"draw % {_DRAWS_PER_SLICE} = 0")
             .groupBy("_key")
-            .agg(F.expr("sort_array(collect_list(position)) AS _cuts"))
+            .agg(F.expr("sort_array(collect_list(position)) AS draws"))
+            .where(f"size(draws) >= {_DRAWS_PER_SLICE}")
+            .selectExpr("_key", f"transform({steps}, step -> element_at(draws, step)) AS _cuts")
         )
         return cls(tuple(keys), tuple(order_by), cuts.toArrow())
 

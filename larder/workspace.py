@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _REDUCERS_SETTING = "spark.sql.shuffle.partitions"
+_ROWS_WORTH_A_TASK = 50_000
+
 _reducers_lock = threading.Lock()
 
 T = TypeVar("T")
@@ -75,12 +77,13 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence[object]], schema: s
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Repartition a scan that has too few splits to keep the cores busy; leave others alone.
+    """Repartition a scan that has many rows in too few splits to keep the cores busy.
 
     The new partitions are sorted, so that seeded algorithms see the same order after a retry.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if 2 * rows.rdd.getNumPartitions() > cores:
+    worthwhile = 2 * max(rows.rdd.getNumPartitions(), 1)
+    if cores < worthwhile or rows.count() < worthwhile * _ROWS_WORTH_A_TASK:
         return rows
     return rows.repartition(cores).sortWithinPartitions(rows.columns)
 

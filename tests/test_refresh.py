@@ -1,6 +1,7 @@
 """The mart refresh, its audit trail, and merging edits."""
 
 import json
+import re
 from dataclasses import astuple
 from functools import partial
 
@@ -79,6 +80,13 @@ def test_every_row_is_in_the_mart_or_in_quarantine_with_all_its_faults(spark, tm
     assert_rows(quarantine.read(), [(*row, reasons) for row, reasons in faulty.items()])
 
 
+def test_runs_get_distinct_ids_and_need_a_time_zone():
+    first, second = Run.start().run_id, Run.start().run_id
+    assert first != second and re.fullmatch(r"\d{8}T\d{6}Z-[0-9a-f]{8}", first)
+    with pytest.raises(ValueError, match="time zone"):
+        Run("local", MIDNIGHT.replace(tzinfo=None))
+
+
 def test_missing_columns_are_named_before_anything_is_written(spark, tmp_path, tables):
     tables[0].replace(products(spark, [product()]).drop("salt_100g", "brands"))
     with pytest.raises(MissingColumnsError, match="'source' .* brands, salt_100g$"):

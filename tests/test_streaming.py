@@ -17,7 +17,7 @@ from larder.streaming.alerts import raise_memory_alerts, read_alerts
 from larder.streaming.mart import BucketedMart, append_exports, follow_edits
 from larder.streaming.replay import replay_rows
 from larder.streaming.segments import MovingCentres, latest_centres, move_centres, publish_profile
-from larder.streaming.sinks import append_batch, on_each_batch, read_batches
+from larder.streaming.sinks import PartitionedTable, append_batch, on_each_batch, read_batches
 from larder.streaming.usage import keep_usage_windows, monitor_usage, read_samples, read_windows
 from larder.workspace import small_frame
 from tests.support import (
@@ -110,6 +110,23 @@ def test_two_streams_append_to_one_table_without_overwriting_each_other(spark, t
     assert_rows(read_batches(spark, f"{tmp_path}/table", "x INT"), [(7,), (7,)])
 
 
+def test_a_merge_that_broke_off_while_publishing_is_completed(spark, tmp_path, monkeypatch):
+    table = PartitionedTable(spark, f"{tmp_path}/table", "id BIGINT", "part")
+    table.create(spark.range(4).selectExpr("id", "id DIV 2 AS part"))
+    added = spark.range(9, 10).selectExpr("id", "0L AS part")
+    merge = partial(table.merge, added, added.union, f"{tmp_path}/staging", 0)
+
+    def lose_the_partition(*_):
+        spark.range(0).write.parquet(f"{table.path}/part=0", mode="overwrite")
+        raise OSError("lost")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
+        patch.setattr(PartitionedTable, "_publish", lose_the_partition)
+        merge()
+    merge()
+    assert_rows(table.read(), [(0, 0), (1, 0), (9, 0), (2, 1), (3, 1)])
+
+
 def test_baselines_outlast_batches_and_late_readings_are_dropped(spark, feed_readings):
     path = feed_readings(
         monitor_usage,

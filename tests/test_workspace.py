@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from larder.workspace import cached, new_work_folder, shared_folder, side_by_side
+from larder.workspace import cached, new_work_folder, on_all_cores, shared_folder, side_by_side
 
 
 def cluster_session(settings):
@@ -32,6 +32,13 @@ def test_only_the_block_that_made_a_cache_releases_it(spark):
     assert not rows.storageLevel.useMemory
 
 
+def test_only_a_large_scan_with_few_splits_is_repartitioned(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for rows in (spark.range(1000, numPartitions=1), spark.range(10**6, numPartitions=cores)):
+        assert on_all_cores(rows) is rows
+    assert on_all_cores(spark.range(200_000, numPartitions=1)).rdd.getNumPartitions() == cores
+
+
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert side_by_side(spark, [spark.range(size).count for size in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
