@@ -1,38 +1,20 @@
-"""One local Spark session for all tests, and the folders of generated tables."""
+"""Fixtures that several test modules share."""
 
+import multiprocessing
 import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from larder.operators import lookup
+from tests.session import local_session
+from tests.sql_comparisons import compare_all
 from tests.support import settings
 
-# Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # Tasks get a second attempt, as on a cluster. A zone far from UTC shows up any result that
-    # depends on the session's zone.
-    session = (
-        SparkSession.builder.master("local[*,2]")
-        .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", QUICK_START)
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    if session.sparkContext.getCheckpointDir() is None:
-        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
-    return session
+    return local_session(tmp_path_factory.mktemp("session"))
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +22,22 @@ def data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session", autouse=True)
+def sql_comparisons(request, tmp_path_factory):
+    """The pending outcomes of the selected tests that take a ``comparison``.
+
+    Small Spark jobs leave most cores idle, so these run in another process beside the other tests.
+    """
+    selected = [item for item in request.session.items if "comparison" in item.fixturenames]
+    if not selected:
+        yield None
+        return
+    comparisons = [item.callspec.params["comparison"] for item in selected]
+    folders = request.getfixturevalue("data_dir"), tmp_path_factory.mktemp("comparisons")
+    with multiprocessing.get_context("spawn").Pool(1) as pool:
+        yield pool.apply_async(compare_all, (comparisons, *folders))
+
+
 @pytest.fixture
 def broadcasts(request, spark, monkeypatch):
     """With a false parameter, every table counts as too large to broadcast."""

@@ -18,6 +18,7 @@ REQUESTS = [None, "", "0", "768M", "-1"]
 
 def write_odd_tables(folder, like, size):
     """Write every table with about ``size`` rows, with the schema that it has in ``like``."""
+    folder.mkdir()
     chance = random.Random(11)
     tables = {
         "product_nutrition": [_product(chance, faults=0.08) for _ in range(size)] * 2,

@@ -104,10 +104,10 @@ def assert_rows(actual, expected, tolerance=1e-9):
         sorted(rows if isinstance(rows, list) else tuples(rows), key=_sort_key)
         for rows in (actual, expected)
     )
-    assert len(actual) == len(expected)
     for found, wanted in zip(actual, expected):
-        if not all(_same(a, b, tolerance) for a, b in zip(found, wanted, strict=True)):
-            assert found == wanted
+        same = all(_same(a, b, tolerance) for a, b in zip(found, wanted, strict=True))
+        assert same, f"found {found}\nwanted {wanted}"
+    assert len(actual) == len(expected), f"found {len(actual)} rows, wanted {len(expected)}"
 
 
 def _sort_key(row):
