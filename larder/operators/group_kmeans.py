@@ -43,7 +43,7 @@ def cluster_groups(
     ``group``, ``cluster_id``, ``group_rows``, ``cluster_count`` and the features' means.
     """
     scaler, _ = fit_scaler(rows, features)
-    members = rows.where(has_text(group)).selectExpr(f"{quoted(group)} AS _group", *features)
+    members = rows.where(has_text(group)).select(rows[group].alias("_group"), *features)
     sizes = members.groupBy("_group").agg(F.expr("count(*) AS group_rows"))
     large_groups = checkpointed(sizes.where(f"group_rows > {task_rows}"))
     if large_groups.isEmpty():

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from larder.functions.numbers import all_finite
 from larder.functions.sql_text import array, double, quoted
+from larder.operators.lookup import lookup_join
 from larder.operators.sliced_window import earlier, later, previous, sliced_window
 from larder.spec import DatasetSpec
 from larder.workspace import checkpointed
 
 _RUN_ORDER = ("created_at", "run_id")
+_IDS_PER_ARRAY = 256
 
 
 def table_sizes(source: DataFrame, mart: DataFrame, history: DataFrame) -> DataFrame:
@@ -132,33 +134,32 @@ def run_lineage(history: DataFrame, log: DataFrame) -> DataFrame:
 def match_clusters(history: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Each cluster with the most similar cluster of its mart's previous run.
 
-    Means are divided by the width of their valid range, so that no unit dominates. A run has at
-    most k rows, which travel together as one array.
+    Means are divided by the width of their valid range, so that no unit dominates. The previous
+    run's profiles travel in arrays of bounded length, which for any usual k is a single one.
     """
     means = [f"avg_{feature}" for feature in spec.features]
     widths = [high - low for low, high in map(spec.ranges.get, spec.features)]
     shares = array(f"{quoted(mean)} / {double(width or 1)}" for mean, width in zip(means, widths))
-    profiled = history.withColumn("profile", F.when(all_finite(*means), F.expr(shares)))
-    whole_runs = runs(
-        profiled,
-        "source_table",
-        "created_at",
-        clusters="collect_list(struct(cluster_id, cluster_count, profile))",
+    profile = F.when(all_finite(*means), F.expr(shares)).alias("profile")
+    clusters = history.select("run_id", "cluster_id", "cluster_count", profile)
+    candidates = (
+        clusters.where("profile IS NOT NULL")
+        .groupBy(F.expr("run_id AS previous_run_id"), F.expr(f"cluster_id DIV {_IDS_PER_ARRAY}"))
+        .agg(F.expr("collect_list(struct(cluster_id, cluster_count, profile)) AS candidates"))
     )
-    before = previous("run_id", "clusters")
-    ordered = sliced_window(checkpointed(whole_runs), ["source_table"], _RUN_ORDER, before=before)
+    offered = _previous_runs(history).join(candidates, "previous_run_id", "left")
+
     square = " + ".join(f"pow(profile[{i}] - old.profile[{i}], 2)" for i in range(len(means)))
-    nearest = f"""array_min(transform(
-        filter(before.clusters, old -> old.profile IS NOT NULL AND profile IS NOT NULL),
-        old -> struct(sqrt({square}) AS distance, old.cluster_id, old.cluster_count)))"""
+    match = f"struct(sqrt({square}) AS distance, old.cluster_id, old.cluster_count)"
+    nearest = f"min(array_min(transform(candidates, old -> {match})))"
     return (
-        ordered.where("before IS NOT NULL")
-        .selectExpr("run_id", "before", "inline(clusters)")
-        .selectExpr("*", f"{nearest} AS nearest")
+        lookup_join(clusters, offered, ["run_id"])
+        .groupBy("run_id", "cluster_id", "previous_run_id", "cluster_count")
+        .agg(F.expr(f"{nearest} FILTER (WHERE profile IS NOT NULL) AS nearest"))
         .selectExpr(
             "run_id",
             "cluster_id",
-            "before.run_id AS previous_run_id",
+            "previous_run_id",
             "nearest.cluster_id AS previous_cluster_id",
             "nearest.distance AS distance",
             "cluster_count - nearest.cluster_count AS count_change",
@@ -166,6 +167,13 @@ def match_clusters(history: DataFrame, spec: DatasetSpec) -> DataFrame:
     )
 
 
+def _previous_runs(history: DataFrame) -> DataFrame:
+    facts = checkpointed(runs(history, "source_table", "created_at"))
+    ordered = sliced_window(facts, ["source_table"], _RUN_ORDER, before=previous("run_id"))
+    followers = ordered.where("before IS NOT NULL")
+    return followers.selectExpr("run_id", "before.run_id AS previous_run_id")
+
+
 def _first_rows(rows: DataFrame, order: list[Column], count: int) -> DataFrame:
     """A top-k, of which each task sends only its own best rows; the window sees just the k."""
     first = rows.orderBy(order).limit(count)

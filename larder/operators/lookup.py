@@ -1,4 +1,4 @@
-"""Joining many rows to a table with one row per key, when a few keys hold most of the rows."""
+"""Joining many rows to a table with few rows per key, when some keys hold most of the many."""
 
 from __future__ import annotations
 

@@ -179,6 +179,25 @@ def test_choosing_a_model_and_assigning_with_it(spark, tmp_path):
     assert_rows(assigned.groupBy("cluster_id").count().select("count"), [(3,), (2,)])
 
 
+def test_a_spec_file_runs_the_commands_on_another_dataset(spark, tmp_path):
+    # The columns are named after SQL keywords on purpose.
+    (tmp_path / "spec.toml").write_text(
+        'text_columns = ["select"]\nfeatures = ["from"]\nranges.from = [0, 100]'
+    )
+    (tmp_path / "in.csv").write_text("select;from\na;1\nb;2,5\nc;90\nd;101")
+    common = ["--folder", str(tmp_path), "--spec", f"{tmp_path}/spec.toml"]
+    options = ["--separator", ";", "--output-dir", str(tmp_path), "--k", "2"]
+    cli.main(["run", f"{tmp_path}/in.csv", *common, *options])
+    clusters = read_table(spark, str(tmp_path), "dm_kmeans_clusters")
+    assert_rows(clusters.select("cluster_count", "avg_from"), [(2, 1.75), (1, 90.0)])
+
+    edit = ["id AS edit_id", "now() AS edited_at", "false AS is_deleted"]
+    stored(spark.range(1).selectExpr(*edit, "'a' AS `select`", "7 AS `from`"), tmp_path, "edits")
+    cli.main(["merge", *common, "--edits-table", "edits"])
+    mart = read_table(spark, str(tmp_path), "dm_product_nutrition")
+    assert_rows(mart.select("select", "from"), [("a", 7.0), ("b", 2.5), ("c", 90.0)])
+
+
 def test_usage_command(spark, tmp_path):
     stored(readings(spark, [reading(0, 0), reading(2, 1)]), tmp_path, "counters")
     cli.main(

@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from larder.operators.history import match_clusters
 from larder.operators.lookup import lookup_join
 from larder.operators.sliced_window import earlier, later, overall, previous, sliced_window
 from larder.operators.usage import with_baselines
+from larder.spec import DatasetSpec
 from tests.support import assert_rows, reading, readings, settings, tuples
 
 ROWS = 6000
@@ -78,3 +80,17 @@ def test_lookup_join_equals_an_ordinary_join_and_spreads_a_hot_key(rows, plain_s
     joined = lookup_join(rows, table, ["key"], how)
     assert_rows(joined, rows.join(table, "key", how))
     assert largest_task(joined) < ROWS / 3
+
+
+def test_runs_with_very_many_clusters_are_matched(spark, plain_shuffles):
+    size = 700
+    history = spark.range(2 * size, numPartitions=8).selectExpr(
+        f"if(id < {size}, 'first', 'second') AS run_id",
+        "'mart' AS source_table",
+        "timestamp_seconds(0) AS created_at",
+        f"int(id % {size}) AS cluster_id",
+        "1L AS cluster_count",
+        f"double(if(id < {size}, id, {2 * size - 1} - id + 0.25)) AS avg_x",
+    )
+    matches = match_clusters(history, DatasetSpec(("name",), ("x",), {"x": (0, 1)}))
+    assert_rows(matches, [("second", i, "first", size - 1 - i, 0.25, 0) for i in range(size)])
