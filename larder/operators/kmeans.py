@@ -67,7 +67,14 @@ def fit_centres(rows: DataFrame, scaler: Scaler, settings: KMeansSettings) -> Se
     vectors = scaler.transform(rows).select(
         array_to_vector(F.expr(array(map(quoted, scaler.columns)))).alias("features")
     )
-    search = KMeans(k=settings.k, seed=settings.random_state, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    # The block solver, which MLlib would pick, fails when seeding finds fewer than k centres.
+    search = KMeans(
+        k=settings.k,
+        seed=settings.random_state,
+        maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
+        solver="row",
+    )
     return SegmentModel.of(scaler, search.fit(vectors).clusterCenters())
 
 

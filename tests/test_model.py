@@ -6,8 +6,14 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 
 from larder.errors import TrainingDataError
-from larder.operators.comparison import Score, adjusted_rand_index, best_by_silhouette, score_models
-from larder.operators.kmeans import describe_clusters, refine_model
+from larder.operators.comparison import (
+    Score,
+    adjusted_rand_index,
+    best_by_silhouette,
+    fit_each_k,
+    score_models,
+)
+from larder.operators.kmeans import KMeansSettings, describe_clusters, fit_models, refine_model
 from larder.operators.model import Scaler, SegmentModel, fit_scaler
 from larder.operators.sampling import sample_rows
 from larder.operators.segments import outliers
@@ -86,6 +92,13 @@ def test_scaling_and_silhouette_agree_with_mllib(spark):
     assert mean_silhouette(rows, model, describe_clusters(rows, model)) == pytest.approx(expected)
 
 
+def test_fewer_different_points_than_k_give_one_cluster_each(spark):
+    rows = line(spark, *[1, 2, 7] * 4)
+    fits = fit_models(rows, ["x"], [KMeansSettings(k=5)]) + fit_each_k(rows, ["x"], [5], 42)
+    for model in fits:
+        assert sorted(cluster.means[0] for cluster in describe_clusters(rows, model)) == [1, 2, 7]
+
+
 def test_refining_keeps_ids_and_leaves_unused_centres_alone(spark):
     model, iterations = refine_model(line(spark, 0, 2, 10, 12), on_a_line(9, 999, 3))
     assert (model, iterations) == (on_a_line(11, 999, 1), 2)
