@@ -23,6 +23,7 @@ STOP_WORDS = tuple(
     de la que el en y a los del se las por un para con no una su al es
     """.split()
 )
+_BULLETS = ("- ", "* ", "• ")
 
 
 @dataclass(frozen=True)
@@ -104,8 +105,11 @@ def apply_quality_rules(
 def _counts(
     text: Column, words: Column, lines: Column, stop_words: Sequence[str]
 ) -> dict[str, Column]:
-    def matching(items: Column, pattern: str) -> Column:
-        return F.size(F.filter(items, lambda item: item.rlike(pattern)))
+    def count(items: Column, holds: Callable[[Column], Column]) -> Column:
+        return F.size(F.filter(items, holds))
+
+    def is_cut_off(line: Column) -> Column:
+        return F.rtrim(line).endswith("...") | F.rtrim(line).endswith("…")
 
     spellings = sorted({form for word in stop_words for form in (word, word.capitalize())})
     return {
@@ -113,37 +117,52 @@ def _counts(
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeated_words(words),
-        "n_letter_words": matching(words, r"\p{L}"),
-        "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
+        "n_repeat_words": F.when(F.size(words) > REPEAT_WINDOW, _repeated_words(words)).otherwise(0),
+        "n_letter_words": count(words, lambda word: word.rlike(r"\p{L}")),
+        "n_stop_words": count(words, lambda word: word.isin(spellings)),
         "n_lines": F.size(lines),
-        "n_bullet_lines": matching(lines, r"^\s*[-*•]\s"),
-        "n_cut_off_lines": matching(lines, r"(\.\.\.|…)\s*+$"),
+        "n_bullet_lines": count(lines, lambda line: F.ltrim(line).substr(1, 2).isin(*_BULLETS)),
+        "n_cut_off_lines": count(lines, is_cut_off),
     }
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the windows, so that equal ones are neighbours; distinct hashes spare most texts that."""
-    n_windows = F.size(words) - (REPEAT_WINDOW - 1)
-    windows = F.arrays_zip(*[F.slice(words, at + 1, n_windows) for at in range(REPEAT_WINDOW)])
+    """Sorting makes equal windows neighbours: first by a cheap hash, then the suspects by text."""
+    keys = F.transform(_window_hashes(words), lambda hashed, at: F.shiftleft(hashed, 32) + at)
+    suspects = _with_twins(keys, lambda key: F.shiftright(key, 32))
+
+    def spelt_out(key: Column) -> Column:
+        at = key.bitwiseAND(2**32 - 1).cast("int")
+        window = F.concat_ws(" ", *[F.get(words, at + step) for step in range(REPEAT_WINDOW)])
+        return F.struct(window.alias("window"), at.alias("at"))
+
+    repeats = _with_twins(F.transform(suspects, spelt_out), lambda suspect: suspect["window"])
+    return _let(F.sort_array(repeats["at"]), _covered_words)
+
+
+def _window_hashes(words: Column, width: int = REPEAT_WINDOW) -> Column:
+    if width == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    half = width // 2
+
+    def paired(halves: Column) -> Column:
+        first, second = (F.slice(halves, start, F.size(halves) - half) for start in (1, half + 1))
+        return F.zip_with(first, second, lambda a, b: F.shiftleft(a, half).bitwiseXOR(b))
+
+    return _let(_window_hashes(words, half), paired)
 
-    def among(hashes: Column) -> Column:
-        entries = F.arrays_zip(
-            hashes.alias("hash"), windows.alias("words"), F.sequence(F.lit(1), n_windows).alias("at")
-        )
-        covered = _let(_let(F.sort_array(entries), _starts_of_repeats), _covered_words)
-        return F.when(F.size(F.array_distinct(hashes)) < n_windows, covered).otherwise(0)
 
-    hashed = F.transform(windows, lambda window: F.xxhash64(window))
-    return F.when(n_windows > 1, _let(hashed, among)).otherwise(0)
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key with another; the key must lead their sort order."""
 
+    def among(ordered: Column) -> Column:
+        def has_twin(item: Column, place: Column) -> Column:
+            before, after = (key(F.get(ordered, place + step)) for step in (-1, 1))
+            return (key(item) == before) | (key(item) == after)
 
-def _starts_of_repeats(ordered: Column) -> Column:
-    def has_twin(entry: Column, place: Column) -> Column:
-        before, after = (F.get(ordered, place + step)["words"] for step in (-1, 1))
-        return (entry["words"] == before) | (entry["words"] == after)
+        return F.filter(ordered, has_twin)
 
-    return F.sort_array(F.filter(ordered, has_twin)["at"])
+    return _let(F.sort_array(items), among)
 
 
 def _covered_words(starts: Column) -> Column:

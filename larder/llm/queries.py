@@ -11,16 +11,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.bpe import encode_and_decode, encode_texts
+from larder.llm.chat_threads import format_chat_threads
+from larder.llm.context_mixing import fit_context_mixing, score_by_context_mixing
 from larder.llm.language_id import fit_language_models, identify_languages
+from larder.llm.near_dedup import find_near_duplicates
 from larder.llm.packing import cut_into_pieces, pack_pieces
 from larder.llm.quality_classifier import classify_quality, fit_quality_classifier
 from larder.llm.quality_rules import apply_quality_rules
 from larder.llm.substring_dedup import remove_repeated_passages
 from larder.llm.text import WORD, ids_and_texts
+from larder.llm.unigrams import score_by_unigrams
+from larder.llm.vector_search import nearest_neighbours
 from larder.llm.vocabulary import Vocabulary
 from larder.sources.tables import read_table
 
 
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by context mixing and by word frequencies.
+
+    Both models learn from nine folds in ten.
+    """
+    texts, held_out = _texts(spark, data_dir), _in_fold(0, of=10)
+    mixed = score_by_context_mixing(texts, fit_context_mixing(texts.where(~held_out)))
+    baseline = score_by_unigrams(texts, texts.where(~held_out))
+    # One row per id and a null-safe join keep each input row exactly once.
+    scores = mixed.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "scored_id")
+    return baseline.join(scores, F.expr("doc_id <=> scored_id")).select(
+        "doc_id", held_out, *baseline.columns[1:], *mixed.columns[1:]
+    )
+
+
 def judge_by_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts of words, symbols, lines and repeats, and whether it is kept."""
     return apply_quality_rules(_texts(spark, data_dir)).drop("text")
@@ -64,6 +84,22 @@ def deduplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others found to have the largest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings.where("vec_id % 20 = 0"), embeddings, k=20)
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by 80% similarity of their word pairs."""
+    return find_near_duplicates(_texts(spark, data_dir), shingle_words=2)
+
+
+def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as threads of replies without quotations, rendered as chats."""
+    return format_chat_threads(read_table(spark, data_dir, "conversations"))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids_and_texts(read_table(spark, data_dir, "documents"))
 
