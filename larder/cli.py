@@ -1,4 +1,4 @@
-"""The command line for the batch jobs. Spark's own settings come from Spark's own configuration."""
+"""The command line for the jobs. Spark's own settings come from Spark's own configuration."""
 
 from __future__ import annotations
 
@@ -13,18 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.jobs.cluster import cluster_table
 from larder.jobs.load import load_files
 from larder.jobs.merge import merge_edits
-from larder.jobs.models import choose_k, store_assignments
+from larder.jobs.models import choose_k, export_models, store_assignments
 from larder.jobs.refresh import refresh_mart
-from larder.jobs.run import Run
+from larder.jobs.run import Run, require_different
 from larder.jobs.sequence import Warehouse, run_sequence
 from larder.jobs.usage import report_collected_usage, report_usage
 from larder.operators import history
+from larder.operators.edits import version_history
 from larder.operators.kmeans import KMeansSettings
+from larder.operators.usage import READING_SCHEMA
 from larder.sources import names
 from larder.sources.delimited import TAB
 from larder.sources.jdbc import Database, JdbcTable
-from larder.sources.tables import ParquetTable, Table
+from larder.sources.tables import ParquetTable, Table, stream_parquet
 from larder.spec import NUTRITION, DatasetSpec
+from larder.streaming.usage import monitor_and_report
 
 # Not a flag, because command lines show up in process lists and job logs.
 PASSWORD_VARIABLE = "LARDER_JDBC_PASSWORD"
@@ -38,9 +41,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"larder {args.command}").getOrCreate()
     if args.jdbc_url:
         password = os.environ.get(PASSWORD_VARIABLE)
-        options = dict(option.split("=", 1) for option in args.jdbc_option)
+        options = dict(args.jdbc_option)
         database = Database(args.jdbc_url, args.jdbc_user, password, args.connections, options)
-        table = partial(JdbcTable, spark, database, split_column=args.split_column)
+        table = partial(_in_database, spark, database, args)
     else:
         table = partial(ParquetTable, spark, args.folder)
     try:
@@ -49,6 +52,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         raise SystemExit(f"larder {args.command}: {refusal}") from refusal
 
 
+def _in_database(spark: SparkSession, database: Database, args: Namespace, name: str) -> Table:
+    split_column = dict(args.split_column).get(name)
+    return JdbcTable(spark, database, name, split_column, dict(args.stored_name))
+
+
 def _load(args: Namespace, table: OpenTable) -> None:
     """Load delimited files into the source table."""
     target = table(args.target_table)
@@ -68,6 +76,13 @@ def _merge(args: Namespace, table: OpenTable) -> None:
     merge_edits(table(args.edits_table), table(args.mart_table), spec=args.spec)
 
 
+def _history(args: Namespace, table: OpenTable) -> None:
+    """Store every version of the mart's items, given its edits, with the time that it held."""
+    mart, edits, target = map(table, (args.mart_table, args.edits_table, args.target_table))
+    require_different(mart, edits, target)
+    target.replace(version_history(mart.read(), edits.read(), args.spec))
+
+
 def _cluster(args: Namespace, table: OpenTable) -> None:
     """Segment the mart and add the run to the cluster history."""
     published = cluster_table(
@@ -95,6 +110,12 @@ def _assign(args: Namespace, table: OpenTable) -> None:
     store_assignments(mart, args.model, assignments, args.spec.text_columns)
 
 
+def _export(args: Namespace, table: OpenTable) -> None:
+    """Publish every saved model in MLlib's form, and try it on the mart."""
+    registry, mart = table(args.models_table), table(args.mart_table)
+    _show(export_models(registry, mart, args.target, spec=args.spec))
+
+
 def _run(args: Namespace, table: OpenTable) -> None:
     """Load, refresh and cluster. Give the same run id again to restart."""
     run = Run.start(args.run_id)
@@ -131,10 +152,23 @@ def _usage(args: Namespace, table: OpenTable) -> None:
     _show(report.read().orderBy("app"))
 
 
+def _monitor(args: Namespace, table: OpenTable) -> None:
+    """Turn newly arrived readings into sample files, and store each app's utilisation."""
+    report = table(args.report_table)
+    readings = stream_parquet(report.spark, args.inbox, READING_SCHEMA)
+    report.replace(monitor_and_report(readings, args.samples, args.state_dir))
+    _show(report.read().orderBy("app"))
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(100, truncate=False)
 
 
+def _pair(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _read_spec(path: str) -> DatasetSpec:
     return DatasetSpec.from_toml(Path(path).read_text(encoding="utf-8"))
 
@@ -145,11 +179,15 @@ def _parser() -> ArgumentParser:
     place.add_argument("--folder", help="keep the tables as Parquet in this folder")
     place.add_argument("--jdbc-url", help=f"keep them in a database; see ${PASSWORD_VARIABLE}")
     storage.add_argument("--jdbc-user", help="the database account")
-    storage.add_argument("--jdbc-option", action="append", default=[], help="KEY=VALUE for Spark")
     storage.add_argument(
         "--connections", type=int, default=Database.connections, help="the most opened at once"
     )
-    storage.add_argument("--split-column", help="extra column by which database reads are split")
+    for flag, meaning in (
+        ("--jdbc-option", "KEY=VALUE for Spark's JDBC source"),
+        ("--split-column", "TABLE=COLUMN by which its reads are split; default: first numeric one"),
+        ("--stored-name", "COLUMN=NAME in the database, such as random_state=seed"),
+    ):
+        storage.add_argument(flag, type=_pair, action="append", default=[], help=meaning)
     storage.add_argument("--spec", type=_read_spec, default=NUTRITION, help="TOML dataset spec")
 
     files = ArgumentParser(add_help=False)
@@ -192,6 +230,7 @@ def _parser() -> ArgumentParser:
         quarantine=None,
     )
     command("merge", _merge, edits=names.EDITS, mart=names.MART)
+    command("history", _history, edits=names.EDITS, mart=names.MART, target=names.PRODUCT_HISTORY)
     cluster = command(
         "cluster", _cluster, recorded, training, source=names.MART, results=names.CLUSTER_HISTORY
     )
@@ -201,8 +240,14 @@ def _parser() -> ArgumentParser:
     choose.add_argument("--k", type=int, nargs="+", default=range(2, 11), help="default: 2 to 10")
     assign = command("assign", _assign, mart=names.MART, target=names.ASSIGNMENTS)
     assign.add_argument("model", help="path of a saved model")
+    export = command("export", _export, models=names.MODELS, mart=names.MART)
+    export.add_argument("target", help="folder for the exported models")
     command("run", _run, files, recorded, training)
     command("status", _status)
     usage = command("usage", _usage, readings=None, report=names.APP_USAGE)
     usage.add_argument("samples", help="folder of sample files; new samples are added to it")
+    monitor = command("monitor", _monitor, report=names.APP_USAGE)
+    monitor.add_argument("inbox", help="folder in which Parquet files of readings arrive")
+    monitor.add_argument("samples", help="folder of sample files; new samples are added to it")
+    monitor.add_argument("--state-dir", required=True, help="folder from which the monitor resumes")
     return parser

@@ -11,3 +11,7 @@ class RepeatedRunError(ValueError):
 
 class TrainingDataError(ValueError):
     """The training rows are too few, too alike or incomplete."""
+
+
+class OvertakenRunError(ValueError):
+    """A stopped run cannot go on, because its mart has been changed since."""

@@ -7,22 +7,21 @@ from pyspark.sql import functions as F
 
 from larder.functions.sql_text import quoted
 
-# A cast alone would also take Java literals, and read a quantity such as "1d" or "2f" as a number.
-_NUMBER = r"^ *[+-]?((\d++{point}?\d*+|{point}\d++)([eE][+-]?\d++)?|(?i:nan|inf|infinity)) *\z"
+_NUMBER = r"^ *[+-]?((\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?|(?i:nan|inf|infinity)) *\z"
 
 
 def number(column: str) -> Column:
-    """The text as a double, with a dot as the decimal mark."""
-    text, shape = quoted(column), _NUMBER.format(point=r"\.")
-    return F.expr(f"CASE WHEN {text} RLIKE r'{shape}' THEN try_cast({text} AS DOUBLE) END")
+    """The text as a double, if it is a plain decimal with a dot, NaN or an infinity."""
+    text = quoted(column)
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_NUMBER}' THEN try_cast({text} AS DOUBLE) END")
 
 
 def decimal_comma_number(column: str) -> Column:
-    """The text as a double, with a dot or a comma as the decimal mark: "1,234" is 1.234."""
-    text, shape = quoted(column), _NUMBER.format(point="[.,]")
-    return F.expr(
-        f"CASE WHEN {text} RLIKE r'{shape}' THEN try_cast(replace({text}, ',', '.') AS DOUBLE) END"
-    )
+    """An export's field as a double, with a dot or a comma as the decimal mark: "1,234" is 1.234.
+
+    Java's spellings count too, such as "2f" and "0x1p3", as do outer spaces and control characters.
+    """
+    return F.expr(f"try_cast(replace({quoted(column)}, ',', '.') AS DOUBLE)")
 
 
 def all_finite(*columns: str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from larder.functions.sql_text import quoted
 
 MINUTE = 60
+HOUR = 3_600
 DAY = 86_400
 
 

@@ -3,24 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import partial
+from itertools import batched
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from larder.jobs.run import Run, require_different
 from larder.operators.columns import require_columns
-from larder.operators.comparison import (
-    best_by_silhouette,
-    compare_with_first,
-    fit_each_k,
-    score_models,
-)
+from larder.operators.comparison import best_by_silhouette, compare_with_first, score_models
 from larder.operators.kmeans import KMeansSettings, describe_clusters, fit_models, refine_model
 from larder.operators.mart import training_rows
-from larder.sources.models import load_model, newest_model, register_model, save_model
+from larder.operators.model import SegmentModel
+from larder.sources.mllib import VECTOR_COLUMNS, export_model, from_pipeline
+from larder.sources.models import (
+    load_model,
+    models_in_parts,
+    newest_model,
+    register_model,
+    save_model,
+)
 from larder.sources.tables import Table
 from larder.spec import NUTRITION, DatasetSpec
-from larder.workspace import cached, on_all_cores, small_frame
+from larder.workspace import cached, side_by_side, small_frame
 
+_MODELS_PER_PASS = 16
 _FIT_SCHEMA = "rows_for_training BIGINT, centres ARRAY<ARRAY<DOUBLE>>, cost DOUBLE"
 
 
@@ -30,16 +38,21 @@ def choose_k(
     ks: Iterable[int],
     *,
     random_state: int = KMeansSettings.random_state,
+    starts: int = 3,
     spec: DatasetSpec = NUTRITION,
 ) -> DataFrame:
     """Fit and score a model for each k, and save the one with the highest silhouette.
 
-    Returns one row per k. The smallest k wins a tie; if all rows are alike, none is chosen.
+    Each k gets the cheapest of several ``starts``, all seeded from all rows, so that it does not lose
+    by a poor local optimum. Returns one row per k. The smallest k wins a tie; if all rows are alike,
+    none is chosen.
     """
     ks = sorted(set(ks))
     with cached(_points(mart, spec)) as points:
-        models = fit_each_k(points, spec.features, ks, random_state)
-        scores = score_models(points, models)
+        candidates = [KMeansSettings(k, random_state + n) for k in ks for n in range(starts)]
+        fitted = fit_models(points, spec.features, candidates)
+        by_k = batched(zip(fitted, score_models(points, fitted)), starts)
+    models, scores = zip(*[min(fits, key=lambda fit: fit[1].cost) for fits in by_k])
     best = best_by_silhouette(scores)
     if best is not None:
         save_model(mart.spark, models[best], model_path)
@@ -100,5 +113,43 @@ def store_assignments(
     assignments.replace(model.assign(rows).select(*columns, "cluster_id"))
 
 
+def export_models(
+    registry: Table, mart: Table, folder: str, *, spec: DatasetSpec = NUTRITION
+) -> DataFrame:
+    """Publish each model as ``<folder>/model-<id>`` in MLlib's form, and try the copies on ``mart``.
+
+    Returns each loaded centre in original units, with the number of rows that MLlib assigns to it.
+    """
+    spark, rows = mart.spark, []
+
+    def export_and_load(model_id: int, model: SegmentModel) -> PipelineModel:
+        export_model(spark, model, f"{folder}/model-{model_id}")
+        return PipelineModel.load(f"{folder}/model-{model_id}")
+
+    for models in models_in_parts(registry.read(), spec.features, _MODELS_PER_PASS):
+        loaded = side_by_side(spark, [partial(export_and_load, *each) for each in models.items()])
+        sizes = _cluster_sizes(_points(mart, spec), loaded)
+        for place, (model_id, model) in enumerate(zip(models, map(from_pipeline, loaded))):
+            rows += [
+                (model_id, cluster, *model.scaler.unscale(centre), sizes.get((place, cluster), 0))
+                for cluster, centre in enumerate(model.centres)
+            ]
+    centres = ", ".join(f"centre_{feature} DOUBLE" for feature in spec.features)
+    schema = f"model_id BIGINT, cluster_id INT, {centres}, cluster_count BIGINT"
+    return small_frame(spark, rows, schema)
+
+
+def _cluster_sizes(
+    points: DataFrame, pipelines: Sequence[PipelineModel]
+) -> dict[tuple[int, int], int]:
+    """The rows per pipeline and cluster, from one pass."""
+    labels = [f"_cluster{place}" for place in range(len(pipelines))]
+    for label, pipeline in zip(labels, pipelines):
+        assigned = pipeline.transform(points).drop(*VECTOR_COLUMNS)
+        points = assigned.withColumnRenamed("cluster_id", label)
+    counts = points.select(F.posexplode(F.array(*labels))).groupBy("pos", "col").count()
+    return {(place, cluster): count for place, cluster, count in counts.collect()}
+
+
 def _points(mart: Table, spec: DatasetSpec) -> DataFrame:
-    return on_all_cores(training_rows(mart.read(), spec, mart.name).select(*spec.features))
+    return training_rows(mart.read(), spec, mart.name).select(*spec.features)

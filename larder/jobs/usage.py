@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from larder.operators import usage
+from larder.sources import filesystem
 from larder.sources.sample_files import append_sample_files, read_sample_files, salvage_sample_files
 
 
 def report_usage(readings: DataFrame, samples_path: str) -> DataFrame:
-    """Add the samples of ``readings`` to a folder, and summarise all that the folder then holds."""
-    append_sample_files(usage.samples(readings), samples_path)
-    return usage.app_summary(usage.polls(read_sample_files(readings.sparkSession, samples_path)))
+    """Add the samples of ``readings`` to a folder, and summarise all that the folder then holds.
+
+    The samples are written hidden, and appear as a subfolder that is named after their checksum.
+    So a run that is repeated on the same readings adds nothing.
+    """
+    spark, written = readings.sparkSession, Observation()
+    checksum = F.expr("hex(nvl(bit_xor(xxhash64(reading_id, app, pod, polled_at)), 0)) AS checksum")
+    draft = f"{samples_path}/_draft-{uuid.uuid4().hex}"
+    append_sample_files(usage.samples(readings).observe(written, checksum), draft)
+    published = f"{samples_path}/samples-{written.get['checksum']}"
+    if not filesystem.exists(spark, published):
+        filesystem.move(spark, draft, published)
+    return usage.app_summary(usage.polls(read_sample_files(spark, samples_path)))
 
 
 def report_collected_usage(spark: SparkSession, samples_path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Fitting and judging several models on the same rows. Each pass serves all the models."""
+"""Judging several models on the same rows. Each pass serves all the models."""
 
 from __future__ import annotations
 
@@ -8,44 +8,11 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from larder.errors import TrainingDataError
-from larder.operators.blocks import as_matrix, squared_distances, sum_over_blocks
-from larder.operators.kmeans import LEAST_SAVING, MAX_ITERATIONS, KMeansSettings
-from larder.operators.model import Scaler, SegmentModel, fit_scaler
-from larder.operators.sampling import spot_check
+from larder.operators.blocks import squared_distances, sum_over_blocks
+from larder.operators.model import SegmentModel
 from larder.operators.silhouette import block_silhouettes
-from larder.operators.task_kmeans import best_clusters
-
-_SEEDING_ROWS = 4000
-_SEEDING_RESTARTS = 6
-
-
-def fit_each_k(
-    rows: DataFrame, features: Sequence[str], ks: Sequence[int], random_state: int
-) -> list[SegmentModel]:
-    """One k-means model per k, by Lloyd's iterations over all rows.
-
-    Separate MLlib fits would each make their own passes, and from a single start each: a k could
-    then lose only by ending in a poor local optimum. Here every k begins at the best of several
-    starts on a small draw.
-    """
-    points = rows.select(*features)
-    scaler, count = fit_scaler(points, features)
-    if not count:
-        raise TrainingDataError("There are no rows to train on")
-    models = _starting_models(points, scaler, ks, random_state)
-    improving = list(models)
-    for _ in range(MAX_ITERATIONS):
-        found = dict(zip(improving, _moments(points, [models[k] for k in improving])))
-        models |= {k: SegmentModel.of(scaler, moments.centroids) for k, moments in found.items()}
-        improving = [k for k, moments in found.items() if moments.saving > LEAST_SAVING]
-        if not improving:
-            break
-    return [models[k] for k in ks]
 
 
 @dataclass(frozen=True)
@@ -158,11 +125,6 @@ class _Moments:
     def used(self) -> int:
         return int(np.count_nonzero(self.counts))
 
-    @property
-    def saving(self) -> float:
-        """The share of the cost that moving the centres to the centroids saves."""
-        return 1 - self.counts @ self.spreads / self.cost if self.cost else 0.0
-
 
 def _moments(points: DataFrame, models: Sequence[SegmentModel]) -> list[_Moments]:
     most = max(len(model.centres) for model in models)
@@ -185,27 +147,6 @@ def _moments(points: DataFrame, models: Sequence[SegmentModel]) -> list[_Moments
     return found
 
 
-def _starting_models(
-    points: DataFrame, scaler: Scaler, ks: Sequence[int], random_state: int
-) -> dict[int, SegmentModel]:
-    settings = {k: KMeansSettings(k, random_state) for k in ks}
-
-    def seed(table: pa.Table) -> pa.Table:
-        k = table["_k"][0].as_py()
-        drawn = scaler.scale(as_matrix([table[feature] for feature in scaler.features]))
-        clusters = best_clusters(drawn, settings[k], _SEEDING_RESTARTS)
-        return pa.table({"k": [k], "centres": [[drawn[own].mean(axis=0) for own in clusters]]})
-
-    starts = (
-        spot_check(points, _SEEDING_ROWS, random_state)
-        .withColumn("_k", F.explode(F.lit(list(settings))))
-        .repartition(len(settings), "_k")
-        .groupBy("_k")
-        .applyInArrow(seed, "k BIGINT, centres ARRAY<ARRAY<DOUBLE>>")
-    )
-    return {k: SegmentModel.of(scaler, centres) for k, centres in starts.collect()}
-
-
 def _assign(model: SegmentModel, block: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The scaled block, each row's nearest centre, and its squared distance to that centre."""
     scaled = model.scaler.scale(block)

@@ -6,6 +6,8 @@ or twice: for each key only the one made last counts.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from larder.functions.text import has_text
 from larder.functions.validity import is_valid
 from larder.operators.lookup import lookup_join
 from larder.operators.mart import conform, stamp_lineage
+from larder.operators.sliced_window import later, sliced_window
 from larder.spec import DatasetSpec
+from larder.workspace import checkpointed
 
 _EDIT_COLUMNS = ("edited_at", "edit_id", "is_deleted")
 
@@ -24,14 +28,7 @@ def winning_edits(edits: DataFrame, spec: DatasetSpec) -> DataFrame:
     This is an aggregation, so a much-edited key is reduced before the shuffle, and on a stream
     Spark's state store remembers the winners, deletes included.
     """
-    edit = F.struct(*_EDIT_COLUMNS, *spec.labels, *spec.features)
-    return (
-        conform(edits, spec, "edits", keep=_EDIT_COLUMNS)
-        .where(has_text(spec.key))
-        .groupBy(spec.key)
-        .agg(F.max(edit).alias("_edit"))
-        .select(spec.key, "_edit.*")
-    )
+    return _last_edits(edits, spec, [spec.key])
 
 
 def apply_edits(
@@ -45,3 +42,36 @@ def apply_edits(
     accepted = winners.where(~F.col("is_deleted") & is_valid(spec))
     added = stamp_lineage(accepted, source_table, F.col("edited_at"))
     return untouched.select(mart.columns).union(added.select(mart.columns))
+
+
+def version_history(mart: DataFrame, edits: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Every version of every item, from ``valid_from`` until before ``valid_to`` (null while open).
+
+    The mart's rows come first, whatever their time. Each edit ends its key's open versions, and
+    starts one if it is valid and no delete. Of a key's edits at one time, the greatest id counts.
+    """
+    changes = checkpointed(_last_edits(edits, spec, [spec.key, "edited_at"]))
+    first_changes = changes.groupBy(spec.key).agg(F.min("edited_at").alias("valid_to"))
+    starts = mart.select(*spec.columns, F.col("refreshed_at").alias("valid_from"))
+    originals = lookup_join(starts, first_changes, [spec.key], "left")
+    next_change = later(F.min, F.col("edited_at"))
+    edited = sliced_window(changes, [spec.key], ["edited_at"], valid_to=next_change)
+    accepted = edited.where(~F.col("is_deleted") & is_valid(spec))
+    return originals.union(accepted.select(*spec.columns, "edited_at", "valid_to"))
+
+
+def versions_at(history: DataFrame, time: datetime) -> DataFrame:
+    """The mart as it was at ``time``, from its :func:`version_history`."""
+    has_ended = F.coalesce(F.col("valid_to") <= time, F.lit(False))
+    return history.where((F.col("valid_from") <= time) & ~has_ended).drop("valid_from", "valid_to")
+
+
+def _last_edits(edits: DataFrame, spec: DatasetSpec, per: list[str]) -> DataFrame:
+    edit = F.struct(*_EDIT_COLUMNS, *spec.labels, *spec.features)
+    return (
+        conform(edits, spec, "edits", keep=_EDIT_COLUMNS)
+        .where(has_text(spec.key))
+        .groupBy(per)
+        .agg(F.max(edit).alias("_edit"))
+        .select(spec.key, "_edit.*")
+    )

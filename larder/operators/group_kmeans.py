@@ -2,28 +2,30 @@
 
 There are far too many groups to give each a Spark job, and a few are far too large for a task.
 So ordinary groups are fitted inside one task each, and the large ones are fitted together by
-Lloyd's iterations written as a join and an aggregation.
+joins and aggregations. Both draw the same starting centres from all of a group's rows and stop by
+the same rule, so they find the same clusters.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.sql_text import array, quoted
+from larder.functions.sql_text import array, hash_of, quoted
 from larder.functions.text import has_text
 from larder.operators.blocks import as_matrix
-from larder.operators.kmeans import LEAST_SAVING, MAX_ITERATIONS, TOLERANCE, KMeansSettings
+from larder.operators.kmeans import MAX_ITERATIONS, TOLERANCE, KMeansSettings
 from larder.operators.lookup import HotKeys, JoinKind, broadcast_if_small
 from larder.operators.model import Scaler, fit_scaler
-from larder.operators.task_kmeans import best_clusters
+from larder.operators.task_kmeans import best_labels
 from larder.workspace import cached, checkpointed
 
 _RESTARTS = 3
-_SEEDING_ROWS = 2000
 
 GroupJoin = Callable[[DataFrame, DataFrame, JoinKind], DataFrame]
 
@@ -49,16 +51,16 @@ def cluster_groups(
     if large_groups.isEmpty():
         profiles = _fit_in_tasks(members, scaler, settings, min_rows)
     else:
-        join = _join_to_groups(members, large_groups, settings.k * len(features))
+        join = _join_to_groups(members, large_groups, _RESTARTS * settings.k * len(features))
         ordinary = join(members, large_groups, "left_anti")
         eligible = large_groups.where(f"group_rows >= {min_rows}")
-        with cached(join(members, eligible, "inner")) as large:
-            profiles = _fit_across_tasks(large, join, scaler, settings)
+        profiles = _fit_across_tasks(join(members, eligible, "inner"), join, scaler, settings)
         profiles = profiles.unionByName(_fit_in_tasks(ordinary, scaler, settings, min_rows))
 
-    means = [f"means[{axis}] AS {quoted(f'avg_{name}')}" for axis, name in enumerate(features)]
-    return profiles.selectExpr("_group", "group_rows", "inline(clusters)").selectExpr(
-        f"_group AS {quoted(group)}", "cluster_id", "group_rows", "cluster_count", *means
+    means = [f"own.means[{axis}] AS {quoted(f'avg_{name}')}" for axis, name in enumerate(features)]
+    numbered = "posexplode(sort_array(clusters)) AS (cluster_id, own)"
+    return profiles.selectExpr("_group", "group_rows", numbered).selectExpr(
+        f"_group AS {quoted(group)}", "cluster_id", "group_rows", "own.cluster_count", *means
     )
 
 
@@ -69,76 +71,111 @@ def _join_to_groups(members: DataFrame, groups: DataFrame, numbers_per_group: in
     return lambda rows, table, how: hot.join(rows, broadcast_if_small(table, size), how)
 
 
+def _draw(scaler: Scaler, settings: KMeansSettings, run: int | str, centre: int) -> str:
+    """An exponential random number that depends only on the point, the run and the centre."""
+    hashed = f"xxhash64({hash_of(scaler.features)}, {settings.random_state}L, {run}, {centre})"
+    return f"-ln((shiftrightunsigned({hashed}, 11) + 1) / {2**53}D)"
+
+
 def _fit_in_tasks(
     members: DataFrame, scaler: Scaler, settings: KMeansSettings, min_rows: int
 ) -> DataFrame:
     """One row per group of at least ``min_rows``, with its non-empty ``clusters``."""
-    cluster_type = pa.struct(
-        {
-            "cluster_id": pa.int32(),
-            "cluster_count": pa.int64(),
-            "means": pa.list_(pa.float64()),
-            "centre": pa.list_(pa.float64()),
-        }
-    )
+    cluster_type = pa.struct({"means": pa.list_(pa.float64()), "cluster_count": pa.int64()})
 
     def fit(table: pa.Table) -> pa.Table:
-        values = as_matrix([table[feature] for feature in scaler.features])
-        points = scaler.scale(values)
+        every_row = as_matrix([table[feature] for feature in scaler.features])
+        values, first, copies = np.unique(every_row, axis=0, return_index=True, return_counts=True)
+        draws = table["draws"].take(first).combine_chunks().flatten().to_numpy()
+        by_run = draws.reshape(-1, _RESTARTS, settings.k).transpose(1, 2, 0)
+        labels = best_labels(scaler.scale(values), copies, by_run)
         clusters = [
-            (cluster_id, len(own), values[own].mean(axis=0), points[own].mean(axis=0))
-            for cluster_id, own in enumerate(best_clusters(points, settings, _RESTARTS))
+            {"means": weights @ values / weights.sum(), "cluster_count": weights.sum()}
+            for weights in copies * (labels == np.unique(labels)[:, None])
         ]
         header = table.select(["_group", "group_rows"]).slice(0, 1)
         return header.append_column("clusters", pa.array([clusters], pa.list_(cluster_type)))
 
+    draws = array(_draw(scaler, settings, *place) for place in np.ndindex(_RESTARTS, settings.k))
     counted = members.withColumn("group_rows", F.expr("count(*) OVER (PARTITION BY _group)"))
-    groups = counted.where(f"group_rows >= {min_rows}").groupBy("_group")
-    return groups.applyInArrow(
+    groups = counted.where(f"group_rows >= {min_rows}").withColumn("draws", F.expr(draws))
+    return groups.groupBy("_group").applyInArrow(
         fit,
-        """_group STRING, group_rows BIGINT, clusters ARRAY<STRUCT<
-           cluster_id INT, cluster_count BIGINT, means ARRAY<DOUBLE>, centre ARRAY<DOUBLE>>>""",
+        """_group STRING, group_rows BIGINT,
+           clusters ARRAY<STRUCT<means ARRAY<DOUBLE>, cluster_count BIGINT>>""",
     )
 
 
 def _fit_across_tasks(
     members: DataFrame, join: GroupJoin, scaler: Scaler, settings: KMeansSettings
 ) -> DataFrame:
-    """As :func:`_fit_in_tasks`. A draw from each group only seeds iterations over all its rows."""
-    drawn = members.where(F.rand(settings.random_state) * F.col("group_rows") < _SEEDING_ROWS)
-    fits = checkpointed(_fit_in_tasks(drawn, scaler, settings, min_rows=1))
-    scaled = scaler.transform(members)
-    for _ in range(MAX_ITERATIONS):
-        centres = fits.selectExpr("_group", "clusters.centre AS centres")
-        fits = checkpointed(_lloyd_step(join(scaled, centres, "inner"), scaler, settings.k))
-        if fits.where(f"old_cost - new_cost > {LEAST_SAVING} * old_cost + {TOLERANCE}").isEmpty():
-            break
-    return fits.drop("old_cost", "new_cost")
-
-
-def _lloyd_step(members: DataFrame, scaler: Scaler, k: int) -> DataFrame:
-    """Assign rows to their group's ``centres``; gives the clusters and the cost around both."""
-    scaled = [quoted(column) for column in scaler.columns]
-    squares = array(
-        " + ".join(f"pow({z} - get(centres, {index})[{axis}], 2)" for axis, z in enumerate(scaled))
-        for index in range(k)
+    """As :func:`_fit_in_tasks`. Each pass over the points serves all groups and all their runs."""
+    distinct = members.groupBy(*map(quoted, members.columns)).agg(F.expr("count(*) AS _copies"))
+    with cached(scaler.transform(distinct)) as points:
+        moving, settled = _spread_seeds(points, join, scaler, settings), []
+        for _ in range(MAX_ITERATIONS):
+            centres = moving.select("_group", "run", "centres")
+            fits = checkpointed(_lloyd_step(join(points, centres, "inner"), scaler, settings.k))
+            settled.append(fits.where(f"farthest_move <= {TOLERANCE}"))
+            moving = fits.where(f"farthest_move > {TOLERANCE}")
+            if moving.isEmpty():
+                break
+    runs = reduce(DataFrame.union, settled, moving)
+    return runs.groupBy("_group", "group_rows").agg(F.expr("min_by(clusters, cost) AS clusters"))
+
+
+def _spread_seeds(
+    points: DataFrame, join: GroupJoin, scaler: Scaler, settings: KMeansSettings
+) -> DataFrame:
+    """Each group's and run's starting ``centres``, by k-means++ over all of its points."""
+    point = array(map(quoted, scaler.columns))
+    weighted = points.selectExpr(
+        "*",
+        f"explode({array(range(_RESTARTS))}) AS run",
+        "CAST(array() AS ARRAY<ARRAY<DOUBLE>>) AS centres",
+        "_copies AS _weight",
     )
-    cluster = "struct(cluster_id, cluster_count, means, centre)"
+    for centre in range(settings.k):
+        winner = f"min_by({point}, try_divide({_draw(scaler, settings, 'run', centre)}, _weight))"
+        extended = F.expr(f"array_compact(array_append(first(centres), {winner})) AS centres")
+        seeds = checkpointed(weighted.groupBy("_group", "run").agg(extended))
+        weight = f"_copies * array_min({_squares(scaler, centre + 1)}) AS _weight"
+        weighted = join(points, seeds, "inner").selectExpr("*", weight)
+    return seeds
+
+
+def _lloyd_step(points: DataFrame, scaler: Scaler, k: int) -> DataFrame:
+    """Assign points to each run's ``centres``; gives the clusters, their cost and moved centres."""
+
+    def mean_of(columns: Sequence[str]) -> str:
+        return array(f"sum(_copies * {quoted(name)}) / sum(_copies)" for name in columns)
+
+    move = "sqrt(aggregate(zip_with(old, new, (a, b) -> pow(a - b, 2)), 0D, (sum, x) -> sum + x))"
     return (
-        members.selectExpr("*", f"{squares} AS squares")
-        .selectExpr("*", "int(array_position(squares, array_min(squares)) - 1) AS cluster_id")
-        .groupBy("_group", "group_rows", "cluster_id")
+        points.selectExpr("*", f"{_squares(scaler, k)} AS squares")
+        .selectExpr("*", "int(array_position(squares, array_min(squares)) - 1) AS label")
+        .groupBy("_group", "group_rows", "run", "centres", "label")
         .agg(
-            F.expr("count(*) AS cluster_count"),
-            F.expr(f"{array(f'avg({quoted(name)})' for name in scaler.features)} AS means"),
-            F.expr(f"{array(f'avg({z})' for z in scaled)} AS centre"),
-            F.expr("sum(array_min(squares)) AS old_cost"),
-            F.expr(f"count(*) * ({' + '.join(f'var_pop({z})' for z in scaled)}) AS new_cost"),
+            F.expr("sum(_copies) AS cluster_count"),
+            F.expr(f"{mean_of(scaler.features)} AS means"),
+            F.expr(f"{mean_of(scaler.columns)} AS centroid"),
+            F.expr("sum(_copies * array_min(squares)) AS cost"),
         )
-        .groupBy("_group", "group_rows")
+        .groupBy("_group", "group_rows", "run", F.col("centres").alias("before"))
         .agg(
-            F.expr(f"sort_array(collect_list({cluster})) AS clusters"),
-            F.expr("sum(old_cost) AS old_cost"),
-            F.expr("sum(new_cost) AS new_cost"),
+            F.expr("collect_list(struct(means, cluster_count)) AS clusters"),
+            F.expr("map_from_entries(collect_list(struct(label, centroid))) AS centroids"),
+            F.expr("sum(cost) AS cost"),
         )
+        .withColumn("centres", F.expr("transform(before, (old, at) -> nvl(centroids[at], old))"))
+        .withColumn("farthest_move", F.expr(f"array_max(zip_with(before, centres, (old, new) -> {move}))"))
+    )
+
+
+def _squares(scaler: Scaler, k: int) -> str:
+    """A point's squared distances to the first k ``centres``; null where there is none."""
+    scaled = [quoted(column) for column in scaler.columns]
+    return array(
+        " + ".join(f"pow({z} - get(centres, {index})[{axis}], 2)" for axis, z in enumerate(scaled))
+        for index in range(k)
     )

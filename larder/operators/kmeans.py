@@ -22,9 +22,6 @@ MAX_ITERATIONS = 20
 # A fit has converged when no centre moves farther than this.
 TOLERANCE = 1e-4
 
-# Fits that begin at well-chosen centres stop sooner: once a pass saves less of the cost than this.
-LEAST_SAVING = 1e-4
-
 
 @dataclass(frozen=True)
 class KMeansSettings:

@@ -8,6 +8,8 @@ With a handful of features those are few; with dozens they would be most of the
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -86,25 +88,40 @@ def _search(points: DataFrame, dimensions: int, count: int, cell_points: int) ->
         radii = np.minimum(cell["reach"].to_numpy(), _radii(_matrix(cell), count))
         return cell.select(["id", "point"]).append_column("radius", [radii * (1 + _MARGIN)])
 
-    def match(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        return _nearest_residents(visitors, residents.sort_by("id"), count)
-
     # The work per byte is high, so the shuffles are kept from being merged into a few tasks.
     tasks = shuffle_partitions(points.sparkSession)
     tiling = Tiling.of(points, dimensions, cell_points)
-    residents = checkpointed(tiling.with_cell(points)).repartition(tasks, "cell").groupBy("cell")
-    balls = residents.applyInArrow(bound, "id STRING, point ARRAY<DOUBLE>, radius DOUBLE")
-    visits = tiling.with_touched_cells(checkpointed(balls))
-    visitors = visits.repartition(tasks, "cell").groupBy("cell")
+    residents = tiling.with_cell(points)
+    cells = residents.repartition(tasks, "cell").groupBy("cell")
+    balls = cells.applyInArrow(bound, "id STRING, point ARRAY<DOUBLE>, radius DOUBLE")
     place = "row_number() OVER (PARTITION BY id ORDER BY distance, neighbour) AS place"
     return (
-        visitors.cogroup(residents)
-        .applyInArrow(match, "id STRING, neighbour STRING, distance DOUBLE")
+        tiling.with_touched_cells(balls)
+        .unionByName(residents.drop("reach"), allowMissingColumns=True)
+        .repartition(tasks, "cell")
+        .sortWithinPartitions("cell", F.isnotnull("radius"))
+        .mapInArrow(partial(_match, count), "id STRING, neighbour STRING, distance DOUBLE")
         .selectExpr("id", place, "neighbour", "distance")
         .where(f"place <= {count}")
     )
 
 
+def _match(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold a cell's residents, which have no radius and come first, while its visitors stream by."""
+    cell, held = None, []
+    for batch in batches:
+        cells = batch["cell"].to_numpy()
+        for start, end in pairwise([0, *np.flatnonzero(cells[1:] != cells[:-1]) + 1, len(cells)]):
+            if cells[start] != cell:
+                cell, held = cells[start], []
+            middle = start + batch["radius"][start:end].null_count
+            if start < middle:
+                held.append(batch[start:middle])
+            if held and middle < end:
+                visitors, residents = map(pa.Table.from_batches, ([batch[middle:end]], held))
+                yield from _nearest_residents(visitors, residents.sort_by("id"), count).to_batches()
+
+
 def _radii(points: np.ndarray, count: int) -> np.ndarray:
     """For each point, a distance within which ``count`` of the others lie."""
     radii = np.full(len(points), np.inf)
@@ -117,22 +134,21 @@ def _radii(points: np.ndarray, count: int) -> np.ndarray:
 
 def _nearest_residents(visitors: pa.Table, residents: pa.Table, count: int) -> pa.Table:
     """Up to ``count`` other residents within each visitor's radius; residents are in id order."""
-    matches = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    if len(visitors) and len(residents):
-        outside, inside = _matrix(visitors), _matrix(residents)
-        limits = np.square(visitors["radius"].to_numpy())
-        itself = pc.index_in(visitors["id"], residents["id"]).fill_null(-1).to_numpy()
-        for block, squares, error in _rough_squares(outside, inside):
-            visitor, resident = np.nonzero(squares <= (limits[block] + error)[:, None])
-            visitor += block.start
-            other = resident != itself[visitor]
-            visitor, resident = visitor[other], resident[other]
-            distance = np.linalg.norm(outside[visitor] - inside[resident], axis=1)
-            # The matches are grouped by visitor already, and sorting keeps those groups in place.
-            nearest_first = np.lexsort((resident, distance, visitor))
-            rank = np.arange(len(visitor)) - np.searchsorted(visitor, visitor)
-            best = nearest_first[rank < count]
-            matches.append((visitor[best], resident[best], distance[best]))
+    matches = []
+    outside, inside = _matrix(visitors), _matrix(residents)
+    limits = np.square(visitors["radius"].to_numpy())
+    itself = pc.index_in(visitors["id"], residents["id"]).fill_null(-1).to_numpy()
+    for block, squares, error in _rough_squares(outside, inside):
+        visitor, resident = np.nonzero(squares <= (limits[block] + error)[:, None])
+        visitor += block.start
+        other = resident != itself[visitor]
+        visitor, resident = visitor[other], resident[other]
+        distance = np.linalg.norm(outside[visitor] - inside[resident], axis=1)
+        # The matches are grouped by visitor already, and sorting keeps those groups in place.
+        nearest_first = np.lexsort((resident, distance, visitor))
+        rank = np.arange(len(visitor)) - np.searchsorted(visitor, visitor)
+        best = nearest_first[rank < count]
+        matches.append((visitor[best], resident[best], distance[best]))
     visitor, resident, distance = map(np.concatenate, zip(*matches))
     ids = visitors["id"].take(visitor), residents["id"].take(resident)
     return pa.table([*ids, distance], names=["id", "neighbour", "distance"])

@@ -31,15 +31,22 @@ TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssZ"
 _TIME_SHAPE = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d[+-]\d{4}\z"
 
 
-def usable_samples(fields: DataFrame) -> DataFrame:
-    """The time, app and amounts of the usable lines, given the text fields of ten-field lines."""
-    return fields.select(computed_once(*_values())).where(_fault().isNull())
+def sample_lines(samples: DataFrame) -> DataFrame:
+    """Each sample as one unquoted line, with its time in UTC and nulls left empty."""
+    time = F.to_csv(F.struct("polled_at"), {"timestampFormat": TIME_FORMAT, "timeZone": "UTC"})
+    others = [F.expr(f"nvl(string({name}), '')") for name in list(SAMPLE_FIELDS)[1:]]
+    return samples.select(F.concat_ws(",", time, *others).alias("line_text"))
+
+
+def usable_samples(lines: DataFrame) -> DataFrame:
+    """The time, app and amounts of each usable ``line_text``."""
+    whole = _with_fields(lines).where(F.size("parts") == len(SAMPLE_FIELDS))
+    return whole.select(computed_once(*_values())).where(_fault().isNull())
 
 
 def audit_sample_files(lines: DataFrame) -> DataFrame:
     """Per file of a line archive, its lines by their first fault, and the time the rest span."""
     width = len(SAMPLE_FIELDS)
-    fields = [f"get(parts, {index}) AS {name}" for index, name in enumerate(SAMPLE_FIELDS)]
     kind = (
         F.when(F.expr("line_no = 1"), "header")
         .when(is_blank("line_text"), "blank")
@@ -49,8 +56,7 @@ def audit_sample_files(lines: DataFrame) -> DataFrame:
     )
     kinds = ("blank", "short", "long", "bad_time", "no_app", "bad_amount", "usable")
     return (
-        lines.selectExpr("*", "split(line_text, ',') AS parts")
-        .selectExpr("*", *fields)
+        _with_fields(lines)
         .select(*lines.columns, "parts", computed_once(*_values()))
         .withColumn("kind", kind)
         .groupBy("file_name")
@@ -62,6 +68,13 @@ def audit_sample_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Whatever follows the tenth field stays together as one more of the ``parts``."""
+    parts = F.split("line_text", ",", len(SAMPLE_FIELDS) + 1).alias("parts")
+    fields = [f"get(parts, {index}) AS {name}" for index, name in enumerate(SAMPLE_FIELDS)]
+    return lines.select("*", computed_once(parts)).selectExpr("*", *fields)
+
+
 def _values() -> list[Column]:
     time = F.when(F.col("timestamp").rlike(_TIME_SHAPE), F.col("timestamp"))
     return [

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +14,10 @@ from larder.workspace import checkpointed
 def sample_rows(rows: DataFrame, fraction: float, random_state: int) -> DataFrame:
     """Keep each row independently with probability ``fraction``; 1 or more keeps all.
 
-    A row of a Parquet table is drawn by its place in its file, so the sample is the same for any
-    cluster size and any retried task. Rows from elsewhere have no fixed order; their sample is
-    checkpointed, so that at least every pass of one job sees the same rows.
+    A row of a Parquet table is drawn by its file's path within the table and its place in that
+    file. So the sample is the same for any cluster size and any retried task, while a rewritten
+    table draws anew. Rows from elsewhere have no fixed order; their sample is checkpointed, so that
+    at least every pass of one job sees the same rows.
     """
     if not fraction >= 0:
         raise ValueError(f"The sample fraction must not be negative, but is {fraction}")
@@ -22,7 +25,8 @@ def sample_rows(rows: DataFrame, fraction: float, random_state: int) -> DataFram
         return rows
     try:
         origin = rows.metadataColumn("_metadata")
-        draw = F.xxhash64(F.lit(random_state), origin.file_name, origin.file_size, origin.row_index)
+        path = F.substring_index(origin.file_path, "/", -_depth_of_files(rows))
+        draw = F.xxhash64(F.lit(random_state), path, origin.file_size, origin.row_index)
         return rows.where(F.shiftrightunsigned(draw, 11) < int(fraction * 2**53))
     except AnalysisException:
         return checkpointed(rows.sample(fraction=float(fraction), seed=random_state))
@@ -31,3 +35,10 @@ def sample_rows(rows: DataFrame, fraction: float, random_state: int) -> DataFram
 def spot_check(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
     """About ``size`` random rows, and never more than twice that, to plan work on all rows by."""
     return rows.sample(fraction=size / max(rows.count(), size), seed=seed).limit(2 * size)
+
+
+def _depth_of_files(rows: DataFrame) -> int:
+    """How many names at the end of a file's path lie below the folder that all files share."""
+    files = rows.inputFiles()
+    shared = os.path.commonprefix(files).count("/")
+    return max((file.count("/") - shared + 1 for file in files), default=1)

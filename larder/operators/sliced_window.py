@@ -1,8 +1,8 @@
 """Window functions for keys that may be too large for one task.
 
-``Window.partitionBy(key)`` sends all rows of a key to one task. Here a spot check finds the keys
-that hold a noticeable share of the rows, and cuts them into slices of consecutive rows. For those
-keys the work is a parallel prefix scan:
+``Window.partitionBy(key)`` sends all rows of a key to one task. Here one pass over the key columns
+finds the keys that hold a noticeable share of the rows. If there are any, a draw of their positions
+cuts them into slices of consecutive rows, and for them the work is a parallel prefix scan:
 
 1. every slice is reduced to one summary, before any shuffle;
 2. a window over a key's summaries finds what each slice needs to know of the others;
@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.sql_text import hash_of, quoted
-from larder.operators.sampling import spot_check
 from larder.workspace import shuffle_partitions
 
 _SLICES_PER_REDUCER = 4
@@ -61,6 +60,26 @@ def overall(combine: Combine, value: Column) -> Look:
     return Look("overall", value, combine)
 
 
+@dataclass(frozen=True)
+class KeyCensus:
+    """The hashes of the keys that have more rows than a slice should, and that number of rows."""
+
+    keys: tuple[str, ...]
+    hot: tuple[int, ...]
+    slice_rows: float
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> KeyCensus:
+        """Count the keys. No more of them can be hot than there are slices."""
+        slices = min(_SLICES_PER_REDUCER * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
+        counts = rows.selectExpr(f"{hash_of(keys)} AS key").rollup("key").count()
+        largest = counts.where(f"count > {_DRAWS_PER_SLICE}").orderBy(F.desc("count"))
+        sizes = dict(largest.take(slices + 1))
+        slice_rows = max(sizes.pop(None, 0) / slices, _DRAWS_PER_SLICE)
+        hot = sorted(key for key, size in sizes.items() if size > slice_rows)
+        return cls(tuple(keys), tuple(hot), slice_rows)
+
+
 @dataclass(frozen=True)
 class SlicedWindow:
     """A window over ``keys``, ordered by columns that tell a key's rows apart.
@@ -73,19 +92,21 @@ class SlicedWindow:
     cuts: pa.Table
 
     @classmethod
-    def fit(cls, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> SlicedWindow:
+    def fit(cls, rows: DataFrame, census: KeyCensus, order_by: Sequence[str]) -> SlicedWindow:
         """Choose the cuts for ``rows``. They serve any subset of those rows as well."""
-        slices = min(_SLICES_PER_REDUCER * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
-        places = rows.selectExpr(f"{hash_of(keys)} AS _key", f"{_position(order_by)} AS position")
+        if not census.hot:
+            return cls(census.keys, tuple(order_by), pa.table({}))
         steps = f"sequence({_DRAWS_PER_SLICE}, size(draws), {_DRAWS_PER_SLICE})"
         cuts = (
-            spot_check(places, slices * _DRAWS_PER_SLICE)
+            rows.selectExpr(f"{hash_of(census.keys)} AS _key", f"{_position(order_by)} AS position")
+            .where(f"_key IN ({', '.join(f'{key}L' for key in census.hot)})")
+            .sample(fraction=_DRAWS_PER_SLICE / census.slice_rows, seed=0)
             .groupBy("_key")
             .agg(F.expr("sort_array(collect_list(position)) AS draws"))
             .where(f"size(draws) >= {_DRAWS_PER_SLICE}")
             .selectExpr("_key", f"transform({steps}, step -> element_at(draws, step)) AS _cuts")
         )
-        return cls(tuple(keys), tuple(order_by), cuts.toArrow())
+        return cls(census.keys, tuple(order_by), cuts.toArrow())
 
     def apply(self, rows: DataFrame, **looks: Look) -> DataFrame:
         """Add a column per keyword, and ``slice``. The result is partitioned by keys and slice."""
@@ -134,7 +155,7 @@ def sliced_window(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **looks: Look
 ) -> DataFrame:
     """Fit a window and apply it. ``rows`` is read several times, so checkpoint it if costly."""
-    return SlicedWindow.fit(rows, keys, order_by).apply(rows, **looks)
+    return SlicedWindow.fit(rows, KeyCensus.of(rows, keys), order_by).apply(rows, **looks)
 
 
 def _position(order_by: Sequence[str]) -> str:

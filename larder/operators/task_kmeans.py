@@ -5,39 +5,40 @@ from __future__ import annotations
 import numpy as np
 
 from larder.operators.blocks import squared_distances
-from larder.operators.kmeans import MAX_ITERATIONS, TOLERANCE, KMeansSettings
-
-
-def best_clusters(points: np.ndarray, settings: KMeansSettings, restarts: int) -> list[np.ndarray]:
-    """The row numbers in each non-empty cluster of the cheapest of several runs."""
-    # Sorted, the points give the same fit in whatever order a shuffle delivered them.
-    order = np.lexsort(points.T)
-    points = np.asfortranarray(points[order])
-    random = np.random.default_rng(abs(settings.random_state))
-    runs = [_lloyd(points, _spread_seeds(points, settings.k, random)) for _ in range(restarts)]
-    _, labels = min(runs, key=lambda run: run[0])
-    return [order[labels == label] for label in np.unique(labels)]
-
-
-def _spread_seeds(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Up to k different starting centres by k-means++ (Arthur and Vassilvitskii, 2007)."""
-    chosen = [random.integers(len(points))]
-    while len(chosen) < k:
-        gaps = squared_distances(points, points[chosen]).min(axis=1)
-        if not gaps.any():
-            break
-        chosen.append(random.choice(len(points), p=gaps / gaps.sum()))
+from larder.operators.kmeans import MAX_ITERATIONS, TOLERANCE
+
+
+def best_labels(points: np.ndarray, copies: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """Each point's cluster in the cheapest of several runs; a point stands for so many ``copies``.
+
+    ``draws`` holds an exponential random number per run, starting centre and point.
+    """
+    points = np.asfortranarray(points)
+    runs = [_lloyd(points, copies, _spread_seeds(points, copies, run)) for run in draws]
+    return min(runs, key=lambda run: run[0])[1]
+
+
+def _spread_seeds(points: np.ndarray, copies: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """Different starting centres by k-means++ (Arthur and Vassilvitskii, 2007).
+
+    The least ratio of draw to weight falls on each point in proportion to its weight.
+    """
+    chosen, weights = [], copies
+    for draw in draws:
+        if len(eligible := np.flatnonzero(weights)):
+            chosen.append(eligible[(draw[eligible] / weights[eligible]).argmin()])
+            weights = copies * squared_distances(points, points[chosen]).min(axis=1)
     return points[chosen]
 
 
-def _lloyd(points: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
+def _lloyd(points: np.ndarray, copies: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
     for _ in range(MAX_ITERATIONS):
         squares = squared_distances(points, centres)
         labels = squares.argmin(axis=1)
-        membership = labels == np.arange(len(centres))[:, None]
+        membership = copies * (labels == np.arange(len(centres))[:, None])
         sizes = membership.sum(axis=1, keepdims=True)
         moved = np.where(sizes > 0, membership @ points / np.maximum(sizes, 1), centres)
         if np.linalg.norm(moved - centres, axis=1).max() <= TOLERANCE:
             break
         centres = moved
-    return squares.min(axis=1).sum(), labels
+    return copies @ squares.min(axis=1), labels

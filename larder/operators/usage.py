@@ -13,10 +13,13 @@ from larder.functions.quantities import BYTES_PER_MIB, mebibytes, millicores
 from larder.functions.sql_text import rounded
 from larder.functions.times import period_number
 from larder.operators.columns import computed_once
-from larder.operators.sliced_window import earlier, previous, sliced_window
+from larder.operators.sliced_window import KeyCensus, SlicedWindow, earlier, previous
 
 POD = ("app", "pod")
 TIME_ORDER = ("polled_at", "now_ns", "reading_id")
+READING_SCHEMA = """reading_id BIGINT, polled_at TIMESTAMP, app STRING, pod STRING, role STRING,
+    now_ns BIGINT, cpu_usage_ns BIGINT, memory_bytes BIGINT, cpu_request STRING,
+    memory_request STRING"""
 SAMPLE_COLUMNS = {
     "reading_id": "BIGINT",
     "polled_at": "TIMESTAMP",
@@ -52,10 +55,11 @@ def with_allocations(readings: DataFrame) -> DataFrame:
     )
 
 
-def with_baselines(readings: DataFrame) -> DataFrame:
+def with_baselines(readings: DataFrame, pods: KeyCensus | None = None) -> DataFrame:
     """The usable readings, each with the counters of the one before it in time as ``baseline``."""
-    baseline = previous("now_ns", "cpu_usage_ns")
-    return sliced_window(readings.where(IS_USABLE), POD, TIME_ORDER, baseline=baseline)
+    usable = readings.where(IS_USABLE)
+    in_time = SlicedWindow.fit(usable, pods or KeyCensus.of(readings, POD), TIME_ORDER)
+    return in_time.apply(usable, baseline=previous("now_ns", "cpu_usage_ns"))
 
 
 def with_use(paired: DataFrame) -> DataFrame:
@@ -159,21 +163,24 @@ def run_summary(app_polls: DataFrame) -> DataFrame:
 
 def audit_readings(readings: DataFrame) -> DataFrame:
     """Per app, what became of each reading, and how many arrived after a newer one of their pod."""
-    by_time = with_baselines(readings).selectExpr(
+    pods = KeyCensus.of(readings, POD)
+    by_time = with_baselines(readings, pods).selectExpr(
         "app",
         """CASE WHEN baseline IS NULL THEN 'first_readings'
                 WHEN now_ns <= baseline.now_ns THEN 'no_elapsed'
                 WHEN cpu_usage_ns < baseline.cpu_usage_ns THEN 'counter_resets'
                 ELSE 'samples' END AS finding""",
     )
-    newest = earlier(F.max, F.col("polled_at"))
-    by_arrival = sliced_window(readings.where(IS_USABLE), POD, ["reading_id"], newest=newest)
-    late = by_arrival.where("polled_at < newest").selectExpr("app", "'late'")
-    unusable = readings.where(f"NOT ({IS_USABLE})").selectExpr("app", "'unusable'")
+    newest = earlier(F.max, F.expr(f"if({IS_USABLE}, polled_at, NULL)"))
+    by_arrival = (
+        SlicedWindow.fit(readings, pods, ["reading_id"])
+        .apply(readings, newest=newest)
+        .where(f"polled_at < newest OR NOT ({IS_USABLE})")
+        .selectExpr("app", f"if({IS_USABLE}, 'late', 'unusable')")
+    )
     findings = ("unusable", "first_readings", "no_elapsed", "counter_resets", "samples", "late")
     return (
-        by_time.union(late)
-        .union(unusable)
+        by_time.union(by_arrival)
         .groupBy("app")
         .agg(
             F.expr("count_if(finding != 'late') AS readings"),

@@ -14,9 +14,18 @@ _LINES = f"""(
     FROM {_SPLIT_LINES})"""
 
 _FIELD = "fields[list_position(header, '{field}')]"
-_NUMBER = rf"""CASE WHEN regexp_full_match(replace({_FIELD}, ',', '.'),
-                        ' *[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|Infinity) *')
-                    THEN CAST(replace({_FIELD}, ',', '.') AS DOUBLE) END"""
+_TEXT = rf"lower(regexp_replace(replace({_FIELD}, ',', '.'), '^[\x00- ]+|[\x00- ]+$', '', 'g'))"
+_DECIMAL = r"[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?[df]?"
+_HEXADECIMAL = r"([+-]?)0x([\da-f]*)\.?([\da-f]*)p([+-]?\d+)[df]?"
+_SIGN, _WHOLE, _FRACTION, _POWER = (
+    f"regexp_extract({_TEXT}, '{_HEXADECIMAL}', {group})" for group in (1, 2, 3, 4)
+)
+_NUMBER = f"""CASE
+    WHEN regexp_full_match({_TEXT}, '{_DECIMAL}') THEN CAST(rtrim({_TEXT}, 'df') AS DOUBLE)
+    WHEN regexp_full_match({_TEXT}, 'nan|[+-]?inf(inity)?') THEN CAST({_TEXT} AS DOUBLE)
+    WHEN regexp_full_match({_TEXT}, '{_HEXADECIMAL}')
+    THEN CAST({_SIGN} || '1' AS DOUBLE) * TRY_CAST('0x' || {_WHOLE} || {_FRACTION} AS UBIGINT)
+         * pow(2, CAST({_POWER} AS DOUBLE) - 4 * length({_FRACTION})) END"""
 
 _TYPED_LINES = f"""(
     SELECT *, trim({_FIELD.format(field="code")}, ' ') AS product_code,

@@ -69,3 +69,18 @@ UNION ALL
 SELECT product_code, product_name, brands, {FEATURES}, 'product_edits', edited_at
 FROM winners
 WHERE NOT is_deleted AND {IS_VALID}"""
+
+PRODUCT_VERSIONS = f"""
+WITH changes AS (
+    SELECT *
+    FROM (SELECT {TRIMMED_TEXT}, {FEATURES}, edit_id, edited_at, is_deleted FROM product_edits)
+    WHERE product_code != ''
+    QUALIFY row_number() OVER (PARTITION BY product_code, edited_at ORDER BY edit_id DESC) = 1)
+SELECT product_code, product_name, brands, {FEATURES}, refreshed_at AS valid_from,
+       (SELECT min(edited_at) FROM changes WHERE product_code = mart.product_code) AS valid_to
+FROM dm_product_nutrition AS mart
+UNION ALL
+SELECT product_code, product_name, brands, {FEATURES}, edited_at,
+       lead(edited_at) OVER (PARTITION BY product_code ORDER BY edited_at)
+FROM changes
+QUALIFY NOT is_deleted AND {IS_VALID}"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.functions.text import has_text
 from larder.jobs.cluster import PROFILE_FILE
+from larder.jobs.models import export_models
 from larder.operators import segments, silhouette
 from larder.operators.comparison import score_models
 from larder.operators.ingest import valid_typed_rows
@@ -20,6 +21,8 @@ from larder.sources.tables import ParquetTable, read_table
 from larder.spec import NUTRITION
 from larder.workspace import checkpointed, new_work_folder, small_frame
 
+_MODELS_PER_PASS = 1000
+
 
 def current_model(spark: SparkSession, data_dir: str) -> SegmentModel:
     """The newest saved model."""
@@ -44,16 +47,22 @@ def profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost and silhouette of every saved model on today's mart."""
-    saved = models.all_models(read_table(spark, data_dir, names.MODELS), NUTRITION.features)
-    scores = score_models(read_table(spark, data_dir, names.MART), list(saved.values()))
+    mart, registry = (read_table(spark, data_dir, name) for name in (names.MART, names.MODELS))
     rows = [
         (model_id, score.clusters_used, score.cost, score.silhouette)
-        for model_id, score in zip(saved, scores)
+        for saved in models.models_in_parts(registry, NUTRITION.features, _MODELS_PER_PASS)
+        for model_id, score in zip(saved, score_models(mart, list(saved.values())))
     ]
     schema = "model_id BIGINT, clusters_used INT, cost DOUBLE, silhouette DOUBLE"
     return small_frame(spark, rows, schema)
 
 
+def export_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the saved models for plain Spark, and give the copies' centres and segment sizes."""
+    registry, mart = (ParquetTable(spark, data_dir, name) for name in (names.MODELS, names.MART))
+    return export_models(registry, mart, new_work_folder(spark, "export"))
+
+
 def product_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How firmly each mart row sits in its segment, and which other segment is closest."""
     mart, model = read_table(spark, data_dir, names.MART), current_model(spark, data_dir)

@@ -8,25 +8,32 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from larder.jobs.cluster import MODEL_FILE
+from larder.jobs.usage import report_collected_usage
 from larder.operators.mart import mart_schema
 from larder.operators.segments import cluster_profile
+from larder.plans.marts import working_copy
 from larder.plans.segments import current_model
 from larder.sources import names
 from larder.sources.delimited import stream_delimited
 from larder.sources.line_archive import archive_header
+from larder.sources.models import load_model, save_model
 from larder.sources.tables import ParquetTable, read_table
 from larder.spec import NUTRITION
 from larder.streaming.alerts import raise_memory_alerts, read_alerts
-from larder.streaming.mart import BucketedMart, append_exports, follow_edits
+from larder.streaming.mart import EditedMart, append_exports, follow_edits
 from larder.streaming.replay import replay_files, replay_rows
 from larder.streaming.segments import MovingCentres, latest_centres, move_centres, publish_profile
 from larder.streaming.sinks import read_batches
-from larder.streaming.usage import keep_usage_windows, monitor_usage, read_samples, read_windows
+from larder.streaming.usage import (
+    keep_usage_windows,
+    monitor_into_files,
+    monitor_usage,
+    read_samples,
+    read_windows,
+)
 from larder.workspace import new_work_folder
 
-_ROWS_PER_BUCKET = 1_000_000
-_MIN_BUCKETS = 4
-
 
 def stream_files_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart after the export's files have landed one delivery at a time."""
@@ -45,10 +52,7 @@ def stream_files_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_mart_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart after all product edits have been applied in their order of arrival."""
     folder = new_work_folder(spark, "edits")
-    rows = read_table(spark, data_dir, names.MART)
-    buckets = max(_MIN_BUCKETS, rows.count() // _ROWS_PER_BUCKET)
-    mart = BucketedMart(spark, f"{folder}/{names.MART}", buckets)
-    mart.create(rows)
+    mart = EditedMart(working_copy(spark, data_dir, names.MART, folder), f"{folder}/winners")
     edits = read_table(spark, data_dir, names.EDITS)
     replay_rows(edits, folder, lambda stream: follow_edits(stream, mart, folder), "edit_id")
     return mart.read()
@@ -69,15 +73,18 @@ def stream_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_update_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest model's centres after following all source rows, and how far each has moved.
 
-    Centres are in original units and ``distance_moved`` is in scaled units.
+    They are saved as a model that the assignment can load. Centres are given in original units and
+    ``distance_moved`` in scaled units.
     """
     folder = new_work_folder(spark, "centres")
     start = MovingCentres.starting_from(current_model(spark, data_dir))
     rows = read_table(spark, data_dir, names.SOURCE)
     replay_rows(rows, folder, lambda stream: move_centres(stream, start, folder))
     end = latest_centres(spark, start, folder)
-    facts = zip(end.rows_seen, map(math.dist, start.model.centres, end.model.centres))
-    return end.model.centre_table(spark, facts, "cluster_count BIGINT, distance_moved DOUBLE")
+    save_model(spark, end.model, f"{folder}/{MODEL_FILE}")
+    saved = load_model(spark, f"{folder}/{MODEL_FILE}")
+    facts = zip(end.rows_seen, map(math.dist, start.model.centres, saved.centres))
+    return saved.centre_table(spark, facts, "cluster_count BIGINT, distance_moved DOUBLE")
 
 
 def monitor_usage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +92,11 @@ def monitor_usage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_samples(spark, _replay_readings(spark, data_dir, monitor_usage))
 
 
+def report_live_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live monitor into sample files, and report each app's use from those files alone."""
+    return report_collected_usage(spark, _replay_readings(spark, data_dir, monitor_into_files))
+
+
 def stream_usage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's live five-minute view of use against requests, once all readings are in."""
     return read_windows(spark, _replay_readings(spark, data_dir, keep_usage_windows))
@@ -98,15 +110,12 @@ def stream_memory_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay_readings(
     spark: SparkSession, data_dir: str, job: Callable[..., DataStreamWriter]
 ) -> str:
-    """Run a job on all readings in their order of arrival, and return where its output is.
-
-    A backfill comes to an end, so it has no need to forget any pod.
-    """
+    """Run a job on all readings in their order of arrival, and return where its output is."""
     folder = new_work_folder(spark, "pods")
     output = f"{folder}/output"
 
     def job_on(stream: DataFrame) -> DataStreamWriter:
-        return job(stream, output, folder, forget_after=None)
+        return job(stream, output, folder)
 
     replay_rows(read_table(spark, data_dir, names.POD_READINGS), folder, job_on, "reading_id")
     return output

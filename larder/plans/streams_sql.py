@@ -6,7 +6,13 @@ The streamed mart is stated without ``refreshed_at``, which is the time of each
 from larder.plans.exports_sql import LOADED_PRODUCTS
 from larder.plans.segments_sql import assigned
 from larder.plans.shared_sql import FEATURE_MEANS, IS_VALID, VALID_SOURCE_ROWS
-from larder.plans.usage_sql import ALLOCATED_READINGS, IS_USABLE, SAMPLE_COLUMNS, sampled
+from larder.plans.usage_sql import (
+    ALLOCATED_READINGS,
+    IS_USABLE,
+    SAMPLE_COLUMNS,
+    sampled,
+    summarized,
+)
 
 STREAMED_MART = f"""
 SELECT *, 'export_lines' AS source_table FROM ({LOADED_PRODUCTS}) WHERE {IS_VALID}"""
@@ -23,6 +29,10 @@ _TIMELY_READINGS = f"""(
 
 LIVE_SAMPLES = f"SELECT {SAMPLE_COLUMNS} FROM {sampled(_TIMELY_READINGS, 'reading_id')}"
 
+LIVE_APP_USAGE = summarized(
+    f"(SELECT * FROM ({LIVE_SAMPLES}) WHERE app != '' AND app || pod || role NOT LIKE '%,%')"
+)
+
 USAGE_WINDOWS = f"""
 SELECT app, to_timestamp(epoch_us(polled_at) // 300000000 * 300) AS window_start,
        count(*) AS samples,

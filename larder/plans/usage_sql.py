@@ -75,7 +75,13 @@ SELECT * REPLACE (CAST(cpu_alloc_millicores AS BIGINT) AS cpu_alloc_millicores,
                   CAST(memory_alloc_mib AS BIGINT) AS memory_alloc_mib)
 FROM {_polls(_SAMPLES)}"""
 
-APP_USAGE = f"SELECT {_APP_SUMMARY} FROM {_polls(_SAMPLES)} GROUP BY app"
+
+def summarized(samples: str) -> str:
+    """Each app's average and peak utilisation, given a subquery of samples."""
+    return f"SELECT {_APP_SUMMARY} FROM {_polls(samples)} GROUP BY app"
+
+
+APP_USAGE = summarized(_SAMPLES)
 
 _ARCHIVED_LINES = r"""(
     SELECT file_name, try_strptime(fields[1], '%Y-%m-%dT%H:%M:%S%z') AS polled_at, fields[2] AS app,

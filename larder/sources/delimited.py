@@ -1,32 +1,42 @@
-"""Delimited export files with a header line. Every field is read as text."""
+"""Delimited export files with a header line. Every field is read as text.
+
+Files are read line by line and split afterwards, because Spark's CSV reader gives up on a whole
+file when one line has too many fields.
+"""
 
 from __future__ import annotations
 
+import csv
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.functions.sql_text import quoted
+from larder.operators.columns import computed_once
 
 TAB = "\t"
+QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"?'
 
+# By default a file stream skips files that were modified a week before the newest one it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "3650000d"}
 
-def dialect(separator: str) -> dict[str, str]:
-    """CSV options for export lines: quotes protect separators, and a backslash is plain text.
-
-    Short lines are padded with nulls and surplus fields are ignored; no line is rejected.
-    """
-    return {"sep": separator, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-
-
-def text_schema(fields: Sequence[str]) -> str:
-    """A schema with one string column per field."""
-    return ", ".join(f"{quoted(name)} STRING" for name in fields)
+# With a separator that is no character, a line is one field. Spark still skips blank lines and
+# each file's header, and without enforceSchema it fails on a file whose header differs.
+_WHOLE_LINES = {
+    "sep": "\uffff",
+    "quote": "",
+    "header": "true",
+    "enforceSchema": "false",
+    "recursiveFileLookup": "true",
+}
+_MAX_PARSED_FIELDS = 20_480
 
 
 def read_delimited(spark: SparkSession, path: str, separator: str = TAB) -> DataFrame:
     """The non-blank lines of all files under ``path``, with the header's column names."""
-    return spark.read.options(**_file_options(separator)).csv(path)
+    return _split(spark.read.options(**_WHOLE_LINES).csv(path), separator)
 
 
 def stream_delimited(
@@ -36,20 +46,46 @@ def stream_delimited(
     separator: str = TAB,
     files_per_batch: int = 10_000,
 ) -> DataFrame:
-    """As :func:`read_delimited`, for files that keep arriving under ``path``."""
-    return (
-        spark.readStream.schema(text_schema(header))
-        .options(maxFilesPerTrigger=files_per_batch, **_file_options(separator))
+    """As :func:`read_delimited`, for files that keep arriving under ``path``, however old they are.
+
+    ``header`` spells the names as the files do, with any quotes.
+    """
+    lines = (
+        spark.readStream.schema(f"{quoted(separator.join(header))} STRING")
+        .options(maxFilesPerTrigger=files_per_batch, **FILES_OF_ANY_AGE, **_WHOLE_LINES)
         .csv(path)
     )
+    return _split(lines, separator)
 
 
-def _file_options(separator: str) -> dict[str, str]:
-    # Without enforceSchema, a file whose columns are in another order fails instead of being
-    # read into the wrong ones.
-    return {
-        **dialect(separator),
-        "header": "true",
-        "enforceSchema": "false",
-        "recursiveFileLookup": "true",
-    }
+def write_lines(lines: DataFrame, header: str, path: str, mode: str = "errorifexists") -> None:
+    """Write a single text column as files that each begin with ``header``, without a shuffle."""
+    # Each task writes one file, and the lower 33 bits of this id count the rows of a task.
+    opens_file = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
+    headed = lines.toDF("line").select(F.concat_ws("\n", F.when(opens_file, header), "line"))
+    headed.write.mode(mode).option("maxRecordsPerFile", 0).text(path)
+
+
+def field_names(header_line: str, separator: str) -> list[str]:
+    """The names in a header line."""
+    return next(csv.reader([header_line], delimiter=separator))
+
+
+def fields_of(line: Column, names: Sequence[str], separator: str) -> Column:
+    """A line as a struct of texts. Quotes protect separators, and a backslash is plain text.
+
+    Short lines are padded with nulls and any number of surplus fields is ignored.
+    """
+    between = re.escape(separator)
+    named_fields = f"(?s)^(?>(?:{QUOTED_FIELD})?.*?(?:{between}|\\z)){{{len(names)}}}"
+    may_overflow = F.octet_length(line) >= _MAX_PARSED_FIELDS
+    harmless = F.when(may_overflow, F.regexp_extract(line, named_fields, 0)).otherwise(line)
+    schema = ", ".join(f"{quoted(name)} STRING" for name in names)
+    return F.from_csv(harmless, schema, {"sep": separator, "quote": '"', "escape": '"'})
+
+
+def _split(lines: DataFrame, separator: str) -> DataFrame:
+    names = field_names(lines.columns[0], separator)
+    places = [f"field{place}" for place in range(len(names))]
+    fields = computed_once(fields_of(F.col("line"), places, separator).alias("fields"))
+    return lines.toDF("line").select(fields).select("fields.*").toDF(*names)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import posixpath
+import uuid
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -46,24 +48,44 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Give the file ``target`` the content of ``source``. Fails if ``target`` is a folder."""
+    """Give the file ``target`` the content of ``source``. Fails if ``target`` is a folder.
+
+    The copy is made beside the target and then renamed, so a failure leaves the old content.
+    """
     source_system, source_path = _open(spark, source)
-    target_system, target_path = _open(spark, target)
-    with (
-        closing(source_system.open(source_path)) as reader,
-        closing(target_system.create(target_path)) as writer,
-    ):
+    system, target_path = _open(spark, target)
+    if system.isDirectory(target_path):
+        raise IsADirectoryError(f"{target} is a directory, so it is not overwritten")
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    draft = hadoop.Path(target_path.getParent(), f"_{target_path.getName()}.{uuid.uuid4().hex}")
+    with closing(source_system.open(source_path)) as reader, closing(system.create(draft)) as writer:
         reader.transferTo(writer)
+    if not system.rename(draft, target_path):
+        # HDFS renames over an existing file only when it is told to.
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+        context.rename(draft, target_path, options)
+
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, which must be free and lie in an existing folder."""
+    system, source_path = _open(spark, source)
+    _, target_path = _open(spark, target)
+    if system.exists(target_path) or not system.rename(source_path, target_path):
+        raise OSError(f"Could not move {source} to {target}")
 
-def move_into(spark: SparkSession, path: str, folder: str) -> None:
-    """Move a file or folder into an existing folder, under the same name."""
-    system, source = _open(spark, path)
-    _, target = _open(spark, f"{folder}/{source.getName()}")
-    if not system.rename(source, target):
-        raise OSError(f"Could not move {path} into {folder}")
+
+def move_into(spark: SparkSession, paths: Iterable[str], folder: str) -> None:
+    """Move files or folders into a folder, under the same names."""
+    system, target = _open(spark, folder)
+    system.mkdirs(target)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    for path in paths:
+        if not system.rename(hadoop_path(path), hadoop_path(target, posixpath.basename(path))):
+            raise OSError(f"Could not move {path} into {folder}")
 
 
 def _open(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

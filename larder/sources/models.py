@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -13,8 +13,6 @@ from larder.sources.artefacts import replace_file
 from larder.sources.tables import Table
 from larder.workspace import small_frame
 
-MAX_MODELS = 10_000
-
 _NUMBERS = "feature_means ARRAY<DOUBLE>, feature_stds ARRAY<DOUBLE>, centres ARRAY<ARRAY<DOUBLE>>"
 
 
@@ -45,12 +43,16 @@ def newest_model(registry: DataFrame, features: Sequence[str]) -> SegmentModel:
     raise ValueError("The model table is empty")
 
 
-def all_models(registry: DataFrame, features: Sequence[str]) -> dict[int, SegmentModel]:
-    """Every model of a model table, by id. Refuses a table too large to send to each task."""
-    models = newest_models(registry, features, MAX_MODELS + 1)
-    if len(models) > MAX_MODELS:
-        raise ValueError(f"More than {MAX_MODELS} models; pass the model table in parts")
-    return models
+def models_in_parts(
+    registry: DataFrame, features: Sequence[str], size: int
+) -> Iterator[dict[int, SegmentModel]]:
+    """Every model of a model table, by id and newest first, ``size`` of them at a time."""
+    older = registry
+    while models := newest_models(older, features, size):
+        yield models
+        if len(models) < size:
+            return
+        older = registry.where(F.col("model_id") < min(models))
 
 
 def register_model(registry: Table, model: SegmentModel, saved_at: datetime) -> int:

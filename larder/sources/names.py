@@ -5,6 +5,7 @@ SOURCE = "product_nutrition"
 MART = "dm_product_nutrition"
 QUARANTINE = "dm_product_quarantine"
 EDITS = "product_edits"
+PRODUCT_HISTORY = "dm_product_history"
 RANGE_SPECS = "range_specs"
 REFRESH_LOG = "dm_refresh_log"
 MODELS = "kmeans_models"

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators.sample_lines import SAMPLE_FIELDS, TIME_FORMAT, usable_samples
-from larder.sources.delimited import text_schema
 
 _LINES_PER_FILE = 1_000_000
 
@@ -32,7 +31,7 @@ def read_sample_files(spark: SparkSession, path: str) -> DataFrame:
     schema = ", ".join(f"{name} {kind}" for name, kind in SAMPLE_FIELDS.items())
     return (
         spark.read.options(mode="FAILFAST", multiLine="true", **_OWN_DIALECT)
-        .csv(path, schema=schema)
+        .csv(path, schema=schema, recursiveFileLookup=True)
         .withColumnRenamed("timestamp", "polled_at")
         .fillna("", ["app", "pod"])
     )
@@ -40,12 +39,4 @@ def read_sample_files(spark: SparkSession, path: str) -> DataFrame:
 
 def salvage_sample_files(spark: SparkSession, path: str) -> DataFrame:
     """The usable lines of the unquoted, partly damaged files of a live collector."""
-    # With column pruning the parser would not notice that a line has too few or too many fields.
-    fields = spark.read.options(
-        header="true",
-        quote="",
-        mode="DROPMALFORMED",
-        columnPruning="false",
-        recursiveFileLookup="true",
-    ).csv(path, schema=text_schema(list(SAMPLE_FIELDS)))
-    return usable_samples(fields)
+    return usable_samples(spark.read.text(path, recursiveFileLookup=True).toDF("line_text"))

@@ -8,12 +8,11 @@ from typing import Protocol
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from larder.sources import filesystem
-
-_VERSION_DIGITS = 8
-_ANY_VERSION = "v" + "[0-9]" * _VERSION_DIGITS
-_PUBLISHED = "_PUBLISHED"
+from larder.sources.delimited import FILES_OF_ANY_AGE
+from larder.sources.publishing import PublishedPath
 
 
 class Table(Protocol):
@@ -44,11 +43,10 @@ class Table(Protocol):
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """The table ``<folder>/<name>.parquet``.
+    """The ordinary Parquet file or folder ``<folder>/<name>.parquet``, which any tool can read.
 
-    Until it is first replaced, that is an ordinary Parquet file or folder. Each replacement is
-    written to a new numbered subfolder and published by a marker file, so readers never see half
-    a table and a failed write changes nothing. One writer at a time is assumed.
+    A replacement is written beside the table and then takes its place, so readers never see half a
+    table and a failed write changes nothing. One writer at a time is assumed.
     """
 
     spark: SparkSession
@@ -57,7 +55,7 @@ class ParquetTable:
 
     @property
     def path(self) -> str:
-        """The file or folder that holds the table and all its versions."""
+        """The file or folder that holds the table."""
         return posixpath.join(self.folder, f"{self.name}.parquet")
 
     @property
@@ -67,45 +65,45 @@ class ParquetTable:
 
     def exists(self) -> bool:
         """Whether a write has finished; leftovers of failed ones don't count."""
-        return (
-            filesystem.is_file(self.spark, self.path)
-            or self._current() != self.path
-            or any(filesystem.matching(self.spark, f"{self.path}/{{[^_.]*.parquet,*=*}}"))
+        current = self._published.current()
+        return filesystem.is_file(self.spark, current) or any(
+            filesystem.matching(self.spark, f"{current}/{{[^_.]*.parquet,*=*}}")
         )
 
     def read(self) -> DataFrame:
-        """The rows of the version that is published now."""
-        return self.spark.read.parquet(self._current())
+        """The table's rows. After a replacement, the table has to be read anew."""
+        return self.spark.read.parquet(self._published.current())
 
     def replace(self, rows: DataFrame, run_id: str | None = None) -> None:
-        """Write ``rows`` as the next version and publish it."""
-        last = max((int(path[-_VERSION_DIGITS:]) for path in self._versions()), default=0)
-        version = f"{self.path}/v{last + 1:0{_VERSION_DIGITS}d}"
-        rows.write.parquet(version)
-        if run_id is not None:
-            filesystem.touch(self.spark, _run_marker(version, run_id))
-        filesystem.touch(self.spark, f"{version}/{_PUBLISHED}")
+        """Write ``rows`` and publish them in place of the table."""
+
+        def write(draft: str) -> None:
+            rows.write.parquet(draft)
+            if run_id is not None:
+                filesystem.touch(self.spark, _run_marker(draft, run_id))
+
+        self._published.replace(write)
+        self.spark.catalog.refreshByPath(self.path)
 
     def was_replaced_by(self, run_id: str) -> bool:
-        """Whether that run wrote the version that is published now."""
-        current = self._current()
-        return current != self.path and filesystem.exists(self.spark, _run_marker(current, run_id))
+        """Whether that run wrote the table as it is published now."""
+        return filesystem.exists(self.spark, _run_marker(self._published.current(), run_id))
 
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to the published version."""
-        rows.write.parquet(self._current(), mode="append")
+        """Add ``rows``. A table that is a single file becomes a folder."""
+        if filesystem.is_file(self.spark, self._published.current()):
+            self.replace(self.read().unionByName(rows))
+        else:
+            self._published.settle()
+            rows.write.parquet(self.path, mode="append")
 
     def superseded(self) -> list[str]:
-        """Folders of earlier versions, for a retention job to expire once nothing reads them."""
-        current = filesystem.qualified(self.spark, self._current())
-        return [version for version in self._versions() if version < current]
-
-    def _versions(self) -> list[str]:
-        return sorted(filesystem.matching(self.spark, f"{self.path}/{_ANY_VERSION}"))
+        """The paths of earlier versions, for a retention job to expire."""
+        return self._published.superseded()
 
-    def _current(self) -> str:
-        markers = filesystem.matching(self.spark, f"{self.path}/{_ANY_VERSION}/{_PUBLISHED}")
-        return max(map(posixpath.dirname, markers), default=self.path)
+    @property
+    def _published(self) -> PublishedPath:
+        return PublishedPath(self.spark, self.path)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -113,5 +111,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return ParquetTable(spark, folder, name).read()
 
 
-def _run_marker(version: str, run_id: str) -> str:
-    return f"{version}/_RUN_{quote(run_id, safe='')}"
+def stream_parquet(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
+    """The rows of the Parquet files that keep arriving under ``inbox``, however old they are."""
+    reader = spark.readStream.schema(schema).options(**FILES_OF_ANY_AGE)
+    return reader.parquet(inbox, recursiveFileLookup=True)
+
+
+def _run_marker(folder: str, run_id: str) -> str:
+    return f"{folder}/_RUN_{quote(run_id, safe='')}"

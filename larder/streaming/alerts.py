@@ -14,9 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from larder.functions.quantities import mebibytes
 from larder.functions.sql_text import double
 from larder.operators.columns import computed_once
-from larder.operators.sliced_window import SlicedWindow, earlier, previous
+from larder.operators.sliced_window import KeyCensus, SlicedWindow, earlier, previous
 from larder.operators.usage import MEMORY_PCT, POD
-from larder.streaming.pod_memory import ARRIVAL_ORDER, FORGET_AFTER, Outcome, remembering_pods
+from larder.streaming.pod_memory import ARRIVAL_ORDER, Outcome, remembering_pods
 from larder.streaming.sinks import append_batch, read_batches
 from larder.workspace import cached
 
@@ -30,7 +30,7 @@ def raise_memory_alerts(
     *,
     alert_at_pct: float = 90,
     rearm_below_pct: float = 80,
-    forget_after: timedelta | None = FORGET_AFTER,
+    forget_after: timedelta | None = None,
 ) -> DataStreamWriter:
     """Append an alert when a pod's memory reaches ``alert_at_pct`` of its request.
 
@@ -62,7 +62,7 @@ def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
 @contextmanager
 def _alert(rows: DataFrame) -> Iterator[Outcome]:
     """A high reading alerts unless the last reading that was clearly high or low was high too."""
-    window = SlicedWindow.fit(rows, POD, ARRIVAL_ORDER)
+    window = SlicedWindow.fit(rows, KeyCensus.of(rows, POD), ARRIVAL_ORDER)
     timed = window.apply(rows, newest=earlier(F.max, F.col("polled_at")))
     timely = timed.where("newest IS NULL OR polled_at > newest").select(rows.columns)
     with cached(timely) as accepted:

@@ -4,20 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from larder.functions.text import has_text
 from larder.jobs.refresh import CountedMart
 from larder.jobs.run import Run
 from larder.operators.edits import apply_edits, winning_edits
 from larder.operators.ingest import typed_rows
-from larder.operators.mart import mart_schema
-from larder.sources import names
+from larder.sources import filesystem, names
+from larder.sources.tables import Table
 from larder.spec import NUTRITION, DatasetSpec
-from larder.streaming.sinks import PartitionedTable, append_batch, batch_name, on_each_batch
-from larder.workspace import cached
+from larder.streaming.sinks import append_batch, batch_name, on_each_batch
 
 
 def append_exports(
@@ -42,57 +39,45 @@ def append_exports(
 
 
 @dataclass(frozen=True)
-class BucketedMart:
-    """A mart stored in hash buckets of its key, so that a few edits rewrite only a few buckets.
+class EditedMart:
+    """A mart that is stored as a table plus the winning edits of its latest batches.
 
-    ``buckets`` is fixed once the mart exists; aim at about a million rows for each.
+    A batch writes only its own winners, however large the mart is. One batch in ``fold_every``
+    merges them into ``table``, after which their folders are used again; applying a winner twice
+    changes nothing. ``fold_every`` is fixed once edits are stored.
     """
 
-    spark: SparkSession
-    path: str
-    buckets: int
+    table: Table
+    edits_path: str
+    fold_every: int = 256
     spec: DatasetSpec = NUTRITION
-
-    def create(self, rows: DataFrame) -> None:
-        """Store the mart's first content."""
-        self._table.create(rows.withColumn("bucket", self._bucket))
+    source_name: str = names.EDITS
 
     def read(self) -> DataFrame:
-        """The mart's rows."""
-        return self._table.read().drop("bucket")
-
-    def apply(self, winners: DataFrame, source_name: str, staging_path: str, batch_id: int) -> None:
+        """The mart's rows after every stored edit."""
+        spark = self.table.spark
+        if not any(filesystem.matching(spark, f"{self.edits_path}/turn=*/*.parquet")):
+            return self.table.read()
+        winners = winning_edits(spark.read.parquet(self.edits_path), self.spec)
+        return apply_edits(self.table.read(), winners, self.spec, self.source_name)
+
+    def apply(self, winners: DataFrame, batch_id: int) -> None:
         """Insert, update and delete according to one batch of winning edits."""
+        turn = batch_id % self.fold_every
+        winners.write.parquet(f"{self.edits_path}/turn={turn}", mode="overwrite")
+        if turn == self.fold_every - 1:
+            self.fold()
 
-        def edited(stored: DataFrame) -> DataFrame:
-            rows = apply_edits(stored.drop("bucket"), winners, self.spec, source_name)
-            return rows.withColumn("bucket", self._bucket)
-
-        changes = winners.withColumn("bucket", self._bucket)
-        self._table.merge(changes, edited, staging_path, batch_id)
-
-    @property
-    def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.path, mart_schema(self.spec), "bucket")
-
-    @property
-    def _bucket(self) -> Column:
-        """Rows without a key, which may be many and which no edit can reach, lie apart."""
-        hashed = F.pmod(F.xxhash64(self.spec.key), F.lit(self.buckets))
-        return F.when(has_text(self.spec.key), hashed).otherwise(self.buckets)
+    def fold(self) -> None:
+        """Bring ``table`` itself up to date, for readers that know nothing of the edits."""
+        self.table.replace(self.read())
 
 
-def follow_edits(
-    edits: DataFrame, mart: BucketedMart, state_dir: str, *, source_name: str = names.EDITS
-) -> DataStreamWriter:
+def follow_edits(edits: DataFrame, mart: EditedMart, state_dir: str) -> DataStreamWriter:
     """Apply a stream of edits to ``mart``.
 
     The state store keeps each key's winning edit, so a late edit never undoes a newer one, even a
     delete whose row is long gone.
     """
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as winners:
-            mart.apply(winners, source_name, f"{state_dir}/staging", batch_id)
-
-    return on_each_batch(winning_edits(edits, mart.spec), state_dir, store).outputMode("update")
+    winners = winning_edits(edits, mart.spec)
+    return on_each_batch(winners, state_dir, mart.apply).outputMode("update")

@@ -1,8 +1,8 @@
 """Streaming jobs that remember one row per pod. Readings arrive in ``reading_id`` order.
 
-The memory is a table that each batch reads and writes anew, rather than a per-key state function.
-Such a function gets all of a pod's readings in one Python task, whereas here a batch is an ordinary
-DataFrame, on which a sliced window stays in the JVM and splits even one very busy pod.
+The memory is a table rather than a per-key state function. Such a function gets all of a pod's
+readings in one Python task, whereas here a batch is an ordinary DataFrame, on which a sliced window
+stays in the JVM and splits even one very busy pod.
 """
 
 from __future__ import annotations
@@ -16,16 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from larder.operators.usage import POD
 from larder.streaming.sinks import on_each_batch
-from larder.workspace import side_by_side
-
-# How long a silent pod is remembered, unless a job is told otherwise.
-FORGET_AFTER = timedelta(days=30)
+from larder.workspace import cached, side_by_side
 
 # Puts a pod's remembered row before its rows of the batch.
 ARRIVAL_ORDER = ("is_new", "reading_id")
 
-# A batch's output, and the rows to remember after it. Each of those has its pod's last polled_at.
+# A batch stores only the pods that it names, but one batch in so many stores the silent ones too.
+BATCHES_PER_SNAPSHOT = 32
+
+# A batch's output, and the rows to remember of its pods.
 Outcome = tuple[DataFrame, DataFrame]
 
 
@@ -36,31 +37,40 @@ def remembering_pods(
     state_dir: str,
     forget_after: timedelta | None,
 ) -> DataStreamWriter:
-    """Pass each batch, with the remembered rows, to ``advance``, and its output to ``store``.
+    """Pass each batch, with its pods' remembered rows, to ``advance``, and its output to ``store``.
 
-    A pod that is ``forget_after`` behind the newest reading is forgotten, which bounds the memory.
-    With None, no pod ever is.
+    With ``forget_after``, a pod is forgotten once nothing of it has arrived for that long. That goes
+    by the job's own clock, which no reading can move.
     """
 
-    def memory_after(batch_id: int) -> str:
-        # Two folders take turns, so a retried batch still finds the memory that it started from.
-        return f"{state_dir}/pods_{batch_id % 2}"
-
-    def remember(memory: DataFrame, batch_id: int) -> None:
-        if forget_after is not None:
-            newest = memory.selectExpr("max(polled_at)").scalar()
-            memory = memory.where(newest - F.col("polled_at") <= forget_after)
-        memory.write.parquet(memory_after(batch_id), mode="overwrite")
+    def folder_of(batch_id: int) -> str:
+        # The folders take turns, so a retried batch still finds the memory that it started from.
+        return f"{state_dir}/pods_{batch_id % (2 * BATCHES_PER_SNAPSHOT)}"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.selectExpr("*", "true AS is_new")
+        spark, rows = batch.sparkSession, batch.selectExpr("*", "true AS is_new")
         if batch_id > 0:
-            remembered = spark.read.parquet(memory_after(batch_id - 1))
-            remembered = remembered.selectExpr("*", "false AS is_new")
+            snapshot = (batch_id - 1) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
+            known = spark.read.parquet(*map(folder_of, range(snapshot, batch_id)))
+            if forget_after is not None:
+                known = known.where(F.current_timestamp() - F.col("heard_at") <= forget_after)
+            named = _latest(known.join(batch.select(*POD).distinct(), list(POD), "left_semi"))
+            remembered = named.drop("batch_id", "heard_at").selectExpr("*", "false AS is_new")
             rows = rows.unionByName(remembered, allowMissingColumns=True)
         with advance(rows) as (output, memory):
-            writes = [partial(store, output, batch_id), partial(remember, memory, batch_id)]
-            side_by_side(spark, writes)
+            memory = memory.selectExpr("*", f"{batch_id}L AS batch_id", "now() AS heard_at")
+            if batch_id > 0 and batch_id % BATCHES_PER_SNAPSHOT == 0:
+                memory = _latest(memory.unionByName(known))
+            remember = partial(memory.write.parquet, folder_of(batch_id), mode="overwrite")
+            side_by_side(spark, [partial(store, output, batch_id), remember])
+
+    def read_once(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            process(batch, batch_id)
+
+    return on_each_batch(readings, state_dir, read_once)
+
 
-    return on_each_batch(readings, state_dir, process)
+def _latest(memory: DataFrame) -> DataFrame:
+    newest = F.expr("max_by(struct(*), batch_id) AS newest")
+    return memory.groupBy(*POD).agg(newest).select("newest.*")

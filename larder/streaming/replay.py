@@ -16,8 +16,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from larder.functions.sql_text import double, quoted
 from larder.sources import filesystem
 from larder.sources.line_archive import restore_files
+from larder.sources.tables import stream_parquet
 from larder.streaming.sinks import partition_number
-from larder.workspace import fewer_reducers
 
 DELIVERIES = 3
 
@@ -41,10 +41,9 @@ def replay_rows(
     parcels.write.parquet(f"{folder}/waiting", partitionBy="parcel")
 
     def job_on(inbox: str) -> DataStreamWriter:
-        reader = rows.sparkSession.readStream.schema(rows.schema)
-        return job(reader.parquet(inbox, recursiveFileLookup=True))
+        return job(stream_parquet(rows.sparkSession, inbox, rows.schema))
 
-    _deliver(rows, folder, job_on, deliveries)
+    _deliver(rows.sparkSession, folder, job_on, deliveries)
 
 
 def replay_files(
@@ -55,22 +54,14 @@ def replay_files(
 ) -> None:
     """Run ``job`` on the path of an inbox in which all files of a line archive land."""
     restore_files(lines, f"{folder}/waiting")
-    _deliver(lines, folder, job, deliveries)
+    _deliver(lines.sparkSession, folder, job, deliveries)
 
 
 def _deliver(
-    rows: DataFrame, folder: str, job: Callable[[str], DataStreamWriter], deliveries: int
+    spark: SparkSession, folder: str, job: Callable[[str], DataStreamWriter], deliveries: int
 ) -> None:
-    spark = rows.sparkSession
-    # A stream keeps a state store per reducer, and cannot merge reducers as a batch query does.
-    reducers = max(rows.count() // _ROWS_PER_REDUCER, spark.sparkContext.defaultParallelism)
     inbox = f"{folder}/inbox"
-    filesystem.make_folder(spark, inbox)
     parcels = sorted(filesystem.matching(spark, f"{folder}/waiting/*=*"), key=partition_number)
-    for delivery in filter(len, np.array_split(parcels, deliveries)):
-        for parcel in delivery.tolist():
-            filesystem.move_into(spark, parcel, inbox)
-        writer = job(inbox).trigger(availableNow=True)
-        with fewer_reducers(spark, reducers):
-            running = writer.start()
-        running.awaitTermination()
+    for delivery in np.array_split(parcels, deliveries):
+        filesystem.move_into(spark, delivery.tolist(), inbox)
+        job(inbox).trigger(availableNow=True).start().awaitTermination()

@@ -54,7 +54,7 @@ class MovingCentres:
         """Start from a saved model, trusting each of its centres as much as ``weight`` rows."""
         return cls(model, (weight,) * len(model.centres), (0,) * len(model.centres))
 
-    def absorb(self, clusters: list[Cluster], decay: float) -> MovingCentres:
+    def absorb(self, clusters: list[Cluster], decay: float, max_pull: float) -> MovingCentres:
         """Move each centre towards its new rows, after scaling down the past by ``decay``."""
         centres = list(self.model.centres)
         weights = [weight * decay for weight in self.weights]
@@ -63,7 +63,7 @@ class MovingCentres:
             index = cluster.cluster_id
             weights[index] += cluster.count
             rows_seen[index] += cluster.count
-            pull = cluster.count / weights[index]
+            pull = min(cluster.count / weights[index], max_pull)
             centres[index] = tuple(
                 old + pull * (new - old) for old, new in zip(centres[index], cluster.centroid)
             )
@@ -77,19 +77,21 @@ def move_centres(
     state_dir: str,
     *,
     decay: float = 0.9,
+    max_pull: float = 0.25,
     spec: DatasetSpec = NUTRITION,
 ) -> DataStreamWriter:
     """Mini-batch k-means on the valid rows; :func:`latest_centres` gives the result so far.
 
-    A ``decay`` of 1 weighs all rows alike; a smaller one lets the centres follow a drift.
+    A ``decay`` of 1 weighs all rows alike; a smaller one lets the centres follow a drift. However
+    large a batch is, it moves a centre at most ``max_pull`` of the way to its rows.
     """
-    if not 0 <= decay <= 1:
-        raise ValueError(f"The decay must lie between 0 and 1, but is {decay}")
+    if not (0 <= decay <= 1 and 0 <= max_pull <= 1):
+        raise ValueError(f"Decay and pull must lie between 0 and 1, but are {decay}, {max_pull}")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         before = _centres_after(spark, start, state_dir, batch_id - 1)
-        after = before.absorb(describe_clusters(batch, before.model), decay)
+        after = before.absorb(describe_clusters(batch, before.model), decay, max_pull)
         state = (after.model.centres, after.weights, after.rows_seen)
         stored = small_frame(spark, [state], _STATE_SCHEMA)
         stored.write.parquet(_centres_path(state_dir, batch_id), mode="overwrite")

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from larder.sources import filesystem
-
-_WRITERS_PER_PARTITION = 8
+from larder.workspace import shuffle_partitions
 
 
 def on_each_batch(
@@ -26,9 +25,14 @@ def batch_name(spark: SparkSession, batch_id: int) -> str:
     return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
 
 
+def batch_folder(spark: SparkSession, path: str, batch_id: int) -> str:
+    """The folder under ``path`` that the batch being processed owns."""
+    return f"{path}/batch={batch_name(spark, batch_id)}"
+
+
 def append_batch(path: str, rows: DataFrame, batch_id: int) -> None:
     """Append to the Parquet table at ``path``. Each batch owns a folder, which a retry rewrites."""
-    rows.write.parquet(f"{path}/batch={batch_name(rows.sparkSession, batch_id)}", mode="overwrite")
+    rows.write.parquet(batch_folder(rows.sparkSession, path, batch_id), mode="overwrite")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -43,7 +47,7 @@ def partition_number(folder: str) -> int:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A Parquet table, partitioned by a whole number, that a stream changes in place.
+    """A Parquet table of totals, partitioned by the number of a period, that a stream changes in place.
 
     A batch reads and rewrites only the partitions that it touches.
     """
@@ -53,10 +57,6 @@ class PartitionedTable:
     schema: str
     partition_column: str
 
-    def create(self, rows: DataFrame) -> None:
-        """Write the table's first content."""
-        self._write(self._gathered(rows), self.path, "errorifexists")
-
     def read(self) -> DataFrame:
         """The table's rows, with their partition number."""
         return _read_if_there(self.spark, self.path, self._stored_schema)
@@ -70,44 +70,32 @@ class PartitionedTable:
     ) -> None:
         """Replace the partitions that occur in ``changes`` by ``combine`` of their stored rows.
 
-        The new content is staged in full before the table is touched. A retried batch finds it
-        there and only publishes it again, so nothing is applied twice and a publication that
-        broke off loses nothing.
+        The new partitions are written once, in a folder of the batch under ``staging_path``, and
+        then change places with the old ones. A retried batch finds them there and only finishes
+        that, so nothing is applied twice or lost. ``combine`` must not empty a partition.
         """
-        column = self.partition_column
-        touched = {number for (number,) in changes.select(column).distinct().collect()}
-        if not touched:
-            return
-        marker = f"{staging_path}/_BATCH_{batch_id}"
-        if not filesystem.exists(self.spark, marker):
-            stored = self.read().where(f"{column} IN ({', '.join(map(str, touched))})")
-            merged = self._gathered(combine(stored))
-            self._write(merged, staging_path, "overwrite", partitionOverwriteMode="static")
-            filesystem.touch(self.spark, marker)
-        self._publish(staging_path, touched)
-
-    def _publish(self, staging_path: str, touched: set[int]) -> None:
-        column = self.partition_column
-        staged = _read_if_there(self.spark, staging_path, self._stored_schema)
-        self._write(staged, self.path, "overwrite", partitionOverwriteMode="dynamic")
-        # That leaves alone a partition whose rows have all gone.
-        filled = filesystem.matching(self.spark, f"{staging_path}/{column}=*")
-        for emptied in touched.difference(map(partition_number, filled)):
-            nothing = staged.drop(column).limit(0)
-            nothing.write.parquet(f"{self.path}/{column}={emptied}", mode="overwrite")
+        column, folder = self.partition_column, f"{staging_path}/batch_id={batch_id}"
+        if not filesystem.exists(self.spark, f"{folder}/_WRITTEN"):
+            touched = {number for (number,) in changes.select(column).distinct().collect()}
+            reader = self.spark.read.schema(self._stored_schema)
+            paths = self._folders(touched)
+            stored = (reader.option("basePath", self.path) if paths else reader).parquet(*paths)
+            merged = combine(stored).repartition(shuffle_partitions(self.spark), column)
+            merged.write.parquet(f"{folder}/new", mode="overwrite", partitionBy=column)
+            filesystem.touch(self.spark, f"{folder}/_WRITTEN")
+        waiting = list(filesystem.matching(self.spark, f"{folder}/new/{column}=*"))
+        outdated = self._folders(set(map(partition_number, waiting)))
+        filesystem.move_into(self.spark, outdated, f"{folder}/superseded")
+        filesystem.move_into(self.spark, waiting, self.path)
+
+    def _folders(self, numbers: set[int]) -> list[str]:
+        stored = filesystem.matching(self.spark, f"{self.path}/{self.partition_column}=*")
+        return [folder for folder in stored if partition_number(folder) in numbers]
 
     @property
     def _stored_schema(self) -> str:
         return f"{self.schema}, {self.partition_column} BIGINT"
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition into a few tasks; Spark splits those that are still too large."""
-        dealt = rows.selectExpr("*", f"spark_partition_id() % {_WRITERS_PER_PARTITION} AS _writer")
-        return dealt.hint("rebalance", self.partition_column, "_writer").drop("_writer")
-
-    def _write(self, rows: DataFrame, path: str, mode: str, **options: str) -> None:
-        rows.write.options(**options).parquet(path, mode=mode, partitionBy=self.partition_column)
-
 
 def _read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame:
     paths = [path] if filesystem.exists(spark, path) else []

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from larder.functions.times import DAY, MINUTE, period_number, period_start
+from larder.functions.times import HOUR, MINUTE, period_number, period_start
+from larder.jobs.usage import report_collected_usage
+from larder.operators.sample_lines import SAMPLE_FIELDS, sample_lines
 from larder.operators.sliced_window import earlier, sliced_window
 from larder.operators.usage import (
     AMOUNTS,
@@ -26,8 +28,10 @@ from larder.operators.usage import (
     with_use,
     with_utilisation,
 )
-from larder.streaming.pod_memory import ARRIVAL_ORDER, FORGET_AFTER, Outcome, remembering_pods
-from larder.streaming.sinks import PartitionedTable, append_batch, read_batches
+from larder.sources import filesystem
+from larder.sources.delimited import write_lines
+from larder.streaming.pod_memory import ARRIVAL_ORDER, Outcome, remembering_pods
+from larder.streaming.sinks import PartitionedTable, append_batch, batch_folder, read_batches
 from larder.workspace import cached
 
 WINDOW_SECONDS = 5 * MINUTE
@@ -42,7 +46,7 @@ def monitor_usage(
     samples_path: str,
     state_dir: str,
     *,
-    forget_after: timedelta | None = FORGET_AFTER,
+    forget_after: timedelta | None = None,
 ) -> DataStreamWriter:
     """Append samples to ``samples_path`` as they arise."""
     store = partial(append_batch, samples_path)
@@ -55,23 +59,47 @@ def read_samples(spark: SparkSession, samples_path: str) -> DataFrame:
     return read_batches(spark, samples_path, schema)
 
 
+def monitor_into_files(
+    readings: DataFrame,
+    samples_path: str,
+    state_dir: str,
+    *,
+    forget_after: timedelta | None = None,
+) -> DataStreamWriter:
+    """As :func:`monitor_usage`, but into the ten-field CSV files that the usage summary reads."""
+
+    def store(samples: DataFrame, batch_id: int) -> None:
+        folder = batch_folder(samples.sparkSession, samples_path, batch_id)
+        write_lines(sample_lines(samples), ",".join(SAMPLE_FIELDS), folder, "overwrite")
+
+    filesystem.make_folder(readings.sparkSession, samples_path)
+    return remembering_pods(readings.where(IS_USABLE), _sample, store, state_dir, forget_after)
+
+
+def monitor_and_report(readings: DataFrame, samples_path: str, state_dir: str) -> DataFrame:
+    """Sample the readings that arrived since the last call, then summarise all sample files."""
+    job = monitor_into_files(readings, samples_path, state_dir)
+    job.trigger(availableNow=True).start().awaitTermination()
+    return report_collected_usage(readings.sparkSession, samples_path)
+
+
 def keep_usage_windows(
     readings: DataFrame,
     windows_path: str,
     state_dir: str,
     *,
-    forget_after: timedelta | None = FORGET_AFTER,
+    forget_after: timedelta | None = None,
 ) -> DataStreamWriter:
     """Keep one row of totals per app and five-minute window at ``windows_path``.
 
-    The totals live in the table itself, a partition per day. So no watermark has to discard old
-    samples, and no window is held in memory.
+    The totals live in the table itself, a partition per hour. So no watermark has to discard old
+    samples, no window is held in memory, and a late sample rewrites only its own hour.
     """
 
     def store(samples: DataFrame, batch_id: int) -> None:
         singles = samples.where(IS_ALLOCATED).withColumns(
             {
-                "day": period_number("polled_at", DAY),
+                "hour": period_number("polled_at", HOUR),
                 "window_start": period_start("polled_at", WINDOW_SECONDS),
                 "samples": F.lit(1),
                 "peak_pod_memory_mib": F.col("memory_mib"),
@@ -112,11 +140,11 @@ def _sample(rows: DataFrame) -> Iterator[Outcome]:
 
 
 def _windows_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, _WINDOW_SCHEMA, "day")
+    return PartitionedTable(spark, path, _WINDOW_SCHEMA, "hour")
 
 
 def _window_totals(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("day", "app", "window_start").agg(
+    return parts.groupBy("hour", "app", "window_start").agg(
         *[F.expr(f"sum({name}) AS {name}") for name in ("samples", *AMOUNTS)],
         F.expr("max(peak_pod_memory_mib) AS peak_pod_memory_mib"),
     )

@@ -4,7 +4,11 @@ import multiprocessing
 import os
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from larder.operators import lookup
 from tests.session import local_session
@@ -19,6 +23,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -38,6 +44,20 @@ def sql_comparisons(request, tmp_path_factory):
         yield pool.apply_async(compare_all, (comparisons, *folders))
 
 
+@pytest.fixture
+def run_on(spark, tmp_path):
+    """Runs a query on tables that are given by name, each as its rows and their schema."""
+
+    def run(query, **tables):
+        for name, (rows, schema) in tables.items():
+            struct = to_arrow_schema(StructType.fromDDL(schema))
+            records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+            pq.write_table(pa.Table.from_pylist(records, struct), tmp_path / f"{name}.parquet")
+        return query(spark, str(tmp_path))
+
+    return run
+
+
 @pytest.fixture
 def broadcasts(request, spark, monkeypatch):
     """With a false parameter, every table counts as too large to broadcast."""

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
+from larder.operators.usage import READING_SCHEMA
 from larder.sources.tables import ParquetTable
 from larder.spec import NUTRITION
 from larder.workspace import small_frame
@@ -21,9 +22,6 @@ PRODUCT_SCHEMA = "product_code STRING, product_name STRING, brands STRING, " + "
     f"{feature} DOUBLE" for feature in FEATURES
 )
 EDIT_SCHEMA = f"edit_id BIGINT, edited_at TIMESTAMP, is_deleted BOOLEAN, {PRODUCT_SCHEMA}"
-READING_SCHEMA = """reading_id BIGINT, polled_at TIMESTAMP, app STRING, pod STRING, role STRING,
-    now_ns BIGINT, cpu_usage_ns BIGINT, memory_bytes BIGINT, cpu_request STRING,
-    memory_request STRING"""
 EXPORT_HEADER = "\t".join(map(NUTRITION.file_field, NUTRITION.columns))
 
 
@@ -71,6 +69,24 @@ def stored(rows, folder, name):
     return table
 
 
+def rows_read(spark, action):
+    """How many rows the tasks of ``action()`` read from files, by Spark's own task metrics."""
+
+    def so_far():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        return context.statusStore().stageList([], False, False, no_quantiles, []).iterator()
+
+    before = so_far()
+    last_stage = before.next().stageId() if before.hasNext() else -1
+    action()
+    newest_first, total = so_far(), 0
+    while newest_first.hasNext() and (stage := newest_first.next()).stageId() > last_stage:
+        total += stage.inputRecords()
+    return total
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings inside the block."""

@@ -5,13 +5,20 @@ import json
 from functools import partial
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from larder import cli
-from larder.errors import MissingColumnsError, RepeatedRunError, TrainingDataError
+from larder.errors import (
+    MissingColumnsError,
+    OvertakenRunError,
+    RepeatedRunError,
+    TrainingDataError,
+)
 from larder.jobs.cluster import cluster_table
 from larder.jobs.run import Run
 from larder.jobs.sequence import Step, Warehouse, run_sequence
 from larder.operators.kmeans import KMeansSettings
+from larder.operators.sample_lines import SAMPLE_FIELDS
 from larder.operators.segments import cluster_profile
 from larder.sources.embedded import embedded_database
 from larder.sources.models import load_model
@@ -67,6 +74,8 @@ def test_a_run_is_published_with_its_model_profile_and_metrics(spark, tmp_path,
     model = load_model(spark, published.first().model_path)
     reproduced = cluster_profile(model.assign(mart.read()), FEATURES)
     assert_rows(reproduced, published.select(reproduced.columns))
+    by_mllib = PipelineModel.load(f"{tmp_path}/mllib_model").transform(mart.read())
+    assert_rows(cluster_profile(by_mllib, FEATURES), reproduced)
 
     header, *lines = csv.reader((tmp_path / "cluster_profile.csv").read_text().splitlines())
     assert header == reproduced.columns and [line[0] for line in lines] == ["0", "1"]
@@ -134,6 +143,16 @@ def test_a_restart_loads_again_if_its_table_was_replaced(spark, tmp_path, export
     assert_rows(warehouse.log.read().select("rows_in_source", "rows_in_mart"), [(6, 5)])
 
 
+def test_a_restart_does_not_cluster_another_runs_mart(tmp_path, export, warehouse):
+    start = partial(run_sequence, export, warehouse, str(tmp_path), settings=TWO)
+    for run_id in ("stopped", "later"):
+        start(run=Run.start(run_id), stop_after=Step.LOG_REFRESH)
+    with pytest.raises(OvertakenRunError):
+        start(run=Run.start("stopped"))
+    warehouse.mart.replace(warehouse.mart.read())
+    assert start(run=Run.start("later")) == [Step.CLUSTER]
+
+
 def test_a_failed_load_stops_the_later_jobs(tmp_path, export, warehouse):
     with pytest.raises(MissingColumnsError):
         run_sequence(export, warehouse, str(tmp_path), separator=";")
@@ -193,6 +212,8 @@ def test_a_spec_file_runs_the_commands_on_another_dataset(spark, tmp_path):
 
     edit = ["id AS edit_id", "now() AS edited_at", "false AS is_deleted"]
     stored(spark.range(1).selectExpr(*edit, "'a' AS `select`", "7 AS `from`"), tmp_path, "edits")
+    cli.main(["history", *common, "--edits-table", "edits"])
+    assert read_table(spark, str(tmp_path), "dm_product_history").count() == 4
     cli.main(["merge", *common, "--edits-table", "edits"])
     mart = read_table(spark, str(tmp_path), "dm_product_nutrition")
     assert_rows(mart.select("select", "from"), [("a", 7.0), ("b", 2.5), ("c", 90.0)])
@@ -204,3 +225,17 @@ def test_usage_command(spark, tmp_path):
         ["usage", f"{tmp_path}/samples", "--folder", str(tmp_path), "--readings-table", "counters"]
     )
     assert_rows(read_table(spark, str(tmp_path), "app_usage"), [("app", 1, 50.0, 50.0, 50.0, 50.0)])
+
+
+def test_the_monitor_command_resumes_and_its_files_can_be_summarised(spark, tmp_path):
+    inbox, samples, folder = f"{tmp_path}/in", tmp_path / "samples", ["--folder", str(tmp_path)]
+    rows = readings(spark, [reading(0, 0), reading(2, 1), reading(4, 3)])
+    for arrived in ("reading_id < 2", "reading_id = 2"):
+        rows.where(arrived).write.parquet(inbox, mode="append")
+        cli.main(["monitor", inbox, str(samples), *folder, "--state-dir", f"{tmp_path}/state"])
+    cli.main(["usage", str(samples), *folder, "--report-table", "again"])
+    for report in ("app_usage", "again"):
+        assert_rows(read_table(spark, str(tmp_path), report), [("app", 2, 75.0, 100.0, 50.0, 50.0)])
+    texts = {path.read_text() for path in samples.glob("*/part-*")}
+    line = "2025-03-01T00:00:02+0000,app,a,executor,500.0,512.0,1000,1024,50.0,50.0"
+    assert f"{','.join(SAMPLE_FIELDS)}\n{line}\n" in texts

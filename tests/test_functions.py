@@ -43,8 +43,13 @@ def test_numbers_may_have_a_decimal_comma(check):
         "4,": 4.0,
         "NaN": NAN,
         "-Infinity": -INF,
+        "+iNF": INF,
+        "nan": NAN,
+        "1d": 1.0,
+        "\t2,5F\x01": 2.5,
+        "0x1p3": 8.0,
     }
-    unreadable = ["1,234.5", "abc", "<0.5", "12 g", "1d", "2f", "0x1p3", "1e", ".", " ", "", None]
+    unreadable = ["1,234.5", "abc", "<0.5", "12 g", "1dd", "0x1", "1_0", "1e", ".", " ", "", None]
     check(decimal_comma_number("x"), readable | dict.fromkeys(unreadable))
 
 

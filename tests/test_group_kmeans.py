@@ -58,3 +58,15 @@ def test_a_large_group_without_structure_converges_on_all_its_rows(spark):
     assert result.cluster_count.sum() == 6000
     assert 0.98 * cost <= brute_force.cost(points, means)
     assert cost <= 1.2 * brute_force.best_of_ten(points, 3)
+
+
+def test_a_rare_segment_is_found_alike_in_a_task_and_across_tasks(spark):
+    rows = spark.range(0, 120_000, 1, 4).selectExpr(
+        "'hot' AS brand", "id % 2 * 50 + id % 97 / 97 AS x", "if(id % 10000 = 0, 20D, 0D) AS y"
+    )
+    across, inside = (
+        cluster_groups(rows, "brand", ["x", "y"], THREE, 20, task_rows).toArrow()
+        for task_rows in (100_000, 200_000)
+    )
+    assert_rows(across, inside)
+    assert sorted(across["cluster_count"].to_pylist()) == [12, 59_988, 60_000]

@@ -1,24 +1,22 @@
 """Scaling, assigning, scoring, saving and sampling, on rows small enough to work out by hand."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 
 from larder.errors import TrainingDataError
-from larder.operators.comparison import (
-    Score,
-    adjusted_rand_index,
-    best_by_silhouette,
-    fit_each_k,
-    score_models,
-)
+from larder.operators.comparison import Score, adjusted_rand_index, best_by_silhouette, score_models
 from larder.operators.kmeans import KMeansSettings, describe_clusters, fit_models, refine_model
 from larder.operators.model import Scaler, SegmentModel, fit_scaler
 from larder.operators.sampling import sample_rows
 from larder.operators.segments import outliers
 from larder.operators.silhouette import mean_silhouette, with_silhouette
 from larder.sources import models
+from larder.sources.mllib import export_model, from_pipeline
 from larder.sources.tables import ParquetTable
 from larder.workspace import small_frame
 from tests.support import MIDNIGHT, NAN, assert_rows, settings, tuples
@@ -94,8 +92,7 @@ def test_scaling_and_silhouette_agree_with_mllib(spark):
 
 def test_fewer_different_points_than_k_give_one_cluster_each(spark):
     rows = line(spark, *[1, 2, 7] * 4)
-    fits = fit_models(rows, ["x"], [KMeansSettings(k=5)]) + fit_each_k(rows, ["x"], [5], 42)
-    for model in fits:
+    for model in fit_models(rows, ["x"], [KMeansSettings(k=4), KMeansSettings(k=5)]):
         assert sorted(cluster.means[0] for cluster in describe_clusters(rows, model)) == [1, 2, 7]
 
 
@@ -133,7 +130,7 @@ def test_registering_a_model_keeps_the_earlier_ones(spark, tmp_path):
     registry = ParquetTable(spark, str(tmp_path), "models")
     first, second = on_a_line(1), on_a_line(2, 3)
     assert [models.register_model(registry, model, MIDNIGHT) for model in (first, second)] == [1, 2]
-    assert models.all_models(registry.read(), ["x"]) == {1: first, 2: second}
+    assert [*models.models_in_parts(registry.read(), ["x"], size=1)] == [{2: second}, {1: first}]
     assert models.newest_model(registry.read(), ["x"]) == second
     with pytest.raises(ValueError, match="don't fit"):
         models.newest_model(registry.read(), ["x", "y"])
@@ -155,6 +152,29 @@ def test_a_sample_does_not_depend_on_how_the_files_are_split(spark, tmp_path):
     assert len(kept) == pytest.approx(10_000, abs=430)
 
 
+def test_like_named_files_draw_independently_wherever_their_table_is(spark, tmp_path):
+    samples = []
+    for table in ("here", "else where"):
+        for folder in range(30):
+            (path := tmp_path / table / f"folder={folder}").mkdir(parents=True)
+            pq.write_table(pa.table({"x": range(10)}), path / "data.parquet")
+        samples.append(sorted(tuples(sample_rows(spark.read.parquet(str(path.parent)), 0.25, 42))))
+    assert samples[0] == samples[1] and {x for x, _ in samples[0]} == set(range(10))
+
+
+def test_plain_mllib_applies_an_exported_model_as_the_library_does(spark, tmp_path):
+    scaler = Scaler(("x", "constant"), (10.0, 7.0), (2.0, 0.0))
+    model = SegmentModel.of(scaler, [(1, 0), (-1, 0), (-1, 0), (1e9 / 3, 1e-300)])
+    for exported in (on_a_line(1), model):
+        export_model(spark, exported, f"{tmp_path}/model")
+    loaded = PipelineModel.load(f"{tmp_path}/model")
+    rows = line(spark, 7, 10, 13).selectExpr("99D AS constant", "x")
+    assert from_pipeline(loaded) == model
+    assert_rows(loaded.transform(rows).select("x", "cluster_id"), [(7.0, 1), (10.0, 0), (13.0, 0)])
+    with pytest.raises(FileExistsError):
+        export_model(spark, model, str(tmp_path))
+
+
 def test_sample_fractions_at_and_beyond_the_ends(spark):
     rows = spark.range(1000)
     assert sample_rows(rows, 1, 42) is rows and sample_rows(rows, 1.5, 42) is rows

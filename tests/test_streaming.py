@@ -1,5 +1,7 @@
 """Streaming jobs lose and repeat nothing when they are stopped, or fail after storing a batch."""
 
+import os
+import time
 from datetime import timedelta
 from functools import partial
 
@@ -10,11 +12,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from larder.jobs.refresh import LOG_SCHEMA
 from larder.operators.mart import mart_schema, stamp_lineage
 from larder.operators.model import Scaler, SegmentModel
+from larder.operators.usage import READING_SCHEMA
+from larder.sources import filesystem
 from larder.sources.delimited import stream_delimited
-from larder.sources.tables import ParquetTable
+from larder.sources.tables import ParquetTable, stream_parquet
 from larder.spec import NUTRITION
+from larder.streaming import pod_memory
 from larder.streaming.alerts import raise_memory_alerts, read_alerts
-from larder.streaming.mart import BucketedMart, append_exports, follow_edits
+from larder.streaming.mart import EditedMart, append_exports, follow_edits
 from larder.streaming.replay import replay_rows
 from larder.streaming.segments import MovingCentres, latest_centres, move_centres, publish_profile
 from larder.streaming.sinks import PartitionedTable, append_batch, on_each_batch, read_batches
@@ -25,13 +30,14 @@ from tests.support import (
     EXPORT_HEADER,
     MIDNIGHT,
     PRODUCT_SCHEMA,
-    READING_SCHEMA,
     assert_rows,
     at,
     product,
     products,
     reading,
+    rows_read,
     settings,
+    stored,
 )
 
 # Scales only fat, and has a lean and a fat centre.
@@ -45,6 +51,10 @@ def catch_up(job):
     job.trigger(availableNow=True).start().awaitTermination()
 
 
+def run_once(job):
+    catch_up(job())
+
+
 @pytest.fixture
 def run_twice(monkeypatch):
     """Runs a job so that it fails once its batch is stored, then resumes it: Spark repeats it."""
@@ -72,7 +82,7 @@ def deliver(spark, tmp_path):
 
     def add(rows, schema):
         small_frame(spark, rows, schema).write.parquet(f"{tmp_path}/inbox", mode="append")
-        return spark.readStream.schema(schema).parquet(f"{tmp_path}/inbox")
+        return stream_parquet(spark, f"{tmp_path}/inbox", schema)
 
     return add
 
@@ -94,6 +104,7 @@ def test_a_replay_delivers_every_row_once_and_in_order(spark, tmp_path):
     batches = []
 
     def note(batch, _):
+        assert batch.sparkSession.conf.get("spark.sql.shuffle.partitions") == "900"
         batches.append(sorted(row.id for row in batch.collect()))
 
     with settings(spark, {"spark.sql.shuffle.partitions": "900"}):
@@ -112,16 +123,19 @@ def test_two_streams_append_to_one_table_without_overwriting_each_other(spark, t
 
 def test_a_merge_that_broke_off_while_publishing_is_completed(spark, tmp_path, monkeypatch):
     table = PartitionedTable(spark, f"{tmp_path}/table", "id BIGINT", "part")
-    table.create(spark.range(4).selectExpr("id", "id DIV 2 AS part"))
+    first = spark.range(4).selectExpr("id", "id DIV 2 AS part")
+    table.merge(first, first.union, f"{tmp_path}/staging", 0)
     added = spark.range(9, 10).selectExpr("id", "0L AS part")
-    merge = partial(table.merge, added, added.union, f"{tmp_path}/staging", 0)
+    merge = partial(table.merge, added, added.union, f"{tmp_path}/staging", 1)
+    move_into = filesystem.move_into
 
-    def lose_the_partition(*_):
-        spark.range(0).write.parquet(f"{table.path}/part=0", mode="overwrite")
-        raise OSError("lost")
+    def only_move_out(spark, paths, folder):
+        if folder == table.path:
+            raise OSError("lost")
+        move_into(spark, paths, folder)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
-        patch.setattr(PartitionedTable, "_publish", lose_the_partition)
+        patch.setattr(filesystem, "move_into", only_move_out)
         merge()
     merge()
     assert_rows(table.read(), [(0, 0), (1, 0), (9, 0), (2, 1), (3, 1)])
@@ -138,15 +152,51 @@ def test_baselines_outlast_batches_and_late_readings_are_dropped(spark, feed_rea
     assert_rows(samples, [(1, 500.0), (102, 100.0), (200, 200.0), (201, 100.0)])
 
 
-def test_silent_pods_can_be_forgotten(spark, feed_readings):
-    path = feed_readings(
-        partial(monitor_usage, forget_after=timedelta(minutes=1)),
-        [reading(0, 0, pod="quiet"), reading(100, 0)],
-        [reading(105, None)],
-        [reading(110, 1, pod="quiet"), reading(110, 1)],
-        run=lambda job: catch_up(job()),
-    )
-    assert_rows(read_samples(spark, path).select("pod"), [("a",)])
+@pytest.mark.parametrize(
+    ("options", "samples"),
+    [({}, 1), ({"forget_after": timedelta(hours=1)}, 1), ({"forget_after": timedelta(0)}, 0)],
+)
+def test_pods_are_forgotten_only_on_request_and_not_by_another_pods_clock(
+    spark, feed_readings, options, samples
+):
+    batches = [reading(0, 0), reading(40 * 86_400, pod="ahead")], [reading(10, 1)]
+    path = feed_readings(partial(monitor_usage, **options), *batches, run=run_once)
+    assert read_samples(spark, path).count() == samples
+
+
+def test_a_batch_stores_only_its_pods_and_snapshots_keep_the_silent_ones(
+    spark, tmp_path, feed_readings, monkeypatch
+):
+    monkeypatch.setattr(pod_memory, "BATCHES_PER_SNAPSHOT", 2)
+    batches = [
+        [reading(0, 0), reading(0, 0, pod="quiet")],
+        [reading(1, 1)],
+        [reading(2, None)],
+        [reading(3, 2)],
+        [reading(4, 4)],
+        [reading(5, 1, pod="quiet")],
+    ]
+    path = feed_readings(monitor_usage, *batches, run=run_once)
+    rates = read_samples(spark, path).select("cpu_millicores")
+    assert_rows(rates, [(1000.0,), (500.0,), (2000.0,), (200.0,)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/pods_1").select("pod"), [("quiet",)])
+
+
+def test_a_batch_of_readings_is_scanned_once(spark, feed_readings):
+    batch = [reading(second, pod=str(second % 3)) for second in range(5_000)]
+    assert 5_000 <= rows_read(spark, lambda: feed_readings(monitor_usage, batch, run=run_once)) < 6_000
+
+
+def test_a_late_sample_rewrites_only_its_own_hour(spark, feed_readings):
+    files = []
+
+    def run_and_list(job):
+        run_once(job)
+        files.append(set(read_windows(spark, job.args[1]).inputFiles()))
+
+    first = [reading(0, pod="slow"), reading(0), reading(1), reading(4_000), reading(8_000)]
+    feed_readings(keep_usage_windows, first, [reading(2, pod="slow")], run=run_and_list)
+    assert (len(files[0]), len(files[1]), len(files[0] & files[1])) == (3, 3, 2)
 
 
 def test_windows_count_every_sample_once_however_old(spark, feed_readings):
@@ -182,14 +232,16 @@ def test_an_alert_is_raised_again_only_after_memory_has_fallen(spark, feed_readi
     assert_rows(alerts, [(at(1), 90.0), (at(7), 91.0), (at(9), 92.0)])
 
 
-def test_each_export_file_is_appended_and_logged_once(spark, tmp_path, run_twice):
+def test_each_export_file_is_taken_once_however_old_or_wide(spark, tmp_path, run_twice):
     inbox, mart, log = tmp_path / "inbox", f"{tmp_path}/mart", f"{tmp_path}/log"
     inbox.mkdir()
     fields = stream_delimited(spark, str(inbox), EXPORT_HEADER.split("\t"))
     files = {"a": [product("1"), product("2", salt=25)], "b": [product("1")], "c": []}
     for name, rows in files.items():
         lines = ["\t".join(map(str, row)) for row in rows]
-        (inbox / name).write_text("\n".join([EXPORT_HEADER, *lines]))
+        (inbox / name).write_text("\n".join([EXPORT_HEADER, *lines]) + "\tsurplus" * 25_000 * bool(rows))
+        if name == "b":
+            os.utime(inbox / name, (time.time() - 31 * 86_400,) * 2)
         run_twice(partial(append_exports, fields, mart, log, str(tmp_path)))
     assert_rows(
         read_batches(spark, mart, mart_schema(NUTRITION)).select("product_code"), [("1",)] * 2
@@ -200,13 +252,13 @@ def test_each_export_file_is_appended_and_logged_once(spark, tmp_path, run_twice
     assert_rows(counts, [(2, 1, 1), (1, 1, 0), (0, 0, 0)])
 
 
-def test_a_late_edit_never_undoes_a_delete_and_other_buckets_stay(
-    spark, tmp_path, deliver, run_twice
+@pytest.mark.parametrize("fold_every", [2, 256])
+def test_a_late_edit_never_undoes_a_delete_and_only_folds_rewrite_the_mart(
+    spark, tmp_path, deliver, run_twice, fold_every
 ):
-    mart = BucketedMart(spark, f"{tmp_path}/mart", buckets=1000)
     rows = products(spark, [product("gone"), product("kept"), product("edited"), product(None)])
-    mart.create(stamp_lineage(rows, "source", MIDNIGHT))
-    first_files = set(mart.read().inputFiles())
+    table = stored(stamp_lineage(rows, "source", MIDNIGHT), tmp_path, "mart")
+    mart = EditedMart(table, f"{tmp_path}/winners", fold_every)
     batches = [
         [(1, at(20), True, *product("gone")), (2, at(20), False, *product("edited", fat=2))],
         [(3, at(10), False, *product("gone")), (4, at(30), False, *product("new", fat=3))],
@@ -216,7 +268,8 @@ def test_a_late_edit_never_undoes_a_delete_and_other_buckets_stay(
         run_twice(partial(follow_edits, deliver(batch, EDIT_SCHEMA), mart, str(tmp_path)))
     expected = [("kept", 1.0), ("edited", 2.0), ("new", 3.0), (None, 1.0)]
     assert_rows(mart.read().select("product_code", "fat_100g"), expected)
-    assert len(first_files & set(mart.read().inputFiles())) == 2
+    assert bool(table.superseded()) == (fold_every <= len(batches))
+    assert spark.read.parquet(mart.edits_path).count() <= 5
 
 
 def test_the_profile_is_current_after_each_batch(spark, tmp_path, deliver, run_twice):
@@ -232,7 +285,13 @@ def test_centres_are_decaying_means_of_their_rows(spark, tmp_path, deliver, run_
     start = MovingCentres.starting_from(BY_FAT, weight=4.0)
     for fats in [(6, 10, None), (10, 10)]:
         stream = deliver([product(fat=fat) for fat in fats], PRODUCT_SCHEMA)
-        run_twice(partial(move_centres, stream, start, str(tmp_path), decay=0.5))
+        run_twice(partial(move_centres, stream, start, str(tmp_path), decay=0.5, max_pull=1))
     end = latest_centres(spark, start, str(tmp_path))
     assert [centre[1] for centre in end.model.centres] == [7.0, 80.0]
     assert (end.weights, end.rows_seen) == ((4.0, 1.0), (4, 0))
+
+
+def test_one_large_batch_moves_a_centre_only_part_of_the_way(spark, tmp_path, deliver):
+    start = MovingCentres.starting_from(BY_FAT, weight=1.0)
+    catch_up(move_centres(deliver([product(fat=20)] * 100, PRODUCT_SCHEMA), start, str(tmp_path)))
+    assert latest_centres(spark, start, str(tmp_path)).model.centres[0][1] == 5.0

@@ -1,10 +1,12 @@
 """Utilisation arithmetic and sample files, on cases small enough to work out by hand."""
 
+import pytest
+
 from larder.jobs.usage import report_collected_usage, report_usage
 from larder.operators import capacity, usage
 from larder.operators.sample_lines import SAMPLE_FIELDS, audit_sample_files
 from larder.sources.sample_files import append_sample_files, read_sample_files, salvage_sample_files
-from tests.support import archive, assert_rows, at, reading, readings
+from tests.support import archive, assert_rows, at, reading, readings, rows_read, stored
 
 
 def test_percentages_are_ratios_of_sums_and_a_reset_is_the_next_baseline(spark, tmp_path):
@@ -22,6 +24,26 @@ def test_percentages_are_ratios_of_sums_and_a_reset_is_the_next_baseline(spark,
     assert_rows(report_usage(rows, str(tmp_path)), [("app", 3, 60.0, 100.0, 50.0, 50.0)])
 
 
+def test_a_repeated_report_adds_no_sample_but_new_readings_do(spark, tmp_path):
+    for start in (0, 0, 100):
+        report_usage(readings(spark, [reading(start), reading(start + 1)]), str(tmp_path))
+    assert_rows(read_sample_files(spark, str(tmp_path)).select("polled_at"), [(at(1),), (at(101),)])
+
+
+def test_thousands_of_run_together_records_are_one_damaged_line(spark, tmp_path):
+    # This line is made up for the test.
+    whole = "2025-02-01T09:30:00+0300,app,a,executor,300,100,1000,400,,"
+    (tmp_path / "a.csv").write_text("\n".join([",".join(SAMPLE_FIELDS), whole * 3_000, whole]))
+    assert salvage_sample_files(spark, str(tmp_path)).count() == 1
+
+
+@pytest.mark.parametrize(("report", "scans"), [(usage.samples, 2), (usage.audit_readings, 3)])
+def test_without_hot_pods_the_readings_are_scanned_few_times(spark, tmp_path, report, scans):
+    rows = readings(spark, [reading(n, pod=str(n % 100)) for n in range(2_000)])
+    table = stored(rows, tmp_path, "readings").read()
+    assert rows_read(spark, lambda: report(table).collect()) == scans * 2_000
+
+
 def test_every_reading_is_accounted_for(spark):
     rows = readings(
         spark,
