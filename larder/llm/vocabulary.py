@@ -105,7 +105,7 @@ class WordFinder:
         code_points = (content[wide].astype(np.int32) & 0x1F) << 6 | content[wide + 1] & 0x3F
         kinds[wide] = kinds[wide + 1] = self._kinds[code_points]
         begins = np.append((kinds != np.roll(kinds, 1)) | (kinds == _NUMBER), True)
-        begins[bounds] = True
+        begins[bounds], begins[wide + 1] = True, False
         cuts = np.flatnonzero(begins)
         return as_lists(as_binaries(content, cuts).view(pa.string()), np.searchsorted(cuts, bounds))
 

@@ -38,7 +38,7 @@ def test_fifty_words_go_and_forty_nine_stay(spark):
         *ODD_TEXTS,
         " ".join(shared + shared),
         "Before\n" + "\t".join(shared[5:55]) + "  after\n it",
-        "Before " + " ".join(shared[5:54]) + " after",
+        "First " + " ".join(shared[5:54]) + " last",
         " ".join(shared).upper(),
         "same " * 60,
         long,
