@@ -8,11 +8,13 @@ from dataclasses import dataclass
 import numpy as np
 
 from larder.llm.arrays import bounds_of, owners_of
-from larder.llm.passages import Bags
+from larder.llm.passages import LEXICON_SIZE, Bags
 
 Weights = dict[str, np.ndarray]
 
 _HIDDEN, _ATTENTION = 32, 16
+# So many hidden units also add up a learned number per word, to notice single telling words.
+_LEXICAL = 4
 _STEPS, _BAGS_PER_STEP = 600, 48
 _LEARNING_RATE, _WEIGHT_PENALTY = 0.01, 2e-4
 
@@ -30,6 +32,7 @@ class AttentionNetwork:
         weights = {
             "encode": random.normal(0, 0.1, (n_features, _HIDDEN)),
             "encode_bias": np.zeros(_HIDDEN),
+            "lexicon": np.zeros((_LEXICAL, LEXICON_SIZE)),
             "content": random.normal(0, _HIDDEN**-0.5, (_HIDDEN, _ATTENTION)),
             "gate": random.normal(0, _HIDDEN**-0.5, (_HIDDEN, _ATTENTION)),
             "attend": random.normal(0, _ATTENTION**-0.5, _ATTENTION),
@@ -50,11 +53,13 @@ class AttentionNetwork:
             batch = random.integers(len(labels), size=_BAGS_PER_STEP)
             rate = _LEARNING_RATE * min(1.0, 2 * (1 - step / _STEPS))
             for name, slope in network.gradients(bags.take(batch), labels[batch]).items():
-                slope = slope + _WEIGHT_PENALTY * network.weights[name]
+                # The lexicon's penalty is on absolute values, so that most words stay at zero.
+                weight = network.weights[name]
+                slope = slope + _WEIGHT_PENALTY * (np.sign(weight) if name == "lexicon" else weight)
                 mean[name] = 0.9 * mean[name] + 0.1 * slope
                 square[name] = 0.99 * square[name] + 0.01 * slope**2
                 spread = np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8
-                network.weights[name] -= rate * mean[name] / (1 - 0.9**step) / spread
+                weight -= rate * mean[name] / (1 - 0.9**step) / spread
         return network
 
     def predict(self, bags: Bags) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +75,9 @@ class AttentionNetwork:
         self, bags: Bags
     ) -> tuple[np.ndarray, np.ndarray, Callable[[np.ndarray], Weights]]:
         w, starts, bag = self.weights, bounds_of(bags.sizes)[:-1], owners_of(bags.sizes)
-        hidden = np.tanh(bags.features @ w["encode"] + w["encode_bias"])
+        encoded = bags.features @ w["encode"] + w["encode_bias"]
+        encoded[:, :_LEXICAL] += w["lexicon"].take(bags.words, axis=1).sum(axis=2).T
+        hidden = np.tanh(encoded)
         content, gate = np.tanh(hidden @ w["content"]), _sigmoid(hidden @ w["gate"])
         energy = (content * gate) @ w["attend"]
         attention = np.exp(energy - np.maximum.reduceat(energy, starts)[bag])
@@ -83,11 +90,14 @@ class AttentionNetwork:
             d_gated = np.outer(d_energy, w["attend"])
             d_content = d_gated * gate * (1 - content**2)
             d_gate = d_gated * content * gate * (1 - gate)
-            d_hidden = np.outer(pull, w["score"]) + d_content @ w["content"].T + d_gate @ w["gate"].T
-            d_encoded = d_hidden * (1 - hidden**2)
+            through_attention = d_content @ w["content"].T + d_gate @ w["gate"].T
+            d_encoded = (np.outer(pull, w["score"]) + through_attention) * (1 - hidden**2)
+            passage, place = np.nonzero(bags.words)
+            words, d_words = bags.words[passage, place], d_encoded[passage, :_LEXICAL].T
             return {
                 "encode": bags.features.T @ d_encoded,
                 "encode_bias": d_encoded.sum(axis=0),
+                "lexicon": np.float32([np.bincount(words, d, LEXICON_SIZE) for d in d_words]),
                 "content": hidden.T @ d_content,
                 "gate": hidden.T @ d_gate,
                 "attend": d_energy @ (content * gate),

@@ -12,6 +12,7 @@ from larder.llm.arrays import bounds_of, bytes_of, chained, owners_of, ranges
 from larder.llm.text import Words, widened
 
 PASSAGE_WORDS = 64
+LEXICON_SIZE = 2**15
 
 # Each view sorts a word into one of so many buckets.
 _VIEWS = {
@@ -36,15 +37,19 @@ _CHARACTER_CLASSES = (
 
 @dataclass(frozen=True)
 class Bags:
-    """The passage vectors of several texts, end to end, and how many each text has."""
+    """The passages of several texts, end to end, and how many each text has.
+
+    A passage has a row of ``features``, and one of ``words`` hashed into the lexicon; 0 is no word.
+    """
 
     features: np.ndarray
+    words: np.ndarray
     sizes: np.ndarray
 
     def take(self, texts: np.ndarray) -> Bags:
         """The bags at the given positions."""
         rows = ranges(bounds_of(self.sizes)[texts], self.sizes[texts])
-        return Bags(self.features[rows], self.sizes[texts])
+        return Bags(self.features[rows], self.words[rows], self.sizes[texts])
 
 
 def describe_passages(texts: pa.Array) -> Bags:
@@ -58,14 +63,18 @@ def describe_passages(texts: pa.Array) -> Bags:
     text = owners_of(words.counts)
     passage = bounds_of(sizes)[text] + ranges(0, words.counts) * sizes[text] // words.counts[text]
     n_passages = int(sizes.sum())
-    lengths = np.bincount(passage, minlength=n_passages).astype(np.float32)[:, None]
-    columns = []
-    for view, bucket in _buckets(words, text, passage).items():
+    n_words = np.bincount(passage, minlength=n_passages)
+    lengths = n_words.astype(np.float32)[:, None]
+    views, columns = _buckets(words, text, passage), []
+    for view, bucket in views.items():
         width = _VIEWS[view]
         cells = passage * width + (bucket & (width - 1)).astype(np.int64)
         counts = np.bincount(cells, minlength=n_passages * width).reshape(-1, width)
         columns.append(np.sqrt(counts.astype(np.float32) / np.maximum(lengths, 1)))
-    return Bags(np.hstack([*columns, np.maximum(1 - 2 * lengths / PASSAGE_WORDS, 0)]), sizes)
+    columns.append(np.maximum(1 - 2 * lengths / PASSAGE_WORDS, 0))
+    hashed = np.zeros((n_passages, PASSAGE_WORDS), np.uint16)
+    hashed[passage, ranges(0, n_words)] = views["spelling"] % (LEXICON_SIZE - 1) + 1
+    return Bags(np.hstack(columns), hashed, sizes)
 
 
 def _buckets(words: Words, text: np.ndarray, passage: np.ndarray) -> dict[str, np.ndarray]:

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from larder.llm.arrays import as_binaries, as_lists, bounds_of, bytes_of
 from larder.llm.attention import AttentionNetwork
-from larder.llm.passages import N_FEATURES, Bags, describe_passages
+from larder.llm.passages import N_FEATURES, PASSAGE_WORDS, Bags, describe_passages
 from larder.llm.text import block_slices, ids_and_texts, in_blocks
 from larder.workspace import checkpointed, small_frame
 
 KEEP_FROM = 0.7
 
+_DESCRIBED = "draw BIGINT, quality FLOAT, size BIGINT, features BINARY, words BINARY"
+
 
 def fit_quality_classifier(
     documents: DataFrame,
@@ -29,7 +31,7 @@ def fit_quality_classifier(
 
     The training sample is bounded: up to ``max_documents`` whole documents, in the order of a hash
     of their ids, as far as they fit into ``max_passages``. Only their passage vectors are
-    collected, at about 700 bytes each.
+    collected, at about 800 bytes each.
 
     Null ids and labels other than 0 and 1 are ignored. Repeated rows count once, and conflicting
     labels as 0. Without any labelled document the network scores everything 0.5.
@@ -49,11 +51,15 @@ def fit_quality_classifier(
         texts.join(F.broadcast(chosen), "doc_id")
         .groupBy("draw", "quality")
         .agg(F.min("text").alias("text"))
-        .mapInArrow(_describe, "draw BIGINT, quality FLOAT, size BIGINT, features BINARY")
+        .mapInArrow(_describe, _DESCRIBED)
     )
     found = _within_budget(checkpointed(sample), max_passages).toArrow().sort_by("draw")
-    features = bytes_of(found["features"].combine_chunks())[0].view(np.float16)
-    bags = Bags(features.reshape(-1, N_FEATURES).astype(np.float32), found["size"].to_numpy())
+    features, words = (bytes_of(found[name].combine_chunks())[0] for name in ("features", "words"))
+    bags = Bags(
+        features.view(np.float16).reshape(-1, N_FEATURES).astype(np.float32),
+        words.view(np.uint16).reshape(-1, PASSAGE_WORDS),
+        found["size"].to_numpy(),
+    )
     return AttentionNetwork.fit(bags, found["quality"].to_numpy(), seed)
 
 
@@ -92,9 +98,16 @@ def classify_quality(
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in in_blocks(batches):
         bags = describe_passages(block["text"])
-        packed = as_binaries(bags.features.astype(np.float16), bounds_of(bags.sizes) * N_FEATURES)
-        described = block.drop_columns("text").append_column("size", pa.array(bags.sizes))
-        yield described.append_column("features", packed)
+        bounds = bounds_of(bags.sizes)
+        yield pa.record_batch(
+            {
+                "draw": block["draw"],
+                "quality": block["quality"],
+                "size": bags.sizes,
+                "features": as_binaries(bags.features.astype(np.float16), bounds * N_FEATURES),
+                "words": as_binaries(bags.words, bounds * PASSAGE_WORDS),
+            }
+        )
 
 
 def _within_budget(sample: DataFrame, passages_left: int) -> DataFrame:

@@ -26,17 +26,18 @@ def test_gradients_match_finite_differences():
     draw = np.random.default_rng(0)
     shapes = AttentionNetwork.untrained(5, seed=0).weights
     network = AttentionNetwork({name: draw.normal(0, 0.3, w.shape) for name, w in shapes.items()})
-    bags, labels = Bags(draw.normal(size=(7, 5)), np.array([1, 4, 2])), np.array([1, 0, 1])
+    bags = Bags(draw.normal(size=(7, 5)), draw.integers(3, size=(7, 4)), np.array([1, 4, 2]))
+    labels = np.array([1, 0, 1])
 
     def loss_after(weight, change):
-        weight.flat[0] += change
+        weight.flat[1 % weight.size] += change
         scores, _ = network.predict(bags)
-        weight.flat[0] -= change
+        weight.flat[1 % weight.size] -= change
         return -np.log(np.where(labels, scores, 1 - scores)).mean()
 
     for name, slope in network.gradients(bags, labels).items():
         up, down = (loss_after(network.weights[name], change) for change in (1e-6, -1e-6))
-        assert slope.flat[0] == pytest.approx((up - down) / 2e-6, abs=1e-7), name
+        assert slope.flat[1 % slope.size] == pytest.approx((up - down) / 2e-6, abs=1e-7), name
 
 
 def test_a_text_is_described_alike_whatever_stands_beside_it():
@@ -55,10 +56,18 @@ def test_attention_finds_the_one_bad_passage_from_document_labels(spark):
     assert np.argmax(found[0]["attention"]) == 39
 
 
+def test_a_single_telling_word_is_learned():
+    texts = [prose(100, n) + " spam" * (n % 2) for n in range(400)]
+    bags, labels = describe_passages(pa.array(texts)), np.float32([1, 0] * 200)
+    network = AttentionNetwork.fit(bags.take(np.arange(300)), labels[:300], seed=0)
+    assert np.array_equal(network.predict(bags)[0][300:] >= 0.7, labels[300:])
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [*enumerate([*ODD_TEXTS, prose(30_000, 1)]), (3, "one"), (None, "one")]
     rows = with_ids(spark, rows).withColumns({"score": F.lit("x"), "quality": F.lit(5)})
-    labels = small_frame(spark, [(0, 0), (3, 1), (3, 0), (4, None), (None, 1), (8, 1), (99, 1)], LABELS)
+    marks = [(0, 0), (3, 1), (3, 0), (4, None), (None, 1), (8, 1), (99, 1)]
+    labels = small_frame(spark, marks, LABELS)
     found = records(classify_quality(rows, fit_quality_classifier(rows, labels, max_passages=10)))
     assert len(found) == 11 and all(0 <= row["score"] <= 1 for row in found)
     # The only good example is beyond the bound on passages.
@@ -72,7 +81,7 @@ def test_without_labels_every_score_is_even(spark):
 
 
 def test_held_out_accuracy(spark, data_dir):
-    labelled = predict_quality(spark, data_dir).join(read_table(spark, data_dir, "labels"), "doc_id")
-    rows = records(labelled.where("held_out"))
+    labels = read_table(spark, data_dir, "labels")
+    rows = records(predict_quality(spark, data_dir).where("held_out").join(labels, "doc_id"))
     for label in (0, 1):
         assert np.mean([row["predicted"] == label for row in rows if row["quality"] == label]) > 0.9
