@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ WORD_END = 256
 
 _ROOT = _NO_TOKEN = -1
 _BYTES_PER_BRANCH = 512
+_FEW_BRANCHES = 16
 _MEMO_BITS = 19
 
 
@@ -129,12 +131,12 @@ class TrieEncoder:
         stack per branch, with its current node at each depth. The root is stored last.
         """
         n_nodes = len(trie.depths)
-        stem, last_token, token_start, n_tokens = np.zeros((4, n_nodes + 1), np.int32)
+        stem, last_token, token_start, n_tokens = states = np.zeros((4, n_nodes + 1), np.int32)
         last_token[_ROOT] = _NO_TOKEN
         stacks = bounds_of(np.maximum.reduceat(trie.depths, trie.branches) + 1)
         paths = np.full(stacks[-1], _ROOT)
         node, end, stack = trie.branches, np.append(trie.branches, n_nodes)[1:], stacks[:-1]
-        while len(node):
+        while len(node) > _FEW_BRANCHES:
             top = stack + trie.depths[node]
             paths[top] = node
             stem[node] = self._next_stem(stem[paths[top - 1]], trie.symbols[node])
@@ -149,8 +151,28 @@ class TrieEncoder:
             n_tokens[node] = n_tokens[token_start[node]] + 1
             unfinished = node + 1 < end
             node, end, stack = node[unfinished] + 1, end[unfinished], stack[unfinished]
+        for nodes, base in zip(map(range, node, end), stack):
+            self._walk_alone(trie, nodes, memoryview(paths[base:]), states)
         return last_token, token_start, n_tokens
 
+    def _walk_alone(
+        self, trie: WordTrie, nodes: range, path: memoryview, states: np.ndarray
+    ) -> None:
+        """Finish one branch, such as that of a very long word, without the cost of array calls."""
+        stem, last_token, token_start, n_tokens = map(memoryview, states)
+        depths, symbols, lengths = map(memoryview, (trie.depths, trie.symbols, self._lengths))
+        for node in nodes:
+            depth, length = depths[node], 0
+            path[depth] = node
+            stem[node] = self._next_stem.one(stem[path[depth - 1]], symbols[node])
+            while True:
+                token = self._candidate.one(stem[node], length)
+                length = lengths[token]
+                start = path[depth - length]
+                if self._may_follow.one(last_token[start], token):
+                    break
+            last_token[node], token_start[node], n_tokens[node] = token, start, n_tokens[start] + 1
+
     def _extend_stem(self, stem: int, symbol: int) -> int:
         text = self._stems[stem] + chr(symbol)
         while text not in self._stem_numbers:
@@ -169,7 +191,7 @@ class _Memo:
     """Applies a function of two integers to arrays, remembering results in a fixed table."""
 
     def __init__(self, function: Callable[[int, int], int]) -> None:
-        self._function = function
+        self.one = lru_cache(maxsize=2**14)(function)
         self._entries = np.full((2**_MEMO_BITS, 2), np.iinfo(np.int64).min)
 
     def __call__(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -178,7 +200,7 @@ class _Memo:
         known_keys, results = self._entries.take(slots, axis=0).T
         if len(unknown := np.flatnonzero(known_keys != keys)):
             asked = keys[unknown].tolist()
-            answers = {key: self._function(*divmod(key, 2**32)) for key in set(asked)}
+            answers = {key: self.one(*divmod(key, 2**32)) for key in set(asked)}
             results[unknown] = [answers[key] for key in asked]
             self._entries[slots[unknown]] = np.column_stack([keys[unknown], results[unknown]])
         return results

@@ -79,9 +79,8 @@ class WordFinder:
         self._specials = sorted(vocabulary.special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, self._specials)) or '(?!)'})")
         plain = map(chr, range(0x180))
-        self._kinds = np.array(
-            [_LETTER if c.isalpha() else _NUMBER if c.isnumeric() else _OTHER for c in plain], np.int8
-        )
+        kinds = [_LETTER if c.isalpha() else _NUMBER if c.isnumeric() else _OTHER for c in plain]
+        self._kinds = np.array(kinds, np.int8)
         no_model = {"type": "BPE", "vocab": {}, "merges": []}
         rules = {"normalizer": _NORMALIZER, "pre_tokenizer": _SPLITTER, "model": no_model}
         self._rules = Tokenizer.from_str(json.dumps(rules))

@@ -47,7 +47,7 @@ def test_any_merge_table_gives_what_plain_merging_gives(seed):
         if merges.setdefault(pair, token) == token:
             (final if pair[1] in final else inner).append(token)
     merges = [(*pair, token) for pair, token in merges.items()]
-    every_word = [bytes(word) for n in range(1, 9) for word in itertools.product(b"ab", repeat=n)]
+    every_word = [bytes(word) for n in range(1, 11) for word in itertools.product(b"ab", repeat=n)]
     found = TrieEncoder(MergeTable(range(512), merges)).encode(pa.array(every_word))
     assert found.to_pylist() == [packed(merged_plainly(word, merges)) for word in every_word]
 
@@ -59,6 +59,7 @@ def test_ids_and_decoding_match_the_library(spark, vocabulary, library_tokenizer
         *ODD_TEXTS,
         "It's THEY'RE we'll !'s ''d 3½ 2024 a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|>",
         prose(30_000, 1),
+        "".join(draw.choices("acgt", k=100_000)),
         " ".join(f"{c} a{c}b {c}{c}. 1{c}" for c in characters),
         *["".join(draw.choices(characters[:0x180] + [*"eth' "] * 40, k=80)) for _ in range(100)],
     ]
@@ -71,7 +72,8 @@ def test_ids_and_decoding_match_the_library(spark, vocabulary, library_tokenizer
 
 def test_decoding_skips_unknown_ids_and_reads_null_as_empty(spark, vocabulary):
     rows = [(1, packed([0, 2**32 - 1, 49407])), (2, None)]
-    found = by_id(decode_tokens(small_frame(spark, rows, "doc_id INT, token_ids BINARY"), vocabulary))
+    encoded = small_frame(spark, rows, "doc_id INT, token_ids BINARY")
+    found = by_id(decode_tokens(encoded, vocabulary))
     assert (found[1]["decoded"], found[2]["decoded"]) == ("! <|endoftext|>", "")
 
 
