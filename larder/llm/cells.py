@@ -25,7 +25,7 @@ def measured(keys: DataFrame) -> DataFrame:
 def with_cells(members: DataFrame, id_column: str, side_rows: int) -> DataFrame:
     """Replace ``bucket`` by ``cell``, with about ``side_rows`` rows at most on each side of a cell.
 
-    Each row that ``is_visitor`` shares exactly one cell with each other row of its bucket. A crowded
+    Each row that ``is_visitor`` shares exactly one cell with each resident of its bucket. A crowded
     bucket becomes a grid: both sides are dealt into parts, and copied once per part of the other.
     """
     crowded = (

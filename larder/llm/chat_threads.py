@@ -31,7 +31,8 @@ def format_chat_threads(
     - ``conv_id``, ``thread_id``, and ``part`` (from 0), since threads are cut at ``max_turns``;
     - ``replies_to``, the turn that the row's first message answers;
     - ``n_quote_links``, how many of its messages were placed by a quotation;
-    - ``messages`` (``turn``, ``role``, ``text``) in reply order, and their ``chat`` by ``template``.
+    - ``messages`` (``turn``, ``role``, ``text``) in reply order;
+    - ``chat``, the messages rendered by ``template``.
 
     A null text is empty and a null role is ``unknown``. Null ids form one conversation. Null turns
     come last, and equal turns are ordered by a hash of role and text. Repeated rows count once.
@@ -88,7 +89,8 @@ def _replies(hashed: DataFrame) -> DataFrame:
         .groupBy(*_MESSAGE)
         .agg(F.expr("max(struct(-level, size, source)).source AS source"))
     )
-    in_order = sliced_window(hashed.select(_MESSAGE), ["conversation"], ["at"], before=previous("at"))
+    keys = hashed.select(_MESSAGE)
+    in_order = sliced_window(keys, ["conversation"], ["at"], before=previous("at"))
     return checkpointed(
         in_order.join(quoted, _MESSAGE, "left").selectExpr(
             *_MESSAGE, "coalesce(source, before.at) AS parent", "source IS NOT NULL AS is_linked"
@@ -116,7 +118,9 @@ def _places_in_threads(replies: DataFrame) -> DataFrame:
         "continues IS NULL AS is_final",
     )
     while not (places := checkpointed(places)).where("NOT is_final").isEmpty():
-        onward = places.selectExpr("conversation", "at AS head", "struct(head, depth, is_final) AS up")
+        onward = places.selectExpr(
+            "conversation", "at AS head", "struct(head, depth, is_final) AS up"
+        )
         jumped = places.where("NOT is_final").join(onward, ["conversation", "head"])
         moves = {
             "head": F.col("up.head"),

@@ -19,7 +19,8 @@ def connected_components(links: DataFrame, links_per_task: int = 500_000) -> Dat
     """From links between ``node`` and ``root``, each node with the least node that it can reach.
 
     A component's least node gets no row. Each pass lets every task contract its even share of the
-    links to stars, then joins stars that share a node and halves all paths, until only stars are left.
+    links to stars, then joins stars that share a node and halves all paths, until only
+    separate stars are left.
     """
     links = checkpointed(links)
     while True:

@@ -74,7 +74,8 @@ def score_by_context_mixing(documents: DataFrame, model: ContextMixingModel) ->
     """``doc_id``, ``score`` (the log10 probability of the whole text) and ``bits_per_byte``.
 
     A score depends only on the model and the text. A null or empty text is scored as its end alone.
-    Rows are scored one by one, so repeated rows stay and ids may be null. Other columns are ignored.
+    Rows are scored one by one, so repeated rows stay and ids may be null. Other columns are
+    ignored.
     """
     logits, mixer = documents.sparkSession.sparkContext.broadcast(model.logits), model.mixer
 

@@ -102,8 +102,8 @@ class Banding:
 def estimate_similarity(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The Jaccard estimate for each pair of sketches, and the number of buckets it rests on.
 
-    Different shingles can leave equal registers. For every 1,023 buckets that agree in their leading
-    zeros alone, one more is expected to agree in the mantissa by chance, and is discounted.
+    Different shingles can leave equal registers. For every 1,023 buckets that agree in their
+    leading zeros alone, one more is expected to agree in the mantissa by chance, and is discounted.
     """
 
     def count(holds: np.ndarray) -> np.ndarray:

@@ -44,13 +44,14 @@ class LanguageModels:
         return bits
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's language and its posterior probability, all languages being equally likely."""
+        """Each text's language and its posterior probability under an even prior."""
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
         bits = self.code_lengths(texts) if self.trees else np.zeros((len(texts), 1))
         best = pa.array(list(self.trees) or [UNDETERMINED]).take(bits.argmin(axis=1))
         posterior = bool(self.trees) / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
-        fields = [pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, posterior, 0.0)]
-        return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
+        language = pc.if_else(has_letter, best, UNDETERMINED)
+        score = pc.if_else(has_letter, posterior, 0.0)
+        return pa.StructArray.from_arrays([language, score], ["lang_pred", "score"])
 
 
 def fit_language_models(

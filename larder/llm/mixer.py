@@ -78,7 +78,7 @@ class Mixer:
 def _mix_and_learn(
     inputs: np.ndarray, gates: np.ndarray, weights: np.ndarray, tallies: np.ndarray
 ) -> np.ndarray:
-    """The probability of each text's, byte's and bit's true value. Updates the last two arguments."""
+    """The probability of each bit's true value. Updates ``weights`` and ``tallies`` in place."""
     chosen = np.eye(_PLACES, dtype=np.float32).take(gates, axis=0)
     logit = np.einsum("p...,p...->...", chosen @ (LOGIT_UNIT * weights), inputs)
     np.clip(logit, -_MAX_LOGIT, _MAX_LOGIT, out=logit)

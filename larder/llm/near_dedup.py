@@ -139,8 +139,8 @@ class _Similarity:
     def sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         banding = Banding(self.percent / 100)
         for block in in_blocks(batches):
-            sets, rows = ShingleSets.of(block["text"], self.shingle_words), np.arange(len(block) + 1)
-            sketches = sets.sketches()
+            sets = ShingleSets.of(block["text"], self.shingle_words)
+            sketches, rows = sets.sketches(), np.arange(len(block) + 1)
             keys = banding.keys(sketches)
             yield pa.record_batch(
                 {
@@ -172,7 +172,8 @@ class _Similarity:
                     if node != root and sets.are_similar(visitor, resident, self.percent):
                         links.append((node, root))
                         component[component == node] = root
-            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "root"])
+            nodes, roots = np.array(links, np.int64).reshape(-1, 2).T
+            yield pa.record_batch({"node": nodes, "root": roots})
 
     def _likely_pairs(
         self, cells: pa.RecordBatch, sketches: np.ndarray, sizes: np.ndarray
@@ -196,4 +197,5 @@ def _meetings(cells: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     residents = np.add.reduceat(~is_visitor, starts, dtype=np.int64)[cell]
     cuts = run_starts(bounds_of(residents)[:-1] // _PAIRS_AT_ONCE)
     for part in map(slice, cuts, [*cuts[1:], None]):
-        yield np.repeat(visitors[part], residents[part]), ranges(starts[cell[part]], residents[part])
+        sizes = residents[part]
+        yield np.repeat(visitors[part], sizes), ranges(starts[cell[part]], sizes)

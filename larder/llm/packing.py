@@ -27,7 +27,7 @@ def cut_into_pieces(encoded: DataFrame, capacity: int = CAPACITY, end_id: int =
     or empty ids give one piece with the end token alone. Other columns are ignored.
     """
     end = F.lit(end_id.to_bytes(ID_BYTES, "little"))
-    ended = encoded.select("doc_id", F.concat(F.coalesce("token_ids", F.lit(b"")), end).alias("ids"))
+    ended = encoded.select("doc_id", F.concat(F.nvl("token_ids", F.lit(b"")), end).alias("ids"))
     step = capacity * ID_BYTES
     cuts = f"transform(sequence(1, length(ids), {step}), at -> substring(ids, at, {step}))"
     return ended.selectExpr("doc_id", f"posexplode({cuts}) AS (piece, token_ids)").selectExpr(
@@ -40,7 +40,7 @@ def cut_into_pieces(encoded: DataFrame, capacity: int = CAPACITY, end_id: int =
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add a ``sequence_id`` and a gapless ``offset`` to rows with ``doc_id``, ``piece``, ``length``.
+    """Add ``sequence_id`` and a gapless ``offset`` to rows of ``doc_id``, ``piece``, ``length``.
 
     One plan is made for the whole corpus from its histogram of lengths. Pieces are then ranked
     within their length, a common length over many tasks, and look up the slot of that rank. The
@@ -71,7 +71,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Each sequence's ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     return (
         packed.groupBy("sequence_id")
         .agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("parts"))

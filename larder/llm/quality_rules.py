@@ -117,7 +117,7 @@ def _counts(
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": F.when(F.size(words) > REPEAT_WINDOW, _repeated_words(words)).otherwise(0),
+        "n_repeat_words": _repeated_words(words),
         "n_letter_words": count(words, lambda word: word.rlike(r"\p{L}")),
         "n_stop_words": count(words, lambda word: word.isin(spellings)),
         "n_lines": F.size(lines),
@@ -137,7 +137,8 @@ def _repeated_words(words: Column) -> Column:
         return F.struct(window.alias("window"), at.alias("at"))
 
     repeats = _with_twins(F.transform(suspects, spelt_out), lambda suspect: suspect["window"])
-    return _let(F.sort_array(repeats["at"]), _covered_words)
+    covered = _let(F.sort_array(repeats["at"]), _covered_words)
+    return F.when(F.size(words) > REPEAT_WINDOW, covered).otherwise(0)
 
 
 def _window_hashes(words: Column, width: int = REPEAT_WINDOW) -> Column:

@@ -1,7 +1,7 @@
 """Native expressions that take a message apart into its own text and its quotations.
 
-A line's quote level is the number of ``>`` at its start. A line like "On Monday, Kim wrote:" belongs
-to the deeper quotation that follows it.
+A line's quote level is the number of ``>`` at its start. A line like "On Monday, Kim wrote:"
+belongs to the deeper quotation that follows it.
 """
 
 from __future__ import annotations
@@ -9,14 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ATTRIBUTION = r"(?md)^((?:[ \t]*+>)*+)[^\n]*+(?<=wrote:|writes:|schrieb:|écrit :|escribió:)\n+(?=\1[ \t]*+>)"
+# How mail clients end an attribution, in English, German, French and Spanish.
+_WROTE = "wrote:|writes:|schrieb:|écrit :|escribió:"
+_ATTRIBUTION = rf"(?md)^((?:[ \t]*+>)*+)[^\n]*+(?<={_WROTE})\n+(?=\1[ \t]*+>)"
 _QUOTED_LINE = r"(?md)^[ \t]*+>[^\n]*+\n?"
 _MARKERS = r"^[ \t>]*+"
 _NOT_A_WORD = r"[^\p{L}\p{N}]+"
 
 
 def own_text(text: Column) -> Column:
-    """The message without its quotations, their attributions and the blank lines that they leave."""
+    """The message without its quotations, their attributions and the blank lines left over."""
     unquoted = F.regexp_replace(_without_attributions(text), _QUOTED_LINE, "")
     return F.btrim(F.regexp_replace(unquoted, r"\n{3,}", "\n\n"), F.lit(" \t\n"))
 

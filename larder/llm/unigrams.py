@@ -51,7 +51,7 @@ def score_by_unigrams(
         partly.select("row", F.explode("rare_words").alias("word"))
         .join(counts.where(~is_common), "word")
         .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + SMOOTHING)).alias("rare_score"))
+        .agg(F.expr("count(*) AS n_rare"), F.expr(f"sum(log10(n + {SMOOTHING}D)) AS rare_score"))
     )
     n_found = F.col("n_common") + F.col("n_rare")
     log_counts = (

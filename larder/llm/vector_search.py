@@ -94,7 +94,9 @@ class _Search:
     k: int
     settings: SearchSettings
 
-    def matches(self, visitors: DataFrame, tables: Sequence[PolytopeTable], probes: int) -> DataFrame:
+    def matches(
+        self, visitors: DataFrame, tables: Sequence[PolytopeTable], probes: int
+    ) -> DataFrame:
         """The best matches, above its floor, in each cell that a query visits."""
         held = self.residents.withColumns(_placed(tables, self.dimension, probes=None))
         asked = visitors.withColumns(_placed(tables, self.dimension, probes))
@@ -104,7 +106,7 @@ class _Search:
         return cells.mapInArrow(partial(_rerank, self.dimension, self.k), _MATCHES)
 
     def tuned_probes(self, visitors: DataFrame, tables: Sequence[PolytopeTable]) -> int:
-        """The fewest probes per table that find the target share of the sample's true neighbours."""
+        """The fewest probes per table that find enough of a sample's true neighbours."""
         drawn = visitors.orderBy(F.xxhash64("vec_id")).limit(self.settings.tuning_queries)
         sample = drawn.toArrow().sort_by("vec_id").combine_chunks()
         if not sample.num_rows:
@@ -120,8 +122,11 @@ class _Search:
         while enough > reach:
             reach, needed = 8 * reach, np.full(len(asker), np.inf)
             for table in tables:
-                hits = table.probes(asked.matrix, reach)[asker] == table.buckets(neighbours)[:, None]
-                needed = np.minimum(needed, np.where(hits.any(axis=1), hits.argmax(axis=1) + 1, np.inf))
+                probed, homes = table.probes(asked.matrix, reach), table.buckets(neighbours)
+                for query, in_order in enumerate(probed):
+                    own = np.flatnonzero(asker == query)
+                    pair, place = np.nonzero(homes[own, None] == in_order)
+                    np.minimum.at(needed, own[pair], place + 1)
             enough = np.quantile(needed, self.settings.target_recall, method="higher")
         return int(enough)
 
@@ -145,7 +150,8 @@ def _usable(rows: DataFrame) -> DataFrame:
 def _without_surplus_copies(vectors: DataFrame, k: int) -> DataFrame:
     """Of equal vectors only the first k + 1 can win a tie. Spark limits them before the shuffle."""
     copies = Window.partitionBy(F.xxhash64("embedding"), "embedding").orderBy("vec_id")
-    return vectors.withColumn("copy", F.dense_rank().over(copies)).where(f"copy <= {k + 1}").drop("copy")
+    numbered = vectors.withColumn("copy", F.dense_rank().over(copies))
+    return numbered.where(f"copy <= {k + 1}").drop("copy")
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
@@ -154,7 +160,9 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k).distinct()
 
 
-def _placed(tables: Sequence[PolytopeTable], dimension: int, probes: int | None) -> dict[str, Column]:
+def _placed(
+    tables: Sequence[PolytopeTable], dimension: int, probes: int | None
+) -> dict[str, Column]:
     """Columns that give visitors so many probes in each table, or residents their own bucket."""
 
     @F.arrow_udf("ARRAY<BIGINT>")
@@ -162,7 +170,10 @@ def _placed(tables: Sequence[PolytopeTable], dimension: int, probes: int | None)
         found = []
         for start in range(0, len(embeddings), _ROWS_AT_ONCE):
             vectors = _matrix(embeddings[start : start + _ROWS_AT_ONCE], dimension)
-            each = [t.probes(vectors, probes) if probes else t.buckets(vectors)[:, None] for t in tables]
+            each = [
+                table.probes(vectors, probes) if probes else table.buckets(vectors)[:, None]
+                for table in tables
+            ]
             found.append(np.stack(each, axis=-1) * len(tables) + np.arange(len(tables)))
         keys = np.concatenate(found)
         return as_lists(keys.ravel(), np.arange(len(keys) + 1) * keys[0].size)
@@ -189,13 +200,16 @@ def _rerank(dimension: int, k: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         for start, end in pairwise([*run_starts(cells["cell"].to_numpy()), len(cells)]):
             middle = end - cells["is_visitor"][start:end].true_count
             if start < middle < end:
-                held, asked = (_Vectors.of(cells[a:b], dimension) for a, b in pairwise([start, middle, end]))
+                held = _Vectors.of(cells[start:middle], dimension)
+                asked = _Vectors.of(cells[middle:end], dimension)
                 found.append(_top_matches(asked, held, k, cells["floor"][middle:end].to_numpy()))
         if found:
             yield pa.concat_batches(found)
 
 
-def _top_matches(asked: _Vectors, held: _Vectors, k: int, floor: np.ndarray | float) -> pa.RecordBatch:
+def _top_matches(
+    asked: _Vectors, held: _Vectors, k: int, floor: np.ndarray | float
+) -> pa.RecordBatch:
     """Each query's best k above its floor, and any that rounding could have kept from being so.
 
     A matrix product rounds differently from cell to cell, so the chosen pairs are summed again in

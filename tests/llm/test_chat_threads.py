@@ -75,8 +75,8 @@ def test_nulls_ties_and_repeated_rows(threads):
 
 
 def test_one_long_conversation_comes_in_bounded_parts(spark):
-    messages = spark.range(100).selectExpr("0 AS conv_id", "id AS turn", "'user' role", "'> Hi\nHi' text")
-    parts = sorted(records(format_chat_threads(messages, max_turns=40)), key=lambda row: row["part"])
+    messages = small_frame(spark, [(0, turn, "user", "> Hi\nHi") for turn in range(100)], MESSAGES)
+    parts = records(format_chat_threads(messages, max_turns=40).sort("part"))
     assert [*map(outline, parts)] == [
         (list(range(40)), None, 39),
         (list(range(40, 80)), 39, 40),

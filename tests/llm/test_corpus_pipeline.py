@@ -7,12 +7,13 @@ from larder.workspace import small_frame, staged
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, records, words
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT, kept INT"
+LABELS = "doc_id BIGINT, quality INT"
 
 
 def write_tables(spark, folder, texts, labels):
     rows = [(n, text, None, "made up", len(text or ""), 7) for n, text in texts.items()]
     small_frame(spark, rows, DOCUMENTS).coalesce(2).write.parquet(f"{folder}/documents.parquet")
-    small_frame(spark, labels, "doc_id BIGINT, quality INT").write.parquet(f"{folder}/labels.parquet")
+    small_frame(spark, labels, LABELS).write.parquet(f"{folder}/labels.parquet")
 
 
 def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path, library_tokenizer):

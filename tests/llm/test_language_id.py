@@ -84,5 +84,6 @@ def test_empty_tables(spark, models):
 
 
 def test_held_out_accuracy(spark, data_dir):
-    both = predict_languages(spark, data_dir).join(read_table(spark, data_dir, "documents"), "doc_id")
+    given = read_table(spark, data_dir, "documents")
+    both = predict_languages(spark, data_dir).join(given, "doc_id")
     assert both.where("held_out").selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.97

@@ -40,15 +40,16 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, prefix):
 
 
 def test_the_mixer_learns_while_it_reads(model):
-    strange = b"qzx wvk jjy " * 32
-    once, nine_times, ten_times = model.mixer.code_lengths(model.logits, [strange * n for n in (1, 9, 10)])
+    strange = [b"qzx wvk jjy " * 32 * times for times in (1, 9, 10)]
+    once, nine_times, ten_times = model.mixer.code_lengths(model.logits, strange)
     assert ten_times - nine_times < once
 
 
 def test_familiar_text_beats_shuffled_words_which_beat_unknown_ones(spark, model):
     unseen = phrases(60, 99)
     shuffled = " ".join(random.Random(0).sample(unseen.split(), 180))
-    found = by_id(score_by_context_mixing(documents(spark, [unseen, shuffled, prose(180, 1)]), model))
+    rows = documents(spark, [unseen, shuffled, prose(180, 1)])
+    found = by_id(score_by_context_mixing(rows, model))
     familiar, disordered, unknown = (found[n]["bits_per_byte"] for n in range(3))
     assert 3 * familiar < disordered < unknown
     assert found[0]["score"] == pytest.approx(-familiar * (len(unseen) + 2) * math.log10(2))
@@ -62,8 +63,8 @@ def test_the_model_does_not_depend_on_partitioning(training, model):
 
 def test_odd_rows_are_scored_alone(spark, model):
     texts = [*ODD_TEXTS, prose(20_000, 2), "two words"]
-    rows = with_ids(spark, [*enumerate(texts), (None, "one"), (3, "one")]).withColumn("score", F.lit("x"))
-    found = records(score_by_context_mixing(rows, model))
+    rows = with_ids(spark, [*enumerate(texts), (None, "one"), (3, "one")])
+    found = records(score_by_context_mixing(rows.withColumn("score", F.lit("x")), model))
     scores = {row["doc_id"]: row["score"] for row in found}
     assert len(found) == 12 and all(-math.inf < score < 0 for score in scores.values())
     assert [scores[n] for n in (0, 0, 3, 4)] == pytest.approx([scores[n] for n in (1, 2, None, 9)])

@@ -69,7 +69,8 @@ def test_an_empty_table(spark):
 
 
 def test_the_query_matches_a_plain_scan_and_shuffles_the_texts_once(spark, data_dir):
-    texts = dict(read_table(spark, data_dir, "documents").select("doc_id", "text").sort("doc_id").collect())
+    given = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    texts = dict(sorted(given.collect()))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         result = deduplicate_passages(spark, data_dir)
         found = {row.doc_id: row.kept_sha256 for row in result.collect()}
