@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.sql_text import quoted
 from larder.llm.bpe import encode_texts
 from larder.llm.near_dedup import drop_near_duplicates
 from larder.llm.packing import cut_into_pieces, pack_pieces
@@ -22,7 +23,7 @@ from larder.workspace import staged
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a quality rule, among them all null and empty ones."""
-    return apply_quality_rules(_wrapped(docs)).where("kept").select("document.*")
+    return _unwrapped(apply_quality_rules(_wrapped(docs)).where("kept"), like=docs)
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     raw, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
     judged = classify_quality(_wrapped(docs), fit_quality_classifier(raw, labels))
-    return judged.where("predicted = 1").select("document.*")
+    return _unwrapped(judged.where("predicted = 1"), like=docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,9 +44,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words that an earlier document holds; drop documents that lose all."""
     cut = remove_repeated_passages(_wrapped(docs)).where("n_removed = 0 OR n_removed < n_words")
-    n_chars = F.expr("if(n_removed = 0, document.n_chars, length(text))")
-    updated = F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return cut.select(updated.alias("document")).select("document.*")
+    n_chars = F.expr("if(n_removed = 0, facts.n_chars, length(text))")
+    facts = F.col("facts").withField("n_chars", n_chars)
+    return _unwrapped(cut.withColumn("facts", facts), like=docs)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,5 +73,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """Each whole row in one struct, where no column that an operator adds can replace its own."""
-    return docs.select("doc_id", "text", F.struct("*").alias("document"))
+    """All but the text in one struct, where no column that an operator adds can replace them."""
+    facts = F.struct(*map(quoted, docs.drop("text").columns))
+    return docs.select("doc_id", "text", facts.alias("facts"))
+
+
+def _unwrapped(rows: DataFrame, like: DataFrame) -> DataFrame:
+    return rows.select("text", "facts.*").select(*map(quoted, like.columns))
