@@ -43,9 +43,9 @@ def choose_k(
 ) -> DataFrame:
     """Fit and score a model for each k, and save the one with the highest silhouette.
 
-    Each k gets the cheapest of several ``starts``, all seeded from all rows, so that it does not lose
-    by a poor local optimum. Returns one row per k. The smallest k wins a tie; if all rows are alike,
-    none is chosen.
+    Each k gets the cheapest of several ``starts``, all seeded from all rows, so that it does not
+    lose by a poor local optimum. Returns one row per k. The smallest k wins a tie; if all rows are
+    alike, none is chosen.
     """
     ks = sorted(set(ks))
     with cached(_points(mart, spec)) as points:
@@ -116,7 +116,7 @@ def store_assignments(
 def export_models(
     registry: Table, mart: Table, folder: str, *, spec: DatasetSpec = NUTRITION
 ) -> DataFrame:
-    """Publish each model as ``<folder>/model-<id>`` in MLlib's form, and try the copies on ``mart``.
+    """Publish each model as ``<folder>/model-<id>`` in MLlib's form, and try it on ``mart``.
 
     Returns each loaded centre in original units, with the number of rows that MLlib assigns to it.
     """

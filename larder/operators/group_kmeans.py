@@ -151,6 +151,7 @@ def _lloyd_step(points: DataFrame, scaler: Scaler, k: int) -> DataFrame:
         return array(f"sum(_copies * {quoted(name)}) / sum(_copies)" for name in columns)
 
     move = "sqrt(aggregate(zip_with(old, new, (a, b) -> pow(a - b, 2)), 0D, (sum, x) -> sum + x))"
+    moves = f"zip_with(before, centres, (old, new) -> {move})"
     return (
         points.selectExpr("*", f"{_squares(scaler, k)} AS squares")
         .selectExpr("*", "int(array_position(squares, array_min(squares)) - 1) AS label")
@@ -168,7 +169,7 @@ def _lloyd_step(points: DataFrame, scaler: Scaler, k: int) -> DataFrame:
             F.expr("sum(cost) AS cost"),
         )
         .withColumn("centres", F.expr("transform(before, (old, at) -> nvl(centroids[at], old))"))
-        .withColumn("farthest_move", F.expr(f"array_max(zip_with(before, centres, (old, new) -> {move}))"))
+        .withColumn("farthest_move", F.expr(f"array_max({moves})"))
     )
 
 

@@ -107,7 +107,7 @@ def _search(points: DataFrame, dimensions: int, count: int, cell_points: int) ->
 
 
 def _match(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hold a cell's residents, which have no radius and come first, while its visitors stream by."""
+    """Hold a cell's residents, which come first and lack a radius, while its visitors pass by."""
     cell, held = None, []
     for batch in batches:
         cells = batch["cell"].to_numpy()

@@ -58,7 +58,10 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
         raise IsADirectoryError(f"{target} is a directory, so it is not overwritten")
     hadoop = spark._jvm.org.apache.hadoop.fs
     draft = hadoop.Path(target_path.getParent(), f"_{target_path.getName()}.{uuid.uuid4().hex}")
-    with closing(source_system.open(source_path)) as reader, closing(system.create(draft)) as writer:
+    with (
+        closing(source_system.open(source_path)) as reader,
+        closing(system.create(draft)) as writer,
+    ):
         reader.transferTo(writer)
     if not system.rename(draft, target_path):
         # HDFS renames over an existing file only when it is told to.

@@ -39,8 +39,8 @@ def remembering_pods(
 ) -> DataStreamWriter:
     """Pass each batch, with its pods' remembered rows, to ``advance``, and its output to ``store``.
 
-    With ``forget_after``, a pod is forgotten once nothing of it has arrived for that long. That goes
-    by the job's own clock, which no reading can move.
+    With ``forget_after``, a pod is forgotten once nothing of it has arrived for that long. That
+    goes by the job's own clock, which no reading can move.
     """
 
     def folder_of(batch_id: int) -> str:

@@ -47,7 +47,7 @@ def partition_number(folder: str) -> int:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A Parquet table of totals, partitioned by the number of a period, that a stream changes in place.
+    """A Parquet table of totals, partitioned by period number, that a stream changes in place.
 
     A batch reads and rewrites only the partitions that it touches.
     """

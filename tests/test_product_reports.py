@@ -23,7 +23,7 @@ def models(*centres_by_age):
 
 
 # 20 g of fat lie half way between the two centres.
-LEAN_AND_FAT = models([(0, 1), (20, 1)])
+BY_FAT = models([(0, 1), (20, 1)])
 
 
 def test_drop_reasons_keep_null_nan_and_range_ends_apart(run_on):
@@ -70,8 +70,9 @@ def test_range_specs_in_several_passes(run_on, monkeypatch):
         *[("unknown", name, 0, 1) for name in ("fibre", "fat_100g", "Salt_100g")],
     ]
     source = table(*[product(fat=fat, salt=None) for fat in (1, 2, 2.1, NAN, None)])
+    specs = ranges, RANGE_SCHEMA
     assert_rows(
-        run_on(quality.compare_range_specs, product_nutrition=source, range_specs=(ranges, RANGE_SCHEMA)),
+        run_on(quality.compare_range_specs, product_nutrition=source, range_specs=specs),
         [
             ("ends", None, 2, 3),
             ("swapped", None, 0, 5),
@@ -125,15 +126,16 @@ def test_drift_counts_equal_values_together_and_skips_invalid_rows(run_on):
 
 def test_brand_mix_has_a_null_brand_and_ties_go_to_the_first_centre(run_on):
     mart = table(product(fat=0), product(fat=20), product(fat=40), product(brand=None, fat=40))
-    found = run_on(segments.brand_segment_mix, dm_product_nutrition=mart, kmeans_models=LEAN_AND_FAT)
+    found = run_on(segments.brand_segment_mix, dm_product_nutrition=mart, kmeans_models=BY_FAT)
     expected = [("Acme", 0, 2, 2 / 3, 4 / 3), ("Acme", 1, 1, 1 / 3, 2 / 3), (None, 1, 1, 1.0, 2.0)]
     assert_rows(found, expected)
 
 
 def test_exemplars_put_nulls_last_and_give_repeats_a_place_each(run_on):
     mart = table(*[product("z", fat=4)] * 9, *[product(code, fat=2) for code in (None, "a", "B")])
-    found = run_on(segments.segment_exemplars, dm_product_nutrition=mart, kmeans_models=LEAN_AND_FAT)
-    expected = [(1, "B", 1.0), (2, "a", 1.0), (3, None, 1.0), *[(n, "z", 2.0) for n in range(4, 11)]]
+    found = run_on(segments.segment_exemplars, dm_product_nutrition=mart, kmeans_models=BY_FAT)
+    expected = [(1, "B", 1.0), (2, "a", 1.0), (3, None, 1.0)]
+    expected += [(place, "z", 2.0) for place in range(4, 11)]
     assert_rows(found.select("place", "product_code", "distance"), expected)
 
 
@@ -142,7 +144,7 @@ def test_migration_is_between_the_two_newest_models(run_on):
     three = models([(0, 0)], [(0, 1), (20, 1)], [(10, 1), (0, 1)])
     found = run_on(segments.segment_migration, dm_product_nutrition=mart, kmeans_models=three)
     assert_rows(found, [(0, 1, 3, 0.75), (0, 0, 1, 0.25), (1, 0, 1, 1.0)])
-    assert_rows(run_on(segments.segment_migration, kmeans_models=LEAN_AND_FAT), [])
+    assert_rows(run_on(segments.segment_migration, kmeans_models=BY_FAT), [])
 
 
 def test_only_valid_products_with_a_new_code_are_placed(run_on):
@@ -155,7 +157,7 @@ def test_only_valid_products_with_a_new_code_are_placed(run_on):
             "file_name STRING, line_no BIGINT, line_text STRING",
         ),
         dm_product_nutrition=table(product("1"), product(None)),
-        kmeans_models=LEAN_AND_FAT,
+        kmeans_models=BY_FAT,
     )
     assert_rows(found, [("01", "Oats", "Acme", 1, 3.0)] * 2)
 

@@ -184,7 +184,8 @@ def test_a_batch_stores_only_its_pods_and_snapshots_keep_the_silent_ones(
 
 def test_a_batch_of_readings_is_scanned_once(spark, feed_readings):
     batch = [reading(second, pod=str(second % 3)) for second in range(5_000)]
-    assert 5_000 <= rows_read(spark, lambda: feed_readings(monitor_usage, batch, run=run_once)) < 6_000
+    read = rows_read(spark, lambda: feed_readings(monitor_usage, batch, run=run_once))
+    assert 5_000 <= read < 6_000
 
 
 def test_a_late_sample_rewrites_only_its_own_hour(spark, feed_readings):
@@ -238,8 +239,8 @@ def test_each_export_file_is_taken_once_however_old_or_wide(spark, tmp_path, run
     fields = stream_delimited(spark, str(inbox), EXPORT_HEADER.split("\t"))
     files = {"a": [product("1"), product("2", salt=25)], "b": [product("1")], "c": []}
     for name, rows in files.items():
-        lines = ["\t".join(map(str, row)) for row in rows]
-        (inbox / name).write_text("\n".join([EXPORT_HEADER, *lines]) + "\tsurplus" * 25_000 * bool(rows))
+        lines = ["\t".join(map(str, row)) + "\tsurplus" * 25_000 for row in rows]
+        (inbox / name).write_text("\n".join([EXPORT_HEADER, *lines]))
         if name == "b":
             os.utime(inbox / name, (time.time() - 31 * 86_400,) * 2)
         run_twice(partial(append_exports, fields, mart, log, str(tmp_path)))
