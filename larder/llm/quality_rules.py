@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.text import WORD
+from larder.llm.text import WORD, words_of
 
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
@@ -81,7 +81,7 @@ def apply_quality_rules(
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     parts = F.struct(
-        F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
+        words_of(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
     )
 
@@ -127,8 +127,25 @@ def _counts(
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting makes equal windows neighbours: first by a cheap hash, then the suspects by text."""
-    keys = F.transform(_window_hashes(words), lambda hashed, at: F.shiftleft(hashed, 32) + at)
+    """Only texts in which two windows have the same hash need a closer look."""
+    n_windows = F.size(words) - (REPEAT_WINDOW - 1)
+    byte_per_word = F.concat_ws("", F.transform(words, lambda w: F.char(F.hash(w).bitwiseAND(127))))
+
+    def hash_windows(sketch: Column) -> Column:
+        starts = F.sequence(F.lit(1), n_windows)
+        return F.transform(starts, lambda at: F.xxhash64(F.substring(sketch, at, REPEAT_WINDOW)))
+
+    def among(hashes: Column) -> Column:
+        some_are_equal = F.size(F.array_distinct(hashes)) < n_windows
+        return F.when(some_are_equal, _in_equal_windows(words, hashes))
+
+    found = _let(_let(byte_per_word.cast("binary"), hash_windows), among)
+    return F.coalesce(F.when(n_windows > 1, found), F.lit(0))
+
+
+def _in_equal_windows(words: Column, hashes: Column) -> Column:
+    """Sorting makes equal windows neighbours: first by their hashes, then the suspects by text."""
+    keys = F.transform(hashes, lambda hashed, at: F.shiftleft(hashed, 32) + at)
     suspects = _with_twins(keys, lambda key: F.shiftright(key, 32))
 
     def spelt_out(key: Column) -> Column:
@@ -137,20 +154,7 @@ def _repeated_words(words: Column) -> Column:
         return F.struct(window.alias("window"), at.alias("at"))
 
     repeats = _with_twins(F.transform(suspects, spelt_out), lambda suspect: suspect["window"])
-    covered = _let(F.sort_array(repeats["at"]), _covered_words)
-    return F.when(F.size(words) > REPEAT_WINDOW, covered).otherwise(0)
-
-
-def _window_hashes(words: Column, width: int = REPEAT_WINDOW) -> Column:
-    if width == 1:
-        return F.transform(words, lambda word: F.xxhash64(word))
-    half = width // 2
-
-    def paired(halves: Column) -> Column:
-        first, second = (F.slice(halves, start, F.size(halves) - half) for start in (1, half + 1))
-        return F.zip_with(first, second, lambda a, b: F.shiftleft(a, half).bitwiseXOR(b))
-
-    return _let(_window_hashes(words, half), paired)
+    return _let(F.sort_array(repeats["at"]), _covered_words)
 
 
 def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:

@@ -10,12 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.arrays import bounds_of, chained, run_starts
 
-SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_BYTES = 2**20
 
@@ -28,6 +27,13 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def words_of(text: Column) -> Column:
+    """The matches of ``WORD`` as a native array. Plain splitting is faster than the pattern."""
+    for space in "\t\n\x0b\x0c\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
 def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> list[slice]:
     """Consecutive slices of about ``block_bytes``. A text is never cut, however long it is."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES
