@@ -1,79 +1,173 @@
 """Hashed-context predictors of the bits of a text.
 
-A text is modelled as its words, with A to Z in lower case and a space after each, and then a line
-feed. Each predictor hashes its context of a byte to a *slot* of 16 counters, one per value of the
-byte's high half; the 16 slots after it count the low half. A half's four bits are predicted in turn
-from sums of those counters.
+A text is modelled as its tokens with a space after each, and a byte as one to three *digits* of
+four bits. Each predictor hashes its context of a byte to a *slot* of 16 counters, one per value of
+the first digit; the slots after it count the other digits. A digit's four bits are predicted in
+turn from sums of those counters.
+
+All contexts but one lie within the word, so they are worked out once per distinct word.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from larder.llm.arrays import ranges
+from larder.llm.arrays import bounds_of, bytes_of, owners_of, ranges
+from larder.llm.text import Words
 
 PREDICTORS = ("last 2 bytes", "last 4 bytes", "word so far", "previous word and word so far")
-SLOT = 16
+DIGIT_BITS = 4
 LOGIT_UNIT = 0.1
-END = b"\n"
-# So many more line feeds between texts keep one text out of the next one's contexts.
-GAP = 3
+# A first digit's gate is its byte's place in the word, up to 5. Later digits have a gate each.
+GATES = 8
 
+# The commonest bytes of lower-case prose in Latin script, which get the shorter codes.
+_ONE_DIGIT, _TWO_DIGITS = b" etaoinshrdlcu", b"mwfgypb,.vk\xc3jqzx-'"
+_SLOT = 2**DIGIT_BITS
 _SPREAD = np.uint32(0x9E3779B1)
+_WORDS_AT_ONCE = 2**14
 
 
-def spelt_out(texts: pa.Array) -> list[bytes]:
-    """The bytes that are modelled for each text; null is empty."""
-    raw = texts.cast(pa.binary()).fill_null(b"").to_numpy(zero_copy_only=False)
-    return [b" ".join([*text.lower().split(), END]) for text in raw]
-
-
-def table_size(slot_bits: int) -> int:
-    """The number of counters of all predictors together."""
-    return len(PREDICTORS) * (2**slot_bits + SLOT) * SLOT
-
-
-def slots_of(stream: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each predictor's first counter for each byte, and how many bytes of its word precede it."""
-    slots = np.empty((len(PREDICTORS), len(stream)), np.uint32)
-    previous = np.roll(stream, 1)
-    starts = np.flatnonzero((previous == ord(" ")) | (previous == ord(END)))
-    sizes = np.diff(starts, append=len(stream))
-    place, previous = ranges(0, sizes).astype(np.uint32), previous.astype(np.uint32)
-    slots[0] = np.roll(previous, 1) << 8 | previous
-    slots[1] = np.roll(slots[0], 2) << 16 | slots[0]
-    running = np.cumsum(_scrambled(place << 8 | previous), dtype=np.uint32)
-    slots[2] = running - np.repeat(running[starts], sizes)
-    slots[3] = slots[2] + np.repeat(_scrambled(slots[2, starts - 1]), sizes)
-    slots *= _SPREAD
-    slots >>= 32 - slot_bits
-    slots += np.arange(len(PREDICTORS), dtype=np.uint32)[:, None] * (2**slot_bits + SLOT)
-    slots *= SLOT
-    return slots, place
+def table_shape(slot_bits: int) -> tuple[int, int]:
+    """A row of counters per predictor."""
+    return len(PREDICTORS), _SLOT << slot_bits
 
 
-def counters_of(slots: np.ndarray, stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The counters of each byte's high half and low half."""
-    return slots + (stream >> 4), slots + SLOT + stream
+def count_digits(tokens: Words, counts: np.ndarray) -> None:
+    """Add every digit of every token to each predictor's row of ``counts``."""
+    times = np.bincount(tokens.codes).astype(counts.dtype)
+    parts = []
+    for words, counters, part in _spell(tokens.distinct, counts.shape[1]):
+        parts.append(part)
+        for row, own in zip(counts, counters):
+            np.add.at(row, own, np.repeat(times[words], part.sizes))
+    spellings, previous = _Spellings.joined(parts), np.roll(tokens.codes, 1)
+    for start in range(0, len(previous), _WORDS_AT_ONCE):
+        pairs = (codes[start : start + _WORDS_AT_ONCE] for codes in (previous, tokens.codes))
+        np.add.at(counts[-1], spellings.after(*pairs, counts.shape[1])[1], counts.dtype.type(1))
 
 
 def logit_table(counts: np.ndarray, leave_out: int = 0) -> np.ndarray:
-    """For each counter, the log odds of its half's four bits, as four signed bytes in a word.
+    """For each counter, the log odds of its digit's four bits, as four signed bytes in a word.
 
     With ``leave_out=1`` a text that was counted is predicted as if that occurrence were new.
     """
-    logits = np.empty((len(counts), 4), np.int8)
-    for start in range(0, len(counts), 2**16):
+    logits = np.empty((counts.size, DIGIT_BITS), np.int8)
+    for start in range(0, counts.size, 2**16):
         part = slice(start, start + 2**16)
-        sums = counts[part].astype(np.float32)
-        for bit in reversed(range(4)):
+        sums = counts.ravel()[part].astype(np.float32)
+        for bit in reversed(range(DIGIT_BITS)):
             zeros, ones = sums[0::2], sums[1::2]
             other = np.column_stack([ones, zeros]).ravel()
             odds = (np.maximum(sums - leave_out, 0) + 0.4) / (other + 0.4)
             units = np.rint(np.log(odds) / LOGIT_UNIT).clip(-127, 127).astype(np.int8)
             logits[part, bit], sums = np.repeat(units, 8 >> bit), zeros + ones
-    return logits.view(np.uint32).ravel()
+    return logits.view(np.uint32).reshape(counts.shape)
+
+
+class Predictions:
+    """What the predictors say of each digit of some texts."""
+
+    def __init__(self, tokens: Words, logits: np.ndarray) -> None:
+        self._tokens, self._first_tokens = tokens, bounds_of(tokens.counts)
+        self._after_previous = logits[-1]
+        parts, within_word = [], []
+        for _, counters, part in _spell(tokens.distinct, logits.shape[1]):
+            parts.append(part)
+            within_word.append(np.column_stack([*map(np.take, logits, counters), part.gates]))
+        self._spellings, self._within_word = _Spellings.joined(parts), np.vstack(within_word)
+
+    def of(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The chosen texts' log odds (a row per digit), gates, and numbers of digits."""
+        n_tokens = self._tokens.counts[texts]
+        codes = self._tokens.codes[ranges(self._first_tokens[texts], n_tokens)]
+        digits, paired = self._spellings.after(np.roll(codes, 1), codes, len(self._after_previous))
+        # The last column brings each digit's gate along, and then takes the last predictor.
+        rows = self._within_word.take(digits, axis=0)
+        gates, rows[:, -1] = rows[:, -1].astype(np.uint8), self._after_previous.take(paired)
+        n_digits = np.add.reduceat(self._spellings.sizes[codes], bounds_of(n_tokens)[:-1])
+        return rows.view(np.int8), gates, n_digits
+
+
+@dataclass(frozen=True)
+class _Spellings:
+    """Per word, where its digits lie and its hash; per digit, its gate and its word's counter."""
+
+    starts: np.ndarray
+    sizes: np.ndarray
+    hashes: np.ndarray
+    gates: np.ndarray
+    counters: np.ndarray
+
+    @classmethod
+    def joined(cls, parts: list[_Spellings]) -> _Spellings:
+        return cls(*map(np.concatenate, zip(*[vars(part).values() for part in parts])))
+
+    def after(
+        self, previous: np.ndarray, words: np.ndarray, n_counters: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the words' digits, and their counters shifted by the previous word."""
+        sizes = self.sizes.take(words)
+        digits = ranges(self.starts.take(words), sizes)
+        shifts = np.repeat(self.hashes.take(previous), sizes)
+        return digits, self.counters.take(digits) + shifts & n_counters - 1
+
+
+def _spell(words: pa.Array, n_counters: int) -> Iterator[tuple[slice, np.ndarray, _Spellings]]:
+    """Some words at a time, with their digits' counters under the contexts within the word."""
+    (code_sizes, code_counters), n_spelt = _byte_codes(), 0
+    for first in range(0, len(words), _WORDS_AT_ONCE):
+        part = slice(first, first + _WORDS_AT_ONCE)
+        spaced = pc.binary_join_element_wise(words[part].cast(pa.binary()), b"", b" ")
+        stream, bounds = bytes_of(spaced)
+        slots, place = _slots_within_words(stream, bounds, n_counters)
+        n_digits = code_sizes.take(stream)
+        byte, digit = owners_of(n_digits), ranges(0, n_digits)
+        counters = slots.take(byte, axis=1) + code_counters[stream[byte], digit] & n_counters - 1
+        gates = np.where(digit, GATES - digit, np.minimum(place[byte], GATES - 3)).astype(np.uint8)
+        sizes, hashes = np.add.reduceat(n_digits, bounds[:-1]), slots[-1, bounds[1:] - 1] * _SPREAD
+        starts, n_spelt = n_spelt + bounds_of(sizes)[:-1], n_spelt + len(gates)
+        yield part, counters, _Spellings(starts, sizes, hashes, gates, counters[-1].copy())
+
+
+def _slots_within_words(
+    stream: np.ndarray, bounds: np.ndarray, n_counters: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each context's first counter for each byte, and how many bytes of its word precede it."""
+    sizes = np.diff(bounds)
+    place, previous = ranges(0, sizes).astype(np.uint32), np.roll(stream, 1).astype(np.uint32)
+    last_two = np.roll(previous, 1) * (place >= 1) << 8 | previous
+    last_four = np.roll(last_two, 2) * (place >= 2) << 16 | last_two
+    running = np.cumsum(_scrambled(place << 8 | previous), dtype=np.uint32)
+    word_so_far = running - np.repeat(running[bounds[:-1]], sizes)
+    hashes = _scrambled(np.array([last_two, last_four, word_so_far]) + 1)
+    return (hashes >> 33 - n_counters.bit_length()) & n_counters - _SLOT, place
+
+
+def _byte_codes() -> tuple[np.ndarray, np.ndarray]:
+    """Each byte's number of digits, and their counters from the start of the context's slot.
+
+    Of the 16 first digits, 14 are bytes. The others lead to 32 second digits, of which 18 are
+    bytes, and the rest of those lead to the remaining 224 bytes. So no code is wasted.
+    """
+    codes = []
+    rare = [byte for byte in range(256) if byte not in _ONE_DIGIT + _TWO_DIGITS]
+    for byte in range(256):
+        if byte in _ONE_DIGIT:
+            codes.append([_ONE_DIGIT.index(byte)])
+            continue
+        if byte in _TWO_DIGITS:
+            second, third = _TWO_DIGITS.index(byte), []
+        else:
+            second = len(_TWO_DIGITS) + rare.index(byte) // _SLOT
+            third = [3 * _SLOT + rare.index(byte)]
+        codes.append([len(_ONE_DIGIT) + second // _SLOT, _SLOT + second, *third])
+    return np.array(list(map(len, codes))), np.uint32([(code + [0, 0])[:3] for code in codes])
 
 
 def _scrambled(values: np.ndarray) -> np.ndarray:

@@ -1,4 +1,7 @@
-"""Language-model scoring by context mixing: how many bits does each text take?"""
+"""Language-model scoring by context mixing: how many bits does each text take?
+
+One pass over the corpus counts, and one scores. Both also serve the word-frequency baseline.
+"""
 
 from __future__ import annotations
 
@@ -10,43 +13,46 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.arrays import bounds_of, ranges
-from larder.llm.bit_predictors import (
-    END,
-    GAP,
-    counters_of,
-    logit_table,
-    slots_of,
-    spelt_out,
-    table_size,
-)
+from larder.llm.arrays import bounds_of, run_starts
+from larder.llm.bit_predictors import Predictions, count_digits, logit_table, table_shape
 from larder.llm.mixer import Mixer
-from larder.llm.text import ids_and_texts, in_blocks
+from larder.llm.text import Words, ids_and_texts, in_blocks
+from larder.llm.unigrams import PARTLY_SCORED, WordCounts, tokens_of
+from larder.workspace import staged
 
+# A row holds either a word's count or a compressed shard of the predictors' counters.
+_COUNTS = "word STRING, n BIGINT, shard BIGINT, counters BINARY"
+_COUNT_TYPES = {"word": pa.string(), "n": pa.int64(), "shard": pa.int64(), "counters": pa.binary()}
 _SHARDS = 64
-_SHARD_COUNTS = "shard BIGINT, counts BINARY"
-_COUNTED_AT_ONCE, _SCORED_AT_ONCE = 2**19, 2**23
+_COUNTED_AT_ONCE, _SCORED_AT_ONCE = 2**24, 2**23
+_TEXTS_ABREAST, _TOKENS_ABREAST = 32, 2**18
 
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """The predictors' frozen log odds, and the mixer that each text starts from."""
+    """The predictors' frozen log odds, the mixer that each text starts from, and the baseline."""
 
     logits: np.ndarray
     mixer: Mixer
+    baseline: WordCounts
 
 
 def fit_context_mixing(
-    documents: DataFrame, slot_bits: int = 17, warm_up_passages: int = 128
+    documents: DataFrame,
+    slot_bits: int = 17,
+    warm_up_passages: int = 128,
+    max_common_words: int = 250_000,
 ) -> ContextMixingModel:
-    """Count every byte of every ``text`` under each predictor's context.
+    """Count every token of every ``text``, and every bit under each predictor's context.
 
-    The counts cover all rows and do not depend on partitioning. Their table has a fixed size, which
-    bounds what is collected and broadcast: 34 MB of log odds for the default ``slot_bits``.
+    The counts cover all rows and do not depend on partitioning. The predictors' tables have a fixed
+    size, which bounds what is collected and broadcast: 34 MB for the default ``slot_bits``. Of the
+    word counts only ``max_common_words`` are broadcast, which does not change any score.
 
     The mixer learns online within each text that it scores. Only its starting weights come from a
     sample: ``warm_up_passages`` passages of up to 2,048 characters, drawn by hash from all texts.
@@ -54,91 +60,110 @@ def fit_context_mixing(
     A null text counts as empty, and repeated rows count each time. Without rows, every bit starts
     at even odds.
     """
-    if not 4 <= slot_bits <= 21:
-        raise ValueError(f"slot_bits must be from 4 to 21, but is {slot_bits}")
     texts = documents.select(F.col("text").cast("string"))
-    totals = (
-        texts.mapInArrow(partial(_count, slot_bits), _SHARD_COUNTS)
-        .repartition("shard")
-        .mapInArrow(_add_up, _SHARD_COUNTS)
-    )
-    counts = np.zeros((_SHARDS, table_size(slot_bits) // _SHARDS), np.float32)
-    for shard, packed in totals.collect():
-        counts[shard] = _unpacked(packed)
-    passages = _draw_passages(texts, warm_up_passages)
-    mixer = Mixer.even(slot_bits).warmed_up(logit_table(counts.ravel(), leave_out=1), passages)
-    return ContextMixingModel(logit_table(counts.ravel()), mixer)
+    partial_counts = staged(texts.mapInArrow(partial(_count, slot_bits), _COUNTS), "counts")
+    baseline = WordCounts.of(partial_counts.where("shard IS NULL"), max_common_words)
+
+    counters = np.zeros(table_shape(slot_bits), np.float32)
+    shards = partial_counts.where("shard IS NOT NULL").repartition("shard")
+    for total in shards.mapInArrow(_add_up, _COUNTS).collect():
+        counters.reshape(_SHARDS, -1)[total.shard] = _unpacked(total.counters)
+
+    mixer = Mixer.even()
+    if len(passages := _draw_passages(texts, warm_up_passages)):
+        as_if_new = Predictions(tokens_of(passages), logit_table(counters, leave_out=1))
+        logits, gates, sizes = as_if_new.of(np.arange(len(passages)))
+        _, (weights,) = mixer.read(logits, gates, sizes.sum(keepdims=True))
+        mixer = Mixer(weights)
+    return ContextMixingModel(logit_table(counters), mixer, baseline)
 
 
 def score_by_context_mixing(documents: DataFrame, model: ContextMixingModel) -> DataFrame:
-    """``doc_id``, ``score`` (the log10 probability of the whole text) and ``bits_per_byte``.
+    """Score every row's whole ``text``. With its ``doc_id``, the result has:
+
+    - ``n_tokens``, ``n_known`` (those seen in training) and ``train_tokens``;
+    - ``base_score``, the log10 probability by token counts, to each of which 0.1 is added;
+    - ``score``, the log10 probability by context mixing, and the same as ``bits_per_byte``.
 
     A score depends only on the model and the text. A null or empty text is scored as its end alone.
     Rows are scored one by one, so repeated rows stay and ids may be null. Other columns are
     ignored.
     """
-    logits, mixer = documents.sparkSession.sparkContext.broadcast(model.logits), model.mixer
+    logits = documents.sparkSession.sparkContext.broadcast(model.logits)
+    mixer, common_words = model.mixer, model.baseline.common
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, _SCORED_AT_ONCE):
-            texts = spelt_out(block["text"])
-            bits = mixer.code_lengths(logits.value, texts)
+            tokens = tokens_of(block["text"])
+            bits = code_lengths(tokens, logits.value, mixer)
+            spelt = (pc.binary_length(tokens.distinct).to_numpy() + 1)[tokens.codes]
             yield pa.record_batch(
                 {
                     "doc_id": block["doc_id"],
                     "score": -math.log10(2) * bits,
-                    "bits_per_byte": bits / list(map(len, texts)),
+                    "bits_per_byte": bits / np.add.reduceat(spelt, bounds_of(tokens.counts)[:-1]),
+                    **common_words.score(tokens),
                 }
             )
 
-    schema = "doc_id BIGINT, score DOUBLE, bits_per_byte DOUBLE"
-    return ids_and_texts(documents).mapInArrow(score, schema)
+    schema = f"doc_id BIGINT, score DOUBLE, bits_per_byte DOUBLE, {PARTLY_SCORED}"
+    return model.baseline.finish(ids_and_texts(documents).mapInArrow(score, schema)).select(
+        "doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    )
+
+
+def code_lengths(tokens: Words, logits: np.ndarray, mixer: Mixer) -> np.ndarray:
+    """The bits of each text. Texts of similar length are read together."""
+    predictions, bits = Predictions(tokens, logits), np.empty(len(tokens.counts))
+    order = np.argsort(tokens.counts)
+    by_size = bounds_of(tokens.counts[order])[1:] // _TOKENS_ABREAST
+    for texts in np.split(order, run_starts(np.arange(len(order)) // _TEXTS_ABREAST, by_size)[1:]):
+        bits[texts], _ = mixer.read(*predictions.of(texts))
+    return bits
 
 
-def _draw_passages(texts: DataFrame, count: int, length: int = 2048) -> list[bytes]:
+def _draw_passages(texts: DataFrame, count: int, length: int = 2048) -> pa.Array:
+    """Each text offers one passage, from a place that its hash picks."""
     start = f"int(pmod(xxhash64(text), greatest(length(text) - {length - 1}, 1))) + 1"
     passages = texts.selectExpr(f"substring(text, {start}, {length}) AS passage")
-    drawn = passages.orderBy(F.xxhash64("passage")).limit(count)
+    drawn = passages.withColumn("draw", F.xxhash64("passage")).orderBy("draw").limit(count)
     # As a list, the sample is merged by a task; as rows, every task's best would be collected.
-    found = drawn.agg(F.collect_list(F.struct(F.xxhash64("passage"), "passage"))).first()[0]
-    return spelt_out(pa.array([passage for _, passage in sorted(found)], pa.string()))
+    (found,) = drawn.agg(F.collect_list(F.struct("draw", "passage"))).first()
+    return pa.array([passage for _, passage in sorted(found)], pa.string())
 
 
 def _count(slot_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts, counted = np.zeros(table_size(slot_bits), np.uint32), 0
+    counters, counted = np.zeros(table_shape(slot_bits), np.uint32), 0
     for block in in_blocks(batches, _COUNTED_AT_ONCE):
-        texts = spelt_out(block["text"])
-        stream = np.frombuffer((END * GAP).join([*texts, b""]), np.uint8)
-        ends = bounds_of([len(text) + GAP for text in texts])[1:]
-        gaps = ranges(ends - GAP, np.full(len(texts), GAP))
-        # Sorting merges equal events far faster than counters can be raised one by one.
-        events = np.delete(slots_of(stream, slot_bits)[0] << 4 | stream, gaps, axis=1)
-        events, times = np.unique(events, return_counts=True)
-        for counters in counters_of(events >> 8 << 4, events & 0xFF):
-            np.add.at(counts, counters, times.astype(np.uint32))
-        if (counted := counted + len(stream)) > 2**30:
-            yield _packed(enumerate(counts.reshape(_SHARDS, -1)))
-            counts[:], counted = 0, 0
+        tokens = tokens_of(block["text"])
+        count_digits(tokens, counters)
+        yield _count_rows(word=tokens.distinct, n=np.bincount(tokens.codes))
+        if (counted := counted + block.nbytes) > 2**30:
+            yield _packed(enumerate(counters.reshape(_SHARDS, -1)))
+            counters[:], counted = 0, 0
     if counted:
-        yield _packed(enumerate(counts.reshape(_SHARDS, -1)))
+        yield _packed(enumerate(counters.reshape(_SHARDS, -1)))
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = defaultdict(int)
     for batch in batches:
-        for shard, packed in zip(batch["shard"], batch["counts"]):
+        for shard, packed in zip(batch["shard"], batch["counters"]):
             totals[shard.as_py()] += _unpacked(packed.as_py())
     if totals:
         yield _packed(totals.items())
 
 
 def _packed(shards: Iterable[tuple[int, np.ndarray]]) -> pa.RecordBatch:
-    rows = [
-        {"shard": shard, "counts": zstandard.compress(counts.astype("<i8").tobytes(), 1)}
-        for shard, counts in shards
-    ]
-    return pa.RecordBatch.from_pylist(rows)
+    packed = {shard: zstandard.compress(each.astype("<i8").tobytes(), 1) for shard, each in shards}
+    return _count_rows(shard=list(packed), counters=list(packed.values()))
 
 
 def _unpacked(packed: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), "<i8")
+
+
+def _count_rows(**given: pa.Array | np.ndarray | list) -> pa.RecordBatch:
+    size = max(map(len, given.values()))
+    nulls = {name: pa.nulls(size, kind) for name, kind in _COUNT_TYPES.items()}
+    return pa.record_batch(nulls | given)

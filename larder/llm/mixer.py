@@ -1,23 +1,23 @@
 """Online logistic mixing of bit predictions, with an adaptive final stage (Mahoney, 2005).
 
 Log odds are kept in favour of the bit that really comes. Mixer and map both treat the two values of
-a bit alike, so their probabilities add up to 1, and both learn only from bytes already scored.
+a bit alike, so their probabilities add up to 1, and both learn only from digits already scored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
-from larder.llm.bit_predictors import END, GAP, LOGIT_UNIT, PREDICTORS, counters_of, slots_of
+from larder.llm.arrays import bounds_of
+from larder.llm.bit_predictors import DIGIT_BITS, GATES, LOGIT_UNIT, PREDICTORS
 
-# The gate picks a set of weights by the byte's place in its word and the bit's place in its byte.
-_PLACES, _BITS = 8, 8
-_STEP_BYTES = 128
-_TEXTS_ABREAST, _BYTES_ABREAST = 48, 2**19
+# A digit has an input per predictor and bit. This matrix adds up each bit's inputs.
+_PER_BIT = np.tile(np.eye(DIGIT_BITS, dtype=np.float32), (len(PREDICTORS), 1))
+_STEP_DIGITS = 160
 _LEARNING_RATE, _LARGEST_CHANGE = 0.002, 0.05
+_CHANGE_PER_ERROR = np.ascontiguousarray(_LEARNING_RATE * LOGIT_UNIT * _PER_BIT.T)
 # The map has a cell for each whole log odds from -12 to 12, first trusted like so many bits.
 _MAX_LOGIT, _MAP_INERTIA = 12, 256
 _MAP_SHARE = 0.25
@@ -25,85 +25,63 @@ _MAP_SHARE = 0.25
 
 @dataclass(frozen=True)
 class Mixer:
-    """The weights that every text starts from, for predictors with ``2 ** slot_bits`` slots."""
+    """The weights that every text starts from: one per gate, predictor and bit."""
 
-    slot_bits: int
     weights: np.ndarray
 
     @classmethod
-    def even(cls, slot_bits: int) -> Mixer:
+    def even(cls) -> Mixer:
         """A mixer that averages the predictors."""
-        shape = (len(PREDICTORS), _PLACES, _BITS)
-        return cls(slot_bits, np.full(shape, 1 / len(PREDICTORS), np.float32))
-
-    def warmed_up(self, logits: np.ndarray, texts: Sequence[bytes]) -> Mixer:
-        """The mixer that is left after reading ``texts`` one after another."""
-        _, weights = self._read_abreast(logits, [(END * GAP).join(texts)])
-        return replace(self, weights=weights[:, 0])
-
-    def code_lengths(self, logits: np.ndarray, texts: Sequence[bytes]) -> np.ndarray:
-        """The bits of each text. Each adapts its own copy of the weights and of the map."""
-        bits = np.empty(len(texts))
-        for group in _of_similar_length(texts):
-            bits[group], _ = self._read_abreast(logits, [texts[text] for text in group])
-        return bits
-
-    def _read_abreast(
-        self, logits: np.ndarray, texts: Sequence[bytes]
+        return cls(np.full((GATES, len(_PER_BIT)), 1 / len(PREDICTORS), np.float32))
+
+    def read(
+        self, logits: np.ndarray, gates: np.ndarray, sizes: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Score and learn in steps of 128 bytes, for several texts at once, the longest first."""
-        n_texts, lengths = len(texts), np.array([len(text) for text in texts])
-        padded = -(-(lengths + GAP) // _STEP_BYTES) * _STEP_BYTES
-        stream = np.frombuffer(b"".join(map(bytes.ljust, texts, padded, [END] * n_texts)), np.uint8)
-        slots, place = slots_of(stream, self.slot_bits)
-        slots = slots.reshape(len(PREDICTORS), -1, _STEP_BYTES)
-        gates = np.minimum(place, _PLACES - 1).astype(np.uint8).reshape(-1, _STEP_BYTES)
-        stream, first_steps = stream.reshape(gates.shape), (padded.cumsum() - padded) // _STEP_BYTES
-
-        weights = np.repeat(self.weights[:, None], n_texts, axis=1)
-        tallies = np.tile(_first_tallies(), (n_texts, 1))
-        nats = np.zeros(n_texts)
-        for step, done in enumerate(range(0, lengths[0], _STEP_BYTES)):
-            n = np.count_nonzero(lengths > done)
-            now = first_steps[:n] + step
-            halves = [logits.take(counters) for counters in counters_of(slots[:, now], stream[now])]
-            inputs = np.stack(halves, axis=-1).view(np.int8).astype(np.float32)
-            chance = _mix_and_learn(inputs, gates[now], weights[:, :n], tallies[:n])
-            for text in np.flatnonzero(lengths[:n] < done + _STEP_BYTES):
-                chance[text, lengths[text] - done :] = 1
-            nats[:n] -= np.log(chance).reshape(n, -1).sum(axis=1)
-        return nats / np.log(2), weights
+        """The bits of texts of so many digits, and the weights that each text ends with.
+
+        The texts are read abreast. Each adapts its own copy of the weights and of the map, after
+        every 160 digits.
+        """
+        order = np.argsort(-sizes)
+        starts, sizes = bounds_of(sizes)[order, None], sizes[order]
+        weights = np.repeat(self.weights[None], len(sizes), axis=0)
+        tallies = np.tile(_first_tallies(), (len(sizes), 1))
+        bits = np.zeros(len(sizes))
+        for done in range(0, sizes[0], _STEP_DIGITS):
+            n = np.count_nonzero(sizes > done)
+            now = starts[:n] + np.arange(done, done + _STEP_DIGITS)
+            inputs = logits.take(now, axis=0, mode="clip").astype(np.float32)
+            chance = _mix_and_learn(inputs, gates.take(now, mode="clip"), weights[:n], tallies[:n])
+            for text in np.flatnonzero(sizes[:n] < done + _STEP_DIGITS):
+                chance[text, (sizes[text] - done) * DIGIT_BITS :] = 1
+            bits[:n] -= np.log2(chance).sum(axis=1)
+        return bits[order.argsort()], weights[order.argsort()]
 
 
 def _mix_and_learn(
     inputs: np.ndarray, gates: np.ndarray, weights: np.ndarray, tallies: np.ndarray
 ) -> np.ndarray:
     """The probability of each bit's true value. Updates ``weights`` and ``tallies`` in place."""
-    chosen = np.eye(_PLACES, dtype=np.float32).take(gates, axis=0)
-    logit = np.einsum("p...,p...->...", chosen @ (LOGIT_UNIT * weights), inputs)
+    text, n_inputs = np.arange(len(inputs))[:, None], len(_PER_BIT)
+    terms = weights.reshape(-1, n_inputs).take(text * GATES + gates, axis=0, mode="wrap")
+    terms *= inputs
+    by_digit = terms.reshape(-1, n_inputs)
+    logit = (by_digit @ (LOGIT_UNIT * _PER_BIT)).reshape(len(inputs), -1)
     np.clip(logit, -_MAX_LOGIT, _MAX_LOGIT, out=logit)
     error = 1 / (1 + np.exp(logit))
 
-    own_cells = np.arange(len(tallies), dtype=np.float32)[:, None, None] * tallies.shape[1]
-    cells = (np.rint(logit) + (own_cells + _MAX_LOGIT)).astype(np.intp)
-    hit_rates = (_MAP_SHARE * tallies / (tallies + tallies[:, ::-1])).astype(np.float32)
-    chance = (1 - _MAP_SHARE) * (1 - error) + hit_rates.take(cells)
+    np.matmul(error.reshape(-1, DIGIT_BITS), _CHANGE_PER_ERROR, out=by_digit)
+    terms *= inputs
+    is_open = (gates[:, None] == np.arange(GATES, dtype=np.uint8)[:, None]).astype(np.float32)
+    weights += np.clip(is_open @ terms, -_LARGEST_CHANGE, _LARGEST_CHANGE)
 
+    cells = (np.rint(logit) + np.float32(text * tallies.shape[1] + _MAX_LOGIT)).astype(np.intp)
+    hit_rates = tallies / (tallies + tallies[:, ::-1])
     tallies += np.bincount(cells.ravel(), minlength=tallies.size).reshape(tallies.shape)
-    inputs *= error
-    change = chosen.transpose(0, 2, 1) @ inputs * (_LEARNING_RATE * LOGIT_UNIT)
-    weights += change.clip(-_LARGEST_CHANGE, _LARGEST_CHANGE)
-    return chance
+    if_no_error = np.float32(1 - _MAP_SHARE + _MAP_SHARE * hit_rates)
+    return if_no_error.take(cells, mode="wrap") - (1 - _MAP_SHARE) * error
 
 
 def _first_tallies() -> np.ndarray:
     """Tallies by which the map agrees with the mixer."""
     return _MAP_INERTIA / (1 + np.exp(-np.arange(-_MAX_LOGIT, _MAX_LOGIT + 1)))
-
-
-def _of_similar_length(texts: Sequence[bytes]) -> Iterator[list[int]]:
-    waiting = sorted(range(len(texts)), key=lambda text: -len(texts[text]))
-    while waiting:
-        count = min(_BYTES_ABREAST // len(texts[waiting[0]]) + 1, _TEXTS_ABREAST)
-        yield waiting[:count]
-        del waiting[:count]

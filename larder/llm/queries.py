@@ -20,7 +20,6 @@ from larder.llm.quality_classifier import classify_quality, fit_quality_classifi
 from larder.llm.quality_rules import apply_quality_rules
 from larder.llm.substring_dedup import remove_repeated_passages
 from larder.llm.text import WORD, ids_and_texts
-from larder.llm.unigrams import score_by_unigrams
 from larder.llm.vector_search import nearest_neighbours
 from larder.llm.vocabulary import Vocabulary
 from larder.sources.tables import read_table
@@ -32,13 +31,8 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     Both models learn from nine folds in ten.
     """
     texts, held_out = _texts(spark, data_dir), _in_fold(0, of=10)
-    mixed = score_by_context_mixing(texts, fit_context_mixing(texts.where(~held_out)))
-    baseline = score_by_unigrams(texts, texts.where(~held_out))
-    # One row per id and a null-safe join keep each input row exactly once.
-    scores = mixed.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "scored_id")
-    return baseline.join(scores, F.expr("doc_id <=> scored_id")).select(
-        "doc_id", held_out, *baseline.columns[1:], *mixed.columns[1:]
-    )
+    scores = score_by_context_mixing(texts, fit_context_mixing(texts.where(~held_out)))
+    return scores.select("doc_id", held_out, *scores.columns[1:])
 
 
 def judge_by_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
-"""The baseline that language-model scores are read against: smoothed word frequencies."""
+"""Tokens, and the baseline that language-model scores are read against: their frequencies.
+
+Tokens are a text's words, with A to Z in lower case, and then an empty word as its end.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -10,108 +13,90 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.arrays import as_lists, bounds_of, owners_of
+from larder.llm.arrays import as_lists, bounds_of
 from larder.llm.budget import least_count_within, magnitude
-from larder.llm.text import Words, ids_and_texts, in_blocks
+from larder.llm.text import Words, block_slices
 from larder.workspace import staged
 
 SMOOTHING = 0.1
+PARTLY_SCORED = "n_tokens BIGINT, n_common BIGINT, common_score DOUBLE, rare_words ARRAY<STRING>"
+
+
+def tokens_of(texts: pa.Array) -> Words:
+    """The tokens of one text or more. They are split in blocks that fit the processor's cache."""
+    blocks = [Words.of(pc.ascii_lower(texts[part])) for part in block_slices(texts)]
+    merged = pa.concat_arrays([pa.array([""]), *[b.distinct for b in blocks]]).dictionary_encode()
+    recoded = np.split(merged.indices.to_numpy()[1:], np.cumsum([len(b.distinct) for b in blocks]))
+    codes = [np.insert(new.take(b.codes), b.counts.cumsum(), 0) for b, new in zip(blocks, recoded)]
+    counts = np.concatenate([b.counts + 1 for b in blocks])
+    return Words(merged.dictionary, np.concatenate(codes), counts)
+
+
+@dataclass(frozen=True)
+class CommonWords:
+    """The bounded part of the counts that every task gets."""
+
+    words: pa.Array
+    counts: np.ndarray
+
+    def score(self, tokens: Words) -> dict[str, np.ndarray | pa.Array]:
+        """The columns ``PARTLY_SCORED``: what the common words add up to, and the other words."""
+        place = pc.index_in(tokens.distinct, self.words).fill_null(-1).to_numpy()
+        log_counts = np.append(np.log10(self.counts + SMOOTHING), 0)[place]
+        bounds, rare = bounds_of(tokens.counts), np.flatnonzero((place < 0)[tokens.codes])
+        rare_bounds = np.searchsorted(rare, bounds)
+        return {
+            "n_tokens": tokens.counts,
+            "n_common": tokens.counts - np.diff(rare_bounds),
+            "common_score": np.add.reduceat(log_counts[tokens.codes], bounds[:-1]),
+            "rare_words": as_lists(tokens.distinct.take(tokens.codes[rare]), rare_bounds),
+        }
+
+
+@dataclass(frozen=True)
+class WordCounts:
+    """Exact counts of all tokens. The rare ones stay in a table, where therefore no key is hot."""
+
+    common: CommonWords
+    rare: DataFrame
+    n_tokens: int
+    n_distinct: int
+
+    @classmethod
+    def of(cls, partial_counts: DataFrame, max_common_words: int) -> WordCounts:
+        """Add up rows of ``word`` and ``n``."""
+        counts = staged(partial_counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+        spectrum = counts.groupBy(magnitude("n")).agg(F.count("*"), F.sum("n")).collect()
+        least = least_count_within((row[:2] for row in spectrum), max_common_words)
+        common = counts.where(F.col("n") >= least).toArrow()
+        return cls(
+            CommonWords(common["word"].combine_chunks(), common["n"].to_numpy()),
+            counts.where(F.col("n") < least),
+            n_tokens=sum(tokens for _, _, tokens in spectrum),
+            n_distinct=sum(words for _, words, _ in spectrum),
+        )
 
-_MERGED_AT_ONCE = 2**24
-_PARTLY_SCORED = """doc_id BIGINT, n_words BIGINT, n_common BIGINT, common_score DOUBLE,
-    rare_words ARRAY<STRING>"""
-
-
-def score_by_unigrams(
-    documents: DataFrame, training: DataFrame, max_common_words: int = 250_000
-) -> DataFrame:
-    """Score each ``text`` by exact counts of all tokens of ``training``.
-
-    Tokens are the words, with A to Z in lower case, and one end per text. Gives ``doc_id``,
-    ``n_tokens``, ``n_known`` (seen in training), ``train_tokens`` and ``base_score``, the log10
-    probability after adding 0.1 to every count and to one more for unknown words.
-
-    Up to ``max_common_words`` of the commonest words are broadcast. All others are looked up by a
-    join, in which therefore no key is hot. The limit does not change the result.
-
-    A null text is empty. Repeated rows count each time and stay, and ids may be null. Other
-    columns are ignored.
-    """
-    partial_counts = ids_and_texts(training).mapInArrow(_count_words, "word STRING, n BIGINT")
-    counts = staged(partial_counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    spectrum = counts.groupBy(magnitude("n")).agg(F.count("*"), F.sum("n")).collect()
-    n_ends = training.count()
-    n_tokens = n_ends + sum(tokens for _, _, tokens in spectrum)
-    n_distinct = bool(n_ends) + sum(words for _, words, _ in spectrum)
-    is_common = F.col("n") >= least_count_within((row[:2] for row in spectrum), max_common_words)
-
-    partly = _score_common_words(documents, counts.where(is_common).toArrow())
-    partly = staged(partly.withColumn("row", F.monotonically_increasing_id()), "rare-words")
-    rare = (
-        partly.select("row", F.explode("rare_words").alias("word"))
-        .join(counts.where(~is_common), "word")
-        .groupBy("row")
-        .agg(F.expr("count(*) AS n_rare"), F.expr(f"sum(log10(n + {SMOOTHING}D)) AS rare_score"))
-    )
-    n_found = F.col("n_common") + F.col("n_rare")
-    log_counts = (
-        F.col("common_score")
-        + F.col("rare_score")
-        + (F.col("n_words") - n_found) * F.log10(F.lit(SMOOTHING))
-        + F.log10(F.lit(n_ends + SMOOTHING))
-    )
-    log_total = F.log10(F.lit(n_tokens + SMOOTHING * (n_distinct + 1)))
-    return (
-        partly.join(rare, "row", "left")
-        .fillna(0, ["n_rare", "rare_score"])
-        .select(
-            "doc_id",
-            (F.col("n_words") + 1).alias("n_tokens"),
-            (n_found + int(n_ends > 0)).alias("n_known"),
-            F.lit(n_tokens).cast("long").alias("train_tokens"),
-            (log_counts - (F.col("n_words") + 1) * log_total).alias("base_score"),
+    def finish(self, partly_scored: DataFrame) -> DataFrame:
+        """Look up the rare words, and add ``n_known``, ``train_tokens`` and ``base_score``."""
+        rows = staged(partly_scored.withColumn("row", F.monotonically_increasing_id()), "scores")
+        found = (
+            rows.select("row", F.explode("rare_words").alias("word"))
+            .join(self.rare, "word")
+            .groupBy("row")
+            .agg(
+                F.count("*").alias("n_rare"),
+                F.sum(F.log10(F.col("n") + SMOOTHING)).alias("rare_score"),
+            )
+        )
+        total = self.n_tokens + SMOOTHING * (self.n_distinct + 1)
+        n_known = F.col("n_common") + F.col("n_rare")
+        base_score = (
+            F.col("common_score")
+            + F.col("rare_score")
+            + (F.col("n_tokens") - n_known) * F.log10(F.lit(SMOOTHING))
+            - F.col("n_tokens") * F.log10(F.lit(total))
         )
-    )
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, blocks in _split(batches):
-        merged = pa.concat_arrays([words.distinct for words in blocks]).dictionary_encode()
-        counts = np.concatenate([np.bincount(words.codes) for words in blocks])
-        totals = np.bincount(merged.indices.to_numpy(), counts).astype(np.int64)
-        yield pa.record_batch({"word": merged.dictionary, "n": totals})
-
-
-def _score_common_words(documents: DataFrame, common: pa.Table) -> DataFrame:
-    spellings = common["word"].combine_chunks()
-    log_counts = np.append(np.log10(common["n"].to_numpy() + SMOOTHING), 0)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, blocks in _split(batches):
-            distinct = [words.distinct for words in blocks]
-            places = pc.index_in(pa.concat_arrays(distinct), spellings).fill_null(-1).to_numpy()
-            cuts = np.cumsum(list(map(len, distinct)))
-            for doc_id, words, found in zip(ids, blocks, np.split(places, cuts)):
-                place = found.take(words.codes)
-                rare = np.flatnonzero(place < 0)
-                rare_bounds = np.searchsorted(rare, bounds_of(words.counts))
-                scores = np.bincount(owners_of(words.counts), log_counts.take(place), len(doc_id))
-                yield pa.record_batch(
-                    {
-                        "doc_id": doc_id,
-                        "n_words": words.counts,
-                        "n_common": words.counts - np.diff(rare_bounds),
-                        "common_score": scores.astype(np.float64),
-                        "rare_words": as_lists(words.distinct.take(words.codes[rare]), rare_bounds),
-                    }
-                )
-
-    return ids_and_texts(documents).mapInArrow(score, _PARTLY_SCORED)
-
-
-def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.Array], list[Words]]]:
-    """Ids and words in blocks that fit the processor's cache, several blocks at a time."""
-    for batch in in_blocks(batches, _MERGED_AT_ONCE):
-        blocks = list(in_blocks([batch]))
-        words = [Words.of(pc.ascii_lower(block["text"])) for block in blocks]
-        yield [block["doc_id"] for block in blocks], words
+        train_tokens = F.lit(self.n_tokens).cast("long")
+        added = {"n_known": n_known, "train_tokens": train_tokens, "base_score": base_score}
+        looked_up = rows.join(found, "row", "left").fillna(0, ["n_rare", "rare_score"])
+        return looked_up.withColumns(added)

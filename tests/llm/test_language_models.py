@@ -5,16 +5,20 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from larder.llm.context_mixing import fit_context_mixing, score_by_context_mixing
+from larder.llm.bit_predictors import Predictions
+from larder.llm.context_mixing import code_lengths, fit_context_mixing, score_by_context_mixing
 from larder.llm.queries import score_documents
 from larder.llm.queries_sql import UNIGRAM_SCORES
-from larder.llm.unigrams import score_by_unigrams
+from larder.llm.text import Words
+from larder.llm.unigrams import tokens_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_words, prose, records, with_ids
 from tests.support import assert_rows, run_sql
 
+BASELINE = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score"]
 PHRASES = ["red apples grow", "blue rivers flow", "old stones rest", "young birds sing"]
 
 
@@ -32,16 +36,23 @@ def model(training):
     return fit_context_mixing(training, slot_bits=13)
 
 
-@pytest.mark.parametrize("prefix", [b"", b"red app", prose(60, 1).encode()])
+@pytest.mark.parametrize("prefix", [b"", b"red app", " ".join(lower_words(prose(60, 1))).encode()])
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, prefix):
-    bits = model.mixer.code_lengths(model.logits, [prefix + bytes([byte]) for byte in range(256)])
-    before = model.mixer.code_lengths(model.logits, [prefix])[0] if prefix else 0
-    assert np.exp2(before - bits).sum() == pytest.approx(1, abs=2e-3)
+    texts = [prefix, *[prefix + bytes([byte]) for byte in range(256)]]
+    split = pa.array([[*text.split(b" "), b""] for text in texts])
+    words = split.flatten().dictionary_encode()
+    tokens = Words(words.dictionary, words.indices.to_numpy(), split.value_lengths().to_numpy())
+    predictions, bits = Predictions(tokens, model.logits), []
+    for text in range(len(texts)):
+        logits, gates, sizes = predictions.of(np.array([text]))
+        # The last two digits are the space after the last word, and the end.
+        bits += model.mixer.read(logits, gates, sizes - 2)[0].tolist()
+    assert np.exp2(bits[0] - np.array(bits[1:])).sum() == pytest.approx(1, abs=2e-3)
 
 
 def test_the_mixer_learns_while_it_reads(model):
-    strange = [b"qzx wvk jjy " * 32 * times for times in (1, 9, 10)]
-    once, nine_times, ten_times = model.mixer.code_lengths(model.logits, strange)
+    strange = tokens_of(pa.array(["qzx wvk jjy " * 32 * times for times in (1, 9, 10)]))
+    once, nine_times, ten_times = code_lengths(strange, model.logits, model.mixer)
     assert ten_times - nine_times < once
 
 
@@ -73,10 +84,10 @@ def test_odd_rows_are_scored_alone(spark, model):
 def test_empty_tables(spark):
     nothing, one = documents(spark, []), documents(spark, ["one"])
     untaught = fit_context_mixing(nothing, slot_bits=4)
-    assert score_by_context_mixing(one, untaught).first().bits_per_byte == pytest.approx(8)
+    # Three letters, a space and the end are five common bytes, of four even bits each.
+    even_odds = (0, 2, 0, 0, 0.0, math.log10(2**-20), 4.0)
+    assert_rows(score_by_context_mixing(one, untaught), [even_odds])
     assert records(score_by_context_mixing(nothing, untaught)) == []
-    assert_rows(score_by_unigrams(one, nothing), [(0, 2, 0, 0, 0.0)])
-    assert_rows(score_by_unigrams(nothing, one), [])
 
 
 def test_unigram_scores_are_exact_when_most_words_are_joined(spark):
@@ -89,7 +100,8 @@ def test_unigram_scores_are_exact_when_most_words_are_joined(spark):
         score = sum(math.log10((n + 0.1) / total) for n in seen)
         expected.append((doc_id, len(seen), sum(map(bool, seen)), counts.total(), score))
     scored = with_ids(spark, rows).withColumn("word", F.lit(1))
-    assert_rows(score_by_unigrams(scored, documents(spark, known), max_common_words=5), expected)
+    model = fit_context_mixing(documents(spark, known), slot_bits=4, max_common_words=5)
+    assert_rows(score_by_context_mixing(scored, model).select(BASELINE), expected)
 
 
 def test_the_query_matches_sql_and_compresses_held_out_text(spark, data_dir):
