@@ -14,7 +14,7 @@ from larder.operators.ingest import typed_rows
 from larder.sources import filesystem, names
 from larder.sources.tables import Table
 from larder.spec import NUTRITION, DatasetSpec
-from larder.streaming.sinks import append_batch, batch_name, on_each_batch
+from larder.streaming.sinks import append_batch, batch_name, on_each_batch, partition_number
 
 
 def append_exports(
@@ -43,8 +43,8 @@ class EditedMart:
     """A mart that is stored as a table plus the winning edits of its latest batches.
 
     A batch writes only its own winners, however large the mart is. One batch in ``fold_every``
-    merges them into ``table``, after which their folders are used again; applying a winner twice
-    changes nothing. ``fold_every`` is fixed once edits are stored.
+    merges them into ``table``, and the next one starts a new folder; only the newest is read.
+    Applying a winner twice changes nothing. ``fold_every`` is fixed once edits are stored.
     """
 
     table: Table
@@ -56,15 +56,17 @@ class EditedMart:
     def read(self) -> DataFrame:
         """The mart's rows after every stored edit."""
         spark = self.table.spark
-        if not any(filesystem.matching(spark, f"{self.edits_path}/turn=*/*.parquet")):
+        folds = filesystem.matching(spark, f"{self.edits_path}/fold=*")
+        newest = max(folds, key=partition_number, default=None)
+        if not newest or not any(filesystem.matching(spark, f"{newest}/*/*.parquet")):
             return self.table.read()
-        winners = winning_edits(spark.read.parquet(self.edits_path), self.spec)
+        winners = winning_edits(spark.read.parquet(newest), self.spec)
         return apply_edits(self.table.read(), winners, self.spec, self.source_name)
 
     def apply(self, winners: DataFrame, batch_id: int) -> None:
         """Insert, update and delete according to one batch of winning edits."""
-        turn = batch_id % self.fold_every
-        winners.write.parquet(f"{self.edits_path}/turn={turn}", mode="overwrite")
+        fold, turn = divmod(batch_id, self.fold_every)
+        winners.write.parquet(f"{self.edits_path}/fold={fold}/turn={turn}", mode="overwrite")
         if turn == self.fold_every - 1:
             self.fold()
 

@@ -24,6 +24,7 @@ from larder.workspace import cached, side_by_side
 ARRIVAL_ORDER = ("is_new", "reading_id")
 
 # A batch stores only the pods that it names, but one batch in so many stores the silent ones too.
+# Nothing before the last finished snapshot is read again.
 BATCHES_PER_SNAPSHOT = 32
 
 # A batch's output, and the rows to remember of its pods.
@@ -44,8 +45,7 @@ def remembering_pods(
     """
 
     def folder_of(batch_id: int) -> str:
-        # The folders take turns, so a retried batch still finds the memory that it started from.
-        return f"{state_dir}/pods_{batch_id % (2 * BATCHES_PER_SNAPSHOT)}"
+        return f"{state_dir}/pods/{batch_id}"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark, rows = batch.sparkSession, batch.selectExpr("*", "true AS is_new")

@@ -18,10 +18,11 @@ from larder.jobs.cluster import cluster_table
 from larder.jobs.run import Run
 from larder.jobs.sequence import Step, Warehouse, run_sequence
 from larder.operators.kmeans import KMeansSettings
+from larder.operators.model import Scaler, SegmentModel
 from larder.operators.sample_lines import SAMPLE_FIELDS
 from larder.operators.segments import cluster_profile
 from larder.sources.embedded import embedded_database
-from larder.sources.models import load_model
+from larder.sources.models import load_model, register_model
 from larder.sources.tables import ParquetTable, read_table
 from tests.support import (
     EXPORT_HEADER,
@@ -239,3 +240,12 @@ def test_the_monitor_command_resumes_and_its_files_can_be_summarised(spark, tmp_
     texts = {path.read_text() for path in samples.glob("*/part-*")}
     line = "2025-03-01T00:00:02+0000,app,a,executor,500.0,512.0,1000,1024,50.0,50.0"
     assert f"{','.join(SAMPLE_FIELDS)}\n{line}\n" in texts
+
+
+def test_export_command(spark, tmp_path):
+    mart = stored(products(spark, LEAN_AND_FAT), tmp_path, "dm_product_nutrition")
+    model = SegmentModel.of(Scaler(tuple(FEATURES), (0.0,) * 6, (1.0,) * 6), [[0] * 6])
+    register_model(ParquetTable(spark, str(tmp_path), "kmeans_models"), model, MIDNIGHT)
+    cli.main(["export", f"{tmp_path}/models", "--folder", str(tmp_path)])
+    assigned = PipelineModel.load(f"{tmp_path}/models/model-1").transform(mart.read())
+    assert_rows(assigned.select("cluster_id"), [(0,)] * 5)

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 import pytest
-from pyspark import TaskContext
 
 from larder.jobs.cluster import cluster_table
 from larder.jobs.refresh import refresh_mart
@@ -12,18 +11,7 @@ from larder.operators.kmeans import KMeansSettings
 from larder.sources.embedded import embedded_database
 from larder.sources.jdbc import JdbcTable
 from larder.sources.tables import ParquetTable
-from tests.support import assert_rows, product, products, reading, readings, stored
-
-
-def unreliable(rows):
-    """The same rows, but each task's first attempt dies after it has passed all of them on."""
-
-    def die_once(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("lost")
-
-    return rows.mapInArrow(die_once, rows.schema)
+from tests.support import assert_rows, product, products, reading, readings, stored, unreliable
 
 
 @dataclass(frozen=True)

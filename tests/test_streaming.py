@@ -179,7 +179,7 @@ def test_a_batch_stores_only_its_pods_and_snapshots_keep_the_silent_ones(
     path = feed_readings(monitor_usage, *batches, run=run_once)
     rates = read_samples(spark, path).select("cpu_millicores")
     assert_rows(rates, [(1000.0,), (500.0,), (2000.0,), (200.0,)])
-    assert_rows(spark.read.parquet(f"{tmp_path}/pods_1").select("pod"), [("quiet",)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/pods/5").select("pod"), [("quiet",)])
 
 
 def test_a_batch_of_readings_is_scanned_once(spark, feed_readings):
