@@ -17,8 +17,8 @@ _VERSION_DIGITS = 8
 class PublishedPath:
     """A path that holds only its current content, so that any tool can read it.
 
-    New content is written in the folder ``<path>.versions`` and changes places with the old by two
-    renames. Earlier versions stay in that folder. One writer at a time is assumed.
+    New content is written beside the path and changes places with the old by two renames. Earlier
+    versions stay in the folder ``<path>.versions``. One writer at a time is assumed.
     """
 
     spark: SparkSession
@@ -26,11 +26,12 @@ class PublishedPath:
 
     def replace(self, write: Callable[[str], None]) -> None:
         """Publish what ``write`` creates at the path that it is given."""
-        draft = f"{self.path}.versions/draft-{uuid.uuid4().hex}"
+        draft = f"{self.path}.draft-{uuid.uuid4().hex}"
         write(draft)
         self.settle()
         try:
-            if filesystem.exists(self.spark, self.path):
+            if self._exists(self.path):
+                filesystem.make_folder(self.spark, f"{self.path}.versions")
                 filesystem.move(self.spark, self.path, self._outgoing)
             filesystem.move(self.spark, draft, self.path)
         finally:
