@@ -63,3 +63,9 @@ def as_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """The lists as an Arrow array."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def release_spare_memory() -> None:
+    """Give freed buffers back to the system. A reused worker would otherwise stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

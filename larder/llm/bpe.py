@@ -1,6 +1,6 @@
 """Byte-pair encoding and decoding of whole tables, without a shuffle.
 
-A task gathers the distinct words of many megabytes of text and encodes them together in a trie;
+A task gathers the distinct words of several megabytes of text and encodes them together in a trie;
 see :mod:`larder.llm.bpe_trie`. Ids are kept as training jobs read them: in a binary column of
 little-endian unsigned 32-bit integers.
 """
@@ -16,14 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.arrays import as_binaries, as_lists, bounds_of, bytes_of
+from larder.llm.arrays import as_binaries, as_lists, bounds_of, bytes_of, release_spare_memory
 from larder.llm.bpe_trie import TrieEncoder
 from larder.llm.text import Words, ids_and_texts, in_blocks
 from larder.llm.vocabulary import Vocabulary, WordFinder
 
 ID_BYTES = 4
 
-_TEXT_BYTES_PER_TRIE = 24 * 2**20
+_TEXT_BYTES_PER_TRIE = 2**23
 _ENCODED = "doc_id BIGINT, n_tokens BIGINT, token_ids BINARY"
 
 
@@ -59,23 +59,28 @@ def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame
 def _encode(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     finder, encoder = WordFinder(vocabulary), TrieEncoder(vocabulary.merges)
     for batch in in_blocks(batches, _TEXT_BYTES_PER_TRIE):
-        blocks = list(in_blocks([batch]))
-        chunked = [Words.of(block["text"]) for block in blocks]
-        split = [finder.split(chunks.distinct) for chunks in chunked]
-        words = pa.concat_arrays([lists.flatten() for lists in split]).dictionary_encode()
-        word_ids = encoder.encode(words.dictionary)
-        for special, token in vocabulary.special_ids.items():
-            is_special = pc.equal(words.dictionary, special)
-            word_ids = pc.if_else(is_special, token.to_bytes(ID_BYTES, "little"), word_ids)
-        codes = words.indices
-        for block, chunks, lists in zip(blocks, chunked, split):
-            sizes = lists.value_lengths().to_numpy()
-            chunk_ids, codes = _joined(word_ids, codes[: sizes.sum()], sizes), codes[sizes.sum() :]
-            ids = _joined(chunk_ids, chunks.codes, chunks.counts)
-            n_tokens = pc.binary_length(ids).to_numpy().astype(np.int64) // ID_BYTES
-            yield pa.record_batch(
-                {"doc_id": block["doc_id"], "n_tokens": n_tokens, "token_ids": ids}
-            )
+        yield from _encode_together(batch, finder, encoder, vocabulary.special_ids)
+        release_spare_memory()
+
+
+def _encode_together(
+    batch: pa.RecordBatch, finder: WordFinder, encoder: TrieEncoder, special_ids: dict[str, int]
+) -> Iterator[pa.RecordBatch]:
+    """Split in blocks that fit the processor's cache, and encode all their words in one trie."""
+    blocks = list(in_blocks([batch]))
+    chunked = [Words.of(block["text"]) for block in blocks]
+    split = [finder.split(chunks.distinct) for chunks in chunked]
+    words = pa.concat_arrays([lists.flatten() for lists in split]).dictionary_encode()
+    word_ids, codes = encoder.encode(words.dictionary), words.indices
+    for special, token in special_ids.items():
+        is_special = pc.equal(words.dictionary, special)
+        word_ids = pc.if_else(is_special, token.to_bytes(ID_BYTES, "little"), word_ids)
+    for block, chunks, lists in zip(blocks, chunked, split):
+        sizes = lists.value_lengths().to_numpy()
+        chunk_ids, codes = _joined(word_ids, codes[: sizes.sum()], sizes), codes[sizes.sum() :]
+        ids = _joined(chunk_ids, chunks.codes, chunks.counts)
+        n_tokens = pc.binary_length(ids).to_numpy().astype(np.int64) // ID_BYTES
+        yield pa.record_batch({"doc_id": block["doc_id"], "n_tokens": n_tokens, "token_ids": ids})
 
 
 def _decode(spellings: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
