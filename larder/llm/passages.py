@@ -47,9 +47,9 @@ class Bags:
     sizes: np.ndarray
 
     def take(self, texts: np.ndarray) -> Bags:
-        """The bags at the given positions."""
+        """The bags at the given positions, in single precision however they are stored."""
         rows = ranges(bounds_of(self.sizes)[texts], self.sizes[texts])
-        return Bags(self.features[rows], self.words[rows], self.sizes[texts])
+        return Bags(self.features[rows].astype(np.float32), self.words[rows], self.sizes[texts])
 
 
 def describe_passages(texts: pa.Array) -> Bags:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.arrays import as_binaries, as_lists, bounds_of, bytes_of
+from larder.llm.arrays import as_binaries, as_lists, bounds_of, bytes_of, release_spare_memory
 from larder.llm.attention import AttentionNetwork
 from larder.llm.passages import N_FEATURES, PASSAGE_WORDS, Bags, describe_passages
 from larder.llm.text import block_slices, ids_and_texts, in_blocks
@@ -53,14 +53,9 @@ def fit_quality_classifier(
         .agg(F.min("text").alias("text"))
         .mapInArrow(_describe, _DESCRIBED)
     )
-    found = _within_budget(checkpointed(sample), max_passages).toArrow().sort_by("draw")
-    features, words = (bytes_of(found[name].combine_chunks())[0] for name in ("features", "words"))
-    bags = Bags(
-        features.view(np.float16).reshape(-1, N_FEATURES).astype(np.float32),
-        words.view(np.uint16).reshape(-1, PASSAGE_WORDS),
-        found["size"].to_numpy(),
-    )
-    return AttentionNetwork.fit(bags, found["quality"].to_numpy(), seed)
+    network = AttentionNetwork.fit(*_collect(checkpointed(sample), max_passages), seed)
+    release_spare_memory()
+    return network
 
 
 def classify_quality(
@@ -110,11 +105,19 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _within_budget(sample: DataFrame, passages_left: int) -> DataFrame:
+def _collect(sample: DataFrame, passages_left: int) -> tuple[Bags, np.ndarray]:
+    """The bags and labels of the documents that fit, in the order of their draws."""
     fitting = []
     for draw, size in sorted(sample.select("draw", "size").collect()):
         if size <= passages_left:
             fitting.append([draw])
             passages_left -= size
     wanted = small_frame(sample.sparkSession, fitting, "draw BIGINT")
-    return sample.join(F.broadcast(wanted), "draw", "left_semi")
+    found = sample.join(F.broadcast(wanted), "draw", "left_semi").toArrow().sort_by("draw")
+    features, words = (bytes_of(found[name].combine_chunks())[0] for name in ("features", "words"))
+    bags = Bags(
+        features.view(np.float16).reshape(-1, N_FEATURES),
+        words.view(np.uint16).reshape(-1, PASSAGE_WORDS),
+        found["size"].to_numpy(),
+    )
+    return bags, found["quality"].to_numpy()
