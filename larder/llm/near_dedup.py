@@ -126,7 +126,7 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
 def _attach(cells: DataFrame, table: DataFrame) -> DataFrame:
     """Add each member's columns of ``table``. Where members are few, no other rows are shuffled."""
     wanted = table.join(measured(cells.select("doc_id").distinct()), "doc_id", "left_semi")
-    return by_cell(cells.join(wanted.distinct(), "doc_id"))
+    return by_cell(cells.join(wanted.dropDuplicates(["doc_id"]), "doc_id"))
 
 
 @dataclass(frozen=True)
