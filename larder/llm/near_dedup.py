@@ -6,7 +6,8 @@ No bucket is ever expanded into pairs of rows:
 2. Every document is compared with the first one of each of its buckets. That is linear, and
    already connects a group of near copies of any size.
 3. Where a bucket still holds several components, those outside its largest one are compared with
-   all the rest, in bounded cells. So no link that the bands offer is lost.
+   all the rest, in bounded cells. So no link that the bands offer is lost. Documents that merely
+   share a template are ruled out first, by their number of shingles that no other one has.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ _MEMBERS = "cell BIGINT, is_visitor BOOLEAN, doc_id BIGINT, component BIGINT"
 # A pair is verified unless its estimate is this many standard errors below the threshold.
 _BENEFIT_OF_DOUBT = 5
 _PAIRS_AT_ONCE = 256
+# In buckets up to this size, comparing sketches costs less than counting shingles.
+_SMALL_BUCKET = 32
 
 
 def find_near_duplicates(
@@ -66,9 +69,9 @@ def find_near_duplicates(
     distinct = linkable.join(copies, F.col("doc_id") == F.col("node"), "left_anti")
     followers = checkpointed(_followers(distinct))
     roots = connected_components(links_among(_around_leaders(followers)))
-    roots = connected_components(
-        links_among(_in_divided_buckets(followers, roots)).union(roots).union(copies)
-    )
+    unsettled = _in_divided_buckets(followers, roots, linkable.select("doc_id", "n_shingles"))
+    more_links = links_among(_around_outsiders(_able_to_link(unsettled, texts, similarity)))
+    roots = connected_components(more_links.union(roots).union(copies))
     return _with_component(sketched, roots).selectExpr(
         "doc_id", "n_shingles", "component AS component_id", "doc_id <=> component AS kept"
     )
@@ -103,19 +106,45 @@ def _around_leaders(followers: DataFrame) -> DataFrame:
     return checkpointed(members.withColumn("component", F.col("doc_id")))
 
 
-def _in_divided_buckets(followers: DataFrame, roots: DataFrame) -> DataFrame:
-    """Followers whose bucket has several components. Those outside the largest also visit."""
-    members = _with_component(followers.drop("leader"), roots)
+def _in_divided_buckets(followers: DataFrame, roots: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Followers whose bucket has several components, with some facts of that bucket."""
+    members = _with_component(followers.drop("leader"), roots).join(sizes.distinct(), "doc_id")
     divided = (
         members.groupBy("bucket", "component")
-        .count()
+        .agg(F.expr("count(*) AS members"), F.expr("min(n_shingles) AS fewest_shingles"))
         .groupBy("bucket")
-        .agg(F.expr("max(struct(count, component)).component AS largest"), F.count("*").alias("n"))
-        .where("n > 1")
+        .agg(
+            F.expr("max(struct(members, component)) AS largest"),
+            F.expr("sum(members) AS members"),
+            F.expr("min(fewest_shingles) AS fewest_shingles"),
+        )
+        .where("members > largest.members")
+    )
+    return checkpointed(HotKeys.of(followers, ["bucket"]).join(members, divided))
+
+
+def _able_to_link(members: DataFrame, texts: DataFrame, similarity: _Similarity) -> DataFrame:
+    """Leave out of large buckets those who share too little with anybody to reach the threshold."""
+    is_large, percent = F.col("members") > _SMALL_BUCKET, similarity.percent
+    own_shingles = (
+        _only(texts, members.where(is_large))
+        .mapInArrow(similarity.shingles, "doc_id BIGINT, shingle BIGINT")
+        .groupBy("shingle")
+        .agg(F.expr("min(doc_id) AS doc_id"), F.expr("max(doc_id) AS last_holder"))
+        .where("doc_id = last_holder")
+        .groupBy("doc_id")
+        .agg(F.expr("count(*) AS n_own"))
     )
-    roles = "explode(if(component = largest, array(false), array(false, true))) AS is_visitor"
-    unsettled = HotKeys.of(followers, ["bucket"]).join(members, divided)
-    return checkpointed(unsettled.selectExpr("bucket", roles, "doc_id", "component"))
+    shared_at_most = F.col("n_shingles") - F.coalesce("n_own", F.lit(0))
+    partners_own = F.greatest(F.col("fewest_shingles") - shared_at_most, F.lit(0))
+    is_able = 100 * shared_at_most >= percent * (F.col("n_shingles") + partners_own)
+    return members.join(own_shingles, "doc_id", "left").where(~is_large | is_able)
+
+
+def _around_outsiders(members: DataFrame) -> DataFrame:
+    """All members reside in their bucket, and those outside its largest component visit it too."""
+    roles = "explode(if(component = largest.component, array(false), array(false, true)))"
+    return checkpointed(members.selectExpr("bucket", f"{roles} is_visitor", "doc_id", "component"))
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -123,10 +152,13 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return found.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
 
 
+def _only(table: DataFrame, members: DataFrame) -> DataFrame:
+    """The members' rows of ``table``. Where members are few, no other rows are shuffled."""
+    return table.join(measured(members.select("doc_id").distinct()), "doc_id", "left_semi")
+
+
 def _attach(cells: DataFrame, table: DataFrame) -> DataFrame:
-    """Add each member's columns of ``table``. Where members are few, no other rows are shuffled."""
-    wanted = table.join(measured(cells.select("doc_id").distinct()), "doc_id", "left_semi")
-    return by_cell(cells.join(wanted.dropDuplicates(["doc_id"]), "doc_id"))
+    return by_cell(cells.join(_only(table, cells).dropDuplicates(["doc_id"]), "doc_id"))
 
 
 @dataclass(frozen=True)
@@ -152,6 +184,12 @@ class _Similarity:
                 }
             )
 
+    def shingles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches):
+            sets = ShingleSets.of(block["text"], self.shingle_words)
+            ids = np.repeat(block["doc_id"].to_numpy(), sets.sizes)
+            yield pa.record_batch({"doc_id": ids, "shingle": sets.hashes.view(np.int64)})
+
     def keep_likely(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The members that may, by their sketches, have a link in their cell."""
         for cells in whole_cells(batches):
