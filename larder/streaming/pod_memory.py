@@ -8,11 +8,11 @@ stays in the JVM and splits even one very busy pod.
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, ExitStack
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -47,28 +47,30 @@ def remembering_pods(
     def folder_of(batch_id: int) -> str:
         return f"{state_dir}/pods/{batch_id}"
 
+    def known_before(spark: SparkSession, batch_id: int) -> DataFrame:
+        snapshot = (batch_id - 1) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
+        known = spark.read.parquet(*map(folder_of, range(snapshot, batch_id)))
+        if forget_after is None:
+            return known
+        return known.where(F.current_timestamp() - F.col("heard_at") <= forget_after)
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark, rows = batch.sparkSession, batch.selectExpr("*", "true AS is_new")
-        if batch_id > 0:
-            snapshot = (batch_id - 1) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
-            known = spark.read.parquet(*map(folder_of, range(snapshot, batch_id)))
-            if forget_after is not None:
-                known = known.where(F.current_timestamp() - F.col("heard_at") <= forget_after)
-            named = _latest(known.join(batch.select(*POD).distinct(), list(POD), "left_semi"))
-            remembered = named.drop("batch_id", "heard_at").selectExpr("*", "false AS is_new")
-            rows = rows.unionByName(remembered, allowMissingColumns=True)
-        with advance(rows) as (output, memory):
+        with ExitStack() as caches:
+            rows = caches.enter_context(cached(batch)).selectExpr("*", "true AS is_new")
+            if batch_id > 0:
+                known = known_before(batch.sparkSession, batch_id)
+                named = _latest(known.join(batch.select(*POD).distinct(), list(POD), "left_semi"))
+                named = named.drop("batch_id", "heard_at").selectExpr("*", "false AS is_new")
+                remembered = caches.enter_context(cached(named))
+                rows = rows.unionByName(remembered, allowMissingColumns=True)
+            output, memory = caches.enter_context(advance(rows))
             memory = memory.selectExpr("*", f"{batch_id}L AS batch_id", "now() AS heard_at")
             if batch_id > 0 and batch_id % BATCHES_PER_SNAPSHOT == 0:
                 memory = _latest(memory.unionByName(known))
             remember = partial(memory.write.parquet, folder_of(batch_id), mode="overwrite")
-            side_by_side(spark, [partial(store, output, batch_id), remember])
-
-    def read_once(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            process(batch, batch_id)
+            side_by_side(batch.sparkSession, [partial(store, output, batch_id), remember])
 
-    return on_each_batch(readings, state_dir, read_once)
+    return on_each_batch(readings, state_dir, process)
 
 
 def _latest(memory: DataFrame) -> DataFrame:
