@@ -32,7 +32,9 @@ from larder.llm.arrays import (
 )
 from larder.llm.text import Words, block_slices, in_blocks, widened
 
-_PROBES = "doc_id BIGINT, probe BIGINT, parent INT, first INT, last INT, is_settled BOOLEAN"
+# A run of consecutive windows is packed into one number: its first start above its last.
+_PROBES = """doc_id BIGINT, probe BIGINT, parent INT, is_settled BOOLEAN, run BIGINT,
+    more_runs ARRAY<BIGINT>"""
 _OUTCOME = """text STRING, n_words BIGINT, n_removed BIGINT,
     removed_spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"""
 _ADDED = ("text", "n_words", "n_removed", "removed_spans")
@@ -96,15 +98,16 @@ def _survivors(probes: DataFrame, spare_first: bool) -> DataFrame:
     return (
         probes.withColumn("is_repeated", repeated)
         .where("is_repeated")
+        .selectExpr("doc_id", "explode(nvl(array_append(more_runs, run), array(run))) AS run")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.expr("shiftleft(bigint(first), 32) + last")).alias("windows"))
+        .agg(F.collect_list("run").alias("windows"))
     )
 
 
 def _probes(
     lengths: Sequence[int], window_words: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One row per run of candidate windows that share a probe of the last of ``lengths``."""
+    """One row per document and probe of the last of ``lengths``, with the probe's windows."""
     for block in in_blocks(batches):
         words = Words.of(block["text"])
         n_windows = np.maximum(words.counts - window_words + 1, 0)
@@ -117,14 +120,16 @@ def _probes(
         runs = run_starts(row, probe, start - np.arange(len(start)))
         doc_id = block["doc_id"].to_numpy()[row[runs]]
         probe, is_settled = _settle_within_block(probe[runs], doc_id, lengths[-1] == window_words)
+        packed = start[runs] << 32 | start[np.roll(runs, -1) - 1]
+        first, more_runs = _merge_equal(probe, packed)
         yield pa.record_batch(
             {
-                "doc_id": doc_id,
-                "probe": probe.view(np.int64),
-                "parent": parent[runs].astype(np.int32),
-                "first": start[runs].astype(np.int32),
-                "last": start[np.roll(runs, -1) - 1].astype(np.int32),
-                "is_settled": is_settled,
+                "doc_id": doc_id[first],
+                "probe": probe[first].view(np.int64),
+                "parent": parent[runs[first]].astype(np.int32),
+                "is_settled": is_settled[first],
+                "run": packed[first],
+                "more_runs": more_runs,
             }
         )
 
@@ -171,6 +176,16 @@ def _settle_within_block(
     return scattered, is_later if spare_first else np.bincount(which, is_later)[which] > 0
 
 
+def _merge_equal(keys: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+    """Where each key first occurs, and the runs of its other occurrences; null if it has none."""
+    number = pa.array(keys).dictionary_encode().indices.to_numpy()
+    first = run_starts(np.maximum.accumulate(number))
+    again = np.delete(np.arange(len(keys)), first)
+    sizes = np.bincount(number[again], minlength=len(first))
+    lists = as_lists(runs[again[np.argsort(number[again])]], bounds_of(sizes))
+    return first, pc.if_else(sizes > 0, lists, None)
+
+
 def _window_starts(windows: pa.ListArray, n_windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The row and first word of every window in each row's packed runs."""
     row = owners_of(windows.value_lengths().fill_null(0).to_numpy())
