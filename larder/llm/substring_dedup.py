@@ -61,15 +61,14 @@ def remove_repeated_passages(
     while lengths[-1] < window_words:
         lengths.append(min(2 * lengths[-1], window_words))
 
-    others = [name for name in documents.columns if name.lower() not in _ADDED]
+    others = documents.drop("doc_id", *_ADDED).columns
+    aliases = [f"other{place}" for place in range(len(others))]
     rows = documents.select(
-        F.col("doc_id").cast("long"),
-        F.col("text").cast("string"),
-        F.struct(*map(quoted, others)).alias("others"),
-    )
+        F.col("doc_id").cast("long"), F.col("text").cast("string"), *map(quoted, others)
+    ).toDF("doc_id", "text", *aliases)
     # All levels join these same rows and columns, so that Spark shuffles the texts only once.
     by_id = rows.where("doc_id IS NOT NULL").repartition("doc_id")
-    candidates = rows.where("doc_id IS NOT NULL").drop("others")
+    candidates = rows.where("doc_id IS NOT NULL").drop(*aliases)
     for level in range(1, len(lengths) + 1):
         probes = candidates.mapInArrow(partial(_probes, lengths[:level], window_words), _PROBES)
         survivors = _survivors(probes, spare_first=level == len(lengths))
@@ -80,11 +79,13 @@ def remove_repeated_passages(
         parts = block_slices(texts)
         return pa.concat_arrays([_cut(texts[part], windows[part], window_words) for part in parts])
 
+    # Spark would run a function that it knows to be deterministic again for a later filter.
     outcomes = (
-        by_id.join(survivors, "doc_id", "left")
-        .unionByName(rows.where("doc_id IS NULL"), allowMissingColumns=True)
-        .select("others", cut("text", "windows").alias("outcome"))
-        .select("others.*", "outcome.*")
+        rows.where("doc_id IS NULL")
+        .unionByName(by_id.join(survivors, "doc_id", "left"), allowMissingColumns=True)
+        .withColumn("outcome", cut.asNondeterministic()("text", "windows"))
+        .select("doc_id", *aliases, "outcome.*")
+        .toDF("doc_id", *others, *_ADDED)
     )
     return outcomes.select(*map(quoted, documents.drop(*_ADDED[1:]).columns), *_ADDED[1:])
 

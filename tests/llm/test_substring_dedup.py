@@ -64,6 +64,12 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
     ]
 
 
+def test_a_filter_on_the_result_does_not_cut_the_texts_twice(spark):
+    changed = remove_repeated_passages(documents(spark, ["one"])).where("n_removed > 0")
+    plan = changed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_an_empty_table(spark):
     assert records(remove_repeated_passages(documents(spark, []))) == []
 
