@@ -79,6 +79,11 @@ class KeyCensus:
         hot = sorted(key for key, size in sizes.items() if size > slice_rows)
         return cls(tuple(keys), tuple(hot), slice_rows)
 
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys."""
+        hashes = ", ".join(f"{key}L" for key in self.hot)
+        return F.expr(f"{hash_of(self.keys)} IN ({hashes})" if hashes else "false")
+
 
 @dataclass(frozen=True)
 class SlicedWindow:
@@ -98,8 +103,8 @@ class SlicedWindow:
             return cls(census.keys, tuple(order_by), pa.table({}))
         steps = f"sequence({_DRAWS_PER_SLICE}, size(draws), {_DRAWS_PER_SLICE})"
         cuts = (
-            rows.selectExpr(f"{hash_of(census.keys)} AS _key", f"{_position(order_by)} AS position")
-            .where(f"_key IN ({', '.join(f'{key}L' for key in census.hot)})")
+            rows.where(census.is_hot())
+            .selectExpr(f"{hash_of(census.keys)} AS _key", f"{_position(order_by)} AS position")
             .sample(fraction=_DRAWS_PER_SLICE / census.slice_rows, seed=0)
             .groupBy("_key")
             .agg(F.expr("sort_array(collect_list(position)) AS draws"))
@@ -113,6 +118,14 @@ class SlicedWindow:
         # Sorts compare a leading number far faster than names that begin alike.
         part = ["_part", *self.keys, "slice"]
         sliced = self._with_slice(rows).selectExpr("*", f"{hash_of(part[1:])} AS _part")
+        if self.cuts.num_rows:
+            return self._across_slices(sliced, part, looks)
+        plain = {name: _over(of, of.value, part, [], self.order_by) for name, of in looks.items()}
+        return sliced.repartition(*self.keys, "slice").withColumns(plain).drop("_part", "_is_cut")
+
+    def _across_slices(
+        self, sliced: DataFrame, part: list[str], looks: dict[str, Look]
+    ) -> DataFrame:
         summaries, context, results = [], {"_is_row": F.lit(False)}, {}
         for name, look in looks.items():
             summaries.append(self._summary(look).alias(name))
