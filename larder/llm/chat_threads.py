@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.quotations import own_text, passages
-from larder.operators.sliced_window import earlier, previous, sliced_window
-from larder.workspace import checkpointed
+from larder.operators.lookup import lookup_join
+from larder.operators.sliced_window import KeyCensus, SlicedWindow, earlier, previous, sliced_window
+from larder.workspace import staged
 
 TURN_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 UNKNOWN_ROLE = "unknown"
@@ -44,20 +45,20 @@ def format_chat_threads(
         f"coalesce(string(role), '{UNKNOWN_ROLE}') AS role",
         "string(text) AS text",
     )
-    hashed = keyed.select(*_MESSAGE, passages(F.col("text")).alias("passages"))
-    places = _places_in_threads(_replies(checkpointed(hashed.dropDuplicates(_MESSAGE))))
+    hashed = staged(keyed.select(*_MESSAGE, passages(F.col("text")).alias("passages")), "passages")
+    conversations = KeyCensus.of(hashed, ["conversation"])
+    in_order = SlicedWindow.fit(hashed, conversations, ["at"])
+    places = _places_in_threads(_replies(hashed, in_order), in_order)
+
     message = F.struct("at.turn", "role", own_text(F.col("text")).alias("text")).alias("message")
-    threads = (
-        keyed.select(*_MESSAGE, message)
-        .dropDuplicates(_MESSAGE)
-        .join(places, _MESSAGE)
-        .groupBy("conversation", "head", F.expr(f"depth DIV {max_turns} AS part"))
-        .agg(
-            F.expr("min_by(replies_to, depth) AS replies_to"),
-            F.count_if("is_linked").alias("n_quote_links"),
-            F.expr("sort_array(collect_list(struct(depth, message))).message AS messages"),
-        )
+    place = F.struct("head", "depth", "replies_to", "is_linked").alias("place")
+    halves = keyed.select(*_MESSAGE, message).unionByName(
+        places.select(*_MESSAGE, place), allowMissingColumns=True
     )
+    # One shuffle serves both groupings, but a hot conversation is spread by message and by part.
+    is_hot = conversations.is_hot()
+    whole, spread = halves.where(~is_hot).repartition("conversation"), halves.where(is_hot)
+    threads = _gathered(whole, max_turns).union(_gathered(spread, max_turns))
     turns = F.transform("messages", lambda m: F.format_string(template, m["role"], m["text"]))
     return threads.select(
         "conversation.conv_id",
@@ -70,11 +71,27 @@ def format_chat_threads(
     )
 
 
-def _replies(hashed: DataFrame) -> DataFrame:
-    """Each message's ``parent``, and whether a quotation links them.
+def _gathered(halves: DataFrame, max_turns: int) -> DataFrame:
+    """Unite each ``message`` with its ``place``, and then with the others of its thread's part."""
+    return (
+        halves.groupBy(*_MESSAGE)
+        .agg(*[F.first(half, ignorenulls=True).alias(half) for half in ("message", "place")])
+        .select("conversation", "message", "place.*")
+        .groupBy("conversation", "head", F.expr(f"depth DIV {max_turns} AS part"))
+        .agg(
+            F.expr("min_by(replies_to, depth) AS replies_to"),
+            F.count_if("is_linked").alias("n_quote_links"),
+            F.expr("sort_array(collect_list(struct(depth, message))).message AS messages"),
+        )
+    )
+
+
+def _replies(hashed: DataFrame, in_order: SlicedWindow) -> DataFrame:
+    """Each message's ``number`` and ``parent``, and whether a quotation links them.
 
     Quotations meet their originals in an as-of join, so a passage that many messages hold is never
-    expanded into pairs. Hot conversations and passages are sliced over many tasks.
+    expanded into pairs. Hot conversations and passages are sliced over many tasks. A repeated row
+    multiplies the sizes of all its quotations alike, which leaves their order as it is.
     """
     found = sliced_window(
         hashed.select(*_MESSAGE, F.inline("passages")).withColumn("is_own", F.col("level") == 0),
@@ -85,43 +102,54 @@ def _replies(hashed: DataFrame) -> DataFrame:
     quoted = (
         found.where("NOT is_own AND source IS NOT NULL")
         .groupBy(*_MESSAGE, "source", "level")
-        .agg(F.sum("size").alias("size"))
+        .agg(F.expr("struct(-level AS nearness, sum(size) AS size, source) AS link"))
+        .select(*_MESSAGE, "link")
+    )
+    linked = (
+        quoted.unionByName(hashed.select(_MESSAGE), allowMissingColumns=True)
         .groupBy(*_MESSAGE)
-        .agg(F.expr("max(struct(-level, size, source)).source AS source"))
+        .agg(F.expr("max(link).source AS source"))
     )
-    keys = hashed.select(_MESSAGE)
-    in_order = sliced_window(keys, ["conversation"], ["at"], before=previous("at"))
-    return checkpointed(
-        in_order.join(quoted, _MESSAGE, "left").selectExpr(
-            *_MESSAGE, "coalesce(source, before.at) AS parent", "source IS NOT NULL AS is_linked"
-        )
+    numbered = in_order.apply(linked, before=previous("at"), number=earlier(F.sum, F.lit(1)))
+    replies = numbered.selectExpr(
+        *_MESSAGE,
+        "coalesce(number, 0) AS number",
+        "coalesce(source, before.at) AS parent",
+        "source IS NOT NULL AS is_linked",
+        "before IS NULL OR (source != before.at) IS TRUE AS starts_run",
     )
+    return staged(replies, "replies")
 
 
-def _places_in_threads(replies: DataFrame) -> DataFrame:
-    """Each message's ``depth`` below the ``head`` of its thread, by pointer doubling.
+def _places_in_threads(replies: DataFrame, in_order: SlicedWindow) -> DataFrame:
+    """Each message's ``depth`` below the ``head`` of its thread.
 
-    Threads are chains, so no two unfinished messages ever point at the same one.
+    A window settles each run of messages that answer the one just before them, however long it is.
+    Only threads that interleave consist of several runs, which are joined by pointer doubling.
     """
     first_replies = (
         replies.where("parent IS NOT NULL")
         .groupBy("conversation", "parent")
-        .agg(F.min("at").alias("at"))
-        .withColumnRenamed("parent", "continues")
+        .agg(F.min("number").alias("number"), F.every("starts_run").alias("is_interrupted"))
+        .where("is_interrupted")
+        .selectExpr("conversation", "number", "parent AS continues")
     )
-    places = replies.join(first_replies, _MESSAGE, "left").selectExpr(
+    start = F.when(F.col("starts_run"), F.struct("number", "at", "continues"))
+    marked = replies.join(first_replies, ["conversation", "number"], "left")
+    in_runs = in_order.apply(marked, run=earlier(F.max, start))
+    places = in_runs.withColumn("run", F.coalesce(start, "run")).selectExpr(
         *_MESSAGE,
         "parent.turn AS replies_to",
         "is_linked",
-        "coalesce(continues, at) AS head",
-        "if(continues IS NULL, 0L, 1L) AS depth",
-        "continues IS NULL AS is_final",
+        "coalesce(run.continues, run.at) AS head",
+        "number - run.number + int(run.continues IS NOT NULL) AS depth",
+        "run.continues IS NULL AS is_final",
     )
-    while not (places := checkpointed(places)).where("NOT is_final").isEmpty():
+    while not (places := staged(places, "places")).where("NOT is_final").isEmpty():
         onward = places.selectExpr(
             "conversation", "at AS head", "struct(head, depth, is_final) AS up"
         )
-        jumped = places.where("NOT is_final").join(onward, ["conversation", "head"])
+        jumped = lookup_join(places.where("NOT is_final"), onward, ["conversation", "head"])
         moves = {
             "head": F.col("up.head"),
             "depth": F.col("depth") + F.col("up.depth"),

@@ -85,6 +85,26 @@ def test_one_long_conversation_comes_in_bounded_parts(spark):
     assert len({part["thread_id"] for part in parts}) == 1
 
 
+def test_interleaved_threads_are_told_apart_in_hot_and_small_conversations(spark):
+    def text(turn):
+        quotation = f"> Point {max(turn - 3, 0)}.\n" if turn and turn % 2 == 0 else ""
+        return f"{quotation}Point {turn}."
+
+    lengths = {0: 120, 1: 8}
+    rows = [(conv_id, t, "user", text(t)) for conv_id, n in lengths.items() for t in range(n)]
+    found = records(format_chat_threads(small_frame(spark, rows + rows[::3], MESSAGES)))
+    for conv_id, turns in lengths.items():
+        first, second = ([t for t in range(turns) if t // 2 % 2 == side] for side in (0, 1))
+        expected = [(first, None, turns // 4 - 1), (second, 0, turns // 4)]
+        assert sorted(outline(t) for t in found if t["conv_id"] == conv_id) == expected
+
+
+def test_texts_are_shuffled_once_where_no_conversation_is_hot(spark):
+    messages = small_frame(spark, [(n, 0, "user", "Hi") for n in range(20)], MESSAGES)
+    plan = format_chat_threads(messages)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_an_empty_table(spark):
     assert records(format_chat_threads(small_frame(spark, [], MESSAGES))) == []
 
