@@ -115,17 +115,18 @@ class SlicedWindow:
 
     def apply(self, rows: DataFrame, **looks: Look) -> DataFrame:
         """Add a column per keyword, and ``slice``. The result is partitioned by keys and slice."""
+        return self._by_slice(rows, looks) if self.cuts.num_rows else self._by_key(rows, looks)
+
+    def _by_key(self, rows: DataFrame, looks: dict[str, Look]) -> DataFrame:
+        within = [["_part", *self.keys], [], self.order_by]
+        results = {name: _over(look, look.value, *within) for name, look in looks.items()}
         # Sorts compare a leading number far faster than names that begin alike.
+        parts = rows.selectExpr("*", "0 AS slice", f"{hash_of(self.keys)} AS _part")
+        return parts.repartition(*self.keys).withColumns(results).drop("_part")
+
+    def _by_slice(self, rows: DataFrame, looks: dict[str, Look]) -> DataFrame:
         part = ["_part", *self.keys, "slice"]
         sliced = self._with_slice(rows).selectExpr("*", f"{hash_of(part[1:])} AS _part")
-        if self.cuts.num_rows:
-            return self._across_slices(sliced, part, looks)
-        plain = {name: _over(of, of.value, part, [], self.order_by) for name, of in looks.items()}
-        return sliced.repartition(*self.keys, "slice").withColumns(plain).drop("_part", "_is_cut")
-
-    def _across_slices(
-        self, sliced: DataFrame, part: list[str], looks: dict[str, Look]
-    ) -> DataFrame:
         summaries, context, results = [], {"_is_row": F.lit(False)}, {}
         for name, look in looks.items():
             summaries.append(self._summary(look).alias(name))
@@ -148,8 +149,6 @@ class SlicedWindow:
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Number each row by the cuts at or before it, found by an unrolled binary search."""
-        if not self.cuts.num_rows:
-            return rows.selectExpr("*", "0 AS slice", "false AS _is_cut")
         cuts = F.broadcast(rows.sparkSession.createDataFrame(self.cuts))
         found = rows.join(cuts, F.expr(f"_key = {hash_of(self.keys)}"), "left")
         found = found.selectExpr("*", "0 AS slice", "_key IS NOT NULL AS _is_cut")

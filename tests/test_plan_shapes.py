@@ -33,7 +33,7 @@ SHUFFLES = {
     marts.mart_refresh_diff: 2,
     usage.pod_usage_samples: 1,
     usage.poll_usage: 2,
-    usage.cpu_overload_episodes: 2,
+    usage.cpu_overload_episodes: 1,
     usage.audit_pod_readings: 3,
     # One mart is hot here. The log is shuffled once; the others move a row per slice.
     history.refresh_trend: 3,
