@@ -21,8 +21,6 @@ from larder.streaming.sinks import partition_number
 
 DELIVERIES = 3
 
-_ROWS_PER_REDUCER = 500_000
-
 
 def replay_rows(
     rows: DataFrame,
