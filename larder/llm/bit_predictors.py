@@ -1,23 +1,22 @@
-"""Hashed-context predictors of the bits of a text.
+"""Context predictors of the bits of a text.
 
 A text is modelled as its tokens with a space after each, and a byte as one to three *digits* of
-four bits. Each predictor hashes its context of a byte to a *slot* of 16 counters, one per value of
-the first digit; the slots after it count the other digits. A digit's four bits are predicted in
-turn from sums of those counters.
+four bits. A predictor's context and the byte's earlier digits make a *slot*, in which each value of
+the next digit is counted. A digit's four bits are predicted in turn from sums of those counts.
 
-All contexts but one lie within the word, so they are worked out once per distinct word.
+A count's *key* is a 60-bit hash of its slot, followed by the digit. Only keys that occur are
+stored, so there are as many slots as the corpus has contexts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from larder.llm.arrays import bounds_of, bytes_of, owners_of, ranges
+from larder.llm.arrays import bounds_of, bytes_of, chained, owners_of, ranges, run_starts
 from larder.llm.text import Words
 
 PREDICTORS = ("last 2 bytes", "last 4 bytes", "word so far", "previous word and word so far")
@@ -25,132 +24,179 @@ DIGIT_BITS = 4
 LOGIT_UNIT = 0.1
 # A first digit's gate is its byte's place in the word, up to 5. Later digits have a gate each.
 GATES = 8
+# A key, and the log odds of its digit's four bits as four signed bytes in a word.
+ENTRY = np.dtype([("key", "<u8"), ("logits", "<u4")])
 
 # The commonest bytes of lower-case prose in Latin script, which get the shorter codes.
 _ONE_DIGIT, _TWO_DIGITS = b" etaoinshrdlcu", b"mwfgypb,.vk\xc3jqzx-'"
 _SLOT = 2**DIGIT_BITS
-_SPREAD = np.uint32(0x9E3779B1)
-_WORDS_AT_ONCE = 2**14
 
 
-def table_shape(slot_bits: int) -> tuple[int, int]:
-    """A row of counters per predictor."""
-    return len(PREDICTORS), _SLOT << slot_bits
+@dataclass(frozen=True)
+class Digits:
+    """The digits of some texts: for each its gate, and per predictor its place in ``keys``."""
 
+    keys: np.ndarray
+    places: np.ndarray
+    gates: np.ndarray
+    sizes: np.ndarray
 
-def count_digits(tokens: Words, counts: np.ndarray) -> None:
-    """Add every digit of every token to each predictor's row of ``counts``."""
-    times = np.bincount(tokens.codes).astype(counts.dtype)
-    parts = []
-    for words, counters, part in _spell(tokens.distinct, counts.shape[1]):
-        parts.append(part)
-        for row, own in zip(counts, counters):
-            np.add.at(row, own, np.repeat(times[words], part.sizes))
-    spellings, previous = _Spellings.joined(parts), np.roll(tokens.codes, 1)
-    for start in range(0, len(previous), _WORDS_AT_ONCE):
-        pairs = (codes[start : start + _WORDS_AT_ONCE] for codes in (previous, tokens.codes))
-        np.add.at(counts[-1], spellings.after(*pairs, counts.shape[1])[1], counts.dtype.type(1))
+    @classmethod
+    def of(cls, tokens: Words) -> Digits:
+        """Keys are worked out once per distinct word or run of five bytes, but may still repeat."""
+        spaced = pc.binary_join_element_wise(tokens.distinct.cast(pa.binary()), b"", b" ")
+        letters, bounds = bytes_of(spaced)
+        place = ranges(0, np.diff(bounds))
+        so_far = _hashes_so_far(letters, place)
+        word_keys, n_digits = _keys(so_far, letters)
+        digit, word_bounds = ranges(0, n_digits), bounds_of(n_digits)[bounds]
+        gates = np.where(digit, GATES - digit, np.minimum(place, GATES - 3).repeat(n_digits))
+
+        sizes = np.diff(word_bounds).take(tokens.codes)
+        in_words = ranges(word_bounds.take(tokens.codes), sizes)
+        previous = so_far[bounds[1:] - 1].take(np.roll(tokens.codes, 1))
+        pair_keys = _within(previous.repeat(sizes), word_keys.take(in_words))
+
+        encoded = pa.array(_five_bytes(tokens, letters, bounds)).dictionary_encode()
+        grams, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+        last = grams.astype(np.uint8)
+        two_keys, n_digits = _keys(chained(grams >> 8 & 0xFFFF, np.uint64(2)), last)
+        four_keys, _ = _keys(chained(grams >> 8, np.uint64(4)), last)
+        in_grams = ranges(bounds_of(n_digits).take(codes), n_digits.take(codes))
+
+        keys = [two_keys, four_keys, word_keys, pair_keys]
+        own = [in_grams, in_grams, in_words, np.arange(len(pair_keys))]
+        starts = bounds_of(list(map(len, keys)))
+        places = np.stack(own, axis=1, dtype=np.min_scalar_type(starts[-1]), casting="unsafe")
+        places += starts[:-1].astype(places.dtype)
+        per_text = np.add.reduceat(sizes, bounds_of(tokens.counts)[:-1])
+        return cls(np.concatenate(keys), places, gates.astype(np.uint8).take(in_words), per_text)
+
+
+def count_digits(tokens: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of every digit of every token under each predictor, and their counts."""
+    digits = Digits.of(tokens)
+    return _tallied(digits.keys[digits.places.ravel()])
+
+
+def keys_beyond(tokens: Words, table: np.ndarray) -> np.ndarray:
+    """The tokens' sorted distinct keys whose slots are not in ``table``."""
+    keys, _ = _tallied(Digits.of(tokens).keys)
+    return keys[~look_up(table, keys)[1]]
+
+
+def logit_table(keys: np.ndarray, counts: np.ndarray, leave_out: int = 0) -> np.ndarray:
+    """An ``ENTRY`` for each of the sorted distinct keys of some whole slots.
 
+    With ``leave_out=1`` a text that was counted is predicted as if that occurrence were new.
+    """
 
-def logit_table(counts: np.ndarray, leave_out: int = 0) -> np.ndarray:
-    """For each counter, the log odds of its digit's four bits, as four signed bytes in a word.
+    def units(own: np.ndarray, other: np.ndarray | int) -> np.ndarray:
+        odds = (np.maximum(own - leave_out, 0) + 0.4) / (other + 0.4)
+        return np.rint(np.log(odds) / LOGIT_UNIT).clip(-127, 127).astype(np.int8)
 
-    With ``leave_out=1`` a text that was counted is predicted as if that occurrence were new.
+    # Most slots have seen one digit only, whose four bits then have the same odds.
+    logits = units(counts, 0).repeat(DIGIT_BITS).reshape(-1, DIGIT_BITS)
+    sizes = np.diff(run_starts(keys >> DIGIT_BITS), append=len(keys))
+    shared = np.flatnonzero((sizes > 1).repeat(sizes))
+    prefixes, own = keys[shared], counts[shared]
+    for bit in reversed(range(DIGIT_BITS)):
+        both = run_totals(prefixes := prefixes >> 1, counts[shared])
+        logits[shared, bit], own = units(own, both - own), both
+    table = np.empty(len(keys), ENTRY)
+    table["key"], table["logits"] = keys, logits.view("<u4").ravel()
+    return table
+
+
+def run_totals(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each count, the total of its run of equal values."""
+    starts = run_starts(runs)
+    return np.add.reduceat(counts, starts).repeat(np.diff(starts, append=len(runs)))
+
+
+def look_up(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys' log odds by a sorted table of whole slots, and whether it has their slots.
+
+    A digit that its slot never saw shares its first bits with a neighbour in the table. Where they
+    part, it has the opposite of the neighbour's odds, and from there on even odds.
     """
-    logits = np.empty((counts.size, DIGIT_BITS), np.int8)
-    for start in range(0, counts.size, 2**16):
-        part = slice(start, start + 2**16)
-        sums = counts.ravel()[part].astype(np.float32)
-        for bit in reversed(range(DIGIT_BITS)):
-            zeros, ones = sums[0::2], sums[1::2]
-            other = np.column_stack([ones, zeros]).ravel()
-            odds = (np.maximum(sums - leave_out, 0) + 0.4) / (other + 0.4)
-            units = np.rint(np.log(odds) / LOGIT_UNIT).clip(-127, 127).astype(np.int8)
-            logits[part, bit], sums = np.repeat(units, 8 >> bit), zeros + ones
-    return logits.view(np.uint32).reshape(counts.shape)
+    if not len(table):
+        return np.zeros(len(keys), "<u4"), np.zeros(len(keys), bool)
+    known = table["key"]
+    after = np.searchsorted(known, keys).clip(max=len(known) - 1)
+    nearest = after - (known[after - 1] ^ keys < known[after] ^ keys)
+    difference = known[nearest] ^ keys
+    has_slot = difference < _SLOT
+    logits = table["logits"][nearest] * has_slot
+    unseen = np.flatnonzero(has_slot & (difference > 0))
+    parted = difference[unseen, None].astype(np.uint8) >> np.uint8(range(DIGIT_BITS)[::-1])
+    signs = (parted == 0).astype(np.int8) - (parted == 1)
+    logits.view(np.int8).reshape(-1, DIGIT_BITS)[unseen] *= signs
+    return logits, has_slot
 
 
 class Predictions:
-    """What the predictors say of each digit of some texts."""
+    """What the predictors say of each digit of some texts.
+
+    ``others`` holds the log odds of the :func:`keys_beyond` the table. Without it they are even.
+    """
 
-    def __init__(self, tokens: Words, logits: np.ndarray) -> None:
-        self._tokens, self._first_tokens = tokens, bounds_of(tokens.counts)
-        self._after_previous = logits[-1]
-        parts, within_word = [], []
-        for _, counters, part in _spell(tokens.distinct, logits.shape[1]):
-            parts.append(part)
-            within_word.append(np.column_stack([*map(np.take, logits, counters), part.gates]))
-        self._spellings, self._within_word = _Spellings.joined(parts), np.vstack(within_word)
+    def __init__(self, tokens: Words, logits: np.ndarray, others: np.ndarray | int = 0) -> None:
+        digits = Digits.of(tokens)
+        keys, places = np.unique(digits.keys, return_inverse=True)
+        found, has_slot = look_up(logits, keys)
+        found[~has_slot] = others
+        self._logits, self._gates = found.take(places)[digits.places], digits.gates
+        self._sizes, self._starts = digits.sizes, bounds_of(digits.sizes)
 
     def of(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The chosen texts' log odds (a row per digit), gates, and numbers of digits."""
-        n_tokens = self._tokens.counts[texts]
-        codes = self._tokens.codes[ranges(self._first_tokens[texts], n_tokens)]
-        digits, paired = self._spellings.after(np.roll(codes, 1), codes, len(self._after_previous))
-        # The last column brings each digit's gate along, and then takes the last predictor.
-        rows = self._within_word.take(digits, axis=0)
-        gates, rows[:, -1] = rows[:, -1].astype(np.uint8), self._after_previous.take(paired)
-        n_digits = np.add.reduceat(self._spellings.sizes[codes], bounds_of(n_tokens)[:-1])
-        return rows.view(np.int8), gates, n_digits
+        digits = ranges(self._starts[texts], sizes := self._sizes[texts])
+        return self._logits.take(digits, axis=0).view(np.int8), self._gates.take(digits), sizes
 
 
-@dataclass(frozen=True)
-class _Spellings:
-    """Per word, where its digits lie and its hash; per digit, its gate and its word's counter."""
+def _five_bytes(tokens: Words, letters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Every byte of the texts with the four before it. Before a word's start there are spaces."""
+    sizes = np.diff(bounds).take(tokens.codes)
+    stream = letters.take(ranges(bounds.take(tokens.codes), sizes))
+    starts = bounds_of(sizes)[:-1]
+    grams = stream.astype(np.uint64)
+    for n_bytes in range(1, 5):
+        grams = np.roll(grams, 1)
+        grams[starts] = int.from_bytes(b" " * n_bytes)
+        grams <<= 8
+        grams |= stream
+    return grams
 
-    starts: np.ndarray
-    sizes: np.ndarray
-    hashes: np.ndarray
-    gates: np.ndarray
-    counters: np.ndarray
 
-    @classmethod
-    def joined(cls, parts: list[_Spellings]) -> _Spellings:
-        return cls(*map(np.concatenate, zip(*[vars(part).values() for part in parts])))
-
-    def after(
-        self, previous: np.ndarray, words: np.ndarray, n_counters: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of the words' digits, and their counters shifted by the previous word."""
-        sizes = self.sizes.take(words)
-        digits = ranges(self.starts.take(words), sizes)
-        shifts = np.repeat(self.hashes.take(previous), sizes)
-        return digits, self.counters.take(digits) + shifts & n_counters - 1
-
-
-def _spell(words: pa.Array, n_counters: int) -> Iterator[tuple[slice, np.ndarray, _Spellings]]:
-    """Some words at a time, with their digits' counters under the contexts within the word."""
-    (code_sizes, code_counters), n_spelt = _byte_codes(), 0
-    for first in range(0, len(words), _WORDS_AT_ONCE):
-        part = slice(first, first + _WORDS_AT_ONCE)
-        spaced = pc.binary_join_element_wise(words[part].cast(pa.binary()), b"", b" ")
-        stream, bounds = bytes_of(spaced)
-        slots, place = _slots_within_words(stream, bounds, n_counters)
-        n_digits = code_sizes.take(stream)
-        byte, digit = owners_of(n_digits), ranges(0, n_digits)
-        counters = slots.take(byte, axis=1) + code_counters[stream[byte], digit] & n_counters - 1
-        gates = np.where(digit, GATES - digit, np.minimum(place[byte], GATES - 3)).astype(np.uint8)
-        sizes, hashes = np.add.reduceat(n_digits, bounds[:-1]), slots[-1, bounds[1:] - 1] * _SPREAD
-        starts, n_spelt = n_spelt + bounds_of(sizes)[:-1], n_spelt + len(gates)
-        yield part, counters, _Spellings(starts, sizes, hashes, gates, counters[-1].copy())
-
-
-def _slots_within_words(
-    stream: np.ndarray, bounds: np.ndarray, n_counters: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each context's first counter for each byte, and how many bytes of its word precede it."""
-    sizes = np.diff(bounds)
-    place, previous = ranges(0, sizes).astype(np.uint32), np.roll(stream, 1).astype(np.uint32)
-    last_two = np.roll(previous, 1) * (place >= 1) << 8 | previous
-    last_four = np.roll(last_two, 2) * (place >= 2) << 16 | last_two
-    running = np.cumsum(_scrambled(place << 8 | previous), dtype=np.uint32)
-    word_so_far = running - np.repeat(running[bounds[:-1]], sizes)
-    hashes = _scrambled(np.array([last_two, last_four, word_so_far]) + 1)
-    return (hashes >> 33 - n_counters.bit_length()) & n_counters - _SLOT, place
+def _hashes_so_far(letters: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """For each byte, a hash of the bytes of its word that precede it."""
+    running = np.cumsum(chained(place.astype(np.uint64), np.roll(letters, 1)))
+    return chained(running - running[np.arange(len(place)) - place], np.uint64(1))
+
+
+def _keys(contexts: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the digits of bytes in their hashed contexts, and how many each byte has."""
+    code_sizes, code_counters = _byte_codes()
+    n_digits = code_sizes.take(letters)
+    byte, digit = owners_of(n_digits), ranges(0, n_digits)
+    return _within(contexts.take(byte), code_counters[letters[byte], digit]), n_digits
+
+
+def _within(contexts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The keys of the same digits, in slots that are narrowed to the hashed contexts."""
+    return chained(contexts, keys >> DIGIT_BITS) << DIGIT_BITS | keys & _SLOT - 1
+
+
+def _tallied(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys and their counts. Sorts ``keys`` in place."""
+    keys.sort()
+    starts = run_starts(keys)
+    return keys[starts], np.diff(starts, append=len(keys))
 
 
 def _byte_codes() -> tuple[np.ndarray, np.ndarray]:
-    """Each byte's number of digits, and their counters from the start of the context's slot.
+    """Each byte's number of digits, and their places among a context's slots of 16.
 
     Of the 16 first digits, 14 are bytes. The others lead to 32 second digits, of which 18 are
     bytes, and the rest of those lead to the remaining 224 bytes. So no code is wasted.
@@ -168,8 +214,3 @@ def _byte_codes() -> tuple[np.ndarray, np.ndarray]:
             third = [3 * _SLOT + rare.index(byte)]
         codes.append([len(_ONE_DIGIT) + second // _SLOT, _SLOT + second, *third])
     return np.array(list(map(len, codes))), np.uint32([(code + [0, 0])[:3] for code in codes])
-
-
-def _scrambled(values: np.ndarray) -> np.ndarray:
-    values = values * _SPREAD
-    return (values ^ values >> 15) * _SPREAD

@@ -1,43 +1,51 @@
 """Language-model scoring by context mixing: how many bits does each text take?
 
-One pass over the corpus counts, and one scores. Both also serve the word-frequency baseline.
+The corpus is counted first. Scoring gets the common contexts by broadcast and joins the others.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.arrays import bounds_of, run_starts
-from larder.llm.bit_predictors import Predictions, count_digits, logit_table, table_shape
+from larder.llm.bit_predictors import ENTRY, PREDICTORS, Predictions
+from larder.llm.context_counts import (
+    UNCOUNTED,
+    block_tokens,
+    count_contexts,
+    in_key_order,
+    in_numbered_blocks,
+    look_up_rare,
+    read_blocks,
+    split_by_frequency,
+)
 from larder.llm.mixer import Mixer
 from larder.llm.text import Words, ids_and_texts, in_blocks
 from larder.llm.unigrams import PARTLY_SCORED, WordCounts, tokens_of
-from larder.workspace import staged
+from larder.workspace import small_frame
 
-# A row holds either a word's count or a compressed shard of the predictors' counters.
-_COUNTS = "word STRING, n BIGINT, shard BIGINT, counters BINARY"
-_COUNT_TYPES = {"word": pa.string(), "n": pa.int64(), "shard": pa.int64(), "counters": pa.binary()}
-_SHARDS = 64
-_COUNTED_AT_ONCE, _SCORED_AT_ONCE = 2**24, 2**23
+_COUNTED_AT_ONCE = 2**24
 _TEXTS_ABREAST, _TOKENS_ABREAST = 32, 2**18
 
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """The predictors' frozen log odds, the mixer that each text starts from, and the baseline."""
+    """The predictors' frozen log odds, the mixer that each text starts from, and the baseline.
+
+    ``logits`` has the common slots, and ``rare_logits`` all others, in ``n_shards`` shards.
+    """
 
     logits: np.ndarray
+    rare_logits: DataFrame
+    n_shards: int
     mixer: Mixer
     baseline: WordCounts
 
@@ -50,9 +58,9 @@ def fit_context_mixing(
 ) -> ContextMixingModel:
     """Count every token of every ``text``, and every bit under each predictor's context.
 
-    The counts cover all rows and do not depend on partitioning. The predictors' tables have a fixed
-    size, which bounds what is collected and broadcast: 34 MB for the default ``slot_bits``. Of the
-    word counts only ``max_common_words`` are broadcast, which does not change any score.
+    The counts cover all rows and do not depend on partitioning, and every context has its own.
+    Only the commonest are broadcast: ``2**slot_bits`` slots times the number of predictors, and
+    ``max_common_words`` words. The others stay in tables, so neither bound changes any score.
 
     The mixer learns online within each text that it scores. Only its starting weights come from a
     sample: ``warm_up_passages`` passages of up to 2,048 characters, drawn by hash from all texts.
@@ -61,21 +69,23 @@ def fit_context_mixing(
     at even odds.
     """
     texts = documents.select(F.col("text").cast("string"))
-    partial_counts = staged(texts.mapInArrow(partial(_count, slot_bits), _COUNTS), "counts")
-    baseline = WordCounts.of(partial_counts.where("shard IS NULL"), max_common_words)
+    word_counts = texts.mapInArrow(_count_words, "word STRING, n BIGINT")
+    baseline = WordCounts.of(word_counts, max_common_words)
 
-    counters = np.zeros(table_shape(slot_bits), np.float32)
-    shards = partial_counts.where("shard IS NOT NULL").repartition("shard")
-    for total in shards.mapInArrow(_add_up, _COUNTS).collect():
-        counters.reshape(_SHARDS, -1)[total.shard] = _unpacked(total.counters)
+    blocks, passages = in_numbered_blocks(texts), _draw_passages(texts, warm_up_passages)
+    rows = [(passage, UNCOUNTED) for passage in passages.to_pylist()]
+    warm_up = small_frame(documents.sparkSession, rows, "text STRING, block BIGINT")
+    totals, n_shards = count_contexts(blocks.union(warm_up))
+    common, rare = split_by_frequency(totals, len(PREDICTORS) << slot_bits)
 
     mixer = Mixer.even()
-    if len(passages := _draw_passages(texts, warm_up_passages)):
-        as_if_new = Predictions(tokens_of(passages), logit_table(counters, leave_out=1))
+    if len(passages):
+        found = in_key_order(totals.where(F.col("block") == UNCOUNTED)["shard", "logits"].toArrow())
+        as_if_new = Predictions(tokens_of(passages), np.empty(0, ENTRY), found)
         logits, gates, sizes = as_if_new.of(np.arange(len(passages)))
         _, (weights,) = mixer.read(logits, gates, sizes.sum(keepdims=True))
         mixer = Mixer(weights)
-    return ContextMixingModel(logit_table(counters), mixer, baseline)
+    return ContextMixingModel(common, rare, n_shards, mixer, baseline)
 
 
 def score_by_context_mixing(documents: DataFrame, model: ContextMixingModel) -> DataFrame:
@@ -92,29 +102,32 @@ def score_by_context_mixing(documents: DataFrame, model: ContextMixingModel) ->
     logits = documents.sparkSession.sparkContext.broadcast(model.logits)
     mixer, common_words = model.mixer, model.baseline.common
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches, _SCORED_AT_ONCE):
-            tokens = tokens_of(block["text"])
-            bits = code_lengths(tokens, logits.value, mixer)
-            spelt = (pc.binary_length(tokens.distinct).to_numpy() + 1)[tokens.codes]
-            yield pa.record_batch(
-                {
-                    "doc_id": block["doc_id"],
-                    "score": -math.log10(2) * bits,
-                    "bits_per_byte": bits / np.add.reduceat(spelt, bounds_of(tokens.counts)[:-1]),
-                    **common_words.score(tokens),
-                }
-            )
-
+    def score(block: pa.Table, rare_logits: np.ndarray) -> pa.Table:
+        tokens = block_tokens(block)
+        bits = code_lengths(tokens, logits.value, mixer, rare_logits)
+        spelt = (pc.binary_length(tokens.distinct).to_numpy() + 1)[tokens.codes]
+        return pa.table(
+            {
+                "doc_id": block["doc_id"],
+                "score": -math.log10(2) * bits,
+                "bits_per_byte": bits / np.add.reduceat(spelt, bounds_of(tokens.counts)[:-1]),
+                **common_words.score(tokens),
+            }
+        )
+
+    blocks = in_numbered_blocks(ids_and_texts(documents))
+    answers = look_up_rare(blocks, logits, model.rare_logits, model.n_shards)
     schema = f"doc_id BIGINT, score DOUBLE, bits_per_byte DOUBLE, {PARTLY_SCORED}"
-    return model.baseline.finish(ids_and_texts(documents).mapInArrow(score, schema)).select(
+    return model.baseline.finish(read_blocks(blocks, answers, score, schema)).select(
         "doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )
 
 
-def code_lengths(tokens: Words, logits: np.ndarray, mixer: Mixer) -> np.ndarray:
+def code_lengths(
+    tokens: Words, logits: np.ndarray, mixer: Mixer, others: np.ndarray | int = 0
+) -> np.ndarray:
     """The bits of each text. Texts of similar length are read together."""
-    predictions, bits = Predictions(tokens, logits), np.empty(len(tokens.counts))
+    predictions, bits = Predictions(tokens, logits, others), np.empty(len(tokens.counts))
     order = np.argsort(tokens.counts)
     by_size = bounds_of(tokens.counts[order])[1:] // _TOKENS_ABREAST
     for texts in np.split(order, run_starts(np.arange(len(order)) // _TEXTS_ABREAST, by_size)[1:]):
@@ -132,38 +145,7 @@ def _draw_passages(texts: DataFrame, count: int, length: int = 2048) -> pa.Array
     return pa.array([passage for _, passage in sorted(found)], pa.string())
 
 
-def _count(slot_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counters, counted = np.zeros(table_shape(slot_bits), np.uint32), 0
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in in_blocks(batches, _COUNTED_AT_ONCE):
         tokens = tokens_of(block["text"])
-        count_digits(tokens, counters)
-        yield _count_rows(word=tokens.distinct, n=np.bincount(tokens.codes))
-        if (counted := counted + block.nbytes) > 2**30:
-            yield _packed(enumerate(counters.reshape(_SHARDS, -1)))
-            counters[:], counted = 0, 0
-    if counted:
-        yield _packed(enumerate(counters.reshape(_SHARDS, -1)))
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = defaultdict(int)
-    for batch in batches:
-        for shard, packed in zip(batch["shard"], batch["counters"]):
-            totals[shard.as_py()] += _unpacked(packed.as_py())
-    if totals:
-        yield _packed(totals.items())
-
-
-def _packed(shards: Iterable[tuple[int, np.ndarray]]) -> pa.RecordBatch:
-    packed = {shard: zstandard.compress(each.astype("<i8").tobytes(), 1) for shard, each in shards}
-    return _count_rows(shard=list(packed), counters=list(packed.values()))
-
-
-def _unpacked(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), "<i8")
-
-
-def _count_rows(**given: pa.Array | np.ndarray | list) -> pa.RecordBatch:
-    size = max(map(len, given.values()))
-    nulls = {name: pa.nulls(size, kind) for name, kind in _COUNT_TYPES.items()}
-    return pa.record_batch(nulls | given)
+        yield pa.record_batch({"word": tokens.distinct, "n": np.bincount(tokens.codes)})

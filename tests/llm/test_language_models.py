@@ -3,13 +3,14 @@
 import math
 import random
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from larder.llm.bit_predictors import Predictions
+from larder.llm.bit_predictors import PREDICTORS, Predictions, _byte_codes
 from larder.llm.context_mixing import code_lengths, fit_context_mixing, score_by_context_mixing
 from larder.llm.queries import score_documents
 from larder.llm.queries_sql import UNIGRAM_SCORES
@@ -20,12 +21,25 @@ from tests.support import assert_rows, run_sql
 
 BASELINE = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score"]
 PHRASES = ["red apples grow", "blue rivers flow", "old stones rest", "young birds sing"]
+CONTEXTS = {
+    "word so far": lambda before: before.split(b" ")[-1],
+    "previous word and word so far": lambda before: tuple(before.split(b" ")[-2:]),
+}
 
 
 def phrases(count, seed):
     return " ".join(random.Random(seed).choices(PHRASES, k=count))
 
 
+def bit_events(text, context_of):
+    """Each bit of a text, after its byte's context and the byte's earlier bits."""
+    sizes, counters = _byte_codes()
+    content = " ".join(["   ", *lower_words(text), " "]).encode()
+    for at, byte in enumerate(content[4:], 4):
+        code = "".join(f"{counter % 16:04b}" for counter in counters[byte, : sizes[byte]])
+        yield from ((context_of(content[:at]), code[:n], int(bit)) for n, bit in enumerate(code))
+
+
 @pytest.fixture(scope="module")
 def training(spark):
     return documents(spark, [*[phrases(50, n) for n in range(40)], *ODD_TEXTS])
@@ -50,6 +64,20 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, prefix):
     assert np.exp2(bits[0] - np.array(bits[1:])).sum() == pytest.approx(1, abs=2e-3)
 
 
+@pytest.mark.parametrize("predictor", CONTEXTS)
+def test_log_odds_are_those_of_plain_counting(training, model, predictor):
+    events = partial(bit_events, context_of=CONTEXTS[predictor])
+    seen = Counter(event for row in records(training) for event in events(row["text"]))
+    texts = [phrases(20, 99), *ODD_TEXTS, "a b red rivers singe", prose(100, 1)]
+    expected = [
+        round(10 * math.log((seen[*where, bit] + 0.4) / (seen[*where, 1 - bit] + 0.4)))
+        for text in texts
+        for *where, bit in events(text)
+    ]
+    logits, _, _ = Predictions(tokens_of(pa.array(texts)), model.logits).of(np.arange(len(texts)))
+    assert logits.reshape(-1, 4, 4)[:, PREDICTORS.index(predictor)].ravel().tolist() == expected
+
+
 def test_the_mixer_learns_while_it_reads(model):
     strange = tokens_of(pa.array(["qzx wvk jjy " * 32 * times for times in (1, 9, 10)]))
     once, nine_times, ten_times = code_lengths(strange, model.logits, model.mixer)
@@ -72,6 +100,16 @@ def test_the_model_does_not_depend_on_partitioning(training, model):
     assert np.array_equal(again.mixer.weights, model.mixer.weights)
 
 
+def test_scores_are_the_same_when_most_contexts_are_joined(spark, training, model):
+    rows = documents(spark, [*ODD_TEXTS, phrases(60, 99), prose(200, 1), "red rivers singe"])
+    joining = fit_context_mixing(training, slot_bits=4)
+    found, expected = (by_id(score_by_context_mixing(rows, each)) for each in (joining, model))
+    for doc_id, row in expected.items():
+        assert found[doc_id]["score"] == pytest.approx(row["score"])
+    assert 0 < len(np.unique(joining.logits["key"] >> 4)) <= 64
+    assert model.rare_logits.isEmpty()
+
+
 def test_odd_rows_are_scored_alone(spark, model):
     texts = [*ODD_TEXTS, prose(20_000, 2), "two words"]
     rows = with_ids(spark, [*enumerate(texts), (None, "one"), (3, "one")])
