@@ -3,6 +3,7 @@
 A text is modelled as its tokens with a space after each, and a byte as one to three *digits* of
 four bits. A predictor's context and the byte's earlier digits make a *slot*, in which each value of
 the next digit is counted. A digit's four bits are predicted in turn from sums of those counts.
+Contexts run across the borders of words, but never into another text.
 
 A count's *key* is a 60-bit hash of its slot, followed by the digit. Only keys that occur are
 stored, so there are as many slots as the corpus has contexts.
@@ -156,10 +157,10 @@ class Predictions:
 
 
 def _five_bytes(tokens: Words, letters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Every byte of the texts with the four before it. Before a word's start there are spaces."""
+    """Every byte of the texts with the four before it. Before a text's start there are spaces."""
     sizes = np.diff(bounds).take(tokens.codes)
     stream = letters.take(ranges(bounds.take(tokens.codes), sizes))
-    starts = bounds_of(sizes)[:-1]
+    starts = bounds_of(sizes)[bounds_of(tokens.counts)[:-1]]
     grams = stream.astype(np.uint64)
     for n_bytes in range(1, 5):
         grams = np.roll(grams, 1)

@@ -22,6 +22,8 @@ from tests.support import assert_rows, run_sql
 BASELINE = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score"]
 PHRASES = ["red apples grow", "blue rivers flow", "old stones rest", "young birds sing"]
 CONTEXTS = {
+    "last 2 bytes": lambda before: before[-2:],
+    "last 4 bytes": lambda before: before[-4:],
     "word so far": lambda before: before.split(b" ")[-1],
     "previous word and word so far": lambda before: tuple(before.split(b" ")[-2:]),
 }
