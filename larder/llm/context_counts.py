@@ -135,7 +135,6 @@ def _add_up(parts: pa.Table) -> pa.Table:
     counts = np.bincount(places, _unpacked(parts["counts"], "<u4")[0])
     as_if_new = as_binaries(logit_table(keys, counts, leave_out=1)["logits"][places], bounds)
     answers = parts.select(["shard", "block"]).append_column("logits", as_if_new)
-    answers = answers.filter(answers["block"].to_numpy() == UNCOUNTED)
 
     keys, counts = keys[counts > 0], counts[counts > 0]
     table = logit_table(keys, counts)

@@ -1,6 +1,7 @@
 """Language-model scoring by context mixing: how many bits does each text take?
 
-The corpus is counted first. Scoring gets the common contexts by broadcast and joins the others.
+The corpus is counted, and then read again to train the mixer. Scoring gets the common contexts by
+broadcast and joins the others.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ from larder.workspace import small_frame
 
 _COUNTED_AT_ONCE = 2**24
 _TEXTS_ABREAST, _TOKENS_ABREAST = 32, 2**18
+# Weights are added up as whole multiples of this, so that their order does not matter.
+_WEIGHT_UNIT = 2**-16
 
 
 @dataclass(frozen=True)
@@ -62,8 +65,9 @@ def fit_context_mixing(
     Only the commonest are broadcast: ``2**slot_bits`` slots times the number of predictors, and
     ``max_common_words`` words. The others stay in tables, so neither bound changes any score.
 
-    The mixer learns online within each text that it scores. Only its starting weights come from a
-    sample: ``warm_up_passages`` passages of up to 2,048 characters, drawn by hash from all texts.
+    The mixer learns online within each text that it scores. It starts from the average, by length,
+    of the weights that it ends with on each whole training text. That training in turn starts from
+    ``warm_up_passages`` distinct passages of up to 2,048 characters, drawn by hash from all texts.
 
     A null text counts as empty, and repeated rows count each time. Without rows, every bit starts
     at even odds.
@@ -85,6 +89,7 @@ def fit_context_mixing(
         logits, gates, sizes = as_if_new.of(np.arange(len(passages)))
         _, (weights,) = mixer.read(logits, gates, sizes.sum(keepdims=True))
         mixer = Mixer(weights)
+    mixer = _trained(mixer, blocks, totals.where(F.col("block") != UNCOUNTED))
     return ContextMixingModel(common, rare, n_shards, mixer, baseline)
 
 
@@ -126,19 +131,45 @@ def score_by_context_mixing(documents: DataFrame, model: ContextMixingModel) ->
 def code_lengths(
     tokens: Words, logits: np.ndarray, mixer: Mixer, others: np.ndarray | int = 0
 ) -> np.ndarray:
-    """The bits of each text. Texts of similar length are read together."""
+    """The bits of each text."""
     predictions, bits = Predictions(tokens, logits, others), np.empty(len(tokens.counts))
-    order = np.argsort(tokens.counts)
-    by_size = bounds_of(tokens.counts[order])[1:] // _TOKENS_ABREAST
-    for texts in np.split(order, run_starts(np.arange(len(order)) // _TEXTS_ABREAST, by_size)[1:]):
+    for texts in _abreast(tokens):
         bits[texts], _ = mixer.read(*predictions.of(texts))
     return bits
 
 
+def _abreast(tokens: Words) -> list[np.ndarray]:
+    """Groups of texts of similar length, to be read together."""
+    order = np.argsort(tokens.counts)
+    by_size = bounds_of(tokens.counts[order])[1:] // _TOKENS_ABREAST
+    return np.split(order, run_starts(np.arange(len(order)) // _TEXTS_ABREAST, by_size)[1:])
+
+
+def _trained(mixer: Mixer, blocks: DataFrame, as_if_new: DataFrame) -> Mixer:
+    """Let the mixer read every text, and average its final weights by the texts' digits."""
+
+    def learn(block: pa.Table, logits: np.ndarray) -> pa.Table:
+        tokens = block_tokens(block)
+        predictions = Predictions(tokens, np.empty(0, ENTRY), logits)
+        sums, n_digits = np.zeros((2, mixer.weights.size), np.int64)
+        for texts in _abreast(tokens):
+            inputs, gates, sizes = predictions.of(texts)
+            _, weights = mixer.read(inputs, gates, sizes)
+            sums += sizes @ np.rint(weights / _WEIGHT_UNIT).astype(np.int64).reshape(len(texts), -1)
+            n_digits += sizes.sum()
+        return pa.table({"place": np.arange(len(sums)), "total": sums, "n_digits": n_digits})
+
+    learned = read_blocks(blocks, as_if_new, learn, "place BIGINT, total BIGINT, n_digits BIGINT")
+    mean = F.sum(F.col("total").cast("decimal(38, 0)")) / F.sum("n_digits")
+    if not (means := sorted(learned.groupBy("place").agg(mean.cast("double")).collect())):
+        return mixer
+    return Mixer(_WEIGHT_UNIT * np.float32(means)[:, 1].reshape(mixer.weights.shape))
+
+
 def _draw_passages(texts: DataFrame, count: int, length: int = 2048) -> pa.Array:
-    """Each text offers one passage, from a place that its hash picks."""
+    """Each text offers one passage, from a place that its hash picks. Copies count once."""
     start = f"int(pmod(xxhash64(text), greatest(length(text) - {length - 1}, 1))) + 1"
-    passages = texts.selectExpr(f"substring(text, {start}, {length}) AS passage")
+    passages = texts.selectExpr(f"substring(text, {start}, {length}) AS passage").distinct()
     drawn = passages.withColumn("draw", F.xxhash64("passage")).orderBy("draw").limit(count)
     # As a list, the sample is merged by a task; as rows, every task's best would be collected.
     (found,) = drawn.agg(F.collect_list(F.struct("draw", "passage"))).first()

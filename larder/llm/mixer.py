@@ -51,8 +51,11 @@ class Mixer:
             n = np.count_nonzero(sizes > done)
             now = starts[:n] + np.arange(done, done + _STEP_DIGITS)
             inputs = logits.take(now, axis=0, mode="clip").astype(np.float32)
+            ending = np.flatnonzero(sizes[:n] < done + _STEP_DIGITS)
+            for text in ending:
+                inputs[text, sizes[text] - done :] = 0
             chance = _mix_and_learn(inputs, gates.take(now, mode="clip"), weights[:n], tallies[:n])
-            for text in np.flatnonzero(sizes[:n] < done + _STEP_DIGITS):
+            for text in ending:
                 chance[text, (sizes[text] - done) * DIGIT_BITS :] = 1
             bits[:n] -= np.log2(chance).sum(axis=1)
         return bits[order.argsort()], weights[order.argsort()]

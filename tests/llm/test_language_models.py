@@ -10,8 +10,20 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from larder.llm.bit_predictors import PREDICTORS, Predictions, _byte_codes
-from larder.llm.context_mixing import code_lengths, fit_context_mixing, score_by_context_mixing
+from larder.llm.bit_predictors import (
+    PREDICTORS,
+    Predictions,
+    _byte_codes,
+    count_digits,
+    logit_table,
+)
+from larder.llm.context_mixing import (
+    _draw_passages,
+    code_lengths,
+    fit_context_mixing,
+    score_by_context_mixing,
+)
+from larder.llm.mixer import Mixer
 from larder.llm.queries import score_documents
 from larder.llm.queries_sql import UNIGRAM_SCORES
 from larder.llm.text import Words
@@ -112,6 +124,22 @@ def test_scores_are_the_same_when_most_contexts_are_joined(spark, training, mode
     assert model.rare_logits.isEmpty()
 
 
+def test_the_mixer_is_trained_on_every_whole_text(spark):
+    texts = [phrases(400, 1), prose(700, 2), "red apples", "red apples", None]
+    tokens = tokens_of(pa.array(texts))
+    as_if_new = Predictions(tokens, logit_table(*count_digits(tokens), leave_out=1))
+    alone = [as_if_new.of(np.array([text])) for text in range(len(texts))]
+    weights = [Mixer.even().read(*text)[1][0] for text in alone]
+    expected = np.average(weights, axis=0, weights=[sizes[0] for _, _, sizes in alone])
+    trained = fit_context_mixing(documents(spark, texts), warm_up_passages=0).mixer
+    assert trained.weights == pytest.approx(expected, abs=1e-4)
+
+
+def test_copies_do_not_fill_the_warm_up(spark):
+    texts = [prose(20, seed) for seed in range(4)]
+    assert sorted(_draw_passages(documents(spark, texts * 10), 4).to_pylist()) == sorted(texts)
+
+
 def test_odd_rows_are_scored_alone(spark, model):
     texts = [*ODD_TEXTS, prose(20_000, 2), "two words"]
     rows = with_ids(spark, [*enumerate(texts), (None, "one"), (3, "one")])
