@@ -10,11 +10,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.arrays import bounds_of
 from larder.llm.budget import least_count_within, magnitude
+from larder.llm.context_counts import in_numbered_blocks
 from larder.llm.context_tree import MAX_ORDER, ContextTree, byte_grams
 from larder.llm.text import block_slices, in_blocks
 from larder.workspace import checkpointed, small_frame
@@ -26,13 +27,29 @@ _COUNTED_AT_ONCE = 4 * 2**20
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """A context tree for each language, in alphabetical order."""
+    """A context tree for each language, in alphabetical order.
+
+    The nodes of contexts that do not fit into the trees are in the table ``rare``.
+    """
 
     order: int
     trees: dict[str, ContextTree]
+    rare: DataFrame | None = None
+
+    def with_nodes(self, nodes: pa.Table) -> LanguageModels:
+        """The trees with more contexts, each whole, from rows of ``lang``, ``node`` and ``n``."""
+        trees = {}
+        for language, tree in self.trees.items():
+            own = nodes.filter(pc.equal(nodes["lang"], language))
+            trees[language] = ContextTree.of(
+                np.append(tree.nodes, own["node"]), np.append(tree.counts, own["n"])
+            )
+        return LanguageModels(self.order, trees)
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits of each whole text (rows) in each language (columns)."""
+        if self.rare is not None:
+            raise ValueError("Some contexts are in a table, which only identify_languages joins")
         grams, sizes = byte_grams(texts, self.order)
         encoded = pa.array(grams).dictionary_encode()
         distinct = encoded.dictionary.to_numpy()
@@ -59,8 +76,8 @@ def fit_language_models(
 ) -> LanguageModels:
     """Count every byte of every ``text``, in contexts of up to ``order`` bytes, under its ``lang``.
 
-    The languages share ``max_nodes`` equally. Where a language has more, its rarest nodes are
-    pruned after counting, and their bytes are coded through an escape to a shorter context.
+    The languages share ``max_nodes`` equally, which bounds what every task gets. Where a language
+    has more, its rarest contexts stay in a table that is joined, so the bound changes no score.
 
     Rows with a null ``lang`` or without text teach nothing, and repeated rows count each time.
     """
@@ -75,13 +92,19 @@ def fit_language_models(
         .select("lang", F.explode(F.array(*orders)).alias("node"), "n")
         .groupBy("lang", "node")
         .agg(F.sum("n").alias("n"))
+        .withColumn("context", F.shiftright("node", 8))
+        .withColumn("total", F.sum("n").over(Window.partitionBy("lang", "context")))
     )
-    kept = _most_frequent(nodes, max_nodes).toArrow()
+    spectra = defaultdict(list)
+    for language, power, entries in nodes.groupBy("lang", magnitude("total")).count().collect():
+        spectra[language].append((power, entries))
+    common, rare = _split_by_frequency(nodes, spectra, max_nodes)
     trees = {}
-    for language in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.field("lang") == language)
+    for language in sorted(spectra):
+        own = common.filter(pc.field("lang") == language)
         trees[language] = ContextTree.of(own["node"].to_numpy(), own["n"].to_numpy())
-    return LanguageModels(order, trees)
+    n_nodes = sum(entries for spectrum in spectra.values() for _, entries in spectrum)
+    return LanguageModels(order, trees, rare if len(common) < n_nodes else None)
 
 
 def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFrame:
@@ -91,6 +114,8 @@ def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFram
     A tie goes to the language that is first in the alphabet. Rows are judged one by one, so
     repeated rows stay and ids may be null. Input columns with these names are replaced.
     """
+    if models.rare is not None:
+        return _identify_by_join(documents, models)
 
     @F.arrow_udf("lang_pred STRING, score DOUBLE")
     def identify(texts: pa.Array) -> pa.Array:
@@ -100,6 +125,31 @@ def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFram
     return documents.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})
 
 
+def _identify_by_join(documents: DataFrame, models: LanguageModels) -> DataFrame:
+    """Each block of texts fetches the rare contexts that occur in it, and completes the trees."""
+    order, common = models.order, LanguageModels(models.order, models.trees)
+
+    def contexts(block: pa.Table) -> pa.Table:
+        before = np.unique(byte_grams(block["text"].combine_chunks(), order)[0] >> 8).astype(int)
+        found = np.concatenate([np.unique(before % 256**n) + 256**n for n in range(order + 1)])
+        return pa.table({"block": pa.repeat(block["block"][0], len(found)), "context": found})
+
+    def identify(block: pa.Table, nodes: pa.Table) -> pa.Table:
+        found = common.with_nodes(nodes).identify(block["text"].combine_chunks())
+        return pa.Table.from_struct_array(found).append_column("row", block["row"])
+
+    given = documents.select(F.struct("*").alias("given"), F.col("text").cast("string"))
+    rows = checkpointed(given.withColumn("row", F.monotonically_increasing_id()))
+    blocks = in_numbered_blocks(rows.select("row", "text")).groupBy("block")
+    wanted = blocks.applyInArrow(contexts, "block BIGINT, context BIGINT")
+    fetched = wanted.join(models.rare, "context").drop("context").groupBy("block")
+    schema = "lang_pred STRING, score DOUBLE, row BIGINT"
+    judged = rows.join(blocks.cogroup(fetched).applyInArrow(identify, schema), "row")
+    for name in ("lang_pred", "score"):
+        judged = judged.withColumn("given", F.col("given").withField(name, F.col(name)))
+    return judged.select("given.*")
+
+
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in in_blocks(batches, _COUNTED_AT_ONCE):
         for language in block["lang"].unique():
@@ -110,14 +160,19 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             )
 
 
-def _most_frequent(nodes: DataFrame, max_nodes: int) -> DataFrame:
-    """A node is never more frequent than its lower order, so what is kept is still a tree."""
-    spectra = defaultdict(list)
-    for language, power, entries in nodes.groupBy("lang", magnitude("n")).count().collect():
-        spectra[language].append((power, entries))
+def _split_by_frequency(
+    nodes: DataFrame, spectra: dict[str, list[tuple[int, int]]], max_nodes: int
+) -> tuple[pa.Table, DataFrame]:
+    """The nodes of the common contexts and of the rare ones.
+
+    A context is never split, so its total and escapes come from all its nodes. Nor is it more
+    frequent than its lower order, so the common ones still make a tree.
+    """
     limits = [
         (language, least_count_within(spectrum, max_nodes // len(spectra)))
         for language, spectrum in spectra.items()
     ]
     least = small_frame(nodes.sparkSession, limits, "lang STRING, least BIGINT")
-    return nodes.join(F.broadcast(least), "lang").where("n >= least").drop("least")
+    limited = nodes.join(F.broadcast(least), "lang")
+    common = limited.where("total >= least").select("lang", "node", "n")
+    return common.toArrow(), limited.where("total < least").select("context", "lang", "node", "n")

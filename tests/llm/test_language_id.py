@@ -69,6 +69,23 @@ def test_a_pruned_tree_is_bounded_and_still_a_distribution(training):
         assert np.exp2(-tree.code_lengths(grams, 5)).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("max_nodes", [0, 300])
+def test_scores_are_exact_when_most_nodes_are_joined(spark, max_nodes):
+    known = {"aa": prose(300, 1), "bb": prose(300, 2)}
+    models = fit_language_models(small_frame(spark, [*known.items()], LABELLED), 3, max_nodes)
+    texts = [None, "", "one", "one", "ÉCOLE", *[prose(4, seed) for seed in range(3, 13)]]
+    rows = with_ids(spark, [(None, text) for text in texts]).withColumn("score", F.lit("x"))
+    found = records(identify_languages(rows, models))
+    assert Counter(row["text"] for row in found) == Counter(texts)
+    for row in found:
+        odds = {lang: 2 ** -textbook_bits(row["text"], [text]) for lang, text in known.items()}
+        best = max(odds, key=odds.get)
+        language, score = (best, odds[best] / sum(odds.values())) if row["text"] else ("und", 0)
+        assert [*row.values()] == [None, row["text"], pytest.approx(score), language]
+    assert sum(len(tree.nodes) for tree in models.trees.values()) <= max_nodes
+    assert identify_languages(documents(spark, [None]), models).first()[2:] == ("und", 0)
+
+
 def test_odd_rows_ties_and_clashing_columns(spark, models):
     texts = [None, "", "12 + 3 🙂", "zzzz zz", "zzzz zz", prose(30_000, 4)]
     rows = with_ids(spark, [(None, text) for text in texts]).withColumn("score", F.lit("x"))
