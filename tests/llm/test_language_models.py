@@ -10,6 +10,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from larder import workspace
+from larder.llm import context_counts, context_mixing
 from larder.llm.bit_predictors import (
     PREDICTORS,
     Predictions,
@@ -124,6 +126,26 @@ def test_scores_are_the_same_when_most_contexts_are_joined(spark, training, mode
     assert model.rare_logits.isEmpty()
 
 
+def test_scores_are_the_same_in_many_blocks_and_waves(training, model, monkeypatch):
+    long_words = [f"abcdefgh{ending} rivers{ending}" for ending in ("", "i", "ijé", "ijè", "\x00")]
+    rows = documents(training.sparkSession, [*ODD_TEXTS, *long_words, phrases(300, 99)])
+    expected = score_by_context_mixing(rows, model).toArrow()
+    monkeypatch.setattr(context_counts, "_PACKED_BYTES", 2_000)
+    monkeypatch.setattr(context_counts, "_MIN_WAVE_BYTES", 4_000)
+    monkeypatch.setattr(context_mixing, "_FREQUENT_COUNT", 400)
+    in_waves = fit_context_mixing(training, slot_bits=4)
+    assert len(in_waves.rare.frequent) == 12
+    assert_rows(score_by_context_mixing(rows, in_waves), expected)
+
+
+def test_a_model_takes_little_more_disk_than_its_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    texts = [prose(1_000, seed) for seed in range(50)]
+    fit_context_mixing(documents(spark, texts), slot_bits=4)
+    stored = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert 0 < stored < 2 * sum(map(len, texts))
+
+
 def test_the_mixer_is_trained_on_every_whole_text(spark):
     texts = [phrases(400, 1), prose(700, 2), "red apples", "red apples", None]
     tokens = tokens_of(pa.array(texts))

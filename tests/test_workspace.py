@@ -1,10 +1,20 @@
 """Intermediate results go to the shared folder, and never to one machine's disk on a cluster."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from larder.workspace import cached, new_work_folder, shared_folder, side_by_side
+from larder.sources import filesystem
+from larder.workspace import (
+    briefly_staged,
+    cached,
+    new_work_folder,
+    shared_folder,
+    side_by_side,
+    staged,
+    staged_without_shuffles,
+)
 
 
 def cluster_session(settings):
@@ -32,6 +42,27 @@ def test_only_the_block_that_made_a_cache_releases_it(spark):
     assert not rows.storageLevel.useMemory
 
 
+def test_a_brief_table_takes_only_its_own_files_with_it(spark):
+    lasting = staged(spark.range(7), "lasting")
+    with briefly_staged(lasting) as brief:
+        files = brief.inputFiles()
+        assert brief.count() == 7
+    assert files and not any(filesystem.exists(spark, file) for file in files)
+    assert lasting.count() == 7
+
+
+def test_staging_can_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {file for root in disk.localDirsString() for file in Path(root).rglob("shuffle_*")}
+
+    before = shuffle_files()
+    stored = staged_without_shuffles(spark.range(100).repartition(3, "id"), "numbers")
+    assert shuffle_files() <= before
+    assert sorted(row.id for row in stored.collect()) == list(range(100))
+
+
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert side_by_side(spark, [spark.range(size).count for size in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
