@@ -3,11 +3,15 @@
 Space is tiled into cells of bounded size. An item's neighbours within its own cell give a radius
 that its true neighbours cannot exceed, so it only has to visit the cells within that radius.
 With a handful of features those are few; with dozens they would be most of the cells.
+
+Every visit is a shuffled row, so cells are large. Within a task, a cell is halved again and again
+into boxes, and an item is only compared with the points of the boxes that its radius reaches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
@@ -27,7 +31,10 @@ from larder.workspace import checkpointed, shuffle_partitions
 
 MAX_NEIGHBOURS = 100
 
-_BLOCK_ROWS = 128
+_BLOCK_ROWS = 512
+
+# Half of a box that is too full still holds a point and all its neighbours.
+_BOX_POINTS = 256
 
 # Widens every radius, so that floating-point error cannot hide a neighbour on its edge.
 _MARGIN = 1e-9
@@ -49,7 +56,7 @@ def similar_items(mart: DataFrame, spec: DatasetSpec, count: int = 5) -> DataFra
 
 
 def nearest_neighbours(
-    items: DataFrame, key: str, coordinates: Sequence[str], count: int, cell_points: int = 1500
+    items: DataFrame, key: str, coordinates: Sequence[str], count: int, cell_points: int = 30_000
 ) -> DataFrame:
     """Rows of ``key``, ``place``, ``neighbour`` and ``distance``; ``key`` is unique text.
 
@@ -85,7 +92,9 @@ def _surplus_copies(points: DataFrame, distinct: DataFrame, count: int) -> DataF
 
 def _search(points: DataFrame, dimensions: int, count: int, cell_points: int) -> DataFrame:
     def bound(cell: pa.Table) -> pa.Table:
-        radii = np.minimum(cell["reach"].to_numpy(), _radii(_matrix(cell), count))
+        coordinates, radii = _matrix(cell), cell["reach"].to_numpy().copy()
+        for members in _Box.around(coordinates, np.arange(len(cell))).smallest():
+            radii[members] = np.minimum(radii[members], _radii(coordinates[members], count))
         return cell.select(["id", "point"]).append_column("radius", [radii * (1 + _MARGIN)])
 
     # The work per byte is high, so the shuffles are kept from being merged into a few tasks.
@@ -106,20 +115,75 @@ def _search(points: DataFrame, dimensions: int, count: int, cell_points: int) ->
     )
 
 
+@dataclass(frozen=True)
+class _Box:
+    """The corners around some points, the points' positions, and their halves if they are many."""
+
+    low: np.ndarray
+    high: np.ndarray
+    members: np.ndarray
+    halves: tuple[_Box, ...]
+
+    @classmethod
+    def around(cls, points: np.ndarray, members: np.ndarray) -> _Box:
+        axes, halves, middle = points[members].T.copy(), (), len(members) // 2
+        if len(members) > _BOX_POINTS:
+            members = members[axes[axes.var(axis=1).argmax()].argpartition(middle)]
+            halves = cls.around(points, members[:middle]), cls.around(points, members[middle:])
+        return cls(axes.min(axis=1), axes.max(axis=1), members, halves)
+
+    def smallest(self) -> list[np.ndarray]:
+        """The members of each undivided box."""
+        return [members for half in self.halves for members in half.smallest()] or [self.members]
+
+    def visits(
+        self, queries: np.ndarray, limits: np.ndarray, asking: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per undivided box, the ``asking`` queries that reach it, and its members.
+
+        ``limits`` are squared radii, which the caller may lower along the way.
+        """
+        gaps = queries.take(asking, axis=0)
+        gaps -= gaps.clip(self.low, self.high)
+        asking = asking[np.einsum("ij,ij->i", gaps, gaps) <= limits[asking]]
+        if not len(asking):
+            return
+        if not self.halves:
+            yield asking, self.members
+        for half in self.halves:
+            yield from half.visits(queries, limits, asking)
+
+
+@dataclass(frozen=True)
+class _Residents:
+    """The items of one cell, in id order."""
+
+    ids: pa.Array
+    points: np.ndarray
+    box: _Box
+
+    @classmethod
+    def of(cls, batches: Sequence[pa.RecordBatch]) -> _Residents:
+        rows = pa.Table.from_batches(batches).sort_by("id")
+        points = _matrix(rows)
+        return cls(rows["id"].combine_chunks(), points, _Box.around(points, np.arange(len(rows))))
+
+
 def _match(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hold a cell's residents, which come first and lack a radius, while its visitors pass by."""
-    cell, held = None, []
+    cell, held, residents = None, [], None
     for batch in batches:
         cells = batch["cell"].to_numpy()
         for start, end in pairwise([0, *np.flatnonzero(cells[1:] != cells[:-1]) + 1, len(cells)]):
             if cells[start] != cell:
-                cell, held = cells[start], []
+                cell, held, residents = cells[start], [], None
             middle = start + batch["radius"][start:end].null_count
             if start < middle:
                 held.append(batch[start:middle])
             if held and middle < end:
-                visitors, residents = map(pa.Table.from_batches, ([batch[middle:end]], held))
-                yield from _nearest_residents(visitors, residents.sort_by("id"), count).to_batches()
+                residents = residents or _Residents.of(held)
+                visitors = pa.Table.from_batches([batch[middle:end]])
+                yield from _nearest_residents(visitors, residents, count).to_batches()
 
 
 def _radii(points: np.ndarray, count: int) -> np.ndarray:
@@ -132,26 +196,42 @@ def _radii(points: np.ndarray, count: int) -> np.ndarray:
     return radii
 
 
-def _nearest_residents(visitors: pa.Table, residents: pa.Table, count: int) -> pa.Table:
-    """Up to ``count`` other residents within each visitor's radius; residents are in id order."""
-    matches = []
-    outside, inside = _matrix(visitors), _matrix(residents)
-    limits = np.square(visitors["radius"].to_numpy())
-    itself = pc.index_in(visitors["id"], residents["id"]).fill_null(-1).to_numpy()
-    for block, squares, error in _rough_squares(outside, inside):
-        visitor, resident = np.nonzero(squares <= (limits[block] + error)[:, None])
-        visitor += block.start
-        other = resident != itself[visitor]
-        visitor, resident = visitor[other], resident[other]
-        distance = np.linalg.norm(outside[visitor] - inside[resident], axis=1)
-        # The matches are grouped by visitor already, and sorting keeps those groups in place.
-        nearest_first = np.lexsort((resident, distance, visitor))
-        rank = np.arange(len(visitor)) - np.searchsorted(visitor, visitor)
-        best = nearest_first[rank < count]
-        matches.append((visitor[best], resident[best], distance[best]))
-    visitor, resident, distance = map(np.concatenate, zip(*matches))
-    ids = visitors["id"].take(visitor), residents["id"].take(resident)
-    return pa.table([*ids, distance], names=["id", "neighbour", "distance"])
+def _nearest_residents(visitors: pa.Table, residents: _Residents, count: int) -> pa.Table:
+    """Up to ``count`` other residents within each visitor's radius."""
+    outside, limits = _matrix(visitors), np.square(visitors["radius"].to_numpy())
+    itself = pc.index_in(visitors["id"], residents.ids).fill_null(-1).to_numpy()
+    visitor, resident = _candidates(outside, limits, residents, count)
+    other = resident != itself[visitor]
+    visitor, resident = visitor[other], resident[other]
+    distance = np.linalg.norm(outside[visitor] - residents.points[resident], axis=1)
+    # The matches are in order of visitor and resident already, which sorting keeps among ties.
+    nearest_first = np.lexsort((distance, visitor))
+    rank = np.arange(len(visitor)) - np.searchsorted(visitor, visitor)
+    best = nearest_first[rank < count]
+    ids = visitors["id"].take(visitor[best]), residents.ids.take(resident[best])
+    return pa.table([*ids, distance[best]], names=["id", "neighbour", "distance"])
+
+
+def _candidates(
+    queries: np.ndarray, limits: np.ndarray, residents: _Residents, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted pairs of query and resident that hold all the nearest within the squared radii.
+
+    A query that reaches many points of a box has its limit lowered to the nearest of them.
+    """
+    pairs, n_residents = [np.empty(0, np.int64)], len(residents.points)
+    for asking, members in residents.box.visits(queries, limits, np.arange(len(queries))):
+        for block, squares, error in _rough_squares(queries[asking], residents.points[members]):
+            own = asking[block]
+            near = np.flatnonzero(squares <= (limits[own] + error)[:, None])
+            row, column = np.divmod(near, len(members))
+            if len(wide := np.flatnonzero(np.bincount(row) > count + 1)):
+                enough = np.partition(squares[wide], count, axis=1)[:, count] + error[wide]
+                limits[own[wide]] = np.minimum(limits[own[wide]], enough)
+                kept = squares.ravel()[near] <= (limits[own] + error)[row]
+                row, column = row[kept], column[kept]
+            pairs.append(own[row] * n_residents + members[column])
+    return np.divmod(np.sort(np.concatenate(pairs)), n_residents)
 
 
 def _rough_squares(

@@ -105,6 +105,9 @@ def _cut_full_cells(guides: DataFrame, dimensions: int, capacity: float, most: i
     shares = array(double(step / _QUANTILE_STEPS) for step in range(_QUANTILE_STEPS + 1))
     even_cuts = f"""transform(sequence(1, slabs - 1),
                               i -> quantiles[axis][int(i * {_QUANTILE_STEPS} / slabs)])"""
+    # A cut at the greatest value separates nothing. One just below sets all its points apart.
+    below = "greatest(low[axis], cut - greatest(abs(cut) * 1e-15, 1e-300))"
+    useful_cut = f"if(cut < high[axis], cut, {below})"
     return (
         guides.groupBy("cell")
         .agg(
@@ -120,9 +123,8 @@ def _cut_full_cells(guides: DataFrame, dimensions: int, capacity: float, most: i
             "int(array_position(widths, array_max(widths)) - 1) AS axis",
             f"int(least({most}, ceil(size / {capacity * _PLANNED_FILL}))) AS slabs",
         )
-        # A cut at the greatest value separates nothing; one at the least always does.
-        .selectExpr("*", f"array_distinct(filter({even_cuts}, cut -> cut < high[axis])) AS useful")
-        .selectExpr("*", "if(size(useful) > 0, useful, array(low[axis])) AS cuts")
+        .selectExpr("*", f"array_distinct(transform({even_cuts}, cut -> {useful_cut})) AS useful")
+        .selectExpr("*", "array_sort(useful) AS cuts")
         .selectExpr("*", "posexplode(array_append(cuts, double('inf'))) AS (slab, stop)")
         .selectExpr(
             "cell AS parent",

@@ -1,8 +1,10 @@
 """The neighbour search is exact, and its cells stay bounded on awkward data."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from larder.operators import neighbours
 from larder.operators.neighbours import nearest_neighbours, similar_items
 from larder.operators.tiling import Tiling
 from larder.plans.features import similar_products
@@ -36,6 +38,39 @@ def test_search_over_many_cells_equals_brute_force(spark, broadcasts):
     assert_rows(found, brute_force.neighbours(ids, points, 5))
 
 
+@pytest.mark.parametrize("count", [1, 5, 20])
+def test_search_over_many_boxes_equals_brute_force(spark, count):
+    points = awkward_points()
+    ids = [f"{number * 7919 % 10007:05d}" for number in range(len(points))]
+    rows = [(item, *point) for item, point in zip(ids, points.tolist())]
+    items = small_frame(spark, rows, "item STRING, x DOUBLE, y DOUBLE, z DOUBLE")
+    found = nearest_neighbours(items, "item", ["x", "y", "z"], count, cell_points=1000)
+    assert_rows(found, brute_force.neighbours(ids, points, count))
+
+
+def test_visitors_are_compared_with_few_of_a_cells_residents(monkeypatch):
+    points = np.random.default_rng(0).random((10_000, 2)).tolist()
+    items = {"id": [str(n) for n in range(len(points))], "point": points, "cell": [0] * len(points)}
+    radii = [pa.array([radius] * len(points), pa.float64()) for radius in (None, 0.05)]
+    compared, rough_squares = [], neighbours._rough_squares
+
+    def counted(queries, others):
+        compared.append(len(queries) * len(others))
+        return rough_squares(queries, others)
+
+    monkeypatch.setattr(neighbours, "_rough_squares", counted)
+    found = neighbours._match(5, (pa.record_batch({**items, "radius": own}) for own in radii))
+    assert sum(map(len, found)) == 5 * len(points)
+    assert sum(compared) < len(points) ** 2 / 10
+
+
+def test_a_crowd_at_the_greatest_value_does_not_deepen_the_tiling(spark):
+    crowd = [([100.0, n / 1000],) for n in range(200)]
+    strays = [([float(n), 0.0],) for n in range(12)]
+    rows = checkpointed(small_frame(spark, crowd + strays, "point ARRAY<DOUBLE>"))
+    assert len(Tiling.of(rows, dimensions=2, cell_points=100).levels) == 2
+
+
 def test_no_cell_is_overfull(spark):
     points = np.unique(awkward_points(), axis=0)
     rows = checkpointed(small_frame(spark, [(p,) for p in points.tolist()], "point ARRAY<DOUBLE>"))
