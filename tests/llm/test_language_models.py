@@ -14,10 +14,14 @@ from larder import workspace
 from larder.llm import context_counts, context_mixing
 from larder.llm.bit_predictors import (
     PREDICTORS,
+    Outline,
+    Phrases,
     Predictions,
     _byte_codes,
+    _sorted_distinct,
     count_digits,
     logit_table,
+    look_up,
 )
 from larder.llm.context_mixing import (
     _draw_passages,
@@ -138,6 +142,49 @@ def test_scores_are_the_same_in_many_blocks_and_waves(training, model, monkeypat
     assert_rows(score_by_context_mixing(rows, in_waves), expected)
 
 
+@pytest.mark.parametrize("leave_out", [0, 1])
+@pytest.mark.parametrize("stem", ["", "e" * 22, "e" * 23, "e" * 24, "жé" * 300], ids=len)
+def test_phrases_get_the_log_odds_of_the_whole_table(stem, leave_out):
+    seen = [prose(500, 1), *ODD_TEXTS, *[f"red {stem}{end}" for end in ("", "a", "a", "ab", "é")]]
+    unseen = [prose(500, 2), *[f"red {stem}{end}" for end in ("abc", "è", "\x00")]]
+    tokens, frequent = tokens_of(pa.array(seen)), pa.array(["red"])
+    texts = seen[::2] if leave_out else seen + unseen
+    asked = Outline(tokens_of(pa.array(texts)), frequent).phrases
+    expected, _ = look_up(logit_table(*count_digits(tokens), leave_out), asked.keys())
+    assert np.array_equal(asked.logits(Outline(tokens, frequent).phrases, leave_out), expected)
+
+
+def test_a_shard_builds_no_keys_for_phrases_that_nobody_asks_about(monkeypatch):
+    def in_one_shard(phrases):
+        rows = context_counts._in_rows(phrases, "shard", np.zeros(len(phrases.counts), int))
+        return pa.table({"block": [0], **rows})
+
+    def counted_keys(phrases):
+        built.append(phrases.sizes().sum())
+        return keys_of(phrases)
+
+    asked, known = (Outline(tokens_of(pa.array([prose(n, n)]))).phrases for n in (5, 20_000))
+    built, keys_of = [], Phrases.keys
+    monkeypatch.setattr(Phrases, "keys", counted_keys)
+    answers = context_counts._answers(in_one_shard(asked), in_one_shard(known), 0)
+    assert sum(built) <= len(context_counts._expanded(answers["logits"], "<u4"))
+
+
+def test_a_stored_block_is_not_split_into_words_again(monkeypatch):
+    texts = pa.array([*ODD_TEXTS, prose(100, 1)])
+    block, expected = context_counts._packed(pa.record_batch({"text": texts})), tokens_of(texts)
+    monkeypatch.setattr(context_counts, "tokens_of", lambda _: pytest.fail("split again"))
+    _, found = context_counts._opened(pa.scalar(block))
+    assert found.distinct.take(found.codes) == expected.distinct.take(expected.codes)
+    assert np.array_equal(found.counts, expected.counts)
+
+
+@pytest.mark.parametrize("largest", [9, 2**60 - 1, 2**60, 2**63 - 1])
+def test_codes_of_any_size_are_numbered_in_order(largest):
+    distinct, places = _sorted_distinct(np.array([largest, 0, 5, largest, 0]))
+    assert (distinct.tolist(), places.tolist()) == ([0, 5, largest], [2, 0, 1, 2, 0])
+
+
 def test_a_model_takes_little_more_disk_than_its_texts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
     texts = [prose(1_000, seed) for seed in range(50)]
